@@ -5,31 +5,42 @@ fields through. These functions work on SQL text rather than on `Column` objects
 applied to every field of very wide tables, where one parsed expression is much faster to build.
 """
 
-_INTEGER = "-?[0-9]+"
+import sys
+from decimal import Decimal
+
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+
+def _digits_below(limit: int) -> str:
+    """A pattern for the whole numbers under `limit`: shorter, or smaller at some digit."""
+    digits = str(limit)
+    smaller = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"(?:[0-9]{{1,{len(digits) - 1}}}+|0*(?:{'|'.join(smaller)}))"
+
 
-# How a value of each type is written in the exports.
+def _signed_integer(bits: int) -> str:
+    limit = 2 ** (bits - 1)
+    return f"(?:-?{_digits_below(limit)}|-0*{limit})"
+
+
+# How a value of each type is written in the exports, range included.
 FORMATS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": f"{_INTEGER}([.][0-9]+)?",
+    "int": _signed_integer(32),
+    "bigint": _signed_integer(64),
+    "double": f"-?{_digits_below(int(Decimal(repr(sys.float_info.max))))}(?:[.][0-9]+)?",
     "date": _DATE,
-    "timestamp_ntz": f"{_DATE}( {_TIME})?",
+    "timestamp_ntz": f"{_DATE}(?: {_TIME})?",
 }
 NUMBER_TYPES = ("int", "bigint", "double")
 
 
-def well_formed_sql(text: str, data_type: str) -> str:
-    """SQL for whether the expression `text` is written in the format of `data_type`."""
-    return rf"{text} RLIKE r'\A{FORMATS[data_type]}\z'"
-
-
 def parsed_sql(text: str, data_type: str) -> str:
     """SQL for the expression `text` as `data_type`; null if it is malformed or out of range."""
     if data_type == "string":
         return text
-    value = f"try_cast({text} AS {data_type})"
-    if data_type == "double":
-        value = f"if(abs({value}) < double('Infinity'), {value}, NULL)"
-    return f"if({well_formed_sql(text, data_type)}, {value}, NULL)"
+    return rf"if({text} RLIKE r'\A{FORMATS[data_type]}\z', try_cast({text} AS {data_type}), NULL)"

@@ -1,43 +1,70 @@
 """Counting missing values, and telling which columns are too empty to keep."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.names import quoted
+from cartlake.operators.frames import literal_rows, union_all
 
 # A column is given up when at least this percentage of its values is null.
 NULL_LIMIT_PCT = 70
 _FLAGS_PER_WORD = 32
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str], once_per: str | None = None) -> DataFrame:
-    """One row per column, with `column_name`, `n_rows` and `n_nulls`, from a single pass.
+class NullScope(NamedTuple):
+    """Rows, and the columns in which to count their nulls.
 
-    With `once_per`, rows that agree in that column are copies and count once. Only that column and
-    one bit for each of the others go through the shuffle, however wide the rows are.
+    With `once_per`, rows that agree in that column are copies and count once.
     """
-    tests = [f"({quoted(name)} IS NULL)" for name in columns]
-    if once_per:
-        words = [
-            " | ".join(
-                f"shiftleft(bigint({test}), {bit})"
-                for bit, test in enumerate(tests[start : start + _FLAGS_PER_WORD])
-            )
-            for start in range(0, len(tests), _FLAGS_PER_WORD)
-        ]
-        packed = (f"{word} AS _nulls{number}" for number, word in enumerate(words))
-        rows = rows.selectExpr(quoted(once_per), *packed).distinct()
-        tests = [
-            f"bit_get(_nulls{place // _FLAGS_PER_WORD}, {place % _FLAGS_PER_WORD}) = 1"
-            for place in range(len(columns))
-        ]
-    counts = ", ".join(f"count_if({test})" for test in tests)
-    totals = rows.selectExpr("count(*) AS n_rows", f"CAST(array({counts}) AS array<bigint>) AS n")
-    by_name = F.map_from_arrays(F.lit(list(columns)).cast("array<string>"), "n")
-    exploded = totals.select("n_rows", F.explode(by_name).alias("column_name", "n_nulls"))
-    return exploded.select("column_name", "n_rows", "n_nulls")
+
+    rows: DataFrame
+    columns: Sequence[str]
+    once_per: str | None = None
+
+
+def _null_flags(number: int, scope: NullScope, words: int) -> DataFrame:
+    """Each row as one bit per column, so that little is shuffled however wide the rows are."""
+    bits = [
+        f"shiftleft(bigint({quoted(name)} IS NULL), {place % _FLAGS_PER_WORD})"
+        for place, name in enumerate(scope.columns)
+    ]
+    packed = (
+        " | ".join(["0L", *bits[word * _FLAGS_PER_WORD :][:_FLAGS_PER_WORD]]) + f" AS word{word}"
+        for word in range(words)
+    )
+    copy = quoted(scope.once_per) if scope.once_per else "NULL"
+    return scope.rows.selectExpr(f"{number} AS scope", f"{copy} AS copy", *packed)
+
+
+def null_counts(scopes: Mapping[str, NullScope]) -> DataFrame:
+    """One row per `table` and `column_name` with `n_rows` and `n_nulls`, from a single pass."""
+    widest = max(len(scope.columns) for scope in scopes.values())
+    words = widest // _FLAGS_PER_WORD + 1
+    flags = union_all(_null_flags(n, scope, words) for n, scope in enumerate(scopes.values()))
+    patterns = flags.groupBy(*flags.columns).agg(F.expr("if(copy IS NULL, count(*), 1) AS weight"))
+    sums = ", ".join(
+        f"sum(weight * bit_get(word{place // _FLAGS_PER_WORD}, {place % _FLAGS_PER_WORD}))"
+        for place in range(widest)
+    )
+    totals = patterns.groupBy("scope").agg(
+        F.sum("weight").alias("n_rows"), F.expr(f"array({sums}) AS nulls")
+    )
+    columns = literal_rows(
+        flags.sparkSession,
+        (
+            {"scope": number, "table": table, "place": place, "column_name": name}
+            for number, (table, scope) in enumerate(scopes.items())
+            for place, name in enumerate(scope.columns)
+        ),
+        "scope int, table string, place int, column_name string",
+    )
+    # The totals are one row per table.
+    return columns.join(F.broadcast(totals), "scope", "left").selectExpr(
+        "table", "column_name", "nvl(n_rows, 0L) AS n_rows", "nvl(nulls[place], 0L) AS n_nulls"
+    )
 
 
 def is_null_heavy(limit_pct: float = NULL_LIMIT_PCT) -> Column:
@@ -46,19 +73,14 @@ def is_null_heavy(limit_pct: float = NULL_LIMIT_PCT) -> Column:
 
 
 def drop_null_heavy(
-    rows: DataFrame,
-    limit_pct: float = NULL_LIMIT_PCT,
-    protect: Sequence[str] = (),
-    once_per: str | None = None,
-) -> DataFrame:
-    """Drop the columns in which at least `limit_pct` percent of the values are null.
-
-    Columns in `protect` stay whatever they hold, so that later steps can rely on them. For
-    `once_per`, see `null_counts`.
+    scopes: Mapping[str, NullScope], limit_pct: float = NULL_LIMIT_PCT
+) -> dict[str, DataFrame]:
+    """Each table without those of its counted columns that are at least `limit_pct` percent null.
+
+    Columns outside the scope stay whatever they hold, so that later steps can rely on them.
     """
-    protected = {name.lower() for name in protect}
-    candidates = [name for name in rows.columns if name.lower() not in protected]
-    if not candidates:
-        return rows
-    heavy = null_counts(rows, candidates, once_per).where(is_null_heavy(limit_pct))
-    return rows.drop(*(row.column_name for row in heavy.collect()))
+    heavy = null_counts(scopes).where(is_null_heavy(limit_pct)).collect()
+    return {
+        table: scope.rows.drop(*(row.column_name for row in heavy if row.table == table))
+        for table, scope in scopes.items()
+    }

@@ -75,12 +75,18 @@ def attach_dimension(
 
 
 def require_unique_keys(dimensions: Mapping[str, DataFrame]) -> None:
-    """Raise `RepeatedKeyError` if any of the named dimensions holds an id more than once."""
-    keys = union_all(
-        rows.select(F.lit(name).alias("name"), F.col(DIMENSION_KEY).alias("key"))
+    """Raise `RepeatedKeyError` if any of the named dimensions has different rows under one id.
+
+    Exact copies pass, since removing them leaves the id once. Rows are shuffled as hashes, taken
+    of their JSON form because Spark's own hash of several columns ignores where the nulls are.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("row_hash")
+    hashed = union_all(
+        rows.select(F.lit(name).alias("name"), F.col(DIMENSION_KEY).alias("key"), row_hash)
         for name, rows in dimensions.items()
     )
-    repeated = keys.dropna().groupBy("name", "key").count().where(F.col("count") > 1)
+    differ = (F.min("row_hash") != F.max("row_hash")).alias("differ")
+    repeated = hashed.dropna(subset="key").groupBy("name", "key").agg(differ).where("differ")
     problems = repeated.groupBy("name").agg(F.count("*"), F.min("key")).collect()
     if problems:
         raise RepeatedKeyError(

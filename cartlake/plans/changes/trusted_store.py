@@ -47,7 +47,7 @@ class TrustedStore:
         """Clean, join and store the seven raw tables, unless that has been done."""
         if self.wide.exists():
             return
-        cleaned = clean_tables(self.spark, raw)
+        cleaned = clean_tables(raw)
         map_concurrently(
             self.spark,
             lambda table: self.dimensions[table].create(lambda: as_exported(cleaned[table])),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_concurrently
 from cartlake.functions.names import quoted
-from cartlake.functions.parsing import parsed_sql, well_formed_sql
+from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import literal_rows, union_all
 from cartlake.plans.load.pipeline import Load, Zones
 from cartlake.plans.load.raw_zone import raw_path
@@ -29,10 +29,9 @@ def _narrowest_type(value: str) -> Column:
     def fits(data_type: str) -> Column:
         return F.expr(parsed_sql(value, data_type)).isNotNull()
 
+    number = F.when(fits("int"), _INT).when(fits("bigint"), _BIGINT).otherwise(_DOUBLE)
     return (
-        F.when(fits("int"), _INT)
-        .when(fits("bigint"), _BIGINT)
-        .when(F.expr(well_formed_sql(value, "double")), _DOUBLE)
+        F.when(F.col(value).rlike(r"\A-?[0-9]+([.][0-9]+)?\z"), number)
         .when(~fits("timestamp_ntz"), _STRING)
         .when(fits("date"), _DATE)
         .otherwise(_TIMESTAMP)
@@ -76,19 +75,19 @@ def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_layouts(records: DataFrame) -> list[Table]:
     """The seven tables with the columns that their export headers name, all text but the id.
 
-    A first line that lacks one of the table's core columns is not a header; a table without any
-    keeps its declared columns. The files of one table must agree.
+    A header starts with the id and names all the table's core columns; a table without one keeps
+    its declared columns. The files of one table must agree.
     """
     first_lines = records.where(F.col("nro") == 0).select("tabla", "texto").dropna().distinct()
     lines = first_lines.collect()
 
     def layout(table: Table) -> Table:
         candidates = {
-            tuple(name.strip('﻿"').lower() for name in text.split(table.separator))
+            tuple(name.strip('\ufeff"').lower() for name in text.split(table.separator))
             for name, text in lines
             if name == table.name
         }
-        headers = [names for names in candidates if set(names) >= set(table.core)]
+        headers = [names for names in candidates if names[0] == "id" and set(names) >= set(table.core)]
         if len(headers) > 1:
             raise ValueError(f"the export files of {table.name} have different headers")
         columns = dict.fromkeys(headers[0] if headers else table.columns, "string")
@@ -138,5 +137,5 @@ def trusted_with_inferred_schema(
     records = read_table(spark, data_dir, EXPORT_RECORDS)
     Load(records, zones).fill_raw_zone(discover_layouts(records))
     with scratch_scope():
-        wide = build_wide_table(spark, infer_raw_zone(spark, zones.raw), keyed_carts=False)
+        wide = build_wide_table(infer_raw_zone(spark, zones.raw), keyed_carts=False)
         return store(wide, zones.trusted)

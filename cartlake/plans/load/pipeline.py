@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 from cartlake.concurrency import map_concurrently
 from cartlake.operators.frames import literal_rows, union_all
 from cartlake.plans.load.raw_zone import raw_path, read_raw_text, read_raw_zone
-from cartlake.plans.load.validation import (
-    ACCEPTED,
-    QUARANTINE_SCHEMA,
-    accepted_rows,
-    check_records,
-    rejected_records,
-)
+from cartlake.plans.load.validation import ACCEPTED, QUARANTINE_SCHEMA, check_records
 from cartlake.plans.reports.definitions import all_reports, open_wide_table
 from cartlake.plans.trusted.wide import build_wide_table
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import write_csv
 from cartlake.sources.files import exists, write_marker
-from cartlake.sources.records import table_records
+from cartlake.sources.records import split_records, table_records
 from cartlake.sources.scratch import scratch_folder, scratch_scope
 from cartlake.sources.tables import read_table
 
@@ -67,16 +61,17 @@ class Load:
         pending = [path for path in (self.zones.quarantine, *tables) if not self.is_complete(path)]
         if not pending:
             return
-
-        def write(path: str) -> None:
-            if path in tables:
-                self.write_raw(accepted_rows(checked, tables[path]), path)
-            else:
-                self.write_parquet(rejected_records(checked), path)
-            write_marker(self.spark, self._marker(path))
-
         with scratch_scope():
             checked = check_records(self.records, layouts)
+            accepted = F.col("verdict") == ACCEPTED
+
+            def write(path: str) -> None:
+                if path in tables:
+                    self.write_raw(split_records(checked.where(accepted), tables[path]), path)
+                else:
+                    self.write_parquet(checked.where(~accepted), path)
+                write_marker(self.spark, self._marker(path))
+
             map_concurrently(self.spark, write, pending)
 
     def fill_trusted_zone(self) -> None:
@@ -85,7 +80,7 @@ class Load:
             return
         with scratch_scope():
             raw = read_raw_zone(self.spark, self.zones.raw)
-            wide = build_wide_table(self.spark, raw, keyed_carts=False)
+            wide = build_wide_table(raw, keyed_carts=False)
             self.write_parquet(wide, self.zones.trusted)
         write_marker(self.spark, self._marker(self.zones.trusted))
 

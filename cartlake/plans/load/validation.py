@@ -7,79 +7,67 @@ same id and another text) and 'ok'.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.parsing import NUMBER_TYPES, parsed_sql
-from cartlake.operators.frames import union_all
 from cartlake.operators.skew import lookup
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
-from cartlake.sources.records import field_count, record_fields, table_records
+from cartlake.sources.records import field_count, fits_layout, table_records
 from cartlake.sources.scratch import materialize
-from cartlake.sources.tables import Tables
 
 ACCEPTED = "ok"
 QUARANTINE_SCHEMA = f"{EXPORT_RECORDS.schema}, verdict string"
 
 
-def _check_fields(records: DataFrame, table: Table) -> DataFrame:
-    """A table's records with their fields and the `verdict` that each earns on its own."""
-    bad_number = " OR ".join(
-        f"({name} IS NOT NULL AND {parsed_sql(name, kind)} IS NULL)"
-        for name, kind in table.columns.items()
-        if kind in NUMBER_TYPES
-    )
-    verdict = (
-        F.when(field_count(table) != len(table.columns), "field_count")
-        .when(F.expr(bad_number), "bad_number")
-        .when(F.col("id").isNull(), "no_id")
-        .otherwise(ACCEPTED)
-    )
-    fields = table_records(records, table).select("*", record_fields(table))
-    return fields.withColumn("verdict", verdict)
+def _record_id() -> Column:
+    """The id of a record that fits its layout, in which it is the first field."""
+    return F.regexp_substr("texto", F.lit(r'(?<=\A|\A")-?[0-9]+')).try_cast("bigint")
 
 
-def _with_claim(checked: DataFrame) -> DataFrame:
-    """Add the id that a sound record claims, and a hash that stands for its text in shuffles."""
-    key = F.when(F.col("verdict") == ACCEPTED, F.col("id").try_cast("bigint"))
-    return checked.withColumns({"_key": key, "_text": F.xxhash64("texto")})
+def _own_verdict(tables: Sequence[Table]) -> Column:
+    """The verdict that a record earns whatever the other records are."""
+    sound = F.when(F.col("texto").rlike(r'\A"?-?[0-9]'), ACCEPTED).otherwise("no_id")
+    return F.coalesce(
+        *(
+            F.when(F.col("tabla") != table.name, None)
+            .when(fits_layout(table), sound)
+            .when(field_count(table) != len(table.columns), "field_count")
+            .otherwise("bad_number")
+            for table in tables
+        )
+    )
 
 
-def _disputed_ids(claims: DataFrame) -> DataFrame:
-    """The few ids that came with different texts, each with the text that came first."""
-    return (
-        claims.groupBy("tabla", "_key")
+def _with_conflicts(records: DataFrame) -> DataFrame:
+    """Overrule the sound records whose id came first with another text.
+
+    Only ids and hashes of texts are shuffled to find the disputed ids, which are usually few.
+    """
+    claimed_id = F.when(F.col("verdict") == ACCEPTED, _record_id())
+    claims = records.withColumns({"id": claimed_id, "text": F.xxhash64("texto")})
+    disputes = (
+        claims.groupBy("tabla", "id")
         .agg(
-            F.min_by("_text", "id_linea").alias("_first_text"),
-            ((F.min("_text") != F.max("_text")) & (F.count("_key") > 0)).alias("disputed"),
+            F.min_by("text", "id_linea").alias("first_text"),
+            ((F.count("id") > 0) & (F.min("text") != F.max("text"))).alias("disputed"),
         )
         .where("disputed")
-        .drop("disputed")
     )
+    verdict = F.when(F.col("text") != F.col("first_text"), "conflict").otherwise(F.col("verdict"))
+    judged = lookup(claims, materialize(disputes), ["tabla", "id"]).withColumn("verdict", verdict)
+    return judged.select(*records.columns)
 
 
-def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> Tables:
-    """Per table, its export records with their text fields and their `verdict`.
+def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
+    """The export records that hold data, each with its `verdict`.
 
     Carts may share an id, so their records, which are the bulk, are judged without a shuffle.
     """
-    checked = {table: _check_fields(records, table) for table in tables}
-    claims = {table: _with_claim(checked[table]) for table in tables if table.name != CARTS.name}
-    narrow = (rows.select("tabla", "_key", "_text", "id_linea") for rows in claims.values())
-    disputes = materialize(_disputed_ids(union_all(narrow)))
-
-    verdict = F.when(F.col("_text") != F.col("_first_text"), "conflict").otherwise(F.col("verdict"))
-    for table, rows in claims.items():
-        checked[table] = lookup(rows, disputes, ["tabla", "_key"]).withColumn("verdict", verdict)
-    return checked
-
-
-def accepted_rows(checked: Tables, table: Table) -> DataFrame:
-    """The text fields of a table's accepted records."""
-    return checked[table].where(F.col("verdict") == ACCEPTED).selectExpr(*table.columns)
-
-
-def rejected_records(checked: Tables) -> DataFrame:
-    """The other records of all tables, with their text, file, place and verdict."""
-    verdicts = union_all(rows.select(*EXPORT_RECORDS.columns, "verdict") for rows in checked.values())
-    return verdicts.where(F.col("verdict") != ACCEPTED)
+    carts, dimensions = (
+        table_records(records, *group).withColumn("verdict", _own_verdict(group))
+        for group in (
+            [table for table in tables if table.name == CARTS.name],
+            [table for table in tables if table.name != CARTS.name],
+        )
+    )
+    return carts.unionByName(_with_conflicts(dimensions))

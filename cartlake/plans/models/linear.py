@@ -1,12 +1,13 @@
 """Linear models over hashed features: whether a cart will be paid, and when it will arrive.
 
 Hashing gives a model of fixed size with no dictionary of values to build, and lets null and unseen
-values through as contributing nothing.
+values through as contributing nothing. Carts with equal inputs are merged into one weighted example
+first, so training iterates over the distinct inputs rather than over the carts.
 """
 
 import datetime as dt
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -23,30 +24,31 @@ from cartlake.sources.scratch import materialize
 PAYMENT_CUTOFF = dt.date(2023, 10, 1)
 DELIVERY_CUTOFF = dt.date(2023, 7, 1)
 FEATURE_SLOTS = 2**15
+# The ridge penalty, in carts: a value seen in far fewer has next to no effect.
+PENALTY_CARTS = 5
 
 
-def _with_features(rows: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-    """Add the vector `features`, in which text inputs are categories and numbers are magnitudes."""
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
-    return hasher.transform(rows.withColumns(inputs))
-
-
-def _ridge(examples: int) -> dict:
-    """Training settings under which a value seen only a few times has next to no effect."""
-    return {"regParam": 5 / examples, "standardization": False, "maxIter": 15, "tol": 1e-4}
-
+def _train_and_apply(
+    estimator: Estimator, examples: DataFrame, carts: int, inputs: list[str], scored: DataFrame
+) -> DataFrame:
+    """Fit on `examples` with a `label` and a `weight`, which stand for `carts` carts in all.
 
-def _fit(estimator: Estimator, training: DataFrame) -> Model:
-    """Train a model that is fit to be sent to the executors."""
-    model = estimator.fit(training)
-    # The training summary holds the session, which cannot be serialized once anything in it has
-    # used an `Observation`.
-    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
-    return model
+    Text inputs are categories and numbers are magnitudes.
+    """
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
+    estimator.setParams(
+        weightCol="weight", regParam=PENALTY_CARTS / carts, standardization=False, maxIter=25, tol=1e-4
+    )
+    model = estimator.fit(hasher.transform(examples))
+    # The training summary holds the session, which cannot be sent to the executors once anything
+    # in it has used an `Observation`.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model.transform(hasher.transform(scored))
 
 
-def _log_if_positive(name: str) -> Column:
-    return F.when(F.col(name) > 0, F.log(name))
+def _magnitude(name: str) -> Column:
+    """The logarithm of a positive number, in steps of a quarter so that like carts can merge."""
+    return F.when(F.col(name) > 0, F.rint(F.log(name) * 4) / 4)
 
 
 @job
@@ -59,28 +61,32 @@ def payment_propensity_model(
     contact, amount and quantity. `paid` is the true outcome, for judging the model.
     """
     shop = Shop(spark, data_dir)
-    known = ["id_campania", "id_fpago", "inbound", "monto_dls", "cantidad"]
-    carts = shop.with_paid(shop.carts("fecha_unix", "estado_pago", *known).where(is_dated()))
-    carts = _with_features(
-        materialize(carts),
-        {
-            "method": F.col("id_fpago").cast("string"),
-            "campaign": F.col("id_campania").cast("string"),
-            "contact": F.col("inbound").cast("string"),
-            "log_usd": _log_if_positive("monto_dls"),
-            "has_usd": _log_if_positive("monto_dls").isNotNull(),
-            "log_units": _log_if_positive("cantidad"),
-        },
+    inputs = {
+        "method": F.col("id_fpago").cast("string"),
+        "campaign": F.col("id_campania").cast("string"),
+        "contact": F.col("inbound").cast("string"),
+        "log_usd": _magnitude("monto_dls"),
+        "has_usd": _magnitude("monto_dls").isNotNull(),
+        "log_units": _magnitude("cantidad"),
+    }
+    carts = shop.carts(
+        "fecha_unix", "estado_pago", "id_campania", "id_fpago", "inbound", "monto_dls", "cantidad"
     )
+    carts = shop.with_paid(carts.where(is_dated())).withColumns(inputs)
     past = F.col("fecha_unix") < epoch_of(cutoff)
-    training = carts.where(past).withColumn("label", F.col("paid").cast("double"))
-    examples, paid = training.agg(F.count("*"), F.count_if("paid")).first()
-    scored = carts.where(~past)
-    if 0 < paid < examples:
-        model = _fit(LogisticRegression(family="binomial", **_ridge(examples)), training)
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
+    examples = materialize(
+        carts.where(past)
+        .groupBy(*inputs, F.col("paid").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight"))
+        .sortWithinPartitions(*inputs, "label")
+    )
+    outcomes = dict(examples.groupBy("label").sum("weight").collect())
+    seen, scored = sum(outcomes.values()), carts.where(~past)
+    if len(outcomes) == 2:
+        scored = _train_and_apply(LogisticRegression(), examples, seen, list(inputs), scored)
+        probability = vector_to_array(F.col("probability"))[1]
     else:
-        probability = F.lit((paid + 1) / (examples + 2))
+        probability = F.lit((outcomes.get(1, 0) + 1) / (seen + 2))
     return scored.select("id", "paid", probability.alias("paid_probability"))
 
 
@@ -94,24 +100,27 @@ def delivery_time_model(
     logarithm. That also makes it predict the typical time rather than a mean that a few lost
     parcels inflate. It learns only from carts delivered before `cutoff`.
     """
-    carts = Shop(spark, data_dir).carts(
-        "fecha_unix", "fecha_entrega", "courier", "provincia", "cp"
+    province = F.nullif(bare_letters(F.upper("provincia")), F.lit(""))
+    inputs = {
+        "carrier": bare_letters(F.upper("courier")),
+        "destination": F.coalesce(province, "cp"),
+    }
+    delivered = (
+        Shop(spark, data_dir)
+        .carts("fecha_unix", "fecha_entrega", "courier", "provincia", "cp")
+        .withColumns(inputs | {"actual_days": delivery_days()})
+        .dropna(subset="actual_days")
     )
-    delivered = carts.withColumn("actual_days", delivery_days()).dropna(subset="actual_days")
-    province = bare_letters(F.upper("provincia"))
-    delivered = _with_features(
-        materialize(delivered),
-        {
-            "carrier": bare_letters(F.upper("courier")),
-            "destination": F.coalesce(F.nullif(province, F.lit("")), "cp"),
-        },
+    examples = materialize(
+        delivered.where(F.col("fecha_entrega") < epoch_of(cutoff))
+        .groupBy(*inputs)
+        .agg(F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("weight"))
+        .sortWithinPartitions(*inputs)
     )
-    training = delivered.where(F.col("fecha_entrega") < epoch_of(cutoff))
-    training = training.withColumn("label", F.log1p("actual_days"))
-    examples, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    seen, least, most = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     scored = delivered.where(F.col("fecha_unix") >= epoch_of(cutoff))
     if least != most:
-        scored = _fit(LinearRegression(**_ridge(examples)), training).transform(scored)
+        scored = _train_and_apply(LinearRegression(), examples, seen, list(inputs), scored)
     else:
         scored = scored.withColumn("prediction", F.lit(least or 0.0))
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))

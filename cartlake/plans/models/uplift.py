@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_of, utc_month
 from cartlake.functions.money import REPORT_DECIMALS, money_sum
-from cartlake.operators.skew import lookup
 from cartlake.plans.shop import Shop, is_dated
 from cartlake.registry import job
-from cartlake.sources.catalog import CAMPAIGNS, CARTS, CLIENTS, EXPORT_DATE
+from cartlake.sources.catalog import CAMPAIGNS, CLIENTS, EXPORT_DATE
 from cartlake.sources.scratch import materialize
 
 STRATUM = ["sex", "habit"]
@@ -48,7 +47,7 @@ def _touches(shop: Shop, clients: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("id_cliente").orderBy("month")
     this_month = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     purchases = F.sum("purchases").over(so_far)
-    return lookup(touches, clients, "id_cliente", "inner", census=shop.raw(CARTS)).select(
+    return touches.join(clients, "id_cliente").select(
         "id_cliente",
         "id_campania",
         "month",

@@ -7,7 +7,7 @@ from cartlake.functions.dates import month_label, utc_month
 from cartlake.functions.money import from_cents, to_cents
 from cartlake.functions.text import clean_email, email_domain, upper_trimmed
 from cartlake.operators.frames import literal_rows, union_all
-from cartlake.operators.nulls import is_null_heavy, null_counts
+from cartlake.operators.nulls import NullScope, is_null_heavy, null_counts
 from cartlake.plans.shop import Shop
 from cartlake.plans.trusted.cleaning import null_counting_key
 from cartlake.plans.trusted.wide import raw_to_trusted
@@ -24,12 +24,11 @@ class ReconciliationError(RuntimeError):
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of every source column, counted as cleaning counts them, and whether it gives up."""
-    counts = union_all(
-        null_counts(rows, rows.columns, null_counting_key(table)).select(
-            F.lit(table.name).alias("tabla"), "*"
-        )
+    scopes = {
+        table.name: NullScope(rows, rows.columns, null_counting_key(table))
         for table, rows in read_tables(spark, data_dir).items()
-    )
+    }
+    counts = null_counts(scopes).withColumnRenamed("table", "tabla")
     share = F.try_divide(F.col("n_nulls") * 100, "n_rows")
     return counts.withColumns({"null_pct": share, "null_heavy": is_null_heavy()})
 

@@ -56,12 +56,11 @@ def province_from_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A real province for carts that name none: the one most carts from the client's town name."""
     shop = Shop(spark, data_dir)
     carts = shop.carts("id_cliente", _place("provincia"))
-    towns = shop.labels(CLIENTS, localidad=_place("localidad")).dropna()
-    per_client = carts.dropna().groupBy("id_cliente", "provincia").count()
+    carts = shop.attach(carts, CLIENTS, localidad=_place("localidad"))
     winners = (
-        lookup(per_client, towns, "id_cliente", "inner", census=shop.raw(CARTS))
+        carts.where(F.col("localidad").isNotNull() & F.col("provincia").isNotNull())
         .groupBy("localidad", "provincia")
-        .agg(F.sum("count").alias("votes"))
+        .agg(F.count("*").alias("votes"))
         .groupBy("localidad")
         .agg(_most_frequent("provincia", "votes").alias("best"), F.sum("votes").alias("votes"))
         .select(
@@ -71,7 +70,6 @@ def province_from_locality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     lacking = carts.where(F.col("provincia").isNull())
-    inferred = lookup(towns, winners, "localidad")
-    return lookup(lacking, inferred, "id_cliente", census=shop.raw(CARTS)).select(
+    return lookup(lacking, materialize(winners), "localidad").select(
         "id", "localidad", "inferred_provincia", "vote_share"
     )

@@ -10,6 +10,7 @@ from cartlake.plans.reports.definitions import TOP_COUNT
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CLIENTS
+from cartlake.sources.scratch import materialize
 
 
 def _names() -> dict[str, Column]:
@@ -18,7 +19,7 @@ def _names() -> dict[str, Column]:
 
 def _named_top(shop: Shop, rows: DataFrame, order: list[Column]) -> DataFrame:
     """The first ten rows with their clients' names. Only those ten clients are ever shuffled."""
-    top = top_rows(rows, order, TOP_COUNT)
+    top = materialize(top_rows(rows, order, TOP_COUNT))
     wanted = F.broadcast(top.select("id_cliente"))
     names = shop.labels(CLIENTS, **_names()).join(wanted, "id_cliente", "left_semi")
     return top.join(F.broadcast(names), "id_cliente", "left")

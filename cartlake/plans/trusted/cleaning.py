@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from cartlake.concurrency import map_concurrently
 from cartlake.functions.dates import utc_date
 from cartlake.functions.names import as_column, quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.functions.text import clean_email, proper_name, upper_trimmed
 from cartlake.operators.frames import union_all
-from cartlake.operators.nulls import drop_null_heavy
+from cartlake.operators.nulls import NullScope, drop_null_heavy
 from cartlake.operators.star import require_unique_keys
 from cartlake.registry import job
 from cartlake.sources.catalog import (
@@ -24,7 +23,7 @@ from cartlake.sources.catalog import (
     Table,
 )
 from cartlake.sources.scratch import materialize
-from cartlake.sources.tables import Tables, read_table, read_tables
+from cartlake.sources.tables import Tables, read_tables
 
 # Columns that cleaning renames. The client's town takes the place of its unreliable province.
 RENAMED = {CARTS: {"fecha_unix": "fecha"}, CLIENTS: {"localidad": "provincia"}}
@@ -44,17 +43,9 @@ def null_counting_key(table: Table) -> str | None:
     return None if table in (CLIENTS, ARTICLES) else "id"
 
 
-def prune(rows: DataFrame, table: Table, keyed: bool = True) -> DataFrame:
-    """Remove surplus columns, repeated rows, and any other non-core column that is mostly null.
-
-    `keyed` promises that rows with the same id are copies, so that nulls can be counted from the
-    ids alone. Without it, repeats are removed first and the remaining rows are stored, so that the
-    source is read only once.
-    """
-    rows = rows.drop(*table.surplus)
-    if not keyed:
-        return drop_null_heavy(materialize(rows.distinct()), protect=table.core)
-    return drop_null_heavy(rows, protect=table.core, once_per=null_counting_key(table)).distinct()
+def _null_scope(rows: DataFrame, table: Table, once_per: str | None) -> NullScope:
+    """Any column but the core ones may be given up, also one that the catalog does not know."""
+    return NullScope(rows, [c for c in rows.columns if c.lower() not in table.core], once_per)
 
 
 def _as_date(name: str, data_type: DataType) -> Column:
@@ -87,22 +78,27 @@ def normalize_clients(clients: DataFrame) -> DataFrame:
     return clients.withColumns(names | contact).withColumnsRenamed(RENAMED[CLIENTS])
 
 
-def clean_table(rows: DataFrame, table: Table, keyed: bool = True) -> DataFrame:
-    """`prune` a source table and normalize its values."""
-    rows = prune(rows, table, keyed)
-    if table is CARTS:
-        return normalize_carts(rows)
-    return normalize_clients(rows) if table is CLIENTS else rows
-
+def clean_tables(raw: Tables, keyed_carts: bool = True) -> Tables:
+    """Clean any of the source tables; fails if a dimension would be left with a repeated id.
 
-def clean_tables(spark: SparkSession, raw: Tables, keyed_carts: bool = True) -> Tables:
-    """Clean several tables side by side, and fail if a dimension is left with a repeated id."""
-
-    def clean(table: Table) -> DataFrame:
-        return clean_table(raw[table], table, keyed=keyed_carts or table is not CARTS)
-
-    cleaned = dict(zip(raw, map_concurrently(spark, clean, raw)))
-    require_unique_keys({table.name: cleaned[table] for table in cleaned if table is not CARTS})
+    Surplus columns, mostly null columns and repeated rows go, and values get their normal form.
+    `keyed_carts` promises that carts with the same id are copies, so that their nulls can be
+    counted from the ids alone. Without it the distinct carts are stored first, which also spares a
+    second parse where they come from text.
+    """
+    scopes = {t: _null_scope(raw[t].drop(*t.surplus), t, null_counting_key(t)) for t in raw}
+    if not keyed_carts:
+        scopes[CARTS] = _null_scope(materialize(scopes[CARTS].rows.distinct()), CARTS, None)
+    kept = drop_null_heavy({table.name: scope for table, scope in scopes.items()})
+    dimensions = {name: rows for name, rows in kept.items() if name != CARTS.name}
+    if dimensions:
+        require_unique_keys(dimensions)
+
+    cleaned = {table: kept[table.name].distinct() for table in raw}
+    if CARTS in raw:
+        cleaned[CARTS] = normalize_carts(cleaned[CARTS] if keyed_carts else kept[CARTS.name])
+    if CLIENTS in raw:
+        cleaned[CLIENTS] = normalize_clients(cleaned[CLIENTS])
     return cleaned
 
 
@@ -117,7 +113,7 @@ def _all_kept_columns(cleaned: DataFrame, table: Table) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return _all_kept_columns(clean_table(read_table(spark, data_dir, table), table), table)
+    return _all_kept_columns(clean_tables(read_tables(spark, data_dir, [table]))[table], table)
 
 
 @job
@@ -141,7 +137,7 @@ def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def clean_small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns, payment methods and both state tables with each id once, so joins add no rows."""
-    cleaned = clean_tables(spark, read_tables(spark, data_dir, LABELS))
+    cleaned = clean_tables(read_tables(spark, data_dir, LABELS))
     return union_all(
         _all_kept_columns(rows, table).select(
             F.lit(table.name).alias("tabla"), "id", F.col(LABELS[table]).alias("label"), "nota"

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.concurrency import map_concurrently
 from cartlake.operators.frames import literal_rows
 from cartlake.operators.star import attach_dimension, place_columns
-from cartlake.plans.trusted.cleaning import RENAMED, clean_table, clean_tables
+from cartlake.plans.trusted.cleaning import RENAMED, clean_tables
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, RELATIONS, Table
 from cartlake.sources.scratch import scratch_folder, store
@@ -33,19 +32,19 @@ def widen(carts: DataFrame, dimensions: Tables, census: DataFrame) -> DataFrame:
     return carts
 
 
-def build_wide_table(spark: SparkSession, raw: Tables, keyed_carts: bool = True) -> DataFrame:
+def build_wide_table(raw: Tables, keyed_carts: bool = True) -> DataFrame:
     """Clean the seven raw tables and join them; fails if a dimension would multiply carts.
 
     Pass `keyed_carts=False` where different carts may share an id, as in exports still in text.
     """
-    cleaned = clean_tables(spark, raw, keyed_carts)
+    cleaned = clean_tables(raw, keyed_carts)
     return widen(cleaned[CARTS], cleaned, census=raw[CARTS] if keyed_carts else cleaned[CARTS])
 
 
 @job
 def raw_to_trusted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the wide table, store it as Parquet and return its core columns as read back."""
-    wide = build_wide_table(spark, read_tables(spark, data_dir))
+    wide = build_wide_table(read_tables(spark, data_dir))
     return store(wide, output_dir or scratch_folder(spark, "trusted")).select(*CORE_COLUMNS)
 
 
@@ -56,8 +55,7 @@ def _source_name(table: Table, cleaned_name: str) -> str:
 @job
 def trusted_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each column of the wide table comes from, given which columns today's data keeps."""
-    raw = read_tables(spark, data_dir)
-    kept = dict(zip(raw, map_concurrently(spark, lambda t: clean_table(raw[t], t).columns, raw)))
+    kept = {t: rows.columns for t, rows in clean_tables(read_tables(spark, data_dir)).items()}
 
     def origin(table: Table, name: str) -> dict[str, str]:
         return {"tabla": table.name, "source_column": _source_name(table, name)}

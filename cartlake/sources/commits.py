@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from cartlake.functions.names import quoted
+from cartlake.operators.skew import lookup
 from cartlake.sources.files import list_names, write_marker
 from cartlake.sources.scratch import scratch_scope
 
@@ -80,11 +82,15 @@ class AppendTable:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no such commit in {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
+        schema = StructType([*self._stored_schema(), StructField("commit", IntegerType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
+    def _stored_schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self._folder(self._commits[-1])).schema
+        return self._schema
+
 
 class KeyedTable(AppendTable):
     """A table with one current row per key, into which changes are merged without a rewrite.
@@ -128,14 +134,19 @@ class KeyedTable(AppendTable):
         key = self.keys[0]
         low, high = wanted.agg(F.min(key), F.max(key)).first()
         stored = self._scan(self._live()).where(F.col(key).between(F.lit(low), F.lit(high)))
-        return self._newest_of(stored.join(wanted.select(key).distinct(), key, "left_semi"))
+        values = wanted.select(key).distinct()
+        # Only a part of the key can be shared by many rows, and so need salting.
+        join = lookup if len(self.keys) > 1 else DataFrame.join
+        return self._newest_of(join(stored, values, key, "left_semi"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        template = self._scan(self._live()[:1]).drop("commit").limit(0)
-        unknown = set(rows.columns) - set(template.columns)
+        types = {field.name: field.dataType.simpleString() for field in self._stored_schema()}
+        unknown = set(rows.columns) - set(types)
         if unknown:
             raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        return template.unionByName(rows, allowMissingColumns=True).fillna({REMOVED: False})
+        values = dict.fromkeys(types, "NULL") | {name: quoted(name) for name in rows.columns}
+        values[REMOVED] = f"nvl({values[REMOVED]}, false)"
+        return rows.selectExpr(*(f"CAST({values[n]} AS {types[n]}) AS {quoted(n)}" for n in types))
 
     def _write_whole(self, name: str, compute: Callable[[], DataFrame]) -> None:
         self.replace(name, lambda: compute().sortWithinPartitions(*self.keys))

@@ -1,11 +1,10 @@
 """Export files that arrive as a table of text records (`EXPORT_RECORDS`), batch or stream."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.names import quoted
+from cartlake.functions.parsing import FORMATS, NUMBER_TYPES
 from cartlake.sources.catalog import Table
 from cartlake.sources.delimited import export_dialect
 
@@ -16,13 +15,13 @@ def table_records(records: DataFrame, *tables: Table) -> DataFrame:
     return records.where(wanted & (F.col("nro") > 0) & (F.col("texto") != ""))
 
 
-def record_fields(table: Table, columns: Iterable[str] | None = None) -> Column:
-    """Generator of one text column per field, named after `columns` or the table's own.
+def record_fields(table: Table) -> Column:
+    """Generator of one text column per field of the table.
 
     Missing and empty fields are null and extra ones are dropped. Being a generator, it parses each
     record once: Spark would copy a plain `from_csv` into every filter that uses one of its fields.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in columns or table.columns)
+    schema = ", ".join(f"{quoted(name)} string" for name in table.columns)
     return F.inline(F.array(F.from_csv("texto", schema, export_dialect(table).field_options)))
 
 
@@ -33,6 +32,23 @@ def field_count(table: Table) -> Column:
     return F.octet_length(unquoted) - F.octet_length(without_separators) + 1
 
 
+def fits_layout(table: Table) -> Column:
+    """Whether a record has exactly the table's fields, each numeric one empty or a proper number.
+
+    One pattern over the whole record is several times faster than splitting it and testing every
+    field. Its groups are atomic, so a mismatch never sends it back over earlier fields.
+    """
+
+    def field(data_type: str) -> str:
+        if data_type in NUMBER_TYPES:
+            return f'(?:{FORMATS[data_type]}||"(?:{FORMATS[data_type]})?")'
+        return rf'(?:"(?:[^"\\]++|\\.)*+"|[^{table.separator}]*+)'
+
+    *leading, last = map(field, table.columns.values())
+    pattern = "".join(f"(?>{each}{table.separator})" for each in leading) + last
+    return F.col("texto").rlike(rf"(?s)\A{pattern}\z")
+
+
 def split_records(records: DataFrame, table: Table) -> DataFrame:
     """One table's records as rows of text columns."""
     return table_records(records, table).select(record_fields(table))

@@ -16,6 +16,7 @@ from cartlake.sources.catalog import CART_CHANGES, CARTS, PAID_LABEL, PAYMENT_ST
 from cartlake.sources.commits import KeyedTable
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import stream_table
+from cartlake.streaming.arrivals import first_arrivals
 from cartlake.streaming.runner import start_batches
 
 
@@ -67,10 +68,9 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep carts and paid dollars per UTC day and campaign; a batch writes only what it changes."""
     paid = F.col("state") == PAID_LABEL
+    needed = carts.select("id", "fecha_unix", "id_campania", "estado_pago", "monto_dls")
     days = (
-        carts.select("id", "fecha_unix", "id_campania", "estado_pago", "monto_dls")
-        .dropna(subset="fecha_unix")
-        .dropDuplicates(["id"])
+        first_arrivals(needed.dropna(subset="fecha_unix"))
         .join(shop.labels(PAYMENT_STATES, state="estado"), "estado_pago", "left")
         .groupBy(utc_date("fecha_unix").alias("fecha"), "id_campania")
         .agg(

@@ -10,6 +10,7 @@ from cartlake.sources.catalog import CARTS, DIMENSIONS
 from cartlake.sources.commits import AppendTable
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Tables, read_tables, stream_table
+from cartlake.streaming.arrivals import first_arrivals
 from cartlake.streaming.runner import start_batches
 
 
@@ -17,15 +18,14 @@ def start_trusted_ingest(
     carts: DataFrame, raw_dimensions: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the wide table's core columns for each new cart, however far apart its copies come."""
-    spark = carts.sparkSession
-    wide = AppendTable(spark, folder)
-    dimensions = clean_tables(spark, {t: rows.select(*t.core) for t, rows in raw_dimensions.items()})
+    wide = AppendTable(carts.sparkSession, folder)
+    dimensions = clean_tables({t: rows.select(*t.core) for t, rows in raw_dimensions.items()})
 
     # Joining per batch, not in the stream, lets a dominant client be found and salted.
     def append(name: str, batch: DataFrame) -> None:
         wide.append(name, lambda: widen(normalize_carts(batch), dimensions, census=batch))
 
-    return start_batches(carts.select(*CARTS.core).dropDuplicates(["id"]), folder, append, interval)
+    return start_batches(first_arrivals(carts.select(*CARTS.core)), folder, append, interval)
 
 
 @job

@@ -17,6 +17,7 @@ from cartlake.sources.catalog import CARTS
 from cartlake.sources.commits import REMOVED, KeyedTable
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import stream_table
+from cartlake.streaming.arrivals import first_arrivals
 from cartlake.streaming.runner import start_batches
 
 VISIT_GAP_SECONDS = 1800
@@ -68,11 +69,8 @@ def start_visits(carts: DataFrame, folder: str, interval: str | None = None) ->
     """Keep the stored visits current, counting each cart once."""
     visits = visits_table(carts.sparkSession, folder)
     visits.create(lambda: no_rows(carts.sparkSession, VISIT_SCHEMA))
-    usable = (
-        carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
-        .where(F.col("id_cliente").isNotNull() & is_dated())
-        .dropDuplicates(["id"])
-    )
+    needed = carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
+    usable = first_arrivals(needed.where(F.col("id_cliente").isNotNull() & is_dated()))
 
     def merge(name: str, batch: DataFrame) -> None:
         visits.merge(name, lambda: _changed_visits(batch, visits))
