@@ -1,4 +1,4 @@
-"""As-of join: for each row, the event of the same key that is nearest in time on one side."""
+"""As-of join: for each row, the latest event of the same key up to the row's time."""
 
 from collections.abc import Sequence
 
@@ -15,17 +15,13 @@ def asof_join(
     time: str,
     sequence: str,
     name: str,
-    *,
-    forward: bool = False,
-    simultaneous: bool = True,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the matching event's columns to each row as the struct `name`, null without a match.
 
     Both sides have the columns `keys`, `time` and `sequence`, the last of which orders rows that
-    share a time. The match is the last event up to the row's time or, if `forward`, the first one
-    from then on; `simultaneous` says whether an event at that very time counts. An event without a
-    time lies before all others, and null keys match nothing.
+    share a time. An event at the row's very time counts, an event without a time lies before all
+    others, and null keys match nothing.
 
     The sides are sorted together instead of being joined, so the work is linear even for a key
     that has a great many rows and events. For `census`, see `scan_groups`.
@@ -33,11 +29,10 @@ def asof_join(
     details = F.struct(*(column for column in events.columns if column not in keys))
     events = events.dropna(subset=list(keys)).select(*keys, time, sequence, details.alias("_event"))
     is_row = F.col("_event").isNull()
-    along = F.desc if forward else F.asc
     timeline = scan_groups(
         rows.unionByName(events, allowMissingColumns=True),
         keys,
-        [along(time), is_row.asc() if simultaneous else is_row.desc(), along(sequence)],
+        [time, is_row, sequence],
         {name: last_before("_event")},
         census=census,
     )

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import literal_rows, union_all
+from cartlake.operators.idsets import word_of, word_size
 
 # A column is given up when at least this percentage of its values is null.
 NULL_LIMIT_PCT = 70
-_FLAGS_PER_WORD = 32
+_FLAGS_PER_MASK = 32
 
 
 class NullScope(NamedTuple):
     """Rows, and the columns in which to count their nulls.
 
-    With `once_per`, rows that agree in that column are copies and count once.
+    With `once_per`, rows that agree in that integer column are copies and count once.
     """
 
     rows: DataFrame
@@ -25,28 +26,28 @@ class NullScope(NamedTuple):
     once_per: str | None = None
 
 
-def _null_flags(number: int, scope: NullScope, words: int) -> DataFrame:
+def _null_flags(number: int, scope: NullScope, masks: Sequence[str]) -> DataFrame:
     """Each row as one bit per column, so that little is shuffled however wide the rows are."""
-    bits = [
-        f"shiftleft(bigint({quoted(name)} IS NULL), {place % _FLAGS_PER_WORD})"
-        for place, name in enumerate(scope.columns)
-    ]
-    packed = (
-        " | ".join(["0L", *bits[word * _FLAGS_PER_WORD :][:_FLAGS_PER_WORD]]) + f" AS word{word}"
-        for word in range(words)
+    flags = {mask: ["0L"] for mask in masks}
+    for place, name in enumerate(scope.columns):
+        mask, bit = divmod(place, _FLAGS_PER_MASK)
+        flags[masks[mask]].append(f"shiftleft(bigint({quoted(name)} IS NULL), {bit})")
+    return scope.rows.selectExpr(
+        f"{number} AS scope",
+        f"bigint({quoted(scope.once_per) if scope.once_per else 'NULL'}) AS id",
+        *(f"{' | '.join(bits)} AS {mask}" for mask, bits in flags.items()),
     )
-    copy = quoted(scope.once_per) if scope.once_per else "NULL"
-    return scope.rows.selectExpr(f"{number} AS scope", f"{copy} AS copy", *packed)
 
 
 def null_counts(scopes: Mapping[str, NullScope]) -> DataFrame:
     """One row per `table` and `column_name` with `n_rows` and `n_nulls`, from a single pass."""
     widest = max(len(scope.columns) for scope in scopes.values())
-    words = widest // _FLAGS_PER_WORD + 1
-    flags = union_all(_null_flags(n, scope, words) for n, scope in enumerate(scopes.values()))
-    patterns = flags.groupBy(*flags.columns).agg(F.expr("if(copy IS NULL, count(*), 1) AS weight"))
+    masks = [f"mask{number}" for number in range(widest // _FLAGS_PER_MASK + 1)]
+    flags = union_all(_null_flags(n, scope, masks) for n, scope in enumerate(scopes.values()))
+    weight = word_size("id") + F.count_if(F.isnull("id"))
+    patterns = flags.groupBy("scope", *masks, word_of("id")).agg(weight.alias("weight"))
     sums = ", ".join(
-        f"sum(weight * bit_get(word{place // _FLAGS_PER_WORD}, {place % _FLAGS_PER_WORD}))"
+        f"sum(weight * bit_get({masks[place // _FLAGS_PER_MASK]}, {place % _FLAGS_PER_MASK}))"
         for place in range(widest)
     )
     totals = patterns.groupBy("scope").agg(

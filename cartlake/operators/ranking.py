@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.names import ColumnOrName
 from cartlake.operators.ordered import POSITION, SLICE, sort_into_slices
+from cartlake.sources.scratch import materialize
+
+# How many leading rows are taken for each wanted one where rows may have copies.
+_ROOM_FOR_COPIES = 20
 
 
 def greatest_first(measure: ColumnOrName, *ties: ColumnOrName) -> list[Column]:
@@ -15,11 +19,22 @@ def greatest_first(measure: ColumnOrName, *ties: ColumnOrName) -> list[Column]:
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first `count` rows with their `rank`. Each task keeps its best; nothing is sorted whole."""
+    """The first `count` rows with their `rank`. Each task keeps its best, so none sorts all."""
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(count).withColumn("rank", rank)
 
 
+def top_distinct_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Like `top_rows`, but copies of a row count once and the result is stored.
+
+    The leading rows nearly always hold enough distinct ones, and finding them shuffles nothing.
+    Only if copies have crowded the others out are they removed from the whole table first.
+    """
+    leading = rows.orderBy(*order).limit(count * _ROOM_FOR_COPIES)
+    top = materialize(top_rows(leading.distinct(), order, count))
+    return top if top.count() == count else materialize(top_rows(rows.distinct(), order, count))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -19,7 +19,8 @@ CROWDING = 4
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -78,9 +79,7 @@ def lookup(
     crowded = crowded_buckets(rows if census is None else census, keys)
     if not crowded:
         return rows.join(table, keys, how)
-    if [kind for _, kind in rows.select(keys).dtypes] != [
-        kind for _, kind in table.select(keys).dtypes
-    ]:
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides to hash alike")
     bucket = key_bucket(keys)
     tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))

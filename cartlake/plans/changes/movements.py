@@ -37,12 +37,8 @@ def payment_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often carts move from one payment state to another, and after how long on average."""
     shop = Shop(spark, data_dir)
     updates = shop.raw(CART_CHANGES).where(~is_delete())
-    changes = shop.attach(
-        updates.select("id", *VERSION, "estado_pago").distinct(),
-        PAYMENT_STATES,
-        origin=CART_CHANGES,
-        state="estado",
-    )
+    changes = updates.select("id", *VERSION, "estado_pago").distinct()
+    changes = shop.attach(changes, PAYMENT_STATES, census=updates, state="estado")
     # Inside a struct, a null state can be told from there being no change before.
     state = F.struct("state")
     enters = ~state.eqNullSafe(F.col("previous"))
@@ -62,5 +58,6 @@ def payment_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.col("momento_unix") - F.col("since")).alias("mean_seconds"),
         )
     )
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_state"))
-    return moves.select("from_state", "to_state", "moves", share.alias("move_share"), "mean_seconds")
+    leaving = F.sum("moves").over(Window.partitionBy("from_state"))
+    share = (F.col("moves") / leaving).alias("move_share")
+    return moves.select("from_state", "to_state", "moves", share, "mean_seconds")

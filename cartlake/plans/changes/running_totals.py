@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import from_cents, to_cents
@@ -15,12 +15,18 @@ from cartlake.sources.commits import AppendTable, KeyedTable
 from cartlake.sources.scratch import scratch_folder
 
 
+def ledger_entry(group: str, amount: str | None = None) -> Column:
+    """What a cart counts for: one cart in its `group`, with its `amount` if one is named."""
+    cents = to_cents(amount) if amount else F.lit(None).cast("double")
+    return F.struct(F.col(group).alias("group"), cents.alias("cents"))
+
+
 class RunningTotals:
     """Stored `carts`, `priced` (those with an amount) and `cents` per `group`.
 
-    Rows given to it say what they count for in a struct `entry` of `group` and `cents`, null for a
-    cart that counts for nothing. A ledger remembers each cart's entry, so that a change can take it
-    back. `complete` may add columns to the totals before they are stored.
+    Rows given to it have their `ledger_entry` as `entry`, null for a cart that counts for nothing.
+    A ledger remembers each cart's entry, so that a change can take it back. `complete` may add
+    columns to the totals before they are stored.
     """
 
     def __init__(
@@ -78,7 +84,7 @@ def _postings(ledger_rows: DataFrame) -> DataFrame:
 
 
 def _with_campaign_entry(carts: DataFrame) -> DataFrame:
-    entry = F.struct(F.col("id_campania").alias("group"), to_cents("monto_dls").alias("cents"))
+    entry = ledger_entry("id_campania", "monto_dls")
     return carts.withColumn("entry", F.when(F.col("paid"), entry))
 
 
@@ -95,13 +101,13 @@ def _campaign_rows(totals: DataFrame, delivery: int | None) -> DataFrame:
 def campaign_totals_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Paid carts and dollars per campaign after each delivery, net of refunds, moves and deletes."""
+    """Paid carts and dollars per campaign after each delivery, net of what changes took back."""
     shop = Shop(spark, data_dir)
     running = RunningTotals(spark, output_dir or scratch_folder(spark, "campaign-totals"))
     paid = shop.paid_carts("id_campania", "monto_dls").withColumn("paid", F.lit(True))
     running.create(_with_campaign_entry(paid))
     results = [_campaign_rows(running.totals.read(), None).limit(0)]
     for number, changes in deliveries(shop.raw(CART_CHANGES)):
-        running.apply(str(number), _with_campaign_entry(shop.with_paid(changes, CART_CHANGES)))
+        running.apply(str(number), _with_campaign_entry(shop.with_paid(changes, changes)))
         results.append(_campaign_rows(running.totals.read_commit(str(number)), number))
     return union_all(results)

@@ -24,14 +24,20 @@ _INT, _BIGINT, _DOUBLE, _DATE, _TIMESTAMP, _STRING = range(len(INFERRED_TYPES))
 
 
 def _narrowest_type(value: str) -> Column:
-    """The place in `INFERRED_TYPES` of the first type that fits a text value."""
+    """The place in `INFERRED_TYPES` of the first type that fits a text value.
+
+    Words and short numbers, which are nearly all values, are told apart first and cheaply.
+    """
 
     def fits(data_type: str) -> Column:
         return F.expr(parsed_sql(value, data_type)).isNotNull()
 
+    text = F.col(value)
     number = F.when(fits("int"), _INT).when(fits("bigint"), _BIGINT).otherwise(_DOUBLE)
     return (
-        F.when(F.col(value).rlike(r"\A-?[0-9]+([.][0-9]+)?\z"), number)
+        F.when(text > ":", _STRING)
+        .when(text.rlike(r"\A[0-9]{1,9}\z"), _INT)
+        .when(text.rlike(r"\A-?[0-9]+([.][0-9]+)?\z"), number)
         .when(~fits("timestamp_ntz"), _STRING)
         .when(fits("date"), _DATE)
         .otherwise(_TIMESTAMP)
@@ -50,11 +56,12 @@ def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     narrowest, widest = F.min("type"), F.max("type")
     common = F.when((narrowest <= _DOUBLE) & (widest >= _DATE), _STRING).otherwise(widest)
+    inferred = F.lit([*INFERRED_TYPES])[common].alias("inferred_type")
     found = (
         values.dropna()
         .withColumn("type", _narrowest_type("value"))
         .groupBy("tabla", (F.col("place") + 1).alias("column_no"))
-        .agg(F.count("*").alias("n_values"), F.lit([*INFERRED_TYPES])[common].alias("inferred_type"))
+        .agg(F.count("*").alias("n_values"), inferred)
     )
     columns = literal_rows(
         spark,
@@ -78,19 +85,23 @@ def discover_layouts(records: DataFrame) -> list[Table]:
     A header starts with the id and names all the table's core columns; a table without one keeps
     its declared columns. The files of one table must agree.
     """
-    first_lines = records.where(F.col("nro") == 0).select("tabla", "texto").dropna().distinct()
-    lines = first_lines.collect()
+
+    def header_names(table: Table) -> Column:
+        names = F.split(F.lower(F.translate("texto", '\ufeff"', "")), table.separator)
+        complete = F.size(F.array_except(F.lit([*table.core]), names)) == 0
+        return F.when((F.col("tabla") == table.name) & (names[0] == "id") & complete, names)
+
+    headers = records.where(F.col("nro") == 0).select(
+        "tabla", F.coalesce(*map(header_names, SOURCE_TABLES)).alias("names")
+    )
+    extremes = headers.dropna().groupBy("tabla").agg(F.min("names"), F.max("names")).collect()
+    differing = sorted(name for name, first, last in extremes if first != last)
+    if differing:
+        raise ValueError(f"the export files of {differing} have different headers")
+    found = {name: first for name, first, _ in extremes}
 
     def layout(table: Table) -> Table:
-        candidates = {
-            tuple(name.strip('\ufeff"').lower() for name in text.split(table.separator))
-            for name, text in lines
-            if name == table.name
-        }
-        headers = [names for names in candidates if names[0] == "id" and set(names) >= set(table.core)]
-        if len(headers) > 1:
-            raise ValueError(f"the export files of {table.name} have different headers")
-        columns = dict.fromkeys(headers[0] if headers else table.columns, "string")
+        columns = dict.fromkeys(found.get(table.name, table.columns), "string")
         return Table(table.name, columns | {"id": "bigint"}, separator=table.separator)
 
     return [layout(table) for table in SOURCE_TABLES]
@@ -112,7 +123,8 @@ def _with_usable_core(rows: DataFrame, table: Table) -> DataFrame:
             return parsed_sql(quoted(name), wanted)
         return f"try_cast({quoted(name)} AS {wanted})"
 
-    return rows.selectExpr(*(f"{usable(name, kind)} AS {quoted(name)}" for name, kind in rows.dtypes))
+    columns = (f"{usable(name, found)} AS {quoted(name)}" for name, found in rows.dtypes)
+    return rows.selectExpr(*columns)
 
 
 def infer_raw_zone(spark: SparkSession, raw_dir: str) -> Tables:
@@ -124,6 +136,13 @@ def infer_raw_zone(spark: SparkSession, raw_dir: str) -> Tables:
     return dict(zip(SOURCE_TABLES, map_concurrently(spark, read, SOURCE_TABLES)))
 
 
+def store_inferred_wide_table(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Build the wide table from the raw zone as it is found, store it and return it."""
+    with scratch_scope():
+        wide = build_wide_table(infer_raw_zone(spark, zones.raw), keyed_carts=False)
+        return store(wide, zones.trusted)
+
+
 @job
 def trusted_with_inferred_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -136,6 +155,4 @@ def trusted_with_inferred_schema(
     zones = Zones.under(output_dir or scratch_folder(spark, "zones"))
     records = read_table(spark, data_dir, EXPORT_RECORDS)
     Load(records, zones).fill_raw_zone(discover_layouts(records))
-    with scratch_scope():
-        wide = build_wide_table(infer_raw_zone(spark, zones.raw), keyed_carts=False)
-        return store(wide, zones.trusted)
+    return store_inferred_wide_table(spark, zones)

@@ -9,7 +9,7 @@ from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import union_all
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
-from cartlake.sources.delimited import Dialect, export_dialect, read_csv, write_csv
+from cartlake.sources.delimited import Dialect, read_csv, write_csv
 from cartlake.sources.records import split_records
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Tables, read_table
@@ -26,26 +26,13 @@ def raw_path(raw_dir: str, table: Table) -> str:
     return f"{raw_dir}/{table.name}"
 
 
-def write_raw_zone(spark: SparkSession, raw_dir: str, rows_of: Callable[[Table], DataFrame]) -> None:
+def write_raw_zone(
+    spark: SparkSession, raw_dir: str, rows_of: Callable[[Table], DataFrame]
+) -> None:
     """Write all seven tables side by side, each in place of its earlier output."""
     map_concurrently(spark, lambda t: write_csv(rows_of(t), raw_path(raw_dir, t)), SOURCE_TABLES)
 
 
-def copy_export_files(
-    spark: SparkSession, origin_dir: str, raw_dir: str, file_names: dict[str, str] | None = None
-) -> None:
-    """Copy seven export files, each in its table's dialect, to the raw zone with their own headers.
-
-    An export is the file or folder `<table>.csv`, unless `file_names` gives the table another.
-    """
-
-    def read_export(table: Table) -> DataFrame:
-        name = (file_names or {}).get(table.name, f"{table.name}.csv")
-        return read_csv(spark, f"{origin_dir}/{name}", dialect=export_dialect(table))
-
-    write_raw_zone(spark, raw_dir, read_export)
-
-
 def read_raw_text(spark: SparkSession, raw_dir: str, table: Table) -> DataFrame:
     """A raw table with every column as text."""
     return read_csv(spark, raw_path(raw_dir, table), table.text_schema)

@@ -21,7 +21,7 @@ LAST_EPOCH = 2**31 - 1
 
 
 def _failed_checks() -> Column:
-    """The names of the checks that a cart fails."""
+    """The names of the checks that a cart fails, joined by commas."""
     ordered = F.col("fecha_unix")
 
     def unless(sound: Column) -> Column:
@@ -35,7 +35,7 @@ def _failed_checks() -> Column:
         "paid_without_usd": F.col("paid") & F.col("monto_dls").isNull(),
         "email": ~is_address("email"),
     }
-    return F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))
+    return F.concat_ws(",", *(F.when(fails, name) for name, fails in failures.items()))
 
 
 @job
@@ -50,8 +50,9 @@ def cart_value_checks(
     carts = shop.carts(
         "estado_pago", "fecha_unix", "fecha_pago", "email", "monto", "monto_dls", "cantidad"
     )
-    checked = shop.with_paid(carts).withColumn("failed_checks", _failed_checks())
-    failing = checked.where(F.size("failed_checks") > 0)
+    failed = _failed_checks()
+    failing = shop.with_paid(carts).where(failed != "")
+    failing = failing.withColumn("failed_checks", F.split(failed, ","))
     quarantine = store(failing, output_dir or scratch_folder(spark, "quarantine"))
     return quarantine.select("id", F.explode("failed_checks").alias("failed_check"))
 

@@ -25,10 +25,10 @@ def province_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spellings = materialize(
         Shop(spark, data_dir)
-        .carts(upper_trimmed("provincia").alias("spelling"))
+        .cart_counts("provincia")
         .dropna()
-        .groupBy("spelling")
-        .agg(F.count("*").alias("carts"))
+        .groupBy(upper_trimmed("provincia").alias("spelling"))
+        .agg(F.sum("carts").alias("carts"))
         .withColumn("letters", bare_letters("spelling"))
     )
     forms = (

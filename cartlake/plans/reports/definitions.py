@@ -1,6 +1,7 @@
 """The seven reports, over any frame that has the wide table's columns they name.
 
-Null is a group like any other, and every ranking breaks its ties, so that reruns agree.
+Reports that count take rows that say how many `carts` each stands for. Null is a group like any
+other, and every ranking breaks its ties, so that reruns agree.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,21 +25,23 @@ def _leading_groups(
     return totals.orderBy(*greatest_first(name, label)).limit(count)
 
 
-def state_shares(carts: DataFrame) -> DataFrame:
+def state_shares(counts: DataFrame) -> DataFrame:
     """Carts per payment state, and their percentage of all carts."""
-    counts = carts.groupBy(F.col("estado_shestp").alias("estado_compras")).count()
+    state = F.col("estado_shestp").alias("estado_compras")
+    states = counts.groupBy(state).agg(F.sum("carts").alias("count"))
+    # The window sees one row per state.
     total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("porcentaje", percentage("count", total))
+    return states.withColumn("porcentaje", percentage("count", total))
 
 
-def sex_counts(carts: DataFrame, *further: Column) -> DataFrame:
+def sex_counts(counts: DataFrame, *further: Column) -> DataFrame:
     """Carts per recorded sex of the client, with any `further` aggregates."""
-    return carts.groupBy("sexo").agg(F.count("*").alias("cant"), *further)
+    return counts.groupBy("sexo").agg(F.sum("carts").alias("cant"), *further)
 
 
-def leading_methods(carts: DataFrame, count: int = TOP_METHODS) -> DataFrame:
+def leading_methods(counts: DataFrame, count: int = TOP_METHODS) -> DataFrame:
     """The payment methods that most carts name."""
-    return _leading_groups(carts, "formapago", "usos", F.count("*"), count)
+    return _leading_groups(counts, "formapago", "usos", F.sum("carts"), count)
 
 
 def leading_campaigns(paid_carts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
@@ -67,6 +70,7 @@ def _ranked_groups(groups: DataFrame) -> DataFrame:
 
 def all_reports(wide: DataFrame) -> DataFrame:
     """The lines of all seven reports as one table. Each report reads only the columns it needs."""
+    wide = wide.withColumn("carts", F.lit(1))
     paid = wide.where(F.col("estado_shestp") == PAID_LABEL)
     reports = {
         "states": _ranked_groups(state_shares(wide)),
@@ -91,5 +95,6 @@ def all_reports(wide: DataFrame) -> DataFrame:
 
 def open_wide_table(spark: SparkSession, path: str, view: str = WIDE_VIEW) -> DataFrame:
     """Read the stored wide table and make it available to SQL as `view`."""
-    spark.read.parquet(path).createOrReplaceTempView(view)
-    return spark.table(view)
+    wide = spark.read.parquet(path)
+    wide.createOrReplaceTempView(view)
+    return wide

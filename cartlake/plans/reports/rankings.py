@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import money_sum
 from cartlake.functions.text import proper_name
-from cartlake.operators.ranking import greatest_first, top_rows, with_rank
+from cartlake.operators.ranking import greatest_first, top_distinct_rows, top_rows, with_rank
 from cartlake.plans.reports.definitions import TOP_COUNT
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
@@ -17,17 +17,17 @@ def _names() -> dict[str, Column]:
     return {name: proper_name(name) for name in ("nombre", "apellido")}
 
 
-def _named_top(shop: Shop, rows: DataFrame, order: list[Column]) -> DataFrame:
-    """The first ten rows with their clients' names. Only those ten clients are ever shuffled."""
-    top = materialize(top_rows(rows, order, TOP_COUNT))
+def _with_names(shop: Shop, top: DataFrame) -> DataFrame:
+    """Add the names to the stored rows of a top ten. No other client is ever shuffled."""
     wanted = F.broadcast(top.select("id_cliente"))
     names = shop.labels(CLIENTS, **_names()).join(wanted, "id_cliente", "left_semi")
     return top.join(F.broadcast(names), "id_cliente", "left")
 
 
 def _top_purchases(shop: Shop, measure: str) -> DataFrame:
-    top = _named_top(shop, shop.paid_carts("id_cliente", measure), greatest_first(measure, "id"))
-    return top.select("rank", "nombre", "apellido", measure)
+    purchases = shop.paid_rows("id", "id_cliente", measure)
+    top = top_distinct_rows(purchases, greatest_first(measure, "id"), TOP_COUNT)
+    return _with_names(shop, top).select("rank", "nombre", "apellido", measure)
 
 
 def _top_clients(shop: Shop, measure: str, total: Column, ranked_by: str) -> DataFrame:
@@ -37,8 +37,8 @@ def _top_clients(shop: Shop, measure: str, total: Column, ranked_by: str) -> Dat
         .groupBy("id_cliente")
         .agg(F.count("*").alias("purchases"), total.alias(measure))
     )
-    top = _named_top(shop, clients, greatest_first(ranked_by, "id_cliente"))
-    return top.select("rank", "id_cliente", "nombre", "apellido", "purchases", measure)
+    top = materialize(top_rows(clients, greatest_first(ranked_by, "id_cliente"), TOP_COUNT))
+    return _with_names(shop, top).select("rank", "id_cliente", *_names(), "purchases", measure)
 
 
 @job

@@ -41,8 +41,8 @@ def trusted_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 def payment_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many carts are in each payment state, and their percentage of all carts."""
     shop = Shop(spark, data_dir)
-    carts = shop.attach(shop.carts("estado_pago"), PAYMENT_STATES, estado_shestp="estado")
-    return state_shares(carts)
+    counts = shop.cart_counts("estado_pago")
+    return state_shares(shop.label(counts, PAYMENT_STATES, estado_shestp="estado"))
 
 
 @job
@@ -52,13 +52,11 @@ def cart_state_by_payment_state(spark: SparkSession, data_dir: str) -> DataFrame
     `state_pct` is the cart state's share of all carts, `pct_of_state` the row's share of that.
     """
     shop = Shop(spark, data_dir)
-    counts = shop.carts("estado", "estado_pago").groupBy("estado", "estado_pago").count()
-    pairs = (
-        counts.join(shop.labels(CART_STATES, estado_shest="estado"), "estado", "left")
-        .join(shop.labels(PAYMENT_STATES, estado_shestp="estado"), "estado_pago", "left")
-        .groupBy("estado_shest", "estado_shestp")
-        .agg(F.sum("count").alias("carts"))
-    )
+    counts = shop.cart_counts("estado", "estado_pago")
+    counts = shop.label(counts, CART_STATES, estado_shest="estado")
+    counts = shop.label(counts, PAYMENT_STATES, estado_shestp="estado")
+    pairs = counts.groupBy("estado_shest", "estado_shestp").agg(F.sum("carts").alias("carts"))
+    # The windows see one row per pair of states.
     in_state = F.sum("carts").over(Window.partitionBy("estado_shest"))
     return pairs.withColumns(
         {
@@ -72,8 +70,8 @@ def cart_state_by_payment_state(spark: SparkSession, data_dir: str) -> DataFrame
 def top_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used payment methods, whether or not the carts were paid."""
     shop = Shop(spark, data_dir)
-    carts = shop.attach(shop.carts("id_fpago"), PAYMENT_METHODS, formapago="formapago")
-    return leading_methods(carts)
+    counts = shop.cart_counts("id_fpago")
+    return leading_methods(shop.label(counts, PAYMENT_METHODS, formapago="formapago"))
 
 
 @job
@@ -95,5 +93,5 @@ def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 def carts_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts, and the known clients behind them, by the client's sex exactly as it was recorded."""
     shop = Shop(spark, data_dir)
-    carts = shop.attach(shop.carts("id_cliente"), CLIENTS, sexo="sexo", id_shcli="id")
-    return sex_counts(carts, F.count_distinct("id_shcli").alias("known_clients"))
+    clients = shop.label(shop.cart_counts("id_cliente"), CLIENTS, sexo="sexo", id_shcli="id")
+    return sex_counts(clients, F.count("id_shcli").alias("known_clients"))

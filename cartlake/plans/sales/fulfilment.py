@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import DAY_SECONDS
 from cartlake.functions.text import upper_trimmed
-from cartlake.operators.asof import asof_join
+from cartlake.operators.ordered import first_after, scan_groups
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.plans.shop import Shop, delivery_days, is_dated
 from cartlake.registry import job
@@ -23,8 +23,8 @@ def courier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = shop.with_province(carts.dropna(subset="days")).select(
         "id", upper_trimmed("courier").alias("courier"), "provincia", "days"
     )
-    quantiles = {"median_days": 0.5, "p90_days": 0.9}
-    times = exact_quantiles(materialize(deliveries), ["courier", "provincia"], "days", "id", quantiles)
+    route, quantiles = ["courier", "provincia"], {"median_days": 0.5, "p90_days": 0.9}
+    times = exact_quantiles(materialize(deliveries), route, "days", "id", quantiles)
     return times.withColumnRenamed("n", "deliveries")
 
 
@@ -34,21 +34,18 @@ def unpaid_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     wish = ["id_cliente", "id_articulo_ppal"]
     carts = shop.carts(*wish, "fecha_unix", "estado_pago").dropna(subset=wish).where(is_dated())
-    carts = shop.with_paid(carts).drop("estado_pago")
-    followed = asof_join(
-        carts.where(~F.col("paid")),
-        carts.where(F.col("paid")),
+    paid = F.col("paid")
+    # Purchases come first within a second, since they cannot recover a cart of that same second.
+    followed = scan_groups(
+        shop.with_paid(carts).drop("estado_pago"),
         wish,
-        "fecha_unix",
-        "id",
-        name="purchase",
-        forward=True,
-        simultaneous=False,
+        ["fecha_unix", paid.desc(), "id"],
+        {"purchase": first_after(F.when(paid, F.struct("id", "fecha_unix")))},
         census=shop.raw(CARTS).dropna(subset=wish),
     )
     wait = F.col("purchase.fecha_unix") - F.col("fecha_unix")
     in_time = wait <= RECOVERY_SECONDS
-    return followed.select(
+    return followed.where(~paid).select(
         "id",
         "id_cliente",
         F.when(in_time, F.col("purchase.id")).alias("recovered_by"),

@@ -1,13 +1,16 @@
 """Sales over time, and the cube behind the dashboards."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_label, utc_date, utc_month, zoned_date
 from cartlake.functions.money import REPORT_DECIMALS, from_cents, to_cents
-from cartlake.plans.shop import Shop, is_dated
+from cartlake.operators.idsets import word_of, word_size
+from cartlake.plans.shop import Shop, is_dated, means_paid
 from cartlake.registry import job
-from cartlake.sources.catalog import ARTICLES, PAYMENT_METHODS
+from cartlake.sources.catalog import ARTICLES, PAYMENT_METHODS, PAYMENT_STATES
 
 SHOP_TIME_ZONE = "-03:00"
 
@@ -48,11 +51,12 @@ def daily_revenue_trend(
 def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of a month's carts, and how often it ended in payment."""
     shop = Shop(spark, data_dir)
-    carts = shop.with_paid(shop.carts("id_fpago", "estado_pago", "fecha_unix"))
-    months = (
-        shop.attach(carts, PAYMENT_METHODS, formapago="formapago")
-        .groupBy(utc_month("fecha_unix").alias("month"), "formapago")
-        .agg(F.count("*").alias("carts"), F.count_if("paid").alias("paid_carts"))
+    counts = shop.cart_counts("id_fpago", "estado_pago", utc_month("fecha_unix").alias("month"))
+    counts = shop.label(counts, PAYMENT_STATES, paid=means_paid())
+    counts = shop.label(counts, PAYMENT_METHODS, formapago="formapago")
+    months = counts.groupBy("month", "formapago").agg(
+        F.sum("carts").alias("carts"),
+        F.sum(F.when(F.col("paid"), F.col("carts")).otherwise(0)).alias("paid_carts"),
     )
     return months.select(
         month_label("month").alias("cart_month"),
@@ -72,17 +76,27 @@ def paid_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     1 for the category when that is left out.
     """
     shop = Shop(spark, data_dir)
-    carts = shop.paid_carts("id_cliente", "id_articulo_ppal", "fecha_unix", "provincia", "monto_dls")
-    sales = shop.attach(shop.with_province(carts), ARTICLES, rubro="rubro")
+    keys = ["id_cliente", "id_articulo_ppal"]
+    carts = shop.with_province(shop.paid_carts(*keys, "fecha_unix", "provincia", "monto_dls"))
+    sales = shop.attach(carts, ARTICLES, rubro="rubro").withColumns(
+        {
+            "cart_year": F.year(utc_date("fecha_unix")),
+            "word": word_of("id_cliente"),
+            "cents": to_cents("monto_dls"),
+        }
+    )
+    # Buyers are counted in words of 64, so the subtotals shuffle far fewer rows than they have
+    # buyers. The word is the last grouping column and is never left out.
     dimensions = ["cart_year", "provincia", "rubro"]
-    return (
-        sales.withColumn("cart_year", F.year(utc_date("fecha_unix")))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("paid_carts"),
-            F.count_distinct("id_cliente").alias("buyers"),
-            from_cents(F.sum(to_cents("monto_dls"))).alias("usd"),
-        )
-        .select("rolled_up", *dimensions, "paid_carts", "buyers", "usd")
+    subsets = [[*kept, "word"] for size in range(4) for kept in combinations(dimensions, size)]
+    words = sales.groupingSets(subsets, *dimensions, "word").agg(
+        F.shiftright(F.grouping_id(), 1).cast("int").alias("rolled_up"),
+        F.count("*").alias("paid_carts"),
+        word_size("id_cliente").alias("buyers"),
+        F.sum("cents").alias("cents"),
+    )
+    return words.groupBy("rolled_up", *dimensions).agg(
+        F.sum("paid_carts").alias("paid_carts"),
+        F.sum("buyers").alias("buyers"),
+        from_cents(F.sum("cents")).alias("usd"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import DAY_SECONDS
 from cartlake.functions.names import ColumnOrName, as_column
 from cartlake.functions.text import upper_trimmed
+from cartlake.operators.idsets import count_ids
 from cartlake.operators.skew import lookup
 from cartlake.sources.catalog import CARTS, CLIENTS, PAID_LABEL, PAYMENT_STATES, Table, relation_to
 from cartlake.sources.tables import read_table
@@ -20,6 +21,11 @@ def is_dated() -> Column:
     return F.col("fecha_unix") > 0
 
 
+def means_paid(label: str = "estado") -> Column:
+    """Whether a payment state's label says paid in full; false if it is null."""
+    return F.col(label).eqNullSafe(PAID_LABEL)
+
+
 def delivery_days() -> Column:
     """Days from a cart's order to its delivery; null unless both are known and in that order."""
     ordered, delivered = F.col("fecha_unix"), F.col("fecha_entrega")
@@ -45,6 +51,15 @@ class Shop:
         """One row per cart, with `id` and the given columns."""
         return self.distinct(CARTS, *columns)
 
+    def cart_counts(self, *columns: ColumnOrName) -> DataFrame:
+        """The number of `carts` per combination of the given columns' values.
+
+        Where only counts are wanted, this shuffles far less than `carts` and leaves no dominant
+        key for the joins that follow.
+        """
+        rows = self.raw(CARTS).select("id", *columns)
+        return count_ids(rows, rows.columns[1:], "carts")
+
     def paid_carts(self, *columns: ColumnOrName) -> DataFrame:
         """Like `carts`, but only those in a payment state that means paid."""
         return self._only_paid(self.carts("estado_pago", *columns))
@@ -59,16 +74,27 @@ class Shop:
         return self.distinct(dimension, *named).withColumnRenamed("id", relation_to(dimension).key)
 
     def attach(
-        self, rows: DataFrame, dimension: Table, origin: Table = CARTS, **columns: ColumnOrName
+        self,
+        rows: DataFrame,
+        dimension: Table,
+        census: DataFrame | None = None,
+        **columns: ColumnOrName,
     ) -> DataFrame:
-        """Add a dimension's `labels` to rows that come from `origin`; nulls if unmatched."""
+        """Add a dimension's `labels` to rows that name it; nulls if unmatched.
+
+        Dominant keys are looked for in the cart table, unless the rows come from another `census`.
+        """
+        census = self.raw(CARTS) if census is None else census
         labels = self.labels(dimension, **columns)
-        return lookup(rows, labels, relation_to(dimension).key, census=self.raw(origin))
+        return lookup(rows, labels, relation_to(dimension).key, census=census)
+
+    def label(self, totals: DataFrame, dimension: Table, **columns: ColumnOrName) -> DataFrame:
+        """Like `attach`, for rows that are already aggregated and so have no dominant key."""
+        return totals.join(self.labels(dimension, **columns), relation_to(dimension).key, "left")
 
-    def with_paid(self, rows: DataFrame, origin: Table = CARTS) -> DataFrame:
+    def with_paid(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """Add `paid`, which is false for null and unknown payment states too."""
-        flagged = self.attach(rows, PAYMENT_STATES, origin, paid=F.col("estado") == PAID_LABEL)
-        return flagged.fillna({"paid": False})
+        return self.attach(rows, PAYMENT_STATES, census, paid=means_paid()).fillna({"paid": False})
 
     def with_province(self, carts: DataFrame) -> DataFrame:
         """Replace `provincia` by the wide table's: the cart's own or else its client's town.
@@ -81,6 +107,5 @@ class Shop:
         return own.unionByName(self.attach(others, CLIENTS, provincia=F.upper("localidad")))
 
     def _only_paid(self, carts: DataFrame) -> DataFrame:
-        states = self.raw(PAYMENT_STATES).where(F.col("estado") == PAID_LABEL)
-        paid = states.select(F.col("id").alias("estado_pago"))
+        paid = self.raw(PAYMENT_STATES).where(means_paid()).selectExpr("id AS estado_pago")
         return lookup(carts, paid, "estado_pago", "left_semi", self.raw(CARTS)).drop("estado_pago")

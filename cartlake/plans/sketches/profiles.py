@@ -18,15 +18,15 @@ QUANTILE_ACCURACY = 1000
 
 
 def _distinct_estimates(rows: DataFrame, table: Table) -> DataFrame:
-    # Hashing first lets the sketch take any type, and count empty text, which it would ignore.
-    sketches = (
-        f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {REGISTER_BITS})"
-        for name in table.columns
-    )
-    entries = ", ".join(f"'{name}', {sketch}" for name, sketch in zip(table.columns, sketches))
+    def sketch(name: str, data_type: str) -> str:
+        # Hashing first lets the sketch take any type, and count empty text, which it would ignore.
+        value = name if data_type.endswith("int") else f"if({name} IS NULL, NULL, xxhash64({name}))"
+        return f"hll_sketch_agg({value}, {REGISTER_BITS})"
+
+    entries = ", ".join(f"'{name}', {sketch(name, kind)}" for name, kind in table.columns.items())
     return (
         rows.selectExpr(f"map({entries}) AS sketches")
-        .select(F.lit(table.name).alias("tabla"), F.explode("sketches").alias("column_name", "sketch"))
+        .selectExpr(f"'{table.name}' AS tabla", "explode(sketches) AS (column_name, sketch)")
         .select("tabla", "column_name", F.hll_sketch_estimate("sketch").alias("distinct_estimate"))
     )
 
@@ -47,10 +47,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     carts = Shop(spark, data_dir).raw(CARTS).select(*HEAVY_KEYS)
     candidates = carts.freqItems(HEAVY_KEYS, support=HEAVY_PCT / 200).first()
-    watched = carts.selectExpr(
+    watched = carts.select(
         *(
-            f"if({name} IN (NULL{''.join(f', {key}' for key in keys if key is not None)}), {name}, NULL)"
-            f" AS {name}"
+            F.when(F.col(name).isin(keys), F.col(name)).alias(name)
             for name, keys in zip(HEAVY_KEYS, candidates)
         )
     )

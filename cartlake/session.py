@@ -6,7 +6,6 @@ zone or on any other setting made here.
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,8 +20,5 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session or start one; without `master`, spark-submit decides."""
-    conf = SparkConf().setAppName("cartlake")
-    conf.setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("cartlake").config(map=DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

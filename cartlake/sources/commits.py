@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartlake.functions.names import quoted
+from cartlake.operators.frames import no_rows
 from cartlake.operators.skew import lookup
 from cartlake.sources.files import list_names, write_marker
 from cartlake.sources.scratch import scratch_scope
@@ -29,12 +30,15 @@ class Commit(NamedTuple):
 
 
 class AppendTable:
-    """A table made of all the rows that were ever committed to it."""
+    """A table made of all the rows that were ever committed to it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a declared `schema` it can be read, as an empty table, before its first commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(schema) if schema else None
         markers = (name.split("-", 2) for name in list_names(spark, f"{path}/_commits"))
         self._commits = [Commit(int(number), kind, name) for number, kind, name in markers]
 
@@ -56,7 +60,10 @@ class AppendTable:
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([each for each in self._commits if each.name == name]).drop("commit")
+        commits = [each for each in self._commits if each.name == name]
+        if not commits:
+            raise FileNotFoundError(f"{self.path} has no commit named {name}")
+        return self._scan(commits).drop("commit")
 
     def _commit(self, name: str, kind: str, compute: Callable[[], DataFrame]) -> None:
         if any(commit.name == name for commit in self._commits):
@@ -80,14 +87,16 @@ class AppendTable:
         return self._commits[start:]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"no such commit in {self.path}")
         schema = StructType([*self._stored_schema(), StructField("commit", IntegerType())])
+        if not commits:
+            return no_rows(self.spark, schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
     def _stored_schema(self) -> StructType:
         if self._schema is None:
+            if not self._commits:
+                raise FileNotFoundError(f"nothing has been committed to {self.path}")
             self._schema = self.spark.read.parquet(self._folder(self._commits[-1])).schema
         return self._schema
 
@@ -101,9 +110,14 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        compact_after: int = 50,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, schema and f"{schema}, {REMOVED} boolean")
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -131,6 +145,8 @@ class KeyedTable(AppendTable):
         Whole copies of the table are sorted by key, so Parquet skips what lies outside the range
         of those values. Changes mostly concern recent ids, which makes that most of the table.
         """
+        if not self.exists():
+            return self._newest_rows()
         key = self.keys[0]
         low, high = wanted.agg(F.min(key), F.max(key)).first()
         stored = self._scan(self._live()).where(F.col(key).between(F.lit(low), F.lit(high)))
@@ -139,6 +155,10 @@ class KeyedTable(AppendTable):
         join = lookup if len(self.keys) > 1 else DataFrame.join
         return self._newest_of(join(stored, values, key, "left_semi"))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Like `find`, but without the removed rows."""
+        return self.find(wanted).where(~F.col(REMOVED)).drop(REMOVED)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in self._stored_schema()}
         unknown = set(rows.columns) - set(types)
@@ -158,11 +178,11 @@ class KeyedTable(AppendTable):
         return marked.where(F.col("commit") == F.col("_newest")).drop("commit", "_newest")
 
     def _newest_rows(self) -> DataFrame:
-        first, *later = self._live()
-        base = self._scan([first]).drop("commit")
-        if not later:
+        live = self._live()
+        base = self._scan(live[:1]).drop("commit")
+        if len(live) <= 1:
             return base
-        changes = self._scan(later)
+        changes = self._scan(live[1:])
         changed = changes.select(F.struct(*self.keys).alias("_key"))
         untouched = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
         return untouched.unionByName(self._newest_of(changes))

@@ -41,7 +41,8 @@ def fits_layout(table: Table) -> Column:
 
     def field(data_type: str) -> str:
         if data_type in NUMBER_TYPES:
-            return f'(?:{FORMATS[data_type]}||"(?:{FORMATS[data_type]})?")'
+            # Most fields are empty or a few digits, which any numeric type holds.
+            return f'(?:[0-9]{{0,9}}+|{FORMATS[data_type]}|"(?:{FORMATS[data_type]})?")'
         return rf'(?:"(?:[^"\\]++|\\.)*+"|[^{table.separator}]*+)'
 
     *leading, last = map(field, table.columns.values())

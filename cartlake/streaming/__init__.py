@@ -5,5 +5,6 @@ the running query, and a job that works off whatever a data folder holds and ret
 Starting again on the same folder resumes where the last run ended.
 
 No query sets a watermark. Carts are keyed in weeks late and some are dated decades ahead, so any
-watermark would drop real ones.
+watermark would drop real ones. What must be remembered is kept in stored tables instead of Spark's
+state store, where it could never be evicted.
 """

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.concurrency import map_concurrently
 from cartlake.functions.dates import DAY_SECONDS
-from cartlake.operators.frames import no_rows
 from cartlake.operators.skew import lookup
 from cartlake.plans.changes.feed import INSERT, VERSION, is_delete
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
-from cartlake.sources.catalog import CART_CHANGES, PAID_LABEL, PAYMENT_STATES
+from cartlake.sources.catalog import CART_CHANGES
 from cartlake.sources.commits import REMOVED, AppendTable, KeyedTable
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import stream_table
@@ -37,27 +35,16 @@ class UnpaidAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.events = KeyedTable(spark, f"{folder}/events", ["id", "id_novedad"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["id"])
-        self.clock = AppendTable(spark, f"{folder}/clock")
-
-    def create(self) -> None:
-        """Store the empty tables, unless they exist."""
-        steps = (
-            lambda: self.events.create(lambda: no_rows(self.spark, _EVENT_SCHEMA)),
-            lambda: self.alerts.create(lambda: no_rows(self.spark, _ALERT_SCHEMA)),
-            lambda: self.clock.replace("start", lambda: no_rows(self.spark, "now bigint")),
-        )
-        map_concurrently(self.spark, lambda step: step(), steps)
+        self.events = KeyedTable(spark, f"{folder}/events", ["id", "id_novedad"], _EVENT_SCHEMA)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["id"], _ALERT_SCHEMA)
+        self.clock = AppendTable(spark, f"{folder}/clock", "now bigint")
 
     def apply(self, name: str, changes: DataFrame) -> None:
         """Take in cart changes that say whether each `opens` or `settles` its cart."""
         moments = self.clock.read().union(changes.select("momento_unix"))
         self.clock.replace(name, lambda: moments.agg(F.max("now").alias("now")))
-        events = changes.where(F.col("opens") | F.col("settles"))
-        self.events.merge(name, events.distinct)
-        self.alerts.merge(name, lambda: self._changed_alerts(events))
+        self.events.merge(name, changes.where(F.col("opens") | F.col("settles")).distinct)
+        self.alerts.merge(name, lambda: self._changed_alerts(self.events.read_commit(name)))
 
     def standing(self) -> DataFrame:
         """The carts whose deadline has passed, with the client and amount they were opened with."""
@@ -83,9 +70,8 @@ def _judge(events: DataFrame) -> DataFrame:
     in_time = F.col("settles") & F.col("momento_unix").between(opened, deadline)
     return (
         lookup(events, openings, "id", "inner")
-        .select("id", "opening.id_cliente", deadline.alias("deadline_unix"), "opening.monto_dls", in_time.alias("in_time"))
-        .groupBy("id", "id_cliente", "deadline_unix", "monto_dls")
-        .agg(F.max("in_time").alias(REMOVED))
+        .groupBy("id", "opening.id_cliente", deadline.alias("deadline_unix"), "opening.monto_dls")
+        .agg(F.max(in_time).alias(REMOVED))
     )
 
 
@@ -94,14 +80,12 @@ def start_unpaid_alerts(
 ) -> StreamingQuery:
     """Keep the stored alerts current as cart changes arrive, in whatever order."""
     alerts = UnpaidAlerts(shop.spark, folder)
-    alerts.create()
-    states = shop.labels(PAYMENT_STATES, state="estado")
     details = ["id", *VERSION, "id_cliente", "monto_dls"]
 
     def apply(name: str, batch: DataFrame) -> None:
         opens = (F.col("operacion") == INSERT).alias("opens")
-        settles = (is_delete() | F.col("state").eqNullSafe(PAID_LABEL)).alias("settles")
-        alerts.apply(name, lookup(batch, states, "estado_pago").select(*details, opens, settles))
+        settles = (is_delete() | F.col("paid")).alias("settles")
+        alerts.apply(name, shop.with_paid(batch, census=batch).select(*details, opens, settles))
 
     needed = changes.select(*details, "operacion", "estado_pago")
     return start_batches(needed, folder, apply, interval)

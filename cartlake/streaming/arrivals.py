@@ -1,23 +1,40 @@
-"""Passing each row of a stream on once, however many copies follow and however late."""
+"""Passing each row of a stream on once, however many copies follow and however late.
 
-from collections.abc import Iterator
+A streaming `dropDuplicates` without a watermark would keep a state row for every id that ever came,
+and send all copies of a row to one task. Here the ids seen so far are a stored table with 64 ids to
+a row, and copies within a batch are merged before they are shuffled.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlake.operators.idsets import bit_of, id_words, word_of
+from cartlake.sources.commits import KeyedTable
+from cartlake.sources.scratch import materialize
 
-def first_arrivals(stream: DataFrame, key: str = "id") -> DataFrame:
-    """The first row to arrive of each non-null `key`. The state holds the keys alone.
 
-    Unlike its batch form, a streaming `dropDuplicates` shuffles every copy to its key's task. Each
-    Arrow batch is therefore cut down to one row per key first, which keeps a row that was sent
-    millions of times from stalling that task.
+class Arrivals:
+    """The ids that a stream has brought. Rows with the same `id` must be copies.
+
+    Each commit also notes, as `repeated`, which of its batch's ids had come before. A batch that is
+    replayed after a stop therefore gets the same answer as it did the first time.
     """
 
-    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "word bigint, bits bigint, repeated bigint"
+        self.seen = KeyedTable(spark, f"{folder}/_arrivals", ["word"], schema)
+
+    def first_time(self, name: str, batch: DataFrame) -> DataFrame:
+        """Note the ids of the named batch, and return once each row that is new in it."""
+        self.seen.merge(name, lambda: self._with_earlier_bits(materialize(id_words(batch))))
+        repeats = self.seen.read_commit(name).where(F.col("repeated") != 0)
+        came_before = (word_of("id") == repeats["word"]) & (
+            bit_of("id").bitwiseAND(repeats["repeated"]) != 0
+        )
+        return batch.distinct().join(repeats, came_before, "left_anti")
 
-    return stream.mapInArrow(one_per_key, stream.schema).dropDuplicates([key])
+    def _with_earlier_bits(self, words: DataFrame) -> DataFrame:
+        earlier = self.seen.find(words).selectExpr("word", "bits AS earlier")
+        return words.join(earlier, "word", "left").selectExpr(
+            "word", "bits | nvl(earlier, 0) AS bits", "bits & nvl(earlier, 0) AS repeated"
+        )

@@ -18,6 +18,11 @@ from cartlake.streaming.runner import await_all, start
 _COUNTS = ("records", "short_records", "long_records", "n_values")
 
 
+def _tally_table(spark: SparkSession, folder: str) -> AppendTable:
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return AppendTable(spark, f"{folder}/tally", f"tabla string, archivo string, {counts}")
+
+
 def _per_file(counts: DataFrame) -> DataFrame:
     return counts.groupBy("tabla", "archivo").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
@@ -31,7 +36,7 @@ def _record_counts(records: DataFrame, table: Table) -> DataFrame:
         "1 AS records",
         "int(excess < 0) AS short_records",
         "int(excess > 0) AS long_records",
-        f"size(array_compact(array({', '.join(table.columns)}))) AS n_values",
+        " + ".join(f"int({name} IS NOT NULL)" for name in table.columns) + " AS n_values",
     )
 
 
@@ -43,7 +48,7 @@ def start_raw_zone(
     The file sink logs the files of each finished batch, so readers of a raw table see every record
     once and never a half-written batch.
     """
-    tally = AppendTable(records.sparkSession, f"{folder}/tally")
+    tally = _tally_table(records.sparkSession, folder)
 
     def add_to_tally(batch: DataFrame, batch_id: int) -> None:
         counts = union_all(_record_counts(batch, table) for table in SOURCE_TABLES)
@@ -59,14 +64,14 @@ def start_raw_zone(
 
 def read_tally(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: its records, those with too few and too many fields, and their values."""
-    return _per_file(AppendTable(spark, f"{folder}/tally").read())
+    return _per_file(_tally_table(spark, folder).read())
 
 
 @job
 def stream_origin_to_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the export records that have arrived to the raw zone, and return the tally per file."""
+    """Append the export records that have arrived to the raw zone, and show each file's tally."""
     folder = output_dir or scratch_folder(spark, "raw-stream")
     await_all(start_raw_zone(stream_table(spark, data_dir, EXPORT_RECORDS), folder))
     return read_tally(spark, folder)

@@ -1,35 +1,11 @@
 """Starting streaming queries whose micro-batches are committed exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlake.sources.scratch import scratch_folder, scratch_scope
-
-# State without a watermark keeps every cart id, so it belongs on disk and not on the heap.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the stored rows would cost one more lookup for each new one.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the state store settings that the session leaves open, for one start."""
-    open_settings = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_STORE[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+from cartlake.sources.scratch import scratch_scope
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -44,23 +20,16 @@ def start_batches(
     apply: Callable[[str, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call `apply` with a name and the new or updated rows of each micro-batch.
+    """Call `apply` with a name and the rows of each micro-batch.
 
-    A batch that is replayed after a stop has the same name, by which tables recognise it. Its rows
-    are stored first, so `apply` can read them freely without running the stateful operators again.
+    A batch that is replayed after a stop has the same name, by which tables recognise it.
     """
-    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            path = f"{scratch_folder(spark, 'batch')}/rows"
-            batch.write.parquet(path)
-            # The caller's session, unlike that of a stateful stream, plans adaptively.
-            apply(f"batch-{batch_id}", spark.read.schema(batch.schema).parquet(path))
+            apply(f"batch-{batch_id}", batch)
 
-    with _state_on_disk(spark):
-        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-        return start(writer, f"{folder}/_checkpoint", interval)
+    return start(stream.writeStream.foreachBatch(on_batch), f"{folder}/_checkpoint", interval)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

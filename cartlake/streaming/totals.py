@@ -1,24 +1,25 @@
 """Live figures: carts per payment state, and daily revenue per campaign."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.dates import utc_date
-from cartlake.functions.money import money_sum, percentage, to_cents
-from cartlake.operators.frames import no_rows
-from cartlake.operators.skew import lookup
+from cartlake.functions.money import money_sum, percentage
 from cartlake.plans.changes.feed import VERSION
-from cartlake.plans.changes.running_totals import RunningTotals
+from cartlake.plans.changes.running_totals import RunningTotals, ledger_entry
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
-from cartlake.sources.catalog import CART_CHANGES, CARTS, PAID_LABEL, PAYMENT_STATES
+from cartlake.sources.catalog import CART_CHANGES, CARTS, PAYMENT_STATES
 from cartlake.sources.commits import KeyedTable
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import stream_table
-from cartlake.streaming.arrivals import first_arrivals
+from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
 
+DAILY_KEYS = ("fecha", "id_campania")
+DAILY_SCHEMA = "fecha date, id_campania bigint, carts bigint, paid_carts bigint, usd double"
+
 
 def _with_share(totals: DataFrame) -> DataFrame:
     everything = F.sum("carts").over(Window.partitionBy())
@@ -28,20 +29,19 @@ def _with_share(totals: DataFrame) -> DataFrame:
 def start_state_shares(
     changes: DataFrame, shop: Shop, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Store the exported carts' shares per payment state and adjust them by each batch of changes."""
-    states = shop.labels(PAYMENT_STATES, group="estado")
-    values = ["estado_pago", "monto_dls"]
+    """Store the exported carts' shares per payment state, and adjust them as changes arrive."""
 
-    def with_entry(carts: DataFrame) -> DataFrame:
-        entry = F.struct("group", to_cents("monto_dls").alias("cents"))
-        return lookup(carts, states, "estado_pago").withColumn("entry", entry)
+    def with_entry(carts: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        return shop.attach(carts, PAYMENT_STATES, census, state="estado").withColumn(
+            "entry", ledger_entry("state")
+        )
 
     shares = RunningTotals(shop.spark, folder, complete=_with_share)
-    shares.create(with_entry(shop.carts(*values)))
+    shares.create(with_entry(shop.carts("estado_pago")))
     return start_batches(
-        changes.select("id", *VERSION, "operacion", *values),
+        changes.select("id", *VERSION, "operacion", "estado_pago"),
         folder,
-        lambda name, batch: shares.apply(name, with_entry(batch)),
+        lambda name, batch: shares.apply(name, with_entry(batch, census=batch)),
         interval,
     )
 
@@ -60,28 +60,45 @@ def stream_payment_state_share(
 
 def daily_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored totals per day and campaign."""
-    return KeyedTable(spark, folder, ["fecha", "id_campania"])
+    return KeyedTable(spark, folder, DAILY_KEYS, DAILY_SCHEMA)
+
+
+def _daily_sums(totals: DataFrame, *further: Column) -> DataFrame:
+    return totals.groupBy(*DAILY_KEYS).agg(
+        F.sum("carts").alias("carts"),
+        F.sum("paid_carts").alias("paid_carts"),
+        money_sum("usd").alias("usd"),
+        *further,
+    )
+
+
+def _changed_days(carts: DataFrame, table: KeyedTable) -> DataFrame:
+    """The stored totals that new carts add to, with those carts added."""
+    paid = F.col("paid")
+    singly = carts.select(
+        utc_date("fecha_unix").alias("fecha"),
+        "id_campania",
+        F.lit(1).alias("carts"),
+        paid.cast("int").alias("paid_carts"),
+        F.when(paid, F.col("monto_dls")).alias("usd"),
+    )
+    arrived = materialize(_daily_sums(singly)).withColumn("is_new", F.lit(True))
+    both = arrived.unionByName(table.read_matching(arrived), allowMissingColumns=True)
+    return _daily_sums(both, F.max("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def start_daily_revenue(
     carts: DataFrame, shop: Shop, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep carts and paid dollars per UTC day and campaign; a batch writes only what it changes."""
-    paid = F.col("state") == PAID_LABEL
+    table, arrivals = daily_revenue_table(shop.spark, folder), Arrivals(shop.spark, folder)
+
+    def merge(name: str, batch: DataFrame) -> None:
+        fresh = arrivals.first_time(name, batch)
+        table.merge(name, lambda: _changed_days(shop.with_paid(fresh, census=batch), table))
+
     needed = carts.select("id", "fecha_unix", "id_campania", "estado_pago", "monto_dls")
-    days = (
-        first_arrivals(needed.dropna(subset="fecha_unix"))
-        .join(shop.labels(PAYMENT_STATES, state="estado"), "estado_pago", "left")
-        .groupBy(utc_date("fecha_unix").alias("fecha"), "id_campania")
-        .agg(
-            F.count("*").alias("carts"),
-            F.count_if(paid).alias("paid_carts"),
-            money_sum(F.when(paid, F.col("monto_dls"))).alias("usd"),
-        )
-    )
-    table = daily_revenue_table(shop.spark, folder)
-    table.create(lambda: no_rows(shop.spark, days.schema.toDDL()))
-    return start_batches(days, folder, lambda name, rows: table.merge(name, lambda: rows), interval)
+    return start_batches(needed.dropna(subset="fecha_unix"), folder, merge, interval)
 
 
 @job

@@ -10,7 +10,7 @@ from cartlake.sources.catalog import CARTS, DIMENSIONS
 from cartlake.sources.commits import AppendTable
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Tables, read_tables, stream_table
-from cartlake.streaming.arrivals import first_arrivals
+from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
 
 
@@ -18,14 +18,15 @@ def start_trusted_ingest(
     carts: DataFrame, raw_dimensions: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the wide table's core columns for each new cart, however far apart its copies come."""
-    wide = AppendTable(carts.sparkSession, folder)
+    wide, arrivals = AppendTable(carts.sparkSession, folder), Arrivals(carts.sparkSession, folder)
     dimensions = clean_tables({t: rows.select(*t.core) for t, rows in raw_dimensions.items()})
 
     # Joining per batch, not in the stream, lets a dominant client be found and salted.
     def append(name: str, batch: DataFrame) -> None:
-        wide.append(name, lambda: widen(normalize_carts(batch), dimensions, census=batch))
+        fresh = normalize_carts(arrivals.first_time(name, batch))
+        wide.append(name, lambda: widen(fresh, dimensions, census=batch))
 
-    return start_batches(first_arrivals(carts.select(*CARTS.core)), folder, append, interval)
+    return start_batches(carts.select(*CARTS.core), folder, append, interval)
 
 
 @job
@@ -34,8 +35,8 @@ def stream_trusted_ingest(
 ) -> DataFrame:
     """Append the carts that have arrived to the wide table, and show their cleaned labels."""
     folder = output_dir or scratch_folder(spark, "trusted-stream")
-    dimensions = read_tables(spark, data_dir, DIMENSIONS)
-    start_trusted_ingest(stream_table(spark, data_dir, CARTS), dimensions, folder).awaitTermination()
+    carts = stream_table(spark, data_dir, CARTS)
+    start_trusted_ingest(carts, read_tables(spark, data_dir, DIMENSIONS), folder).awaitTermination()
     own = ["id", "fecha", "email", "provincia", "monto_dls"]
     labels = ["campania", "rubro", "formapago", "estado_shest", "estado_shestp"]
     return AppendTable(spark, folder).read().select(*own, *labels)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.money import money_sum
-from cartlake.operators.frames import no_rows
 from cartlake.operators.intervals import with_run_start
 from cartlake.plans.shop import is_dated
 from cartlake.registry import job
@@ -17,7 +16,7 @@ from cartlake.sources.catalog import CARTS
 from cartlake.sources.commits import REMOVED, KeyedTable
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import stream_table
-from cartlake.streaming.arrivals import first_arrivals
+from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
 
 VISIT_GAP_SECONDS = 1800
@@ -26,7 +25,7 @@ VISIT_SCHEMA = "id_cliente bigint, start_unix bigint, end_unix bigint, carts big
 
 def visits_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored visits."""
-    return KeyedTable(spark, folder, ["id_cliente", "start_unix"])
+    return KeyedTable(spark, folder, ["id_cliente", "start_unix"], VISIT_SCHEMA)
 
 
 def _fused(spans: GroupedData) -> DataFrame:
@@ -40,8 +39,8 @@ def _fused(spans: GroupedData) -> DataFrame:
     )
 
 
-def _changed_visits(carts: DataFrame, visits: KeyedTable) -> DataFrame:
-    """The visits that new carts open or alter, and the removal of those that they swallow."""
+def _changed_visits(carts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The visits that new carts open or alter, and the removal of the `stored` they swallow."""
     # Carts in the same half hour of the clock share a visit. Fusing them first leaves even the
     # busiest client with 48 spans a day.
     instants = carts.selectExpr(
@@ -54,27 +53,27 @@ def _changed_visits(carts: DataFrame, visits: KeyedTable) -> DataFrame:
         "true AS is_new",
     )
     arrived = _fused(instants.groupBy("id_cliente", "slot")).drop("slot")
-    stored = visits.find(carts).where(~F.col(REMOVED)).drop(REMOVED)
     spans = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
     spans = materialize(
         with_run_start(spans, ["id_cliente"], "start_unix", "end_unix", VISIT_GAP_SECONDS, "visit")
     )
     changed = _fused(spans.groupBy("id_cliente", "visit")).where("is_new").drop("visit", "is_new")
     swallowed = spans.where(~F.col("is_new") & (F.col("start_unix") != F.col("visit")))
-    removals = swallowed.select(*visits.keys, F.lit(True).alias(REMOVED))
+    removals = swallowed.select("id_cliente", "start_unix", F.lit(True).alias(REMOVED))
     return changed.unionByName(removals, allowMissingColumns=True)
 
 
 def start_visits(carts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored visits current, counting each cart once."""
-    visits = visits_table(carts.sparkSession, folder)
-    visits.create(lambda: no_rows(carts.sparkSession, VISIT_SCHEMA))
-    needed = carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
-    usable = first_arrivals(needed.where(F.col("id_cliente").isNotNull() & is_dated()))
+    spark = carts.sparkSession
+    visits, arrivals = visits_table(spark, folder), Arrivals(spark, folder)
 
     def merge(name: str, batch: DataFrame) -> None:
-        visits.merge(name, lambda: _changed_visits(batch, visits))
+        fresh = arrivals.first_time(name, batch)
+        visits.merge(name, lambda: _changed_visits(fresh, visits.read_matching(batch)))
 
+    needed = carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
+    usable = needed.where(F.col("id_cliente").isNotNull() & is_dated())
     return start_batches(usable, folder, merge, interval)
 
 

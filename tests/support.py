@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.skew import HOT_ROWS_SETTING
 from cartlake.sources.catalog import (
     CART_CHANGES,
     CLIENT_CHANGES,
@@ -36,6 +37,15 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def cramped_session(spark: SparkSession) -> SparkSession:
+    """A session in which no table fits a broadcast and a handful of rows make a crowded group."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(HOT_ROWS_SETTING, "5")
+    return session
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table:
     """Rows with the given column types; columns that a row leaves out are null."""
     rows = list(rows)
@@ -70,6 +80,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may use the view `carts`: each cart once, with `paid`."""
+    connection = connect(data_dir)
+    connection.sql(f"CREATE VIEW carts AS {statement('flagged_carts')}")
+    return connection.sql(sql).fetchall()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def expected_rows(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement of this name returns for the data folder."""
     return pa.table(connect(data_dir).sql(statement(name)))
