@@ -207,7 +207,8 @@ def export_text(table: Table, fields: list[str]) -> str:
 def export_rows(tables: dict[Table, Rows]) -> Rows:
     """Undamaged export records of the given rows, with a header for every source table."""
     records = []
-    for table in SOURCE_TABLES:
+    layouts = {table.name: table for table in (*SOURCE_TABLES, *tables)}
+    for table in layouts.values():
         lines = [list(table.columns), *(export_fields(table, r) for r in tables.get(table, []))]
         place = {"tabla": table.name, "archivo": f"{table.name}.csv"}
         records += [place | {"nro": n, "texto": export_text(table, f)} for n, f in enumerate(lines)]

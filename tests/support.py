@@ -2,8 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,7 @@ from cartlake.sources.catalog import (
     SOURCE_TABLES,
     Table,
 )
+from cartlake.sources.files import write_marker
 from cartlake.statements import statement
 
 ALL_TABLES = (*SOURCE_TABLES, CART_CHANGES, CLIENT_CHANGES, EXPORT_RECORDS)
@@ -32,6 +36,23 @@ ARROW_TYPES = {
 }
 
 
+class Interrupted(Exception):
+    """Stands for whatever may stop a job."""
+
+
+@contextmanager
+def stop_before_commit(pattern: str) -> Iterator[None]:
+    """Stop when the rows of a commit are written but its marker, matching `pattern`, is not."""
+
+    def write_or_stop(spark: SparkSession, path: str) -> None:
+        if re.search(pattern, path):
+            raise Interrupted(path)
+        write_marker(spark, path)
+
+    with patch("cartlake.sources.commits.write_marker", write_or_stop):
+        yield
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -61,10 +82,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(table, schema).repartition(3)
 
 
-def write_shop(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> str:
+def write_shop(
+    folder: Path, tables: Mapping[Table, Iterable[Mapping]], leave_out: Table | None = None
+) -> str:
     """Write a data folder with the given rows; tables that are not mentioned are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in ALL_TABLES:
+    for table in set(ALL_TABLES) - {leave_out}:
         rows = arrow_table(table.columns, tables.get(table, []))
         pq.write_table(rows, folder / f"{table.name}.parquet")
     return str(folder)
@@ -102,11 +125,15 @@ def _sort_key(row: tuple) -> tuple:
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows ordered by their columns, with nulls last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result's rows as tuples, ordered by their columns with nulls last."""
+    """A result's rows as tuples, `in_order`."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _same(left: object, right: object) -> bool:
