@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or load a folder of CSV exports."""
+"""The command line: load CSV exports, report on or query the wide table, or run a single job."""
 
 import argparse
 import datetime as dt
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from cartlake.plans.load.export_files import load_export_files
 from cartlake.plans.load.pipeline import Zones
+from cartlake.plans.reports.definitions import WIDE_VIEW, all_reports, open_wide_table
+from cartlake.plans.reports.questions import ask
 from cartlake.registry import Job, all_jobs
 from cartlake.session import build_session
 
@@ -56,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
         help="the name of a table's export, where it is not <table>.csv",
     )
 
+    stored = argparse.ArgumentParser(add_help=False, parents=[delivery])
+    stored.add_argument("trusted_dir", help="folder of the stored wide table")
+    commands.add_parser("report", parents=[stored], help="report on a stored wide table")
+    sql = commands.add_parser("sql", parents=[stored], help="query a stored wide table")
+    sql.add_argument("query", help="the query, in Spark SQL")
+    sql.add_argument("--view", default=WIDE_VIEW, help="the table's name (default: %(default)s)")
+
     run = commands.add_parser("run", help="run one job")
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -69,6 +78,10 @@ def _compute(arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "load":
         zones = Zones.under(arguments.zones_dir)
         return load_export_files(spark, arguments.origin_dir, zones, dict(arguments.file))
+    if arguments.command == "report":
+        return all_reports(open_wide_table(spark, arguments.trusted_dir))
+    if arguments.command == "sql":
+        return ask(spark, arguments.trusted_dir, arguments.query, arguments.view)
     job = all_jobs()[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     return job(spark, arguments.data_dir, **options)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +25,8 @@ def map_concurrently(
             for item in items
         ]
     return [outcome.result() for outcome in pending]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Like `map_concurrently`, for actions of different kinds."""
+    return map_concurrently(spark, lambda action: action(), actions)

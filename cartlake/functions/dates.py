@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.names import ColumnOrName, as_column
 
-DAY_SECONDS = 86_400
+HOUR_SECONDS = 3600
+DAY_SECONDS = 24 * HOUR_SECONDS
 
 
 def epoch_of(day: dt.date) -> int:

@@ -28,6 +28,15 @@ def money_sum(amount: ColumnOrName) -> Column:
     return from_cents(F.sum(to_cents(amount)))
 
 
+def report_sum(amount: ColumnOrName) -> Column:
+    """Like `money_sum`, but fractions of a cent count too and the sum is rounded as reports are.
+
+    For tables whose types were discovered, where nothing promises two decimals.
+    """
+    fraction = as_column(amount) * 100 - to_cents(amount)
+    return F.round(from_cents(F.sum(to_cents(amount)) + F.sum(fraction)), REPORT_DECIMALS)
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`, rounded half up as the reports show it."""
     return F.round(as_column(part) * 100 / as_column(whole), REPORT_DECIMALS)

@@ -39,22 +39,27 @@ def _null_flags(number: int, scope: NullScope, masks: Sequence[str]) -> DataFram
     )
 
 
-def null_counts(scopes: Mapping[str, NullScope]) -> DataFrame:
-    """One row per `table` and `column_name` with `n_rows` and `n_nulls`, from a single pass."""
-    widest = max(len(scope.columns) for scope in scopes.values())
+def _null_totals(scopes: Sequence[NullScope]) -> DataFrame:
+    """For each `scope` that has rows, by its place: `n_rows` and the `nulls` of each column."""
+    widest = max(len(scope.columns) for scope in scopes)
     masks = [f"mask{number}" for number in range(widest // _FLAGS_PER_MASK + 1)]
-    flags = union_all(_null_flags(n, scope, masks) for n, scope in enumerate(scopes.values()))
+    flags = union_all(_null_flags(number, scope, masks) for number, scope in enumerate(scopes))
     weight = word_size("id") + F.count_if(F.isnull("id"))
     patterns = flags.groupBy("scope", *masks, word_of("id")).agg(weight.alias("weight"))
     sums = ", ".join(
         f"sum(weight * bit_get({masks[place // _FLAGS_PER_MASK]}, {place % _FLAGS_PER_MASK}))"
         for place in range(widest)
     )
-    totals = patterns.groupBy("scope").agg(
+    return patterns.groupBy("scope").agg(
         F.sum("weight").alias("n_rows"), F.expr(f"array({sums}) AS nulls")
     )
+
+
+def null_counts(scopes: Mapping[str, NullScope]) -> DataFrame:
+    """One row per `table` and `column_name` with `n_rows` and `n_nulls`, from a single pass."""
+    totals = _null_totals(list(scopes.values()))
     columns = literal_rows(
-        flags.sparkSession,
+        totals.sparkSession,
         (
             {"scope": number, "table": table, "place": place, "column_name": name}
             for number, (table, scope) in enumerate(scopes.items())
@@ -68,9 +73,11 @@ def null_counts(scopes: Mapping[str, NullScope]) -> DataFrame:
     )
 
 
-def is_null_heavy(limit_pct: float = NULL_LIMIT_PCT) -> Column:
-    """Whether a row of `null_counts` reaches the limit. An empty table has no such column."""
-    return (F.col("n_rows") > 0) & (F.col("n_nulls") * 100 >= F.col("n_rows") * limit_pct)
+def is_null_heavy(
+    nulls: Column | int, rows: Column | int, limit_pct: float = NULL_LIMIT_PCT
+) -> Column | bool:
+    """Whether so many nulls among so many rows reach the limit. Without rows they never do."""
+    return (rows > 0) & (nulls * 100 >= rows * limit_pct)
 
 
 def drop_null_heavy(
@@ -80,8 +87,10 @@ def drop_null_heavy(
 
     Columns outside the scope stay whatever they hold, so that later steps can rely on them.
     """
-    heavy = null_counts(scopes).where(is_null_heavy(limit_pct)).collect()
-    return {
-        table: scope.rows.drop(*(row.column_name for row in heavy if row.table == table))
-        for table, scope in scopes.items()
-    }
+    kept = {table: scope.rows for table, scope in scopes.items()}
+    for number, n_rows, nulls in _null_totals(list(scopes.values())).collect():
+        table = list(scopes)[number]
+        counted = zip(scopes[table].columns, nulls)
+        heavy = [name for name, n_nulls in counted if is_null_heavy(n_nulls, n_rows, limit_pct)]
+        kept[table] = kept[table].drop(*heavy)
+    return kept

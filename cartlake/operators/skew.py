@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.names import ColumnOrName, as_column, quoted
+from cartlake.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Session setting: groups of at most this many rows are never worth splitting.
 HOT_ROWS_SETTING = "spark.cartlake.hotGroupRows"
@@ -17,18 +18,6 @@ KEY_BUCKETS = 8192
 CROWDING = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def key_bucket(keys: Sequence[str]) -> Column:
     """The hash bucket of a row's key. Null is a key like any other."""
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import union_all
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.skew import lookup
 
 DIMENSION_KEY = "id"
@@ -74,21 +75,42 @@ def attach_dimension(
     return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in wide.items()))
 
 
-def require_unique_keys(dimensions: Mapping[str, DataFrame]) -> None:
-    """Raise `RepeatedKeyError` if any of the named dimensions has different rows under one id.
+def rows_named(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Cut a large dimension down to the rows that a small batch of facts names, without a shuffle.
 
-    Exact copies pass, since removing them leaves the id once. Rows are shuffled as hashes, taken
-    of their JSON form because Spark's own hash of several columns ignores where the nulls are.
+    A dimension that can be broadcast, or one whose facts cannot, is returned whole.
     """
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("row_hash")
-    hashed = union_all(
-        rows.select(F.lit(name).alias("name"), F.col(DIMENSION_KEY).alias("key"), row_hash)
-        for name, rows in dimensions.items()
+    keys = facts.select(F.col(key).alias(DIMENSION_KEY))
+    if fits_broadcast(dimension) or not fits_broadcast(keys):
+        return dimension
+    return dimension.join(F.broadcast(keys), DIMENSION_KEY, "left_semi")
+
+
+def _row_hashes(name: str, dimension: DataFrame) -> DataFrame:
+    # Spark's hash skips nulls, so each column also says whether it is one.
+    values = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, dimension.columns))
+    return dimension.select(
+        F.lit(name).alias("name"),
+        F.col(DIMENSION_KEY).alias("key"),
+        F.expr(f"xxhash64({values})").alias("row_hash"),
     )
+
+
+def repeated_keys(dimensions: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The named dimensions that have different rows under one id, each with its first such id.
+
+    Exact copies do not count, since removing them leaves the id once. Rows are shuffled as hashes.
+    """
+    if not dimensions:
+        return {}
+    hashed = union_all(_row_hashes(name, rows) for name, rows in dimensions.items())
     differ = (F.min("row_hash") != F.max("row_hash")).alias("differ")
     repeated = hashed.dropna(subset="key").groupBy("name", "key").agg(differ).where("differ")
-    problems = repeated.groupBy("name").agg(F.count("*"), F.min("key")).collect()
+    return dict(repeated.groupBy("name").agg(F.min("key")).collect())
+
+
+def require_unique_keys(dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise `RepeatedKeyError` if any of the named dimensions has `repeated_keys`."""
+    problems = [f"{name} repeats id {key}" for name, key in repeated_keys(dimensions).items()]
     if problems:
-        raise RepeatedKeyError(
-            "; ".join(f"{name} repeats {ids} id(s), such as {key}" for name, ids, key in problems)
-        )
+        raise RepeatedKeyError("; ".join(sorted(problems)))

@@ -35,34 +35,32 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 
 
+def _months_of(carts: DataFrame) -> set[str]:
+    return {month for (month,) in carts.select(MONTH).distinct().collect()}
+
+
 def refresh_months(changes: DataFrame, path: str) -> list[str]:
     """Apply each cart's last change and return the months that were rewritten.
 
     Those are the months that a changed cart leaves, stays in or enters. Finding them reads only
-    the stored ids, and the files of all other months are not touched.
+    the stored ids from the smallest changed one on, and the files of other months are not touched.
     """
-    spark = changes.sparkSession
-    stored = read_months(spark, path)
+    stored = read_months(changes.sparkSession, path)
     with scratch_scope():
         last = materialize(last_changes(changes))
-        incoming = _with_month(last.where(~is_delete()))
-        changed = last.select("id", F.lit(False).alias("remains"))
-        fates = stored.select("id", MONTH).join(changed, "id", "left").select(
-            MONTH, F.col("remains").isNotNull().alias("changed"), F.col("remains").isNull().alias("remains")
-        )
-        arrivals = incoming.select(MONTH, F.lit(True).alias("changed"), F.lit(True).alias("remains"))
-        months = fates.unionByName(arrivals).groupBy(MONTH).agg(
-            F.max("changed").alias("changed"), F.max("remains").alias("remains")
-        )
-        keeps_carts = dict(months.where("changed").select(MONTH, "remains").collect())
+        changed, incoming = last.select("id"), _with_month(last.where(~is_delete()))
+        recent = stored.where(F.col("id") >= F.lit(changed.agg(F.min("id")).first()[0]))
+        touched = _months_of(recent.join(changed, "id", "left_semi").unionByName(incoming))
 
-        kept = stored.where(F.col(MONTH).isin(list(keeps_carts))).join(changed, "id", "left_anti")
-        writer = kept.unionByName(incoming).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path, partitionBy=MONTH)
+        kept = stored.where(F.col(MONTH).isin(touched)).join(changed, "id", "left_anti")
+        refreshed = kept.unionByName(incoming)
+        emptied = touched - _months_of(refreshed)
+        writer = refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, partitionBy=MONTH)
     # A dynamic overwrite replaces only the months for which it has rows.
-    for month in (month for month, keeps in keeps_carts.items() if not keeps):
+    for month in emptied:
         stored.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
-    return sorted(keeps_carts)
+    return sorted(touched)
 
 
 @job

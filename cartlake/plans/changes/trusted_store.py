@@ -8,7 +8,7 @@ from cartlake.operators.skew import lookup
 from cartlake.operators.star import attach_dimension, place_columns
 from cartlake.plans.changes.feed import VERSION, as_exported, deliveries, is_delete, newer_changes
 from cartlake.plans.trusted.cleaning import clean_tables, normalize_carts, normalize_clients
-from cartlake.plans.trusted.wide import widen
+from cartlake.plans.trusted.wide import widen, widen_batch
 from cartlake.registry import job
 from cartlake.sources.catalog import (
     CART_CHANGES,
@@ -53,7 +53,8 @@ class TrustedStore:
             lambda table: self.dimensions[table].create(lambda: as_exported(cleaned[table])),
             DIMENSIONS,
         )
-        self.wide.create(lambda: self._widen(as_exported(cleaned[CARTS]), census=raw[CARTS]))
+        carts = _with_filled_flags(as_exported(cleaned[CARTS]))
+        self.wide.create(lambda: widen(carts, self._current_dimensions(), census=raw[CARTS]))
 
     def apply_cart_changes(self, name: str, changes: DataFrame) -> None:
         """Merge a delivery of inserted, updated and deleted carts."""
@@ -61,7 +62,8 @@ class TrustedStore:
         def changed_carts() -> DataFrame:
             fresh = newer_changes(changes, self.wide)
             carts = fresh.select(*CARTS.core, *VERSION, is_delete().alias(REMOVED))
-            return self._widen(normalize_carts(carts), census=changes)
+            carts = _with_filled_flags(normalize_carts(carts))
+            return widen_batch(carts, self._current_dimensions(), changes)
 
         self.wide.merge(f"carts-{name}", changed_carts)
 
@@ -76,21 +78,21 @@ class TrustedStore:
         clients.merge(name, changed_clients)
         self.wide.merge(f"clients-{name}", lambda: self._carts_of(clients.read_commit(name)))
 
-    def _widen(self, carts: DataFrame, census: DataFrame) -> DataFrame:
-        current = {table: stored.read().drop(*VERSION) for table, stored in self.dimensions.items()}
-        return widen(_with_filled_flags(carts), current, census)
+    def _current_dimensions(self) -> Tables:
+        return {table: stored.read().drop(*VERSION) for table, stored in self.dimensions.items()}
 
     def _carts_of(self, changed: DataFrame) -> DataFrame:
         """The stored carts of changed clients, stripped of the old client and given the current."""
         relation = relation_to(CLIENTS)
         clients = materialize(self.dimensions[CLIENTS].find(changed).drop(*VERSION, REMOVED))
         wide = self.wide.read()
-        affected = lookup(wide, clients.select(F.col("id").alias(relation.key)), relation.key, "left_semi")
+        client_ids = clients.select(F.col("id").alias(relation.key))
+        affected = lookup(wide, client_ids, relation.key, "left_semi")
         client_columns = place_columns(
             ["id", *FILLED_FLAGS], clients.columns, relation.suffix, relation.fills
         ).added
-        own_values = {name: F.when(~F.col(flag), F.col(name)) for name, flag in FILLED_FLAGS.items()}
-        bare = affected.drop(*client_columns).withColumns(own_values)
+        own = {name: F.when(~F.col(flag), F.col(name)) for name, flag in FILLED_FLAGS.items()}
+        bare = affected.drop(*client_columns).withColumns(own)
         return attach_dimension(bare, clients, relation.key, relation.suffix, relation.fills, wide)
 
 
@@ -108,8 +110,9 @@ def trusted_cart_upsert(
     trusted = _created_store(spark, data_dir, output_dir)
     for number, changes in deliveries(read_table(spark, data_dir, CART_CHANGES)):
         trusted.apply_cart_changes(str(number), changes)
+    labels = ["provincia", "campania", "estado_shestp"]
     return trusted.wide.read().select(
-        "id", "id_novedad", "id_cliente", "fecha", "provincia", "campania", "estado_shestp", "monto_dls"
+        "id", "id_novedad", "id_cliente", "fecha", *labels, "monto_dls"
     )
 
 

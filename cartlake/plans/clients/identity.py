@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import from_cents, to_cents
-from cartlake.functions.text import clean_email, is_address, upper_trimmed
+from cartlake.functions.text import clean_email, is_address, proper_name, upper_trimmed
 from cartlake.operators.components import connected_components
 from cartlake.operators.frames import with_suffix
 from cartlake.operators.ranking import greatest_first, top_rows
@@ -20,15 +20,19 @@ from cartlake.sources.scratch import materialize
 UNKNOWN_MARKS = ("", "0")
 
 
-def _known(name: str) -> Column:
-    return F.when(~F.col(name).isin(*UNKNOWN_MARKS), F.col(name)).alias(name)
+def _identifiers() -> list[Column]:
+    """A client's identity paper, phone and cleaned e-mail, each null unless it is a real one."""
+    email = clean_email("email")
+    numbers = (
+        F.when(~F.col(name).isin(*UNKNOWN_MARKS), F.col(name)).alias(name)
+        for name in ("documento", "telefono")
+    )
+    return [*numbers, F.when(is_address(email), email).alias("email")]
 
 
 def identity_clusters(clients: DataFrame) -> DataFrame:
     """Each client `id` with its `cluster_id`, the smallest id linked to it, and its `accounts`."""
-    email = clean_email("email")
-    kinds = [_known("documento"), _known("telefono"), F.when(is_address(email), email).alias("email")]
-    accounts = materialize(clients.select("id", *kinds).distinct())
+    accounts = materialize(clients.select("id", *_identifiers()).distinct())
     identifiers = accounts.unpivot("id", None, "kind", "value").dropna()
     # Linking every holder of an identifier to its first holder takes n links instead of n squared.
     shared = (
@@ -69,6 +73,25 @@ def merged_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", *clusters.columns)
 
 
+@job
+def merged_client_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One contact record for each cluster of linked accounts, so that a campaign writes only once.
+
+    Each field comes from the newest account, the one with the greatest id, that has a value in it.
+    """
+    shop = Shop(spark, data_dir)
+    names = {name: proper_name(F.trim(name)) for name in ("nombre", "apellido")}
+    described = names | {"localidad": upper_trimmed("localidad")}
+    present = (F.nullif(value, F.lit("")).alias(name) for name, value in described.items())
+    accounts = shop.distinct(CLIENTS, *present, *_identifiers())
+    newest = (
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("id"))).alias(name)
+        for name in accounts.columns[1:]
+    )
+    clustered = accounts.join(identity_clusters(shop.raw(CLIENTS)), "id")
+    return clustered.groupBy("cluster_id", "accounts").agg(*newest)
+
+
 @job
 def similar_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts in one town whose full names are equal or one edit apart, as candidates to merge.
@@ -93,15 +116,15 @@ def similar_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = materialize(one_edit_pairs(names, "key", "name", ["town"]).unionByName(namesakes))
 
     match = ["key_a", "key_b", "size_a", "size_b"]
-    holders = (
-        lookup(with_suffix(accounts, side), matches, [f"town{side}", f"name{side}"], "inner").select(
-            *match, f"id{side}"
-        )
-        for side in ("_a", "_b")
-    )
+
+    def holders(side: str) -> DataFrame:
+        same_name = [f"town{side}", f"name{side}"]
+        matched = lookup(with_suffix(accounts, side), matches, same_name, "inner")
+        return matched.select(*match, f"id{side}")
+
     differ = F.col("key_a") != F.col("key_b")
     return (
-        tiled_join(*holders, match, "size_a", "size_b")
+        tiled_join(holders("_a"), holders("_b"), match, "size_a", "size_b")
         .where(differ | (F.col("id_a") < F.col("id_b")))
         .select(
             F.least("id_a", "id_b").alias("id_a"),

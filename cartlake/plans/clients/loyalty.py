@@ -40,7 +40,8 @@ def _grades(clients: DataFrame, merits: dict[str, Column]) -> dict[str, Column]:
     most clients share.
     """
     values = clients.select(*(merit.cast("double").alias(name) for name, merit in merits.items()))
-    frequencies = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    stacked = values.unpivot([], list(merits), "score", "merit")
+    frequencies = stacked.groupBy("score", "merit").count()
     shares = {"worse": sum_before("count"), "everyone": group_sum("count")}
     floors = (
         scan_groups(frequencies, ["score"], ["merit"], shares)

@@ -4,12 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.sizing import split_bytes
 from cartlake.plans.load.discovery import store_inferred_wide_table
 from cartlake.plans.load.pipeline import Zones
 from cartlake.plans.load.raw_zone import write_raw_zone
 from cartlake.plans.reports.definitions import all_reports, open_wide_table
 from cartlake.sources.catalog import SOURCE_TABLES, Table
 from cartlake.sources.delimited import export_dialect, read_csv
+from cartlake.sources.files import largest_file_bytes
+from cartlake.sources.large_csv import read_records
+from cartlake.sources.records import split_records
+from cartlake.sources.scratch import materialize
+
+# Up to this many splits' worth, one task reads a file sooner than many could put it together.
+WHOLE_FILE_SPLITS = 8
+
+
+def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table's export file or folder as text, under the names in its header, at any file size."""
+    by_file = read_csv(spark, path, dialect=export_dialect(table))
+    if largest_file_bytes(spark, path) <= WHOLE_FILE_SPLITS * split_bytes(spark):
+        return by_file
+    layout = Table(table.name, dict.fromkeys(by_file.columns, "string"), separator=table.separator)
+    records = materialize(read_records(spark, path, layout))
+    if records.where("nro = 0").select("texto").distinct().count() > 1:
+        raise ValueError(f"the files in {path} have different headers")
+    return split_records(records, layout)
 
 
 def copy_export_files(
@@ -24,11 +44,7 @@ def copy_export_files(
     if unknown:
         raise ValueError(f"{sorted(unknown)} are not among the source tables {sorted(names)}")
     names.update(file_names or {})
-
-    def read_export(table: Table) -> DataFrame:
-        return read_csv(spark, f"{origin_dir}/{names[table.name]}", dialect=export_dialect(table))
-
-    write_raw_zone(spark, raw_dir, read_export)
+    write_raw_zone(spark, raw_dir, lambda t: read_export(spark, f"{origin_dir}/{names[t.name]}", t))
 
 
 def load_export_files(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_concurrently
 from cartlake.operators.frames import literal_rows, union_all
-from cartlake.plans.load.raw_zone import raw_path, read_raw_text, read_raw_zone
+from cartlake.plans.load.raw_zone import raw_path, raw_rows, read_raw_text, read_raw_zone
 from cartlake.plans.load.validation import ACCEPTED, QUARANTINE_SCHEMA, check_records
 from cartlake.plans.reports.definitions import all_reports, open_wide_table
 from cartlake.plans.trusted.wide import build_wide_table
@@ -17,7 +17,7 @@ from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import write_csv
 from cartlake.sources.files import exists, write_marker
-from cartlake.sources.records import split_records, table_records
+from cartlake.sources.records import table_records
 from cartlake.sources.scratch import scratch_folder, scratch_scope
 from cartlake.sources.tables import read_table
 
@@ -67,7 +67,7 @@ class Load:
 
             def write(path: str) -> None:
                 if path in tables:
-                    self.write_raw(split_records(checked.where(accepted), tables[path]), path)
+                    self.write_raw(raw_rows(checked.where(accepted), tables[path]), path)
                 else:
                     self.write_parquet(checked.where(~accepted), path)
                 write_marker(self.spark, self._marker(path))
@@ -119,7 +119,8 @@ def zone_row_counts(spark: SparkSession, zones: Zones) -> DataFrame:
         rows.selectExpr(f"'{zone}' AS zone_name", f"'{table}' AS tabla", "1 AS n")
         for (zone, table), rows in stored.items()
     ]
-    rejected = read_quarantine(spark, zones).selectExpr("'rejected' AS zone_name", "tabla", "1 AS n")
+    quarantine = read_quarantine(spark, zones)
+    rejected = quarantine.selectExpr("'rejected' AS zone_name", "tabla", "1 AS n")
     counted = union_all([zeros, rejected, *ones])
     return counted.groupBy("zone_name", "tabla").agg(F.sum("n").alias("n_rows"))
 
@@ -143,8 +144,11 @@ def origin_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def origin_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Take the export records through validation and the raw and trusted zones to the reports."""
+    """Take the export records through validation and the raw and trusted zones to the reports.
+
+    Run again with the same `output_dir` and `load_id`, a load that stopped does only what is left.
+    """
     zones = Zones.under(output_dir or scratch_folder(spark, "zones"))
-    return load_and_report(read_table(spark, data_dir, EXPORT_RECORDS), zones)
+    return load_and_report(read_table(spark, data_dir, EXPORT_RECORDS), zones, load_id)

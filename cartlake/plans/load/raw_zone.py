@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.concurrency import map_concurrently
 from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import union_all
+from cartlake.operators.sizing import spread
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import Dialect, read_csv, write_csv
-from cartlake.sources.records import split_records
+from cartlake.sources.records import split_records, table_records
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Tables, read_table
 
@@ -26,6 +27,13 @@ def raw_path(raw_dir: str, table: Table) -> str:
     return f"{raw_dir}/{table.name}"
 
 
+def raw_rows(records: DataFrame, table: Table) -> DataFrame:
+    """One table's export records as its raw rows. Carts are the bulk, so all cores share them."""
+    if table.name == CARTS.name:
+        records = spread(table_records(records, table))
+    return split_records(records, table)
+
+
 def write_raw_zone(
     spark: SparkSession, raw_dir: str, rows_of: Callable[[Table], DataFrame]
 ) -> None:
@@ -57,7 +65,7 @@ def origin_to_raw(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     raw_dir = output_dir or scratch_folder(spark, "raw")
     records = read_table(spark, data_dir, EXPORT_RECORDS)
-    write_raw_zone(spark, raw_dir, lambda table: split_records(records, table))
+    write_raw_zone(spark, raw_dir, lambda table: raw_rows(records, table))
     return union_all(
         read_raw_text(spark, raw_dir, table).selectExpr(
             f"'{table.name}' AS tabla",
@@ -90,6 +98,6 @@ def csv_zone_roundtrip(
     folder = output_dir or scratch_folder(spark, "roundtrip")
     export, raw = f"{folder}/export", raw_path(f"{folder}/raw", CARTS)
     semicolons = Dialect(CARTS.separator)
-    write_csv(read_table(spark, data_dir, CARTS), export, semicolons)
+    write_csv(spread(read_table(spark, data_dir, CARTS)), export, semicolons)
     write_csv(read_csv(spark, export, CARTS.text_schema, semicolons), raw)
     return read_csv(spark, raw, CARTS.schema).select(*FRAGILE_COLUMNS)

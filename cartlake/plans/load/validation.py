@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.skew import lookup
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
-from cartlake.sources.records import field_count, fits_layout, table_records
+from cartlake.sources.records import by_table, excess_fields, fits_layout, table_records
 from cartlake.sources.scratch import materialize
 
 ACCEPTED = "ok"
+BAD_NUMBER = "bad_number"
 QUARANTINE_SCHEMA = f"{EXPORT_RECORDS.schema}, verdict string"
 
 
@@ -24,17 +25,13 @@ def _record_id() -> Column:
     return F.regexp_substr("texto", F.lit(r'(?<=\A|\A")-?[0-9]+')).try_cast("bigint")
 
 
-def _own_verdict(tables: Sequence[Table]) -> Column:
+def own_verdict(tables: Sequence[Table]) -> Column:
     """The verdict that a record earns whatever the other records are."""
     sound = F.when(F.col("texto").rlike(r'\A"?-?[0-9]'), ACCEPTED).otherwise("no_id")
-    return F.coalesce(
-        *(
-            F.when(F.col("tabla") != table.name, None)
-            .when(fits_layout(table), sound)
-            .when(field_count(table) != len(table.columns), "field_count")
-            .otherwise("bad_number")
-            for table in tables
-        )
+    return (
+        F.when(by_table(tables, fits_layout), sound)
+        .when(excess_fields(tables) != 0, "field_count")
+        .otherwise(BAD_NUMBER)
     )
 
 
@@ -64,7 +61,7 @@ def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -
     Carts may share an id, so their records, which are the bulk, are judged without a shuffle.
     """
     carts, dimensions = (
-        table_records(records, *group).withColumn("verdict", _own_verdict(group))
+        table_records(records, *group).withColumn("verdict", own_verdict(group))
         for group in (
             [table for table in tables if table.name == CARTS.name],
             [table for table in tables if table.name != CARTS.name],

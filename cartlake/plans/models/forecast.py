@@ -23,7 +23,7 @@ PATTERN_PRIOR_CARTS = 5000
 
 
 def _ordinary_weeks(history: DataFrame) -> DataFrame:
-    """Per ordinary `week`: its `weight`, and the shop's weekly `growth` around the `centre` week."""
+    """Per ordinary `week`: its `weight`, and the shop's weekly `growth` around week `centre`."""
     everything = Window.partitionBy()
     total, median = F.col("total"), F.col("median")
     weeks = (

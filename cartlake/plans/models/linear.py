@@ -6,8 +6,9 @@ first, so training iterates over the distinct inputs rather than over the carts.
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -19,31 +20,32 @@ from cartlake.functions.dates import epoch_of
 from cartlake.functions.text import bare_letters
 from cartlake.plans.shop import Shop, delivery_days, is_dated
 from cartlake.registry import job
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_folder
 
 PAYMENT_CUTOFF = dt.date(2023, 10, 1)
 DELIVERY_CUTOFF = dt.date(2023, 7, 1)
 FEATURE_SLOTS = 2**15
 # The ridge penalty, in carts: a value seen in far fewer has next to no effect.
 PENALTY_CARTS = 5
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
 
 
-def _train_and_apply(
-    estimator: Estimator, examples: DataFrame, carts: int, inputs: list[str], scored: DataFrame
-) -> DataFrame:
+def _with_features(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    """Add the hashed `features`. Text inputs are categories and numbers are magnitudes."""
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
+    return hasher.transform(rows)
+
+
+def _train(estimator: Estimator, examples: DataFrame, carts: int, folder: str | None) -> Model:
     """Fit on `examples` with a `label` and a `weight`, which stand for `carts` carts in all.
 
-    Text inputs are categories and numbers are magnitudes.
+    Each model is saved in a new folder under `folder` and used as loaded from there. It is then
+    rid of its training summary, which holds the session and cannot always be sent to executors.
     """
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
-    estimator.setParams(
-        weightCol="weight", regParam=PENALTY_CARTS / carts, standardization=False, maxIter=25, tol=1e-4
-    )
-    model = estimator.fit(hasher.transform(examples))
-    # The training summary holds the session, which cannot be sent to the executors once anything
-    # in it has used an `Observation`.
-    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return model.transform(hasher.transform(scored))
+    model = estimator.setParams(regParam=PENALTY_CARTS / carts, **_SOLVER).fit(examples)
+    path = f"{folder or scratch_folder(examples.sparkSession, 'model')}/{model.uid}"
+    model.save(path)
+    return type(model).load(path)
 
 
 def _magnitude(name: str) -> Column:
@@ -53,7 +55,10 @@ def _magnitude(name: str) -> Column:
 
 @job
 def payment_propensity_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = PAYMENT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = PAYMENT_CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The probability that each cart from `cutoff` on is paid, by logistic regression.
 
@@ -83,7 +88,8 @@ def payment_propensity_model(
     outcomes = dict(examples.groupBy("label").sum("weight").collect())
     seen, scored = sum(outcomes.values()), carts.where(~past)
     if len(outcomes) == 2:
-        scored = _train_and_apply(LogisticRegression(), examples, seen, list(inputs), scored)
+        model = _train(LogisticRegression(), _with_features(examples, inputs), seen, output_dir)
+        scored = model.transform(_with_features(scored, inputs))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((outcomes.get(1, 0) + 1) / (seen + 2))
@@ -92,7 +98,10 @@ def payment_propensity_model(
 
 @job
 def delivery_time_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DELIVERY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DELIVERY_CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predicted and actual days to deliver each cart ordered from `cutoff` on.
 
@@ -120,7 +129,8 @@ def delivery_time_model(
     seen, least, most = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     scored = delivered.where(F.col("fecha_unix") >= epoch_of(cutoff))
     if least != most:
-        scored = _train_and_apply(LinearRegression(), examples, seen, list(inputs), scored)
+        model = _train(LinearRegression(), _with_features(examples, inputs), seen, output_dir)
+        scored = model.transform(_with_features(scored, inputs))
     else:
         scored = scored.withColumn("prediction", F.lit(least or 0.0))
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))

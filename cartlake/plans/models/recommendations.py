@@ -82,8 +82,8 @@ def recommend(purchases: DataFrame, wanted: int = RECOMMENDATIONS) -> DataFrame:
         )
         .where(F.col("bought") == 0)
     )
-    best = top_per_group(candidates, ["client"], greatest_first("score", "place", "article"), wanted)
-    return best.select("client", "rank", "article")
+    order = greatest_first("score", "place", "article")
+    return top_per_group(candidates, ["client"], order, wanted).select("client", "rank", "article")
 
 
 @job

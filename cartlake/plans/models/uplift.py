@@ -38,7 +38,8 @@ def _touches(shop: Shop, clients: DataFrame) -> DataFrame:
     """
     carts = shop.carts("id_cliente", "id_campania", "fecha_unix", "estado_pago", "monto_dls")
     carts = shop.with_paid(carts.where(is_dated() & (F.col("fecha_unix") < epoch_of(EXPORT_DATE))))
-    touches = carts.groupBy("id_cliente", utc_month("fecha_unix").alias("month"), "id_campania").agg(
+    month = utc_month("fecha_unix").alias("month")
+    touches = carts.groupBy("id_cliente", month, "id_campania").agg(
         F.count("*").alias("carts"),
         F.count_if("paid").alias("purchases"),
         F.coalesce(money_sum(F.when(F.col("paid"), F.col("monto_dls"))), F.lit(0)).alias("usd"),
@@ -103,7 +104,8 @@ def _estimates(touches: DataFrame, strata: DataFrame) -> DataFrame:
     controls = F.col("members") - F.col("reached")
     shoppers = F.col("active") - F.col("reached")
     their_spend = F.col("all_spend") - F.col("spend")
-    their_variance = (F.col("all_squares") - F.col("squares")) / controls - (their_spend / controls) ** 2
+    their_squares = F.col("all_squares") - F.col("squares")
+    their_variance = their_squares / controls - (their_spend / controls) ** 2
     credit, usd = F.col("credit"), F.col("usd")
     comparable = shoppers >= MIN_CONTROLS
 

@@ -23,19 +23,21 @@ class ReconciliationError(RuntimeError):
 
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls of every source column, counted as cleaning counts them, and whether it gives up."""
+    """The nulls of every source column as cleaning counts them, and whether they reach 70%."""
     scopes = {
         table.name: NullScope(rows, rows.columns, null_counting_key(table))
         for table, rows in read_tables(spark, data_dir).items()
     }
     counts = null_counts(scopes).withColumnRenamed("table", "tabla")
-    share = F.try_divide(F.col("n_nulls") * 100, "n_rows")
-    return counts.withColumns({"null_pct": share, "null_heavy": is_null_heavy()})
+    nulls, rows = F.col("n_nulls"), F.col("n_rows")
+    return counts.withColumns(
+        {"null_pct": F.try_divide(nulls * 100, rows), "null_heavy": is_null_heavy(nulls, rows)}
+    )
 
 
 @job
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of the carts' six keys: how often it matches, is null or is unknown, and idle ids."""
+    """How often each of the carts' six keys matches, is null or is unknown, and the idle ids."""
     shop = Shop(spark, data_dir)
     keys = [relation.key for relation in RELATIONS]
     uses = shop.carts(*keys).unpivot([], keys, "key_column", "key")
@@ -76,10 +78,9 @@ def _fill_outcome(cart: Column, client: Column) -> Column:
 def client_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the client's record fills, confirms or contradicts a cart's e-mail and province."""
     shop = Shop(spark, data_dir)
+    own = [clean_email("email").alias("email"), upper_trimmed("provincia").alias("place")]
     carts = shop.attach(
-        shop.carts(
-            "id_cliente", clean_email("email").alias("email"), upper_trimmed("provincia").alias("place")
-        ),
+        shop.carts("id_cliente", *own),
         CLIENTS,
         client_email=clean_email("email"),
         client_place=F.upper("localidad"),

@@ -7,7 +7,7 @@ other, and every ranking breaks its ties, so that reruns agree.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money_sum, percentage
+from cartlake.functions.money import percentage, report_sum
 from cartlake.operators.frames import union_all
 from cartlake.operators.ranking import greatest_first, top_rows
 from cartlake.sources.catalog import PAID_LABEL
@@ -46,13 +46,13 @@ def leading_methods(counts: DataFrame, count: int = TOP_METHODS) -> DataFrame:
 
 def leading_campaigns(paid_carts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The campaigns, by name, that brought the most dollars."""
-    dollars = money_sum("monto_dls")
+    dollars = report_sum("monto_dls")
     return _leading_groups(paid_carts, "campania", "monto_por_campania", dollars, count)
 
 
 def leading_provinces(carts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The provinces whose carts add up to the most dollars."""
-    return _leading_groups(carts, "provincia", "usd", money_sum("monto_dls"), count)
+    return _leading_groups(carts, "provincia", "usd", report_sum("monto_dls"), count)
 
 
 def _ranked_purchases(paid_carts: DataFrame, measure: str) -> DataFrame:

@@ -45,7 +45,11 @@ def article_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         _paid_cents(Shop(spark, data_dir)).where(F.col("cents") > 0),
         [],
         greatest_first("cents", ARTICLE),
-        {"ahead": sum_before(F.lit(1)), "earlier": sum_before("cents"), "total": group_sum("cents")},
+        {
+            "ahead": sum_before(F.lit(1)),
+            "earlier": sum_before("cents"),
+            "total": group_sum("cents"),
+        },
     )
     earlier, total = F.col("earlier"), F.col("total")
     return ordered.select(

@@ -1,12 +1,16 @@
-"""What each campaign sold, and what the clients it won went on to buy."""
+"""What each campaign sold, to whom, and what the clients it won went on to buy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import from_cents, money_sum, to_cents
+from cartlake.functions.text import upper_trimmed
 from cartlake.plans.shop import Shop, is_dated
 from cartlake.registry import job
-from cartlake.sources.catalog import CAMPAIGNS
+from cartlake.sources.catalog import CAMPAIGNS, CLIENTS
+
+# The recorded sexes; any other value means that it is not known.
+SEXES = ("F", "M", "X")
 
 
 @job
@@ -56,3 +60,30 @@ def campaign_acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
         from_cents(F.sum(first_cents)).alias("first_usd"),
         from_cents(F.sum(later_cents)).alias("later_usd"),
     )
+
+
+@job
+def campaign_buyers_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's buyers and dollars by sex, to find those that reach a sex the others miss.
+
+    `buyer_share` is the sex's share of the campaign's buyers, and `lift` is that share over the
+    same share in all campaigns together.
+    """
+    shop = Shop(spark, data_dir)
+    pair = ["id_campania", "id_cliente"]
+    paid = shop.paid_carts(*pair, "monto_dls").dropna(subset=pair)
+    buyers = paid.groupBy(*pair).agg(F.sum(to_cents("monto_dls")).alias("cents"))
+    sex = upper_trimmed("sexo")
+    cells = (
+        shop.label(buyers, CLIENTS, sexo=F.when(sex.isin(*SEXES), sex))
+        .groupBy("id_campania", "sexo")
+        .agg(F.count("*").alias("buyers"), from_cents(F.sum("cents")).alias("usd"))
+    )
+
+    # The windows see at most four rows per campaign.
+    def buyers_per(*keys: str) -> Column:
+        return F.sum("buyers").over(Window.partitionBy(*keys))
+
+    share = F.col("buyers") / buyers_per("id_campania")
+    usual_share = buyers_per("sexo") / buyers_per()
+    return cells.withColumns({"buyer_share": share, "lift": share / usual_share})

@@ -1,15 +1,15 @@
-"""What becomes of an order: how long delivery takes, and whether an unpaid one comes back."""
+"""What becomes of an order: its time to payment and to delivery, and its return if unpaid."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import DAY_SECONDS
+from cartlake.functions.dates import DAY_SECONDS, HOUR_SECONDS
 from cartlake.functions.text import upper_trimmed
 from cartlake.operators.ordered import first_after, scan_groups
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.plans.shop import Shop, delivery_days, is_dated
 from cartlake.registry import job
-from cartlake.sources.catalog import CARTS
+from cartlake.sources.catalog import CARTS, PAYMENT_METHODS
 from cartlake.sources.scratch import materialize
 
 RECOVERY_SECONDS = 7 * DAY_SECONDS
@@ -28,6 +28,21 @@ def courier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.withColumnRenamed("n", "deliveries")
 
 
+@job
+def payment_delay_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile hours from order to payment, by payment method.
+
+    They tell how long to wait before reminding a client of an unpaid cart.
+    """
+    shop = Shop(spark, data_dir)
+    hours = F.when(is_dated(), (F.col("fecha_pago") - F.col("fecha_unix")) / HOUR_SECONDS)
+    paid = shop.paid_carts("id_fpago", hours.alias("hours")).where(F.col("hours") >= 0)
+    payments = materialize(shop.attach(paid, PAYMENT_METHODS, formapago="formapago"))
+    quantiles = {"median_hours": 0.5, "p90_hours": 0.9}
+    delays = exact_quantiles(payments, ["formapago"], "hours", "id", quantiles)
+    return delays.withColumnRenamed("n", "payments")
+
+
 @job
 def unpaid_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unpaid cart with the client's first paid cart for that article within the next week."""

@@ -48,7 +48,7 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
 def approx_campaign_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of each campaign's buyers, and estimate every grain from them alone."""
+    """Store monthly sketches of each campaign's buyers, and estimate all grains from them."""
     paid = Shop(spark, data_dir).paid_rows("id_cliente", "id_campania", "fecha_unix")
     path = output_dir or scratch_folder(spark, "buyer-sketches")
     return buyer_estimates(store(monthly_buyer_sketches(paid), path))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from cartlake.concurrency import run_concurrently
 from cartlake.functions.dates import utc_date
 from cartlake.functions.names import as_column, quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.functions.text import clean_email, proper_name, upper_trimmed
 from cartlake.operators.frames import union_all
 from cartlake.operators.nulls import NullScope, drop_null_heavy
-from cartlake.operators.star import require_unique_keys
+from cartlake.operators.star import repeated_keys, require_unique_keys
 from cartlake.registry import job
 from cartlake.sources.catalog import (
     ARTICLES,
@@ -78,6 +79,13 @@ def normalize_clients(clients: DataFrame) -> DataFrame:
     return clients.withColumns(names | contact).withColumnsRenamed(RENAMED[CLIENTS])
 
 
+def _without_empty_columns(tables: Tables, keyed_carts: bool) -> dict[str, DataFrame]:
+    scopes = {t.name: _null_scope(rows, t, null_counting_key(t)) for t, rows in tables.items()}
+    if not keyed_carts:
+        scopes[CARTS.name] = _null_scope(materialize(tables[CARTS].distinct()), CARTS, None)
+    return drop_null_heavy(scopes)
+
+
 def clean_tables(raw: Tables, keyed_carts: bool = True) -> Tables:
     """Clean any of the source tables; fails if a dimension would be left with a repeated id.
 
@@ -86,13 +94,14 @@ def clean_tables(raw: Tables, keyed_carts: bool = True) -> Tables:
     counted from the ids alone. Without it the distinct carts are stored first, which also spares a
     second parse where they come from text.
     """
-    scopes = {t: _null_scope(raw[t].drop(*t.surplus), t, null_counting_key(t)) for t in raw}
-    if not keyed_carts:
-        scopes[CARTS] = _null_scope(materialize(scopes[CARTS].rows.distinct()), CARTS, None)
-    kept = drop_null_heavy({table.name: scope for table, scope in scopes.items()})
-    dimensions = {name: rows for name, rows in kept.items() if name != CARTS.name}
-    if dimensions:
-        require_unique_keys(dimensions)
+    useful = {table: rows.drop(*table.surplus) for table, rows in raw.items()}
+    kept, suspects = run_concurrently(
+        next(iter(raw.values())).sparkSession,
+        lambda: _without_empty_columns(useful, keyed_carts),
+        lambda: repeated_keys({t.name: rows for t, rows in useful.items() if t is not CARTS}),
+    )
+    # Rows that differed only in a column that is now gone have become harmless copies.
+    require_unique_keys({name: kept[name] for name in suspects})
 
     cleaned = {table: kept[table.name].distinct() for table in raw}
     if CARTS in raw:

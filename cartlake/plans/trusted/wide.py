@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.frames import literal_rows
-from cartlake.operators.star import attach_dimension, place_columns
+from cartlake.operators.star import attach_dimension, place_columns, rows_named
 from cartlake.plans.trusted.cleaning import RENAMED, clean_tables
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, RELATIONS, Table
@@ -32,6 +32,15 @@ def widen(carts: DataFrame, dimensions: Tables, census: DataFrame) -> DataFrame:
     return carts
 
 
+def widen_batch(carts: DataFrame, dimensions: Tables, batch: DataFrame) -> DataFrame:
+    """Like `widen`, for cleaned carts that all come from one delivery or micro-batch.
+
+    A small `batch` then costs a scan of each large dimension rather than a shuffle of it.
+    """
+    named = {r.table: rows_named(dimensions[r.table], batch, r.key) for r in RELATIONS}
+    return widen(carts, named, census=batch)
+
+
 def build_wide_table(raw: Tables, keyed_carts: bool = True) -> DataFrame:
     """Clean the seven raw tables and join them; fails if a dimension would multiply carts.
 
@@ -67,8 +76,9 @@ def trusted_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         lineage |= {name: origin(table, own) for name, own in added.items()}
         for name, own in filled.items():
             lineage[name]["filled_from"] = _source_name(table, own)
+    numbered = enumerate(lineage.items(), 1)
     return literal_rows(
         spark,
-        ({"column_no": n, "column_name": name} | lineage[name] for n, name in enumerate(lineage, 1)),
+        ({"column_no": number, "column_name": name} | found for number, (name, found) in numbered),
         "column_no int, column_name string, tabla string, source_column string, filled_from string",
     )

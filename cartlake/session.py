@@ -13,6 +13,11 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One delivery or micro-batch generates more classes than the default cache of 100 holds, so
+    # each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and an isolated class loader slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

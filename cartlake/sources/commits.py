@@ -8,14 +8,14 @@ done. A table takes one writer at a time.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import no_rows
 from cartlake.operators.skew import lookup
-from cartlake.sources.files import list_names, write_marker
+from cartlake.sources.files import count_entries, list_names, write_marker
 from cartlake.sources.scratch import scratch_scope
 
 REMOVED = "removed"
@@ -69,7 +69,7 @@ class AppendTable:
         if any(commit.name == name for commit in self._commits):
             return
         commit = Commit(len(self._commits), kind, name)
-        if len(list_names(self.spark, f"{self.path}/_commits")) != commit.number:
+        if count_entries(self.spark, f"{self.path}/_commits") != commit.number:
             raise RuntimeError(f"{self.path} has been changed by another writer")
         with scratch_scope():
             rows = compute()
@@ -139,25 +139,28 @@ class KeyedTable(AppendTable):
         """The table's current rows."""
         return self._newest_rows().where(~F.col(REMOVED)).drop(REMOVED)
 
-    def find(self, wanted: DataFrame) -> DataFrame:
+    def find(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """The newest rows, removed ones too, whose first key column has a value in `wanted`.
 
         Whole copies of the table are sorted by key, so Parquet skips what lies outside the range
         of those values. Changes mostly concern recent ids, which makes that most of the table.
+        `among` narrows the scan further; once true of a key's row, it must be true of later ones.
         """
         if not self.exists():
             return self._newest_rows()
         key = self.keys[0]
         low, high = wanted.agg(F.min(key), F.max(key)).first()
         stored = self._scan(self._live()).where(F.col(key).between(F.lit(low), F.lit(high)))
+        if among is not None:
+            stored = stored.where(among)
         values = wanted.select(key).distinct()
         # Only a part of the key can be shared by many rows, and so need salting.
         join = lookup if len(self.keys) > 1 else DataFrame.join
         return self._newest_of(join(stored, values, key, "left_semi"))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """Like `find`, but without the removed rows."""
-        return self.find(wanted).where(~F.col(REMOVED)).drop(REMOVED)
+        return self.find(wanted, among).where(~F.col(REMOVED)).drop(REMOVED)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in self._stored_schema()}

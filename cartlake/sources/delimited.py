@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.sources.catalog import Table
 
 # Line breaks inside fields make a file unsplittable, so no file may grow without bound.
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)

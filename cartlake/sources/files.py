@@ -1,5 +1,7 @@
 """Marker files and listings on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _entries(spark: SparkSession, path: str) -> Sequence:
+    file_system, location = locate(spark, path)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries in order; none if the folder does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has, which is much quicker to learn than their names."""
+    return len(_entries(spark, folder))
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`, or that of the largest file in the folder at `path`."""
+    return max((entry.getLen() for entry in _entries(spark, path)), default=0)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

@@ -1,0 +1,70 @@
+"""Reading a CSV file in parallel although its quoted fields may hold line breaks.
+
+Spark reads such a file in a single task, because a task that starts in the middle cannot know
+whether it is inside a quoted field. Here each task works out what its lines do in either case, and
+running values along the file then settle which case holds for every line.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.operators.ordered import last_before, scan_groups, sum_before
+from cartlake.sources.catalog import Table
+
+
+def _ends_inside_quotes(text: Column, separator: str) -> Column:
+    """1 if a record that starts with `text` goes on in the next line, else 0.
+
+    Only a quote at the start of a field opens one: an inch mark in a name is ordinary text.
+    """
+    opened = r'"(?:[^"\\]++|\\.?)*+'
+    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
+    return text.rlike(rf"(?s)\A(?:{field}{separator})*+{opened}\z").cast("int")
+
+
+def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The files' lines, each with its `place` and the number `nro` of the record it is part of."""
+    files = spark.read.text(path).withColumn("archivo", F.col("_metadata.file_path"))
+    line, from_outside, from_inside = map(F.col, ("value", "from_outside", "from_inside"))
+    has_quote = line.contains('"')
+    lines = files.select(
+        "archivo",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        line,
+    ).withColumns(
+        {
+            "from_outside": F.when(~has_quote, 0).otherwise(_ends_inside_quotes(line, separator)),
+            "from_inside": F.when(~has_quote, 1).otherwise(
+                _ends_inside_quotes(F.concat(F.lit('"'), line), separator)
+            ),
+        }
+    )
+    # A line keeps the state, flips it, or sets it whatever it was. So a line starts in the state
+    # that was last set, flipped as often as has happened since.
+    flips = F.col("flips")
+    starts_inside = (F.coalesce("last_set", F.lit(0)) + flips) % 2 == 1
+    ends_record = 1 - F.when(starts_inside, from_inside).otherwise(from_outside)
+    return scan_groups(
+        lines,
+        ["archivo"],
+        ["block", "place"],
+        {"flips": sum_before((from_outside > from_inside).cast("int"))},
+        {"last_set": last_before(F.when(from_outside == from_inside, from_inside - flips))},
+        {"nro": sum_before(ends_record)},
+        census=files,
+    )
+
+
+def read_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table's export files as one row per record: `tabla`, `archivo`, `nro` and `texto`.
+
+    Each file's header is its record 0. A line break within a field becomes a line feed.
+    """
+    lines = F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"]
+    return (
+        _numbered_lines(spark, path, table.separator)
+        .groupBy("archivo", "nro")
+        .agg(F.array_join(lines, "\n").alias("texto"))
+        .select(F.lit(table.name).alias("tabla"), "*")
+    )

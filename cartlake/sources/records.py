@@ -1,5 +1,7 @@
 """Export files that arrive as a table of text records (`EXPORT_RECORDS`), batch or stream."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def table_records(records: DataFrame, *tables: Table) -> DataFrame:
     return records.where(wanted & (F.col("nro") > 0) & (F.col("texto") != ""))
 
 
+def by_table(tables: Sequence[Table], value_of: Callable[[Table], Column | str | int]) -> Column:
+    """The value that belongs to a record's own table, among records of several."""
+    return F.coalesce(*(F.when(F.col("tabla") == t.name, value_of(t)) for t in tables))
+
+
 def record_fields(table: Table) -> Column:
     """Generator of one text column per field of the table.
 
@@ -25,11 +32,12 @@ def record_fields(table: Table) -> Column:
     return F.inline(F.array(F.from_csv("texto", schema, export_dialect(table).field_options)))
 
 
-def field_count(table: Table) -> Column:
-    """How many fields a record really has: one more than its separators outside quotes."""
+def excess_fields(tables: Sequence[Table]) -> Column:
+    """How many more fields a record has than its table has columns; negative if it has fewer."""
     unquoted = F.regexp_replace(F.replace("texto", F.lit('\\"')), '"[^"]*"', "")
-    without_separators = F.replace(unquoted, F.lit(table.separator))
-    return F.octet_length(unquoted) - F.octet_length(without_separators) + 1
+    without_separators = F.replace(unquoted, by_table(tables, lambda table: table.separator))
+    fields = F.octet_length(unquoted) - F.octet_length(without_separators) + 1
+    return fields - by_table(tables, lambda table: len(table.columns))
 
 
 def fits_layout(table: Table) -> Column:

@@ -10,7 +10,7 @@ from cartlake.registry import job
 from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.commits import AppendTable
 from cartlake.sources.delimited import RAW_DIALECT
-from cartlake.sources.records import field_count, record_fields, split_records, table_records
+from cartlake.sources.records import excess_fields, record_fields, split_records, table_records
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.runner import await_all, start
@@ -28,7 +28,7 @@ def _per_file(counts: DataFrame) -> DataFrame:
 
 
 def _record_counts(records: DataFrame, table: Table) -> DataFrame:
-    excess = (field_count(table) - len(table.columns)).alias("excess")
+    excess = excess_fields([table]).alias("excess")
     fields = table_records(records, table).select("tabla", "archivo", excess, record_fields(table))
     return fields.selectExpr(
         "tabla",
@@ -36,7 +36,7 @@ def _record_counts(records: DataFrame, table: Table) -> DataFrame:
         "1 AS records",
         "int(excess < 0) AS short_records",
         "int(excess > 0) AS long_records",
-        " + ".join(f"int({name} IS NOT NULL)" for name in table.columns) + " AS n_values",
+        f"size(array_compact(array({', '.join(table.columns)}))) AS n_values",
     )
 
 

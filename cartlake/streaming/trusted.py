@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.plans.trusted.cleaning import clean_tables, normalize_carts
-from cartlake.plans.trusted.wide import widen
+from cartlake.plans.trusted.wide import widen_batch
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, DIMENSIONS
 from cartlake.sources.commits import AppendTable
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import Tables, read_tables, stream_table
 from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
@@ -19,12 +20,14 @@ def start_trusted_ingest(
 ) -> StreamingQuery:
     """Append the wide table's core columns for each new cart, however far apart its copies come."""
     wide, arrivals = AppendTable(carts.sparkSession, folder), Arrivals(carts.sparkSession, folder)
-    dimensions = clean_tables({t: rows.select(*t.core) for t, rows in raw_dimensions.items()})
+    cleaned = clean_tables({t: rows.select(*t.core) for t, rows in raw_dimensions.items()})
+    # A large dimension is stored, or every batch would remove its repeats anew.
+    dimensions = {t: d if fits_broadcast(d) else materialize(d) for t, d in cleaned.items()}
 
     # Joining per batch, not in the stream, lets a dominant client be found and salted.
     def append(name: str, batch: DataFrame) -> None:
         fresh = normalize_carts(arrivals.first_time(name, batch))
-        wide.append(name, lambda: widen(fresh, dimensions, census=batch))
+        wide.append(name, lambda: widen_batch(fresh, dimensions, batch))
 
     return start_batches(carts.select(*CARTS.core), folder, append, interval)
 

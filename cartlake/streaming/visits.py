@@ -59,10 +59,21 @@ def _changed_visits(carts: DataFrame, stored: DataFrame) -> DataFrame:
     )
     changed = _fused(spans.groupBy("id_cliente", "visit")).where("is_new").drop("visit", "is_new")
     swallowed = spans.where(~F.col("is_new") & (F.col("start_unix") != F.col("visit")))
-    removals = swallowed.select("id_cliente", "start_unix", F.lit(True).alias(REMOVED))
+    removals = swallowed.select("id_cliente", "start_unix", "end_unix", F.lit(True).alias(REMOVED))
     return changed.unionByName(removals, allowMissingColumns=True)
 
 
+def _within_reach(visits: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The stored visits of a batch's clients, but for those that ended well before its first cart.
+
+    A visit's end never moves back, and its removal repeats it, so no outdated row shows through.
+    """
+    if not visits.exists():
+        return visits.read()
+    (horizon,) = batch.agg(F.min("fecha_unix") - VISIT_GAP_SECONDS).first()
+    return visits.read_matching(batch, among=F.col("end_unix") >= F.lit(horizon))
+
+
 def start_visits(carts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored visits current, counting each cart once."""
     spark = carts.sparkSession
@@ -70,7 +81,7 @@ def start_visits(carts: DataFrame, folder: str, interval: str | None = None) ->
 
     def merge(name: str, batch: DataFrame) -> None:
         fresh = arrivals.first_time(name, batch)
-        visits.merge(name, lambda: _changed_visits(fresh, visits.read_matching(batch)))
+        visits.merge(name, lambda: _changed_visits(fresh, _within_reach(visits, batch)))
 
     needed = carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
     usable = needed.where(F.col("id_cliente").isNotNull() & is_dated())

@@ -35,7 +35,8 @@ PROVINCES = [
     *(None, None, "", " ", "-", "Norte", " norte ", "NORTE\t", "Nórte", "No\u0301rte", "Norta"),
     *("Nort", "Sur", "Sur\u00a0", "Súr", "Río Seco", "Rio Seco", "RioSeca"),
 ]
-FREE_TEXT = [None, "", " 007 ", "a;b", "a,b", 'said "no"', "two\nlines", "#1", "ñandú", "x" * 20_000]
+LONG_TEXT = "x" * 20_000
+FREE_TEXT = [None, "", " 007 ", "a;b", "a,b", 'said "no"', "two\nlines", "#1", "ñandú", LONG_TEXT]
 PAYMENT_LABELS = ["Pendiente", "Pago", "PAGO", "Pago", "Pago parcial", None]
 
 
@@ -50,7 +51,8 @@ class _Generator:
 
     def with_copies(self, rows: Rows) -> Rows:
         """Shuffled, with some rows twice and one row many times."""
-        rows = rows + self.random.sample(rows, len(rows) // 5) + [self.pick(rows)] * (len(rows) // 3)
+        twice = self.random.sample(rows, len(rows) // 5)
+        rows = rows + twice + [self.pick(rows)] * (len(rows) // 3)
         self.random.shuffle(rows)
         return rows
 

@@ -3,8 +3,9 @@
 import pytest
 
 from cartlake.cli import main
+from cartlake.plans.trusted.wide import raw_to_trusted
 from cartlake.registry import all_jobs
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, query, tuples
 
 
 def test_list_describes_every_job(capsys):
@@ -21,6 +22,18 @@ def test_run_keeps_the_stored_table_and_writes_the_result(spark, awkward_dir, tm
     assert "estado_shestp" in spark.read.parquet(trusted).columns
 
 
+def test_a_stored_table_is_reported_on_and_queried_without_a_rebuild(spark, awkward_dir, tmp_path):
+    trusted, result = str(tmp_path / "trusted"), str(tmp_path / "result")
+    raw_to_trusted(spark, awkward_dir, trusted)
+    main(["report", trusted, "--result", result])
+    assert_matches_statement(spark.read.parquet(result), "trusted_reports", awkward_dir)
+
+    paid = 'SELECT count(1) AS n FROM sales WHERE ESTADO_SHESTP == "Pago"'
+    main(["sql", trusted, paid, "--view", "sales", "--result", result])
+    expected = query(awkward_dir, "SELECT count(*) FROM carts WHERE paid")
+    assert tuples(spark.read.parquet(result)) == expected
+
+
 @pytest.mark.usefixtures("spark")
 def test_run_reads_typed_options_and_shows_the_result(awkward_dir, capsys):
     main(["run", "daily_cart_forecast", awkward_dir, "--start", "2023-07-10", "--show", "500"])

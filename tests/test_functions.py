@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import utc_date, zoned_date
-from cartlake.functions.money import money_sum, percentage
+from cartlake.functions.money import money_sum, percentage, report_sum
 from cartlake.functions.parsing import parsed_sql
 from cartlake.functions.text import bare_letters, clean_email, proper_name, upper_trimmed
 from tests.support import frame, tuples
@@ -65,6 +65,12 @@ def test_money_adds_up_exactly(spark):
     assert amounts.where("amount IS NULL").agg(money_sum("amount")).first()[0] is None
 
 
+def test_report_sums_keep_fractions_of_a_cent(spark):
+    amounts = frame(spark, "amount double", [(0.0041,)] * 1000 + [(1.2346,), (None,)])
+    assert amounts.agg(report_sum("amount")).first()[0] == 5.335
+    assert amounts.where("amount IS NULL").agg(report_sum("amount")).first()[0] is None
+
+
 def test_percentages_round_half_up(spark):
     assert_maps(spark, "int", percentage("value", F.lit(64)), {1: 1.563, 64: 100.0})
 

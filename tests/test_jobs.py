@@ -33,7 +33,8 @@ def results(request, spark, shop, data_dir) -> Iterator[dict[str, Future]]:
         session = cramped_session(spark) if shop == "awkward" else spark.newSession()
         return JOBS[name](session, data_dir).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
     pool = ThreadPoolExecutor(SIDE_BY_SIDE)
     yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["shop"] == shop}
     pool.shutdown(cancel_futures=True)

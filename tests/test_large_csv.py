@@ -1,0 +1,53 @@
+"""CSV files read by many tasks. All texts are made up to mislead one that starts in the middle."""
+
+import random
+
+import pytest
+
+from cartlake.plans.load.export_files import read_export
+from cartlake.sources.catalog import PAYMENT_STATES
+from cartlake.sources.large_csv import read_records
+from tests.awkward_shop import export_text
+from tests.support import tuples
+
+FIELDS = ["", "plain", "a;b", 'say "x"', "\n", "one\n\ntwo", '1;"\n2;x;y\n"', ";\n;", "ñ\n" * 300]
+
+
+@pytest.fixture
+def small_splits(cramped):
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    return cramped
+
+
+def write_export(path, seed: int, line_end: str = "\n") -> list[str]:
+    """Write a file of troublesome records, and return them with their header."""
+    pick = random.Random(seed).choices
+    rows = [list(PAYMENT_STATES.columns), *([str(n), *pick(FIELDS, k=2)] for n in range(60))]
+    records = [export_text(PAYMENT_STATES, fields) for fields in rows]
+    records[20:20] = ['98;a 20" screen;x', "", '99;5" by 7" or 9";"a\nb"']
+    path.write_bytes("".join(record + line_end for record in records).encode())
+    return records
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_record_comes_back_whole_and_in_its_place(small_splits, tmp_path, line_end):
+    names = enumerate(["a.csv", "b.csv"])
+    written = {name: write_export(tmp_path / name, seed, line_end) for seed, name in names}
+    found = read_records(small_splits, str(tmp_path), PAYMENT_STATES)
+    assert tuples(found.selectExpr("substring_index(archivo, '/', -1)", "nro", "texto")) == [
+        (name, place, text) for name in written for place, text in enumerate(written[name])
+    ]
+
+
+def test_a_split_file_gives_the_same_rows_as_one_read_whole(spark, small_splits, tmp_path):
+    write_export(tmp_path / "states.csv", seed=3)
+    whole, split = (read_export(s, str(tmp_path), PAYMENT_STATES) for s in (spark, small_splits))
+    assert whole.inputFiles() != split.inputFiles()
+    assert (split.columns, tuples(split)) == (whole.columns, tuples(whole))
+
+
+def test_split_files_must_share_their_header(small_splits, tmp_path):
+    write_export(tmp_path / "a.csv", seed=3)
+    (tmp_path / "b.csv").write_text("id;nota;estado\n1;x;Pago\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_export(small_splits, str(tmp_path), PAYMENT_STATES)

@@ -79,8 +79,9 @@ def test_a_stopped_load_redoes_exactly_what_it_had_not_finished(spark, awkward_d
         load.stop_at = stop_at
         with pytest.raises(Interrupted):
             load.run()
-        assert finished.items() <= file_stamps(tmp_path).items()
-        finished = {p: t for p, t in file_stamps(tmp_path).items() if Path(stop_at) not in p.parents}
+        written = file_stamps(tmp_path)
+        assert finished.items() <= written.items()
+        finished = {path: written[path] for path in written if Path(stop_at) not in path.parents}
 
     Load(records, zones, "nightly").run()
     assert finished.items() <= file_stamps(tmp_path).items()

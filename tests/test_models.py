@@ -110,7 +110,8 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     chart = buyers.value_counts().sort_index().sort_values(ascending=False, kind="stable").index
     hits = chart_hits = 0
     for client in before.keys() & after.keys():
-        top = [article for article in chart[: len(before[client]) + 5] if article not in before[client]]
+        owned = before[client]
+        top = [article for article in chart[: len(owned) + 5] if article not in owned]
         hits += bool(recommended[client] & after[client])
         chart_hits += bool(set(top[:5]) & after[client])
     assert hits > chart_hits
@@ -139,7 +140,8 @@ def test_segments_are_tighter_than_bands_of_spending(spark, data_dir):
     everyone = np.arange(len(points))
     segments, bands = clients["segment"].to_numpy(), everyone * 5 // len(points)
     assert set(segments) == set(range(5))
-    assert distances(segments)[everyone, segments].sum() <= 0.8 * distances(bands)[everyone, bands].sum()
+    within_segments, within_bands = (distances(g)[everyone, g].sum() for g in (segments, bands))
+    assert within_segments <= 0.8 * within_bands
     assert (distances(segments).argmin(axis=1) == segments).mean() >= 0.95
 
 
@@ -170,7 +172,7 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(
 
 
 def test_uplift_is_what_a_campaign_sold_beyond_comparable_clients(spark, tmp_path):
-    """Of twenty like clients, ten spend 10 by themselves, five 30 in a campaign and five nothing."""
+    """Of twenty like clients, ten spend 10 unprompted, five 30 in a campaign and five nothing."""
     spending = [(None, 10.0)] * 10 + [(1, 30.0)] * 5
     purchase = {"estado_pago": 1, "fecha_unix": epoch_of(dt.date(2023, 3, 15))}
     tables = {
@@ -182,7 +184,8 @@ def test_uplift_is_what_a_campaign_sold_beyond_comparable_clients(spark, tmp_pat
             for n, (campaign, usd) in enumerate(spending)
         ],
     }
-    autumn, idle = campaign_uplift(spark, write_shop(tmp_path, tables)).sort("id_campania").collect()
+    uplift = campaign_uplift(spark, write_shop(tmp_path, tables))
+    autumn, idle = uplift.sort("id_campania").collect()
     assert (autumn.client_months, autumn.usd, autumn.compared_usd) == (5, 150, 150)
     assert autumn.baseline_usd == round(5 * 100 / 15, 3)
     assert autumn.uplift_usd == round(150 - 5 * 100 / 15, 3)

@@ -18,7 +18,9 @@ from cartlake.operators.ordered import first_after, group_sum, last_before, scan
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.ranking import greatest_first, top_distinct_rows, top_per_group, with_rank
 from cartlake.operators.similarity import one_edit_pairs
+from cartlake.operators.sizing import fits_broadcast, spread
 from cartlake.operators.skew import lookup, tiled_join
+from cartlake.operators.star import rows_named
 from tests.support import frame, in_order, tuples
 
 SCHEMA = "id bigint, key bigint, value bigint"
@@ -52,14 +54,16 @@ def largest_task_share(result) -> float:
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(any_spark, rows, how):
     left = frame(any_spark, SCHEMA, rows)
-    table = frame(any_spark, "key bigint, label string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
+    labels = [(1, "a"), (1, "b"), (3, "c"), (None, "d")]
+    table = frame(any_spark, "key bigint, label string", labels)
     assert tuples(lookup(left, table, "key", how)) == tuples(left.join(table, "key", how))
 
 
 @pytest.mark.parametrize("hot", [1, None])
 def test_lookup_spreads_a_dominant_key_over_the_tasks(cramped, hot):
     cramped.conf.set("spark.sql.shuffle.partitions", "16")
-    left = cramped.range(8000).withColumn("key", F.when(F.col("id") < 4000, hot).otherwise(F.col("id")))
+    key = F.when(F.col("id") < 4000, hot).otherwise(F.col("id"))
+    left = cramped.range(8000).withColumn("key", key)
     table = cramped.range(8000).toDF("key").withColumn("label", F.col("key") * 2)
     assert largest_task_share(left.join(table, "key", "left")) > 0.5
     assert largest_task_share(lookup(left, table, "key")) < 0.2
@@ -70,6 +74,29 @@ def test_lookup_refuses_keys_that_would_hash_apart(cramped, rows):
         lookup(frame(cramped, SCHEMA, rows), frame(cramped, "key int", [(1,)]), "key")
 
 
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("8k", True), ("7KB", False), ("8000", True), ("-1", False)]
+)
+def test_the_broadcast_limit_is_the_sessions(cramped, limit, fits):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert fits_broadcast(cramped.range(1000)) is fits
+
+
+@pytest.mark.parametrize(("facts", "kept"), [(6, 3), (5000, 1000)])
+def test_only_a_small_batch_cuts_a_large_dimension_down(cramped, facts, kept):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    batch = cramped.range(facts).selectExpr("id % 3 AS key")
+    assert rows_named(cramped.range(1000), batch, "key").count() == kept
+
+
+def test_only_an_input_too_small_for_all_cores_is_spread(cramped, tmp_path):
+    cramped.range(10_000, numPartitions=1).write.parquet(str(tmp_path / "one"))
+    rows = cramped.read.parquet(str(tmp_path / "one"))
+    assert largest_task_share(spread(rows)) < 1.1 / cramped.sparkContext.defaultParallelism
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", "10")
+    assert spread(rows) is rows
+
+
 def test_tiled_join_finds_every_match_once_and_spreads_them(cramped):
     cramped.conf.set("spark.sql.shuffle.partitions", "16")
     left, right = (cramped.range(60).selectExpr(f"id AS {s}", "1 AS key") for s in "ab")
@@ -172,7 +199,8 @@ def test_components_follow_long_chains_and_large_stars(any_spark, rng):
 
 
 def test_roll_up_reaches_any_depth_and_gives_up_on_circles(any_spark, rng):
-    parents = {n: n - 1 for n in range(1, 40)} | {n: rng.choice([3, 3, n - 1]) for n in range(40, 90)}
+    parents = {n: n - 1 for n in range(1, 40)}
+    parents |= {n: rng.choice([3, 3, n - 1]) for n in range(40, 90)}
     parents |= {100: 101, 101: 102, 102: 100, 103: 100, 104: 104, 105: None, 106: 105}
     own = {node: rng.choice([None, 1, -4, 10]) for node in parents}
 
@@ -197,7 +225,8 @@ def test_roll_up_reaches_any_depth_and_gives_up_on_circles(any_spark, rng):
 
 @pytest.mark.parametrize("least", [2, 3])
 def test_frequent_pairs_include_baskets_that_hold_everything(any_spark, rng, least):
-    baskets = [range(40), range(5, 40), *(rng.sample(range(45), rng.randint(1, 6)) for _ in range(40))]
+    small = (rng.sample(range(45), rng.randint(1, 6)) for _ in range(40))
+    baskets = [range(40), range(5, 40), *small]
     holders = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(a, b, n, holders[a], holders[b]) for (a, b), n in shared.items() if n >= least]

@@ -99,6 +99,7 @@ def test_ticket_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_
     for province, n, *quantiles in estimates:
         assert n == len(amounts[province]) and quantiles == sorted(quantiles)
         for share, value in zip(TICKET_QUANTILES.values(), quantiles):
-            below, through = (find(amounts[province], value) for find in (bisect_left, bisect_right))
+            below = bisect_left(amounts[province], value)
+            through = bisect_right(amounts[province], value)
             assert below < through
             assert below <= (share + 0.01) * n + 1 and through >= (share - 0.01) * n - 1

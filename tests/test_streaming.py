@@ -84,6 +84,14 @@ def test_a_late_cart_joins_two_visits_while_the_query_runs(spark, tmp_path):
     assert tuples(visits_table(spark, output).read()) == [(1, 1000, 4600, 3, 0.3)]
 
 
+def test_a_swallowed_visit_stays_gone_when_only_recent_visits_are_read(spark, tmp_path):
+    seconds = [[100, 10_000, 13_600], [11_800], [15_400]]
+    instalments = [[{"id": s, "id_cliente": 1, "fecha_unix": s} for s in each] for each in seconds]
+    for data_dir in arrivals(tmp_path / "data", {}, CARTS, instalments):
+        visits = stream_client_sessions(spark, data_dir, str(tmp_path / "out"))
+    assert tuples(visits) == [(1, 100, 100, 1, None), (1, 10_000, 15_400, 4, None)]
+
+
 def test_an_alert_is_raised_as_time_passes_and_withdrawn_by_a_late_delivery(spark, tmp_path):
     def change(number: int, operation: str, cart: int, moment: int) -> dict:
         return {"id_novedad": number, "operacion": operation, "id": cart, "momento_unix": moment}

@@ -30,7 +30,12 @@ def test_optional_columns_go_at_seventy_percent_and_core_columns_never(spark, tm
 
 @pytest.mark.parametrize(
     ("table", "column", "stays"),
-    [(CARTS, "cupon", True), (CAMPAIGNS, "nota", True), (CLIENTS, "empresa", False), (ARTICLES, "color", False)],
+    [
+        (CARTS, "cupon", True),
+        (CAMPAIGNS, "nota", True),
+        (CLIENTS, "empresa", False),
+        (ARTICLES, "color", False),
+    ],
 )
 def test_repeats_weigh_on_the_null_share_of_clients_and_articles_only(
     spark, tmp_path, table, column, stays
@@ -49,6 +54,11 @@ def test_carts_that_differ_in_surplus_columns_only_are_one(spark, tmp_path):
     assert cleaned(spark, tmp_path, CARTS, carts).count() == 1
 
 
+def test_rows_that_differ_only_in_a_mostly_empty_column_repeat_no_id(spark, tmp_path):
+    articles = [{"id": 0, "color": "rojo"}, *({"id": n} for n in range(9))]
+    assert cleaned(spark, tmp_path, ARTICLES, articles).count() == 9
+
+
 def test_dates_are_read_from_epochs_and_from_text(spark):
     schema = "fecha_unix bigint, fecha_pago string, email string, provincia string, courier string"
     texts = ["86400", "1970-01-02", "1970-01-02 23:59:59", "soon"]
