@@ -146,7 +146,9 @@ def _scan_whole(
 def _scan_slices(
     rows: DataFrame, order: Sequence[ColumnOrName], steps: Sequence[Mapping[str, Running]]
 ) -> DataFrame:
-    rows = sort_into_slices(rows, order)
+    stored = sort_into_slices(rows, order)
+    # One task for each slice, which is one stored file. Hashing would pile several into some tasks.
+    rows = stored.repartitionById(len(stored.inputFiles()) or 1, SLICE)
     within = Window.partitionBy(_GROUP, SLICE).orderBy(POSITION)
     across = Window.partitionBy(_GROUP).orderBy(SLICE)
     for step in steps:

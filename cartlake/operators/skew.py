@@ -16,6 +16,7 @@ DEFAULT_HOT_ROWS = 50_000
 KEY_BUCKETS = 8192
 # A bucket is crowded when it holds this many times its even share of the rows.
 CROWDING = 4
+SALT = "_salt"
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
@@ -48,12 +49,29 @@ def _every_salt(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts.cast("int") - 1))
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], census: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a `SALT` among them if any key is crowded."""
+    crowded = crowded_buckets(census, keys)
+    if not crowded:
+        return rows, table, keys
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides to hash alike")
+    bucket = key_bucket(keys)
+    tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    parts = F.when(bucket.isin(*crowded), tasks[bucket]).otherwise(1)
+    salted = rows.withColumn(SALT, _row_salt(rows, parts))
+    return salted, table.withColumn(SALT, _every_salt(parts)), [*keys, SALT]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     census: DataFrame | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may dominate, to a `table` that has few rows per key.
 
@@ -61,21 +79,19 @@ def lookup(
     included, are salted and their few partners are repeated for every salt. Crowded keys are found
     in `census` if given: any frame that has the same keys as `rows` but is cheaper to read.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    With `once_per`, rows that agree in that column are copies and only one is kept. Copies meet in
+    the join's own shuffle, which saves a second one, unless some row has too many for one task.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    census = rows if census is None else census
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    crowded = crowded_buckets(rows if census is None else census, keys)
-    if not crowded:
-        return rows.join(table, keys, how)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"{keys} must have the same types on both sides to hash alike")
-    bucket = key_bucket(keys)
-    tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    parts = F.when(bucket.isin(*crowded), tasks[bucket]).otherwise(1)
-    salted = rows.withColumn("_salt", _row_salt(rows, parts))
-    repeated = table.withColumn("_salt", _every_salt(parts))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return (rows.distinct() if once_per else rows).join(F.broadcast(table), keys, how)
+    rows, table, keys = _salted(rows, table, keys, census)
+    if once_per:
+        many_copies = crowded_buckets(census, [once_per])
+        rows = (rows if many_copies else rows.repartition(*keys)).distinct()
+    return rows.join(table, keys, how).drop(SALT)
 
 
 def tiled_join(

@@ -7,7 +7,12 @@ from cartlake.concurrency import map_concurrently
 from cartlake.operators.skew import lookup
 from cartlake.operators.star import attach_dimension, place_columns
 from cartlake.plans.changes.feed import VERSION, as_exported, deliveries, is_delete, newer_changes
-from cartlake.plans.trusted.cleaning import clean_tables, normalize_carts, normalize_clients
+from cartlake.plans.trusted.cleaning import (
+    clean_rows,
+    normalize_carts,
+    normalize_clients,
+    useful_columns,
+)
 from cartlake.plans.trusted.wide import widen, widen_batch
 from cartlake.registry import job
 from cartlake.sources.catalog import (
@@ -16,6 +21,7 @@ from cartlake.sources.catalog import (
     CLIENT_CHANGES,
     CLIENTS,
     DIMENSIONS,
+    Table,
     relation_to,
 )
 from cartlake.sources.commits import REMOVED, KeyedTable
@@ -47,14 +53,17 @@ class TrustedStore:
         """Clean, join and store the seven raw tables, unless that has been done."""
         if self.wide.exists():
             return
-        cleaned = clean_tables(raw)
-        map_concurrently(
-            self.spark,
-            lambda table: self.dimensions[table].create(lambda: as_exported(cleaned[table])),
-            DIMENSIONS,
-        )
-        carts = _with_filled_flags(as_exported(cleaned[CARTS]))
-        self.wide.create(lambda: widen(carts, self._current_dimensions(), census=raw[CARTS]))
+        kept = useful_columns(raw)
+
+        def store_dimension(table: Table) -> None:
+            self.dimensions[table].create(lambda: as_exported(clean_rows(table, kept[table])))
+
+        def wide_rows() -> DataFrame:
+            carts = _with_filled_flags(as_exported(normalize_carts(kept[CARTS])))
+            return widen(carts, self._current_dimensions(), kept[CARTS], has_copies=True)
+
+        map_concurrently(self.spark, store_dimension, DIMENSIONS)
+        self.wide.create(wide_rows)
 
     def apply_cart_changes(self, name: str, changes: DataFrame) -> None:
         """Merge a delivery of inserted, updated and deleted carts."""

@@ -8,13 +8,12 @@ from cartlake.functions.names import quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import literal_rows, union_all
 from cartlake.plans.load.pipeline import Load, Zones
-from cartlake.plans.load.raw_zone import raw_path
+from cartlake.plans.load.raw_zone import raw_path, raw_rows
 from cartlake.plans.trusted.cleaning import DATE_MARK
 from cartlake.plans.trusted.wide import build_wide_table
 from cartlake.registry import job
 from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import read_csv_inferred
-from cartlake.sources.records import split_records
 from cartlake.sources.scratch import scratch_folder, scratch_scope, store
 from cartlake.sources.tables import Tables, read_table
 
@@ -49,7 +48,7 @@ def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits all values of each exported column; one odd value widens it."""
     records = read_table(spark, data_dir, EXPORT_RECORDS)
     values = union_all(
-        split_records(records, table).selectExpr(
+        raw_rows(records, table).selectExpr(
             f"'{table.name}' AS tabla", "posexplode(array(*)) AS (place, value)"
         )
         for table in SOURCE_TABLES

@@ -63,13 +63,12 @@ class Load:
             return
         with scratch_scope():
             checked = check_records(self.records, layouts)
-            accepted = F.col("verdict") == ACCEPTED
 
             def write(path: str) -> None:
                 if path in tables:
-                    self.write_raw(raw_rows(checked.where(accepted), tables[path]), path)
+                    self.write_raw(raw_rows(checked.accepted(tables[path]), tables[path]), path)
                 else:
-                    self.write_parquet(checked.where(~accepted), path)
+                    self.write_parquet(checked.rejected(), path)
                 write_marker(self.spark, self._marker(path))
 
             map_concurrently(self.spark, write, pending)

@@ -82,7 +82,7 @@ def raw_carts_typed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `copies` tells how many records each row stands for.
     """
-    text = split_records(read_table(spark, data_dir, EXPORT_RECORDS), CARTS)
+    text = raw_rows(read_table(spark, data_dir, EXPORT_RECORDS), CARTS)
     carts = with_declared_types(text, CARTS)
     return carts.groupBy(*carts.columns).count().withColumnRenamed("count", "copies")
 

@@ -6,6 +6,7 @@ same id and another text) and 'ok'.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +56,31 @@ def _with_conflicts(records: DataFrame) -> DataFrame:
     return judged.select(*records.columns)
 
 
-def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
+class CheckedRecords(NamedTuple):
     """The export records that hold data, each with its `verdict`.
 
     Carts may share an id, so their records, which are the bulk, are judged without a shuffle.
     """
-    carts, dimensions = (
-        table_records(records, *group).withColumn("verdict", own_verdict(group))
-        for group in (
-            [table for table in tables if table.name == CARTS.name],
-            [table for table in tables if table.name != CARTS.name],
-        )
-    )
-    return carts.unionByName(_with_conflicts(dimensions))
+
+    carts: DataFrame
+    dimensions: DataFrame
+
+    def accepted(self, table: Table) -> DataFrame:
+        """The sound records of one table."""
+        records = self.carts if table.name == CARTS.name else self.dimensions
+        return table_records(records, table).where(F.col("verdict") == ACCEPTED)
+
+    def rejected(self) -> DataFrame:
+        """The other records, of all tables."""
+        return self.carts.unionByName(self.dimensions).where(F.col("verdict") != ACCEPTED)
+
+
+def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> CheckedRecords:
+    """Judge export records against the layouts of their tables."""
+
+    def judged(group: list[Table]) -> DataFrame:
+        return table_records(records, *group).withColumn("verdict", own_verdict(group))
+
+    carts = judged([table for table in tables if table.name == CARTS.name])
+    dimensions = judged([table for table in tables if table.name != CARTS.name])
+    return CheckedRecords(carts, _with_conflicts(dimensions))

@@ -78,10 +78,9 @@ def _fill_outcome(cart: Column, client: Column) -> Column:
 def client_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the client's record fills, confirms or contradicts a cart's e-mail and province."""
     shop = Shop(spark, data_dir)
-    own = [clean_email("email").alias("email"), upper_trimmed("provincia").alias("place")]
-    carts = shop.attach(
-        shop.carts("id_cliente", *own),
-        CLIENTS,
+    carts = shop.carts_with_client(
+        clean_email("email").alias("email"),
+        upper_trimmed("provincia").alias("place"),
         client_email=clean_email("email"),
         client_place=F.upper("localidad"),
     )

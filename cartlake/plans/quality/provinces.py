@@ -55,8 +55,7 @@ def _place(name: str) -> Column:
 def province_from_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A real province for carts that name none: the one most carts from the client's town name."""
     shop = Shop(spark, data_dir)
-    carts = shop.carts("id_cliente", _place("provincia"))
-    carts = shop.attach(carts, CLIENTS, localidad=_place("localidad"))
+    carts = shop.carts_with_client(_place("provincia"), localidad=_place("localidad"))
     winners = (
         carts.where(F.col("localidad").isNotNull() & F.col("provincia").isNotNull())
         .groupBy("localidad", "provincia")

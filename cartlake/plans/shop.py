@@ -88,6 +88,11 @@ class Shop:
         labels = self.labels(dimension, **columns)
         return lookup(rows, labels, relation_to(dimension).key, census=census)
 
+    def carts_with_client(self, *columns: ColumnOrName, **labels: ColumnOrName) -> DataFrame:
+        """`carts` with the client's `labels` attached, for a single shuffle of the carts."""
+        rows = self.raw(CARTS).select("id", "id_cliente", *columns)
+        return lookup(rows, self.labels(CLIENTS, **labels), "id_cliente", once_per="id")
+
     def label(self, totals: DataFrame, dimension: Table, **columns: ColumnOrName) -> DataFrame:
         """Like `attach`, for rows that are already aggregated and so have no dominant key."""
         return totals.join(self.labels(dimension, **columns), relation_to(dimension).key, "left")

@@ -86,29 +86,33 @@ def _without_empty_columns(tables: Tables, keyed_carts: bool) -> dict[str, DataF
     return drop_null_heavy(scopes)
 
 
-def clean_tables(raw: Tables, keyed_carts: bool = True) -> Tables:
-    """Clean any of the source tables; fails if a dimension would be left with a repeated id.
+def useful_columns(raw: Tables, keyed_carts: bool = True) -> Tables:
+    """Source tables without surplus and mostly null columns; fails if a dimension repeats an id.
 
-    Surplus columns, mostly null columns and repeated rows go, and values get their normal form.
     `keyed_carts` promises that carts with the same id are copies, so that their nulls can be
-    counted from the ids alone. Without it the distinct carts are stored first, which also spares a
-    second parse where they come from text.
+    counted from the ids alone. Without it the distinct carts are stored first and returned in place
+    of the raw ones, which also spares a second parse where they come from text.
     """
-    useful = {table: rows.drop(*table.surplus) for table, rows in raw.items()}
+    wanted = {table: rows.drop(*table.surplus) for table, rows in raw.items()}
     kept, suspects = run_concurrently(
         next(iter(raw.values())).sparkSession,
-        lambda: _without_empty_columns(useful, keyed_carts),
-        lambda: repeated_keys({t.name: rows for t, rows in useful.items() if t is not CARTS}),
+        lambda: _without_empty_columns(wanted, keyed_carts),
+        lambda: repeated_keys({t.name: rows for t, rows in wanted.items() if t is not CARTS}),
     )
     # Rows that differed only in a column that is now gone have become harmless copies.
     require_unique_keys({name: kept[name] for name in suspects})
+    return {table: kept[table.name] for table in raw}
 
-    cleaned = {table: kept[table.name].distinct() for table in raw}
-    if CARTS in raw:
-        cleaned[CARTS] = normalize_carts(cleaned[CARTS] if keyed_carts else kept[CARTS.name])
-    if CLIENTS in raw:
-        cleaned[CLIENTS] = normalize_clients(cleaned[CLIENTS])
-    return cleaned
+
+def clean_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """A source table's rows once each, with their values in normal form."""
+    normalize = {CARTS: normalize_carts, CLIENTS: normalize_clients}.get(table)
+    return normalize(rows.distinct()) if normalize else rows.distinct()
+
+
+def clean_tables(raw: Tables) -> Tables:
+    """Clean any of the source tables, first their columns and then their rows."""
+    return {table: clean_rows(table, rows) for table, rows in useful_columns(raw).items()}
 
 
 def _all_kept_columns(cleaned: DataFrame, table: Table) -> DataFrame:

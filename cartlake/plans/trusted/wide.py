@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.frames import literal_rows
 from cartlake.operators.star import attach_dimension, place_columns, rows_named
-from cartlake.plans.trusted.cleaning import RENAMED, clean_tables
+from cartlake.plans.trusted.cleaning import (
+    RENAMED,
+    clean_rows,
+    clean_tables,
+    normalize_carts,
+    useful_columns,
+)
 from cartlake.registry import job
-from cartlake.sources.catalog import CARTS, RELATIONS, Table
+from cartlake.sources.catalog import CARTS, DIMENSIONS, RELATIONS, Table
 from cartlake.sources.scratch import scratch_folder, store
 from cartlake.sources.tables import Tables, read_tables
 
@@ -18,22 +24,26 @@ CORE_COLUMNS = """
 """.split()
 
 
-def widen(carts: DataFrame, dimensions: Tables, census: DataFrame) -> DataFrame:
-    """Attach the six cleaned dimensions to cleaned carts.
+def widen(
+    carts: DataFrame, dimensions: Tables, census: DataFrame, has_copies: bool = False
+) -> DataFrame:
+    """Attach the six cleaned dimensions to normalized carts.
 
     `census` has the same keys as `carts` and is cheap to read. It reveals the dominant keys of any
-    dimension that is too large to broadcast.
+    dimension that is too large to broadcast. If `carts` still `has_copies`, the first join removes
+    them, so that they cost no shuffle of their own.
     """
     for relation in RELATIONS:
+        once_per = "id" if has_copies and relation is RELATIONS[0] else None
         dimension = dimensions[relation.table]
         carts = attach_dimension(
-            carts, dimension, relation.key, relation.suffix, relation.fills, census
+            carts, dimension, relation.key, relation.suffix, relation.fills, census, once_per
         )
     return carts
 
 
 def widen_batch(carts: DataFrame, dimensions: Tables, batch: DataFrame) -> DataFrame:
-    """Like `widen`, for cleaned carts that all come from one delivery or micro-batch.
+    """Like `widen`, for carts that all come from one delivery or micro-batch.
 
     A small `batch` then costs a scan of each large dimension rather than a shuffle of it.
     """
@@ -46,8 +56,9 @@ def build_wide_table(raw: Tables, keyed_carts: bool = True) -> DataFrame:
 
     Pass `keyed_carts=False` where different carts may share an id, as in exports still in text.
     """
-    cleaned = clean_tables(raw, keyed_carts)
-    return widen(cleaned[CARTS], cleaned, census=raw[CARTS] if keyed_carts else cleaned[CARTS])
+    kept = useful_columns(raw, keyed_carts)
+    dimensions = {table: clean_rows(table, kept[table]) for table in DIMENSIONS}
+    return widen(normalize_carts(kept[CARTS]), dimensions, kept[CARTS], has_copies=keyed_carts)
 
 
 @job

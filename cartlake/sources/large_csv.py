@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.ordered import last_before, scan_groups, sum_before
 from cartlake.sources.catalog import Table
+from cartlake.sources.records import OPEN_FIELD, field_pattern
 
 
-def _ends_inside_quotes(text: Column, separator: str) -> Column:
-    """1 if a record that starts with `text` goes on in the next line, else 0.
-
-    Only a quote at the start of a field opens one: an inch mark in a name is ordinary text.
-    """
-    opened = r'"(?:[^"\\]++|\\.?)*+'
-    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
-    return text.rlike(rf"(?s)\A(?:{field}{separator})*+{opened}\z").cast("int")
+def _ends_inside_quotes(text: Column, table: Table) -> Column:
+    """1 if a record that starts with `text` goes on in the next line, else 0."""
+    whole_fields = f"(?:{field_pattern(table)}{table.separator})*+"
+    return text.rlike(rf"(?s)\A{whole_fields}{OPEN_FIELD}\z").cast("int")
 
 
-def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The files' lines, each with its `place` and the number `nro` of the record it is part of."""
     files = spark.read.text(path).withColumn("archivo", F.col("_metadata.file_path"))
     line, from_outside, from_inside = map(F.col, ("value", "from_outside", "from_inside"))
@@ -34,9 +31,9 @@ def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame
         line,
     ).withColumns(
         {
-            "from_outside": F.when(~has_quote, 0).otherwise(_ends_inside_quotes(line, separator)),
+            "from_outside": F.when(~has_quote, 0).otherwise(_ends_inside_quotes(line, table)),
             "from_inside": F.when(~has_quote, 1).otherwise(
-                _ends_inside_quotes(F.concat(F.lit('"'), line), separator)
+                _ends_inside_quotes(F.concat(F.lit('"'), line), table)
             ),
         }
     )
@@ -63,7 +60,7 @@ def read_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     lines = F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"]
     return (
-        _numbered_lines(spark, path, table.separator)
+        _numbered_lines(spark, path, table)
         .groupBy("archivo", "nro")
         .agg(F.array_join(lines, "\n").alias("texto"))
         .select(F.lit(table.name).alias("tabla"), "*")

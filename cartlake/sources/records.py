@@ -10,6 +10,16 @@ from cartlake.functions.parsing import FORMATS, NUMBER_TYPES
 from cartlake.sources.catalog import Table
 from cartlake.sources.delimited import export_dialect
 
+# Spark's CSV parser fails the whole job on a record with more fields than this.
+_PARSER_MAX_FIELDS = 20_480
+# The pattern of a quoted field, up to but not including its closing quote.
+OPEN_FIELD = r'"(?:[^"\\]++|\\.?)*+'
+
+
+def field_pattern(table: Table) -> str:
+    """The pattern of one field. Only a quote at its start opens it: an inch mark is just text."""
+    return f'(?:{OPEN_FIELD}"|(?!"))[^{table.separator}]*+'
+
 
 def table_records(records: DataFrame, *tables: Table) -> DataFrame:
     """The records of the given tables that hold data: no headers and no blank lines."""
@@ -29,7 +39,11 @@ def record_fields(table: Table) -> Column:
     record once: Spark would copy a plain `from_csv` into every filter that uses one of its fields.
     """
     schema = ", ".join(f"{quoted(name)} string" for name in table.columns)
-    return F.inline(F.array(F.from_csv("texto", schema, export_dialect(table).field_options)))
+    own_fields = rf"(?s)\A(?>{field_pattern(table)}{table.separator}){{{len(table.columns)}}}"
+    may_overflow = (F.octet_length("texto") >= _PARSER_MAX_FIELDS) & (excess_fields([table]) > 0)
+    without_extras = F.when(may_overflow, F.regexp_substr("texto", F.lit(own_fields)))
+    text = F.coalesce(without_extras, "texto")
+    return F.inline(F.array(F.from_csv(text, schema, export_dialect(table).field_options)))
 
 
 def excess_fields(tables: Sequence[Table]) -> Column:
@@ -51,7 +65,7 @@ def fits_layout(table: Table) -> Column:
         if data_type in NUMBER_TYPES:
             # Most fields are empty or a few digits, which any numeric type holds.
             return f'(?:[0-9]{{0,9}}+|{FORMATS[data_type]}|"(?:{FORMATS[data_type]})?")'
-        return rf'(?:"(?:[^"\\]++|\\.)*+"|[^{table.separator}]*+)'
+        return field_pattern(table)
 
     *leading, last = map(field, table.columns.values())
     pattern = "".join(f"(?>{each}{table.separator})" for each in leading) + last

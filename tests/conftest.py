@@ -15,8 +15,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session whose time zone is far from UTC, so that any reliance on it shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Small tables are done before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",

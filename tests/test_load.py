@@ -16,6 +16,7 @@ from cartlake.sources.catalog import (
     SOURCE_TABLES,
     Table,
 )
+from cartlake.sources.records import split_records
 from cartlake.sources.tables import read_table
 from tests.awkward_shop import awkward_tables, export_rows
 from tests.support import (
@@ -38,6 +39,7 @@ def test_each_record_gets_the_first_verdict_that_applies(any_spark):
     verdicts = [
         ("x;Pago", "field_count"),
         ("1;Pago;;", "field_count"),
+        ('1;"Pago;parcial"', "field_count"),
         ("1,0;Pago;", "bad_number"),
         ("9223372036854775808;Pago;", "bad_number"),
         (";Pago;", "no_id"),
@@ -49,10 +51,16 @@ def test_each_record_gets_the_first_verdict_that_applies(any_spark):
         ("-1;;", "ok"),
     ]
     records = records_of(any_spark, PAYMENT_STATES, [text for text, _ in verdicts])
-    checked = check_records(records).select("id_linea", "texto", "verdict")
+    checked = check_records(records).dimensions.select("id_linea", "texto", "verdict")
     assert [row[1:] for row in tuples(checked)] == verdicts
 
 
+def test_extra_fields_are_dropped_however_many_there_are(spark):
+    records = records_of(spark, PAYMENT_STATES, ['1;"a;b";c' + ";x" * 30_000, "2;" + "y" * 30_000])
+    rows = tuples(split_records(records, PAYMENT_STATES))
+    assert rows == [("1", "a;b", "c"), ("2", "y" * 30_000, None)]
+
+
 class StoppingLoad(Load):
     """Stops at one output, after leaving some of its rows behind."""
 

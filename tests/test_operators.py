@@ -69,6 +69,14 @@ def test_lookup_spreads_a_dominant_key_over_the_tasks(cramped, hot):
     assert largest_task_share(lookup(left, table, "key")) < 0.2
 
 
+@pytest.mark.parametrize("copies_of_one", [0, 200])
+def test_lookup_can_remove_copies_on_the_way(any_spark, rows, copies_of_one):
+    left = frame(any_spark, SCHEMA, rows + rows[:20] + rows[:1] * copies_of_one)
+    table = frame(any_spark, "key bigint, label string", [(1, "a"), (3, "c")])
+    expected = left.distinct().join(table, "key", "left")
+    assert tuples(lookup(left, table, "key", once_per="id")) == tuples(expected)
+
+
 def test_lookup_refuses_keys_that_would_hash_apart(cramped, rows):
     with pytest.raises(TypeError, match="same types"):
         lookup(frame(cramped, SCHEMA, rows), frame(cramped, "key int", [(1,)]), "key")

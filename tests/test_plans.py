@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from cartlake.operators.skew import SALT
 from cartlake.plans.reports.summaries import payment_state_share, top_campaigns, top_provinces
 from cartlake.plans.sales.articles import top_articles_by_province
 from cartlake.plans.trusted.wide import build_wide_table
 from cartlake.sources.catalog import CARTS
 from cartlake.sources.tables import read_tables
+from tests.support import write_shop
 
 
 @pytest.fixture
@@ -47,6 +49,17 @@ def test_nothing_is_broadcast_that_exceeds_the_limit(cramped, awkward_dir, plan_
     assert "Broadcast" not in plan_of(build_wide_table(read_tables(cramped, awkward_dir)))
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 0), (100, 1)])
+def test_removing_copies_costs_a_shuffle_only_if_one_cart_has_very_many(
+    cramped, tmp_path, plan_of, copies, shuffles
+):
+    carts = [{"id": n, "id_cliente": n % 3} for n in [*range(200), *[0] * copies]]
+    plan = plan_of(build_wide_table(read_tables(cramped, write_shop(tmp_path, {CARTS: carts}))))
+    exchanges = [set(re.findall(r"(\w+)#", by)) for by in re.findall("hashpartitioning.*", plan)]
+    assert sum({"id", "courier"} <= keys for keys in exchanges) == shuffles
+    assert exchanges.count({"id_cliente", SALT}) == 2
+
+
 def test_rankings_cut_their_rows_before_they_gather_them(spark, awkward_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(top_campaigns(spark, awkward_dir))
     assert re.search("row_number.*Partial", plan_of(top_articles_by_province(spark, awkward_dir)))
