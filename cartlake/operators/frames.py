@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def with_suffix(rows: DataFrame, suffix: str, keep: Iterable[str] = ()) -> DataF
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
+def within_range(rows: DataFrame, name: str) -> Column:
+    """Whether the column `name` lies between its least and greatest value in `rows`.
+
+    The limits are fetched at once, because Parquet can skip by literals but not by a subquery.
+    """
+    low, high = rows.agg(F.min(name), F.max(name)).first()
+    return F.col(name).between(F.lit(low), F.lit(high))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows of metadata as a frame that, unlike `createDataFrame`, needs no Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -143,26 +143,42 @@ def _scan_whole(
     return rows
 
 
+def _other_slices(rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
+    """For each slice of a group that has several, what the `_others` contribute to its values.
+
+    Only a slice's first and last group can reach beyond it, so these are two rows a slice at most.
+    """
+    summaries = rows.groupBy(_GROUP, SLICE).agg(
+        *(running.summarize(name).alias(name) for name, running in step.items())
+    )
+    across = Window.partitionBy(_GROUP).orderBy(SLICE)
+    is_cut = F.count("*").over(_whole(across)) > 1
+    others = summaries.withColumns(_windowed(step, across) | {"_is_cut": is_cut}).where("_is_cut")
+    return others.select(_GROUP, SLICE, F.struct(*step).alias("_others"))
+
+
 def _scan_slices(
     rows: DataFrame, order: Sequence[ColumnOrName], steps: Sequence[Mapping[str, Running]]
 ) -> DataFrame:
-    stored = sort_into_slices(rows, order)
-    # One task for each slice, which is one stored file. Hashing would pile several into some tasks.
-    rows = stored.repartitionById(len(stored.inputFiles()) or 1, SLICE)
+    rows = sort_into_slices(rows, order)
+    slices = len(rows.inputFiles()) or 1
     within = Window.partitionBy(_GROUP, SLICE).orderBy(POSITION)
-    across = Window.partitionBy(_GROUP).orderBy(SLICE)
     for step in steps:
         rows = rows.withColumns(_values(step))
-        summaries = rows.groupBy(_GROUP, SLICE).agg(
-            *(running.summarize(name).alias(name) for name, running in step.items())
-        )
-        others = summaries.withColumns(_windowed(step, across)).select(
-            _GROUP, SLICE, F.struct(*step).alias("_others")
-        )
+        others = _other_slices(rows, step)
+        if step is steps[0]:
+            # A task for each slice. Left to hashing, several would pile up in some tasks.
+            rows = rows.repartitionById(slices, SLICE)
         combined = {
-            name: running.combine(F.col(name), F.col("_others")[name])
+            name: F.when(F.isnull("_others"), F.col(name)).otherwise(
+                running.combine(F.col(name), F.col("_others")[name])
+            )
             for name, running in step.items()
         }
-        rows = rows.withColumns(_windowed(step, within)).join(others, [_GROUP, SLICE])
-        rows = rows.withColumns(combined).drop("_others")
+        rows = (
+            rows.withColumns(_windowed(step, within))
+            .join(F.broadcast(others), [_GROUP, SLICE], "left")
+            .withColumns(combined)
+            .drop("_others")
+        )
     return rows.drop(_GROUP, SLICE, POSITION)

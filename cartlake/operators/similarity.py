@@ -22,8 +22,11 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, within: Sequence[str] =
     value = F.col(text)
     # Deleting the character after the last one leaves the text itself.
     cuts = rows.withColumn("_cut", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
-    variant = F.overlay(value, F.lit(""), F.col("_cut"), 1)
-    variants = cuts.select(key, F.xxhash64(*within, variant).alias("_variant"))
+    cut, one = F.col("_cut"), F.lit(1)
+    # Every character of a run gives the same variant, so only the first is deleted.
+    starts_run = (cut == 1) | (value.substr(cut, one) != value.substr(cut - 1, one))
+    variant = F.xxhash64(*within, F.overlay(value, F.lit(""), cut, one)).alias("_variant")
+    variants = cuts.where(starts_run).select(key, variant)
     key_a, key_b = f"{key}_a", f"{key}_b"
     # Spark's size estimate ignores the explosion, so it must not choose a broadcast from it.
     candidates = (

@@ -40,9 +40,10 @@ def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(sizes[bucket] / task_rows) for bucket in reversed(crowded)}
 
 
-def _row_salt(rows: DataFrame, parts: Column) -> Column:
+def _row_salt(columns: Sequence[str], parts: Column) -> Column:
     """One of `parts` numbers, from the row's content so that a retried task agrees with itself."""
-    return F.pmod(F.xxhash64(*map(quoted, rows.columns)), parts).cast("int")
+    salt = F.pmod(F.xxhash64(*map(quoted, columns)), parts).cast("int")
+    return F.when(parts > 1, salt).otherwise(0)
 
 
 def _every_salt(parts: Column) -> Column:
@@ -50,7 +51,7 @@ def _every_salt(parts: Column) -> Column:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], census: DataFrame
+    rows: DataFrame, table: DataFrame, keys: list[str], census: DataFrame, salt_from: list[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a `SALT` among them if any key is crowded."""
     crowded = crowded_buckets(census, keys)
@@ -61,7 +62,7 @@ def _salted(
     bucket = key_bucket(keys)
     tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     parts = F.when(bucket.isin(*crowded), tasks[bucket]).otherwise(1)
-    salted = rows.withColumn(SALT, _row_salt(rows, parts))
+    salted = rows.withColumn(SALT, _row_salt(salt_from, parts))
     return salted, table.withColumn(SALT, _every_salt(parts)), [*keys, SALT]
 
 
@@ -87,7 +88,7 @@ def lookup(
     census = rows if census is None else census
     if fits_broadcast(table):
         return (rows.distinct() if once_per else rows).join(F.broadcast(table), keys, how)
-    rows, table, keys = _salted(rows, table, keys, census)
+    rows, table, keys = _salted(rows, table, keys, census, [once_per] if once_per else rows.columns)
     if once_per:
         many_copies = crowded_buckets(census, [once_per])
         rows = (rows if many_copies else rows.repartition(*keys)).distinct()
@@ -111,8 +112,8 @@ def tiled_join(
     """
     down = F.ceil(as_column(left_rows) / tile_rows)
     across = F.ceil(as_column(right_rows) / tile_rows)
-    left = left.withColumn("_down", _row_salt(left, down))
-    right = right.withColumn("_across", _row_salt(right, across))
+    left = left.withColumn("_down", _row_salt(left.columns, down))
+    right = right.withColumn("_across", _row_salt(right.columns, across))
     tile = [*on, "_down", "_across"]
     tasks = shuffle_partitions(left.sparkSession)
     left = left.withColumn("_across", _every_salt(across)).repartition(tasks, *tile)

@@ -56,12 +56,11 @@ def attach_dimension(
     key: str,
     suffix: str,
     fills: bool = False,
-    census: DataFrame | None = None,
-    once_per: str | None = None,
+    **join_options,
 ) -> DataFrame:
     """Add to each fact the dimension row whose id is its `key`, or nulls if there is none.
 
-    Columns are named by `place_columns`. For `census` and `once_per`, see `lookup`.
+    Columns are named by `place_columns`. `join_options` are those of `lookup`.
     """
     added, filled = place_columns(facts.columns, dimension.columns, suffix, fills)
     carried = {name: f"_dimension{place}" for place, name in enumerate(dimension.columns)}
@@ -72,7 +71,7 @@ def attach_dimension(
     wide = {name: quoted(name) for name in facts.columns}
     wide |= {name: f"coalesce({quoted(name)}, {carried[own]})" for name, own in filled.items()}
     wide |= {name: carried[own] for name, own in added.items()}
-    joined = lookup(facts, keyed, key, census=census, once_per=once_per)
+    joined = lookup(facts, keyed, key, **join_options)
     return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in wide.items()))
 
 

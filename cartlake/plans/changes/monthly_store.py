@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_label, utc_date
 from cartlake.functions.money import money_sum
-from cartlake.operators.frames import literal_rows
+from cartlake.operators.frames import literal_rows, within_range
 from cartlake.plans.changes.feed import is_delete, last_changes
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CARTS
@@ -43,13 +43,13 @@ def refresh_months(changes: DataFrame, path: str) -> list[str]:
     """Apply each cart's last change and return the months that were rewritten.
 
     Those are the months that a changed cart leaves, stays in or enters. Finding them reads only
-    the stored ids from the smallest changed one on, and the files of other months are not touched.
+    the stored ids in the range of the changed ones, and the files of other months stay as they are.
     """
     stored = read_months(changes.sparkSession, path)
     with scratch_scope():
         last = materialize(last_changes(changes))
         changed, incoming = last.select("id"), _with_month(last.where(~is_delete()))
-        recent = stored.where(F.col("id") >= F.lit(changed.agg(F.min("id")).first()[0]))
+        recent = stored.where(within_range(changed, "id"))
         touched = _months_of(recent.join(changed, "id", "left_semi").unionByName(incoming))
 
         kept = stored.where(F.col(MONTH).isin(touched)).join(changed, "id", "left_anti")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import within_range
 from cartlake.operators.ordered import last_before, scan_groups
 from cartlake.plans.changes.feed import VERSION, is_delete, last_changes
 from cartlake.plans.shop import Shop
@@ -18,9 +19,9 @@ def cart_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     cart = F.struct(*CARTS.core)
     before, after = F.col("before"), F.col("after")
     last = last_changes(changes).select("id", F.when(~is_delete(), cart).alias("after"))
-    # Changes concern recent carts, so this bound keeps most of the export out of the shuffle.
-    oldest = changes.agg(F.min("id")).scalar()
-    exported = shop.raw(CARTS).where(F.col("id") >= oldest).select(*CARTS.core).distinct()
+    # Changes concern recent carts, so most of the export is skipped. Removing the copies by id
+    # leaves the rest partitioned as the join needs them.
+    exported = shop.raw(CARTS).where(within_range(changes, "id")).dropDuplicates(["id"])
 
     both = last.join(exported.select("id", cart.alias("before")), "id", "left")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("altered")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_concurrently
-from cartlake.operators.skew import lookup
 from cartlake.operators.star import attach_dimension, place_columns
 from cartlake.plans.changes.feed import VERSION, as_exported, deliveries, is_delete, newer_changes
 from cartlake.plans.trusted.cleaning import (
@@ -94,15 +93,14 @@ class TrustedStore:
         """The stored carts of changed clients, stripped of the old client and given the current."""
         relation = relation_to(CLIENTS)
         clients = materialize(self.dimensions[CLIENTS].find(changed).drop(*VERSION, REMOVED))
-        wide = self.wide.read()
-        client_ids = clients.select(F.col("id").alias(relation.key))
-        affected = lookup(wide, client_ids, relation.key, "left_semi")
         client_columns = place_columns(
             ["id", *FILLED_FLAGS], clients.columns, relation.suffix, relation.fills
         ).added
         own = {name: F.when(~F.col(flag), F.col(name)) for name, flag in FILLED_FLAGS.items()}
-        bare = affected.drop(*client_columns).withColumns(own)
-        return attach_dimension(bare, clients, relation.key, relation.suffix, relation.fills, wide)
+        bare = self.wide.read().drop(*client_columns).withColumns(own)
+        return attach_dimension(
+            bare, clients, relation.key, relation.suffix, relation.fills, how="inner"
+        )
 
 
 def _created_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrustedStore:

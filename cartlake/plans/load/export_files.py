@@ -14,7 +14,7 @@ from cartlake.sources.delimited import export_dialect, read_csv
 from cartlake.sources.files import largest_file_bytes
 from cartlake.sources.large_csv import read_records
 from cartlake.sources.records import split_records
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_scope
 
 # Up to this many splits' worth, one task reads a file sooner than many could put it together.
 WHOLE_FILE_SPLITS = 8
@@ -44,7 +44,9 @@ def copy_export_files(
     if unknown:
         raise ValueError(f"{sorted(unknown)} are not among the source tables {sorted(names)}")
     names.update(file_names or {})
-    write_raw_zone(spark, raw_dir, lambda t: read_export(spark, f"{origin_dir}/{names[t.name]}", t))
+    paths = {table: f"{origin_dir}/{names[table.name]}" for table in SOURCE_TABLES}
+    with scratch_scope():
+        write_raw_zone(spark, raw_dir, lambda table: read_export(spark, paths[table], table))
 
 
 def load_export_files(

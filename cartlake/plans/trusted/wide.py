@@ -34,10 +34,14 @@ def widen(
     them, so that they cost no shuffle of their own.
     """
     for relation in RELATIONS:
-        once_per = "id" if has_copies and relation is RELATIONS[0] else None
-        dimension = dimensions[relation.table]
         carts = attach_dimension(
-            carts, dimension, relation.key, relation.suffix, relation.fills, census, once_per
+            carts,
+            dimensions[relation.table],
+            relation.key,
+            relation.suffix,
+            relation.fills,
+            census=census,
+            once_per="id" if has_copies and relation is RELATIONS[0] else None,
         )
     return carts
 

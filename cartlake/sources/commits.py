@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartlake.functions.names import quoted
-from cartlake.operators.frames import no_rows
+from cartlake.operators.frames import no_rows, within_range
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.skew import lookup
 from cartlake.sources.files import count_entries, list_names, write_marker
 from cartlake.sources.scratch import scratch_scope
@@ -149,8 +150,7 @@ class KeyedTable(AppendTable):
         if not self.exists():
             return self._newest_rows()
         key = self.keys[0]
-        low, high = wanted.agg(F.min(key), F.max(key)).first()
-        stored = self._scan(self._live()).where(F.col(key).between(F.lit(low), F.lit(high)))
+        stored = self._scan(self._live()).where(within_range(wanted, key))
         if among is not None:
             stored = stored.where(among)
         values = wanted.select(key).distinct()
@@ -187,5 +187,10 @@ class KeyedTable(AppendTable):
             return base
         changes = self._scan(live[1:])
         changed = changes.select(F.struct(*self.keys).alias("_key"))
+        current = self._newest_of(changes)
+        if not fits_broadcast(changed):
+            # Rows outside the range of the changed keys are spared the shuffle.
+            at_risk = F.coalesce(within_range(changes, self.keys[0]), F.lit(True))
+            base, current = base.where(at_risk), base.where(~at_risk).unionByName(current)
         untouched = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
-        return untouched.unionByName(self._newest_of(changes))
+        return untouched.unionByName(current)

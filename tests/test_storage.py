@@ -55,15 +55,16 @@ def test_a_table_that_fell_behind_another_writer_refuses_to_commit(spark, tmp_pa
 
 
 @pytest.mark.parametrize("compact_after", [2, 50])
-def test_the_newest_row_of_each_key_wins(spark, tmp_path, compact_after):
+def test_the_newest_row_of_each_key_wins(any_spark, tmp_path, compact_after):
+    spark = any_spark
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=compact_after)
-    table.create(lambda: frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c"), (None, "n")]))
+    table.create(lambda: frame(spark, SCHEMA, [*enumerate("zabc"), (None, "n")]))
     commit(table, "one", (1, "a2", False), (2, None, True), (4, "d", False))
     commit(table, "two", (1, None, False), (4, "gone", True), (None, "n2", False))
     commit(table, "three", (2, "back", False))
 
     reopened = KeyedTable(spark, str(tmp_path), ["id"])
-    assert tuples(reopened.read()) == [(1, None), (2, "back"), (3, "c"), (None, "n2")]
+    assert tuples(reopened.read()) == [(0, "z"), (1, None), (2, "back"), (3, "c"), (None, "n2")]
     wanted = frame(spark, "id bigint", [(3,), (4,), (4,), (7,)])
     assert tuples(reopened.find(wanted)) == [(3, "c", False), (4, "gone", True)]
     assert tuples(reopened.read_matching(wanted)) == [(3, "c")]
