@@ -1,18 +1,19 @@
 """Articles to recommend, from what other clients bought around the same articles.
 
-The model is a table of each article's nearest neighbours. It learns from purchases that are close
-together in a client's history, which takes a fixed number of pairs per purchase however much a
-client has bought.
+The model gives each article a ranked list of its companions: the articles bought within two
+purchases of it, which takes a fixed number of pairs per purchase however much a client has bought.
+A candidate scores by its strongest tie to any of the client's articles. The list of best sellers,
+which everyone reads and which scores below all others, fills what is left.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_of
-from cartlake.operators.ordered import last_before, scan_groups
-from cartlake.operators.ranking import greatest_first, top_per_group, with_rank
+from cartlake.operators.ordered import group_sum, last_before, scan_groups, sum_before
+from cartlake.operators.ranking import greatest_first, top_per_group
 from cartlake.operators.skew import lookup
 from cartlake.plans.shop import Shop, is_dated
 from cartlake.registry import job
@@ -20,14 +21,18 @@ from cartlake.sources.scratch import materialize
 
 RECOMMENDATION_CUTOFF = dt.date(2023, 7, 1)
 RECOMMENDATIONS = 5
-NEIGHBOURS = 20
 # Unseen pairs credited to every article, so that one chance pairing of a rare one weighs little.
 PRIOR_PAIRS = 10
 _PLACES_PER_ROW = 10_000
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each `article`'s likeliest companions, with the share of its pairs that each accounts for."""
+def _list_key() -> Column:
+    """Names the list of the article `source`. As a struct, the best sellers' null joins too."""
+    return F.struct("source").alias("list")
+
+
+def _ranked_lists(purchases: DataFrame) -> DataFrame:
+    """Every `list`, as rows of an `article` with its `place` from 0 and its `score`."""
     sequenced = scan_groups(
         purchases,
         ["client"],
@@ -37,53 +42,54 @@ def _neighbours(purchases: DataFrame) -> DataFrame:
     )
     pairs = sequenced.selectExpr(
         """stack(4, article, one_back, one_back, article, article, two_back, two_back, article)
-        AS (article, companion)"""
+        AS (source, article)"""
     )
-    counts = pairs.dropna().groupBy("article", "companion").count()
-    totals = counts.groupBy("article").agg(F.sum("count").alias("total"))
-    nearest = top_per_group(counts, ["article"], greatest_first("count", "companion"), NEIGHBOURS)
-    score = F.col("count") / (F.col("total") + PRIOR_PAIRS)
-    return nearest.join(totals, "article").select("article", "companion", score.alias("score"))
+    votes = pairs.dropna().unionByName(purchases.select("article"), allowMissingColumns=True)
+    ranked = scan_groups(
+        materialize(votes.groupBy(_list_key(), "article").count()),
+        ["list"],
+        greatest_first("count", "article"),
+        {"place": sum_before(F.lit(1)), "total": group_sum("count")},
+    )
+    share = F.col("count") / (F.col("total") + PRIOR_PAIRS)
+    score = F.when(F.isnull("list.source"), -F.col("place")).otherwise(share)
+    return ranked.select("list", "place", "article", score.alias("score"))
+
 
+def _places_to_read(purchases: DataFrame, lists: DataFrame, wanted: int) -> DataFrame:
+    """Each `list` and `place` that can hold one of a `client`'s best new articles.
 
-def _best_sellers_for(purchases: DataFrame, wanted: int) -> DataFrame:
-    """For each client, enough of the best sellers that `wanted` of them must be new to it."""
-    buyers = purchases.groupBy("article").count()
-    chart = with_rank(buyers, greatest_first("count", "article"), "place").drop("count")
+    For a client with n articles, the first n + `wanted` places of a list hold at least `wanted`
+    new ones, all ahead of the rest of that list. Reading no further therefore misses nothing.
+    """
     depths = purchases.groupBy("client").agg((F.count("*") + wanted).alias("depth"))
-    # Two steps, so that no array is as long as the largest client's purchases.
-    places = depths.selectExpr(
-        "*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start"
-    ).selectExpr(
-        "client", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))) AS place"
+    owned = lookup(purchases.selectExpr("client", "article AS source"), depths, "client")
+    readers = owned.unionByName(depths, allowMissingColumns=True).withColumn("list", _list_key())
+    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
+    spans = lookup(readers, lengths, "list", "inner").selectExpr(
+        "client", "list", "least(depth, length) - 1 AS last"
     )
-    return lookup(places, materialize(chart), "place", "inner")
+    # Two steps, so that no array is as long as the largest client's purchases.
+    starts = f"explode(sequence(0, last, {_PLACES_PER_ROW})) AS start"
+    places = f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last))) AS place"
+    return materialize(spans).selectExpr("*", starts).selectExpr("client", "list", places)
 
 
 def recommend(purchases: DataFrame, wanted: int = RECOMMENDATIONS) -> DataFrame:
     """For each `client`, `wanted` articles with their `rank`; fewer only if no more are new to it.
 
-    `purchases` has one row per `client` and `article`, with `first_unix`, and is read several
-    times. Neighbours of the client's articles come first, and best sellers fill what is left.
+    `purchases` has one row per `client` and `article`, with `first_unix`, and is read repeatedly.
     """
-    neighbours = materialize(_neighbours(purchases))
-    related = lookup(purchases, neighbours, "article", "inner").select(
-        "client", F.col("companion").alias("article"), "score"
-    )
+    lists = materialize(_ranked_lists(purchases))
+    offers = lookup(_places_to_read(purchases, lists, wanted), lists, ["list", "place"])
     candidates = (
-        related.unionByName(_best_sellers_for(purchases, wanted), allowMissingColumns=True)
-        .unionByName(purchases, allowMissingColumns=True)
+        offers.unionByName(purchases, allowMissingColumns=True)
         .groupBy("client", "article")
-        .agg(
-            # Rounding keeps the order of addition from breaking ties.
-            F.round(F.sum("score"), 9).alias("score"),
-            F.min("place").alias("place"),
-            F.count("first_unix").alias("bought"),
-        )
+        .agg(F.max("score").alias("score"), F.count("first_unix").alias("bought"))
         .where(F.col("bought") == 0)
     )
-    order = greatest_first("score", "place", "article")
-    return top_per_group(candidates, ["client"], order, wanted).select("client", "rank", "article")
+    best = top_per_group(candidates, ["client"], greatest_first("score", "article"), wanted)
+    return best.select("client", "rank", "article")
 
 
 @job

@@ -1,7 +1,8 @@
 """Each model against a simple baseline on held-out carts, and against knowing the future."""
 
 import datetime as dt
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,17 @@ from cartlake.plans.models.linear import (
     delivery_time_model,
     payment_propensity_model,
 )
-from cartlake.plans.models.recommendations import RECOMMENDATION_CUTOFF, article_recommendations
+from cartlake.plans.models.recommendations import (
+    PRIOR_PAIRS,
+    RECOMMENDATION_CUTOFF,
+    article_recommendations,
+    recommend,
+)
 from cartlake.plans.models.segments import MEASURES, client_segments
 from cartlake.plans.models.uplift import campaign_uplift
 from cartlake.sources.catalog import CAMPAIGNS, CARTS, CLIENTS, PAYMENT_STATES
 from tests.awkward_shop import awkward_tables
-from tests.support import query, sample_dir, tuples, write_shop
+from tests.support import frame, query, sample_dir, tuples, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +127,32 @@ def test_clients_who_have_nearly_everything_get_what_is_left(cramped, awkward_di
     checked_recommendations(cramped, awkward_dir, purchases_around_cutoff(awkward_dir)[0])
 
 
+def test_reading_the_heads_of_the_lists_equals_scoring_every_article(any_spark):
+    rng = random.Random(4)
+    histories = [rng.sample(range(40), size) for size in (40, 37, 20, *[1, 2, 3, 6] * 25)]
+    buyers = Counter(article for history in histories for article in history)
+    chart = sorted(buyers, key=lambda article: (-buyers[article], article))
+    near = defaultdict(Counter)
+    for history in histories:
+        for place, article in enumerate(history):
+            near[article].update(set(history[max(place - 2, 0) : place + 3]) - {article})
+
+    def best_five(history: list[int]) -> list[int]:
+        def order(new: int) -> tuple:
+            tie = max(near[own][new] / (near[own].total() + PRIOR_PAIRS) for own in history)
+            return -tie, new if tie else chart.index(new)
+
+        return sorted(set(buyers) - set(history), key=order)[:5]
+
+    rows = [(client, a, time) for client, h in enumerate(histories) for time, a in enumerate(h)]
+    purchases = frame(any_spark, "client bigint, article bigint, first_unix bigint", rows)
+    assert tuples(recommend(purchases)) == [
+        (client, rank, article)
+        for client, history in enumerate(histories)
+        for rank, article in enumerate(best_five(history), 1)
+    ]
+
+
 def test_segments_are_tighter_than_bands_of_spending(spark, data_dir):
     clients = client_segments(spark, data_dir).toPandas().sort_values(["usd", "id_cliente"])
     profiles = """
