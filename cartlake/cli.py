@@ -39,7 +39,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
 def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--master", help="Spark master; by default spark-submit decides")
-    delivery.add_argument("--result", help="write the result here as Parquet instead of showing it")
+    delivery.add_argument("--result", help="write the result to this new folder as Parquet")
     delivery.add_argument("--show", type=int, default=100, help="rows to show (default: 100)")
 
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
@@ -94,6 +94,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name}: {_summary(job)}")
     elif arguments.result:
-        _compute(arguments).write.mode("overwrite").parquet(arguments.result)
+        _compute(arguments).write.parquet(arguments.result)
     else:
         _compute(arguments).show(arguments.show, truncate=False)

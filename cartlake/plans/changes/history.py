@@ -11,7 +11,7 @@ from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CLIENT_CHANGES, CLIENTS
 from cartlake.sources.commits import KeyedTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 
 TRACKED = ("nombre", "apellido", "email", "localidad", "sexo")
 
@@ -71,7 +71,7 @@ def _with_versions(states: DataFrame) -> DataFrame:
 def client_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored client history delivery by delivery, and return all its versions."""
     shop = Shop(spark, data_dir)
-    history = ClientHistory(spark, output_dir or scratch_folder(spark, "history"))
+    history = ClientHistory(spark, output_folder(spark, output_dir, "history"))
     history.create(shop.raw(CLIENTS))
     for number, changes in deliveries(shop.raw(CLIENT_CHANGES)):
         history.apply(str(number), changes)

@@ -9,7 +9,7 @@ from cartlake.operators.frames import literal_rows, within_range
 from cartlake.plans.changes.feed import is_delete, last_changes
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CARTS
-from cartlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from cartlake.sources.scratch import materialize, output_folder, scratch_scope
 from cartlake.sources.tables import read_table
 
 MONTH = "cart_month"
@@ -68,7 +68,7 @@ def cart_month_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the carts by month, apply their changes, and show each month's carts and dollars."""
-    path = output_dir or scratch_folder(spark, "months")
+    path = output_folder(spark, output_dir, "months")
     write_months(read_table(spark, data_dir, CARTS), path)
     rewritten = refresh_months(read_table(spark, data_dir, CART_CHANGES), path)
     # Listing the rewritten months keeps the emptied ones in the result.

@@ -12,7 +12,7 @@ from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES
 from cartlake.sources.commits import AppendTable, KeyedTable
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import output_folder
 
 
 def ledger_entry(group: str, amount: str | None = None) -> Column:
@@ -103,7 +103,7 @@ def campaign_totals_incremental(
 ) -> DataFrame:
     """Paid carts and dollars per campaign after each delivery, net of what changes took back."""
     shop = Shop(spark, data_dir)
-    running = RunningTotals(spark, output_dir or scratch_folder(spark, "campaign-totals"))
+    running = RunningTotals(spark, output_folder(spark, output_dir, "campaign-totals"))
     paid = shop.paid_carts("id_campania", "monto_dls").withColumn("paid", F.lit(True))
     running.create(_with_campaign_entry(paid))
     results = [_campaign_rows(running.totals.read(), None).limit(0)]

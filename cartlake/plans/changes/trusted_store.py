@@ -24,7 +24,7 @@ from cartlake.sources.catalog import (
     relation_to,
 )
 from cartlake.sources.commits import REMOVED, KeyedTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import Tables, read_table, read_tables
 
 # Cart columns that the client fills, each with the flag saying that the cart had no value itself.
@@ -104,7 +104,7 @@ class TrustedStore:
 
 
 def _created_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrustedStore:
-    trusted = TrustedStore(spark, output_dir or scratch_folder(spark, "trusted"))
+    trusted = TrustedStore(spark, output_folder(spark, output_dir, "trusted-store"))
     trusted.create(read_tables(spark, data_dir))
     return trusted
 

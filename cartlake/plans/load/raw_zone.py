@@ -12,7 +12,7 @@ from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import Dialect, read_csv, write_csv
 from cartlake.sources.records import split_records, table_records
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import output_folder
 from cartlake.sources.tables import Tables, read_table
 
 # The cart columns that a CSV hop is likeliest to damage: free text, padding, zeros and decimals.
@@ -63,7 +63,7 @@ def origin_to_raw(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Nothing is checked or converted. Each row shows a record's values joined by '|'.
     """
-    raw_dir = output_dir or scratch_folder(spark, "raw")
+    raw_dir = output_folder(spark, output_dir, "raw")
     records = read_table(spark, data_dir, EXPORT_RECORDS)
     write_raw_zone(spark, raw_dir, lambda table: raw_rows(records, table))
     return union_all(
@@ -82,7 +82,7 @@ def raw_carts_typed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `copies` tells how many records each row stands for.
     """
-    text = raw_rows(read_table(spark, data_dir, EXPORT_RECORDS), CARTS)
+    text = split_records(read_table(spark, data_dir, EXPORT_RECORDS), CARTS)
     carts = with_declared_types(text, CARTS)
     return carts.groupBy(*carts.columns).count().withColumnRenamed("count", "copies")
 
@@ -95,7 +95,7 @@ def csv_zone_roundtrip(
 
     The one change is that empty text comes back as null.
     """
-    folder = output_dir or scratch_folder(spark, "roundtrip")
+    folder = output_folder(spark, output_dir, "roundtrip")
     export, raw = f"{folder}/export", raw_path(f"{folder}/raw", CARTS)
     semicolons = Dialect(CARTS.separator)
     write_csv(spread(read_table(spark, data_dir, CARTS)), export, semicolons)

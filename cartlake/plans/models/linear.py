@@ -20,7 +20,7 @@ from cartlake.functions.dates import epoch_of
 from cartlake.functions.text import bare_letters
 from cartlake.plans.shop import Shop, delivery_days, is_dated
 from cartlake.registry import job
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 
 PAYMENT_CUTOFF = dt.date(2023, 10, 1)
 DELIVERY_CUTOFF = dt.date(2023, 7, 1)
@@ -36,14 +36,14 @@ def _with_features(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
     return hasher.transform(rows)
 
 
-def _train(estimator: Estimator, examples: DataFrame, carts: int, folder: str | None) -> Model:
+def _train(estimator: Estimator, examples: DataFrame, carts: int, output_dir: str | None) -> Model:
     """Fit on `examples` with a `label` and a `weight`, which stand for `carts` carts in all.
 
-    Each model is saved in a new folder under `folder` and used as loaded from there. It is then
-    rid of its training summary, which holds the session and cannot always be sent to executors.
+    Each model is saved in a new folder and used as loaded from there. It is then rid of its
+    training summary, which holds the session and cannot always be sent to executors.
     """
     model = estimator.setParams(regParam=PENALTY_CARTS / carts, **_SOLVER).fit(examples)
-    path = f"{folder or scratch_folder(examples.sparkSession, 'model')}/{model.uid}"
+    path = f"{output_folder(examples.sparkSession, output_dir, 'models')}/{model.uid}"
     model.save(path)
     return type(model).load(path)
 

@@ -11,7 +11,7 @@ from cartlake.operators.skew import lookup
 from cartlake.plans.shop import Shop, is_dated
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, EXPORT_DATE
-from cartlake.sources.scratch import scratch_folder, store
+from cartlake.sources.scratch import output_folder, store
 
 RESUBMISSION_SECONDS = 600
 OUTLIER_FACTOR = 5
@@ -53,7 +53,7 @@ def cart_value_checks(
     failed = _failed_checks()
     failing = shop.with_paid(carts).where(failed != "")
     failing = failing.withColumn("failed_checks", F.split(failed, ","))
-    quarantine = store(failing, output_dir or scratch_folder(spark, "quarantine"))
+    quarantine = store(failing, output_folder(spark, output_dir, "cart-quarantine"))
     return quarantine.select("id", F.explode("failed_checks").alias("failed_check"))
 
 

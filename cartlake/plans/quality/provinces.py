@@ -8,7 +8,6 @@ from cartlake.operators.similarity import one_edit_pairs
 from cartlake.operators.skew import lookup
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
-from cartlake.sources.catalog import CARTS, CLIENTS
 from cartlake.sources.scratch import materialize
 
 

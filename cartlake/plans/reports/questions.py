@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.reports.definitions import WIDE_VIEW, open_wide_table
-from cartlake.plans.trusted.wide import raw_to_trusted
+from cartlake.plans.trusted.wide import store_wide_table
 from cartlake.registry import job
 from cartlake.sources.catalog import PAID_LABEL
-from cartlake.sources.scratch import scratch_folder
 
 CAMPAIGN_SALES_BY_PROVINCE = f"""
     SELECT provincia, campania, count(*) AS paid_carts, round(sum(monto_dls), 3) AS usd
@@ -27,6 +26,5 @@ def wide_table_sql(
     sql: str = CAMPAIGN_SALES_BY_PROVINCE,
 ) -> DataFrame:
     """Store the wide table and run SQL over it; by default, where each campaign makes its sales."""
-    trusted = output_dir or scratch_folder(spark, "trusted")
-    raw_to_trusted(spark, data_dir, trusted)
+    trusted = store_wide_table(spark, data_dir, output_dir)
     return ask(spark, trusted, sql)

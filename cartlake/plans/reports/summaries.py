@@ -17,7 +17,7 @@ from cartlake.plans.reports.definitions import (
     state_shares,
 )
 from cartlake.plans.shop import Shop
-from cartlake.plans.trusted.wide import raw_to_trusted
+from cartlake.plans.trusted.wide import store_wide_table
 from cartlake.registry import job
 from cartlake.sources.catalog import (
     CAMPAIGNS,
@@ -26,14 +26,12 @@ from cartlake.sources.catalog import (
     PAYMENT_METHODS,
     PAYMENT_STATES,
 )
-from cartlake.sources.scratch import scratch_folder
 
 
 @job
 def trusted_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table, then deliver all seven reports from that one stored copy."""
-    trusted = output_dir or scratch_folder(spark, "trusted")
-    raw_to_trusted(spark, data_dir, trusted)
+    trusted = store_wide_table(spark, data_dir, output_dir)
     return all_reports(open_wide_table(spark, trusted))
 
 

@@ -10,7 +10,7 @@ from cartlake.plans.shop import Shop
 from cartlake.plans.sketches.profiles import REGISTER_BITS
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS
-from cartlake.sources.scratch import materialize, scratch_folder, store
+from cartlake.sources.scratch import materialize, output_folder, store
 
 # Theta sketches of 2**14 hashes: exact for smaller audiences, else a standard error of 0.8%.
 THETA_BITS = 14
@@ -50,7 +50,7 @@ def approx_campaign_buyers(
 ) -> DataFrame:
     """Store monthly sketches of each campaign's buyers, and estimate all grains from them."""
     paid = Shop(spark, data_dir).paid_rows("id_cliente", "id_campania", "fecha_unix")
-    path = output_dir or scratch_folder(spark, "buyer-sketches")
+    path = output_folder(spark, output_dir, "buyer-sketches")
     return buyer_estimates(store(monthly_buyer_sketches(paid), path))
 
 

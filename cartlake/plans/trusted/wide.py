@@ -13,7 +13,7 @@ from cartlake.plans.trusted.cleaning import (
 )
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, DIMENSIONS, RELATIONS, Table
-from cartlake.sources.scratch import scratch_folder, store
+from cartlake.sources.scratch import output_folder
 from cartlake.sources.tables import Tables, read_tables
 
 # The columns that the wide table has whatever the data; optional ones come and go.
@@ -65,11 +65,17 @@ def build_wide_table(raw: Tables, keyed_carts: bool = True) -> DataFrame:
     return widen(normalize_carts(kept[CARTS]), dimensions, kept[CARTS], has_copies=keyed_carts)
 
 
+def store_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+    """Build a data folder's wide table, store it in place of the earlier one and say where."""
+    path = output_folder(spark, output_dir, "trusted")
+    build_wide_table(read_tables(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return path
+
+
 @job
 def raw_to_trusted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the wide table, store it as Parquet and return its core columns as read back."""
-    wide = build_wide_table(read_tables(spark, data_dir))
-    return store(wide, output_dir or scratch_folder(spark, "trusted")).select(*CORE_COLUMNS)
+    return spark.read.parquet(store_wide_table(spark, data_dir, output_dir)).select(*CORE_COLUMNS)
 
 
 def _source_name(table: Table, cleaned_name: str) -> str:

@@ -150,7 +150,9 @@ class KeyedTable(AppendTable):
         if not self.exists():
             return self._newest_rows()
         key = self.keys[0]
-        stored = self._scan(self._live()).where(within_range(wanted, key))
+        stored = self._scan(self._live())
+        if not fits_broadcast(stored):
+            stored = stored.where(within_range(wanted, key))
         if among is not None:
             stored = stored.where(among)
         values = wanted.select(key).distinct()

@@ -15,7 +15,7 @@ from cartlake.sources.records import OPEN_FIELD, field_pattern
 
 def _ends_inside_quotes(text: Column, table: Table) -> Column:
     """1 if a record that starts with `text` goes on in the next line, else 0."""
-    whole_fields = f"(?:{field_pattern(table)}{table.separator})*+"
+    whole_fields = f"(?:{field_pattern(table.separator)}{table.separator})*+"
     return text.rlike(rf"(?s)\A{whole_fields}{OPEN_FIELD}\z").cast("int")
 
 

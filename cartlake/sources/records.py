@@ -16,9 +16,9 @@ _PARSER_MAX_FIELDS = 20_480
 OPEN_FIELD = r'"(?:[^"\\]++|\\.?)*+'
 
 
-def field_pattern(table: Table) -> str:
+def field_pattern(separator: str) -> str:
     """The pattern of one field. Only a quote at its start opens it: an inch mark is just text."""
-    return f'(?:{OPEN_FIELD}"|(?!"))[^{table.separator}]*+'
+    return f'(?:{OPEN_FIELD}"|(?!"))[^{separator}]*+'
 
 
 def table_records(records: DataFrame, *tables: Table) -> DataFrame:
@@ -39,19 +39,36 @@ def record_fields(table: Table) -> Column:
     record once: Spark would copy a plain `from_csv` into every filter that uses one of its fields.
     """
     schema = ", ".join(f"{quoted(name)} string" for name in table.columns)
-    own_fields = rf"(?s)\A(?>{field_pattern(table)}{table.separator}){{{len(table.columns)}}}"
+    field = field_pattern(table.separator) + table.separator
+    own_fields = rf"(?s)\A(?>{field}){{{len(table.columns)}}}"
     may_overflow = (F.octet_length("texto") >= _PARSER_MAX_FIELDS) & (excess_fields([table]) > 0)
     without_extras = F.when(may_overflow, F.regexp_substr("texto", F.lit(own_fields)))
     text = F.coalesce(without_extras, "texto")
     return F.inline(F.array(F.from_csv(text, schema, export_dialect(table).field_options)))
 
 
+def written_fields(tables: Sequence[Table]) -> Column:
+    """All of a record's fields as they are written, quotes included, whichever table it is of."""
+
+    def split_at(separator: str) -> Column:
+        field = F.lit(f"(?s)({field_pattern(separator)}){separator}")
+        with_quotes = F.regexp_extract_all(F.concat("texto", F.lit(separator)), field)
+        has_quotes = F.col("texto").contains('"')
+        return F.when(has_quotes, with_quotes).otherwise(F.split("texto", separator))
+
+    own = by_table(tables, lambda table: table.separator)
+    separators = sorted({table.separator for table in tables})
+    return F.coalesce(*(F.when(own == each, split_at(each)) for each in separators))
+
+
+def column_count(tables: Sequence[Table]) -> Column:
+    """How many fields a record should have."""
+    return by_table(tables, lambda table: len(table.columns))
+
+
 def excess_fields(tables: Sequence[Table]) -> Column:
-    """How many more fields a record has than its table has columns; negative if it has fewer."""
-    unquoted = F.regexp_replace(F.replace("texto", F.lit('\\"')), '"[^"]*"', "")
-    without_separators = F.replace(unquoted, by_table(tables, lambda table: table.separator))
-    fields = F.octet_length(unquoted) - F.octet_length(without_separators) + 1
-    return fields - by_table(tables, lambda table: len(table.columns))
+    """How many more fields a record has than it should; negative if it has fewer."""
+    return F.size(written_fields(tables)) - column_count(tables)
 
 
 def fits_layout(table: Table) -> Column:
@@ -65,7 +82,7 @@ def fits_layout(table: Table) -> Column:
         if data_type in NUMBER_TYPES:
             # Most fields are empty or a few digits, which any numeric type holds.
             return f'(?:[0-9]{{0,9}}+|{FORMATS[data_type]}|"(?:{FORMATS[data_type]})?")'
-        return field_pattern(table)
+        return field_pattern(table.separator)
 
     *leading, last = map(field, table.columns.values())
     pattern = "".join(f"(?>{each}{table.separator})" for each in leading) + last

@@ -41,6 +41,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps an output: under its `name` in `output_dir`, or else in a scratch folder.
+
+    Jobs can thus share an `output_dir`, and none ever replaces what else it holds.
+    """
+    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as long runs must."""

@@ -15,7 +15,7 @@ from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES
 from cartlake.sources.commits import REMOVED, AppendTable, KeyedTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.runner import start_batches
 
@@ -96,7 +96,7 @@ def stream_unpaid_cart_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The new carts still unpaid 48 hours after they were opened, by the changes so far."""
-    folder = output_dir or scratch_folder(spark, "alerts")
+    folder = output_folder(spark, output_dir, "alerts")
     changes = stream_table(spark, data_dir, CART_CHANGES)
     start_unpaid_alerts(changes, Shop(spark, data_dir), folder).awaitTermination()
     return UnpaidAlerts(spark, folder).standing()

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.operators.frames import union_all
 from cartlake.plans.load.raw_zone import raw_path
 from cartlake.registry import job
-from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
+from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES
 from cartlake.sources.commits import AppendTable
 from cartlake.sources.delimited import RAW_DIALECT
-from cartlake.sources.records import excess_fields, record_fields, split_records, table_records
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.records import column_count, split_records, table_records, written_fields
+from cartlake.sources.scratch import output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.runner import await_all, start
 
@@ -27,16 +26,21 @@ def _per_file(counts: DataFrame) -> DataFrame:
     return counts.groupBy("tabla", "archivo").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _record_counts(records: DataFrame, table: Table) -> DataFrame:
-    excess = excess_fields([table]).alias("excess")
-    fields = table_records(records, table).select("tabla", "archivo", excess, record_fields(table))
-    return fields.selectExpr(
-        "tabla",
-        "archivo",
-        "1 AS records",
-        "int(excess < 0) AS short_records",
-        "int(excess > 0) AS long_records",
-        f"size(array_compact(array({', '.join(table.columns)}))) AS n_values",
+def _record_counts(records: DataFrame) -> DataFrame:
+    """What each record adds to the tally, from one pass over the records of all tables."""
+    found, wanted = F.size("fields"), column_count(SOURCE_TABLES)
+    values = F.array_remove(F.array_remove(F.slice("fields", 1, wanted), ""), '""')
+    return (
+        table_records(records, *SOURCE_TABLES)
+        .withColumn("fields", written_fields(SOURCE_TABLES))
+        .select(
+            "tabla",
+            "archivo",
+            F.lit(1).alias("records"),
+            (found < wanted).cast("int").alias("short_records"),
+            (found > wanted).cast("int").alias("long_records"),
+            F.size(values).alias("n_values"),
+        )
     )
 
 
@@ -51,8 +55,7 @@ def start_raw_zone(
     tally = _tally_table(records.sparkSession, folder)
 
     def add_to_tally(batch: DataFrame, batch_id: int) -> None:
-        counts = union_all(_record_counts(batch, table) for table in SOURCE_TABLES)
-        tally.append(f"batch-{batch_id}", lambda: _per_file(counts))
+        tally.append(f"batch-{batch_id}", lambda: _per_file(_record_counts(batch)))
 
     writers = {"tally": records.writeStream.foreachBatch(add_to_tally)}
     for table in SOURCE_TABLES:
@@ -72,6 +75,6 @@ def stream_origin_to_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the export records that have arrived to the raw zone, and show each file's tally."""
-    folder = output_dir or scratch_folder(spark, "raw-stream")
+    folder = output_folder(spark, output_dir, "raw-stream")
     await_all(start_raw_zone(stream_table(spark, data_dir, EXPORT_RECORDS), folder))
     return read_tally(spark, folder)

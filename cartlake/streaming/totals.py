@@ -12,7 +12,7 @@ from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CARTS, PAYMENT_STATES
 from cartlake.sources.commits import KeyedTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
@@ -51,7 +51,7 @@ def stream_payment_state_share(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Carts per payment state and their percentage, after the cart changes that have arrived."""
-    folder = output_dir or scratch_folder(spark, "state-shares")
+    folder = output_folder(spark, output_dir, "state-shares")
     changes = stream_table(spark, data_dir, CART_CHANGES)
     start_state_shares(changes, Shop(spark, data_dir), folder).awaitTermination()
     shares = RunningTotals(spark, folder).totals.read()
@@ -106,7 +106,7 @@ def stream_campaign_daily_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Daily carts and paid dollars per campaign over the carts that have arrived, late ones too."""
-    folder = output_dir or scratch_folder(spark, "daily-revenue")
+    folder = output_folder(spark, output_dir, "daily-revenue")
     carts = stream_table(spark, data_dir, CARTS)
     start_daily_revenue(carts, Shop(spark, data_dir), folder).awaitTermination()
     return daily_revenue_table(spark, folder).read()

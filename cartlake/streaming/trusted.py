@@ -9,7 +9,7 @@ from cartlake.plans.trusted.wide import widen_batch
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS, DIMENSIONS
 from cartlake.sources.commits import AppendTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import Tables, read_tables, stream_table
 from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
@@ -37,7 +37,7 @@ def stream_trusted_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the carts that have arrived to the wide table, and show their cleaned labels."""
-    folder = output_dir or scratch_folder(spark, "trusted-stream")
+    folder = output_folder(spark, output_dir, "trusted-stream")
     carts = stream_table(spark, data_dir, CARTS)
     start_trusted_ingest(carts, read_tables(spark, data_dir, DIMENSIONS), folder).awaitTermination()
     own = ["id", "fecha", "email", "provincia", "monto_dls"]

@@ -14,7 +14,7 @@ from cartlake.plans.shop import is_dated
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS
 from cartlake.sources.commits import REMOVED, KeyedTable
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.arrivals import Arrivals
 from cartlake.streaming.runner import start_batches
@@ -93,6 +93,6 @@ def stream_client_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each client's visits, with their carts and dollars, over the carts that have arrived."""
-    folder = output_dir or scratch_folder(spark, "visits")
+    folder = output_folder(spark, output_dir, "visits")
     start_visits(stream_table(spark, data_dir, CARTS), folder).awaitTermination()
     return visits_table(spark, folder).read()

@@ -1,9 +1,10 @@
 """The command line, run within the tests' session."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartlake.cli import main
-from cartlake.plans.trusted.wide import raw_to_trusted
+from cartlake.plans.trusted.wide import store_wide_table
 from cartlake.registry import all_jobs
 from tests.support import assert_matches_statement, query, tuples
 
@@ -15,23 +16,31 @@ def test_list_describes_every_job(capsys):
     assert all(summary.endswith(".") for summary in described.values())
 
 
-def test_run_keeps_the_stored_table_and_writes_the_result(spark, awkward_dir, tmp_path):
-    trusted, result = str(tmp_path / "trusted"), str(tmp_path / "result")
-    main(["run", "trusted_reports", awkward_dir, "--output-dir", trusted, "--result", result])
+def test_run_stores_beside_other_files_and_writes_the_result(spark, awkward_dir, tmp_path):
+    neighbour, result = tmp_path / "notes.txt", str(tmp_path / "result")
+    neighbour.touch()
+    main(["run", "trusted_reports", awkward_dir, "--output-dir", str(tmp_path), "--result", result])
     assert_matches_statement(spark.read.parquet(result), "trusted_reports", awkward_dir)
-    assert "estado_shestp" in spark.read.parquet(trusted).columns
+    assert "estado_shestp" in spark.read.parquet(str(tmp_path / "trusted")).columns
+    assert neighbour.exists()
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_result_never_replaces_an_existing_folder(awkward_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["run", "top_campaigns", awkward_dir, "--result", str(tmp_path)])
 
 
 def test_a_stored_table_is_reported_on_and_queried_without_a_rebuild(spark, awkward_dir, tmp_path):
-    trusted, result = str(tmp_path / "trusted"), str(tmp_path / "result")
-    raw_to_trusted(spark, awkward_dir, trusted)
-    main(["report", trusted, "--result", result])
-    assert_matches_statement(spark.read.parquet(result), "trusted_reports", awkward_dir)
+    reports, answer = str(tmp_path / "reports"), str(tmp_path / "answer")
+    trusted = store_wide_table(spark, awkward_dir, str(tmp_path))
+    main(["report", trusted, "--result", reports])
+    assert_matches_statement(spark.read.parquet(reports), "trusted_reports", awkward_dir)
 
     paid = 'SELECT count(1) AS n FROM sales WHERE ESTADO_SHESTP == "Pago"'
-    main(["sql", trusted, paid, "--view", "sales", "--result", result])
+    main(["sql", trusted, paid, "--view", "sales", "--result", answer])
     expected = query(awkward_dir, "SELECT count(*) FROM carts WHERE paid")
-    assert tuples(spark.read.parquet(result)) == expected
+    assert tuples(spark.read.parquet(answer)) == expected
 
 
 @pytest.mark.usefixtures("spark")

@@ -228,7 +228,8 @@ def test_roll_up_reaches_any_depth_and_gives_up_on_circles(any_spark, rng):
 
     nodes = [(node, parent, own[node]) for node, parent in parents.items()]
     result = roll_up(frame(any_spark, "id bigint, parent bigint, own bigint", nodes))
-    assert tuples(result.select("id", "root", "depth", "branch")) == in_order(map(expected, parents))
+    found = tuples(result.select("id", "root", "depth", "branch"))
+    assert found == in_order(map(expected, parents))
 
 
 @pytest.mark.parametrize("least", [2, 3])

@@ -40,9 +40,9 @@ def arrivals(folder: Path, tables: dict, table: Table, instalments: list[list])
     ("job", "table", "last_written"),
     [
         (stream_origin_to_raw, EXPORT_RECORDS, "tally"),
-        (stream_trusted_ingest, CARTS, "out"),
-        (stream_campaign_daily_revenue, CARTS, "out"),
-        (stream_client_sessions, CARTS, "out"),
+        (stream_trusted_ingest, CARTS, "trusted-stream"),
+        (stream_campaign_daily_revenue, CARTS, "daily-revenue"),
+        (stream_client_sessions, CARTS, "visits"),
         (stream_payment_state_share, CART_CHANGES, "totals"),
         (stream_unpaid_cart_alerts, CART_CHANGES, "alerts"),
     ],
@@ -63,7 +63,7 @@ def test_order_batching_and_restarts_do_not_change_the_result(
     if job is stream_origin_to_raw:
         records = read_table(spark, data_dir, EXPORT_RECORDS)
         for source in SOURCE_TABLES:
-            stored = read_raw_text(spark, f"{output}/raw", source)
+            stored = read_raw_text(spark, f"{output}/raw-stream/raw", source)
             assert tuples(stored) == tuples(split_records(records, source))
 
 
