@@ -1,5 +1,7 @@
 """Carts stored in one Parquet folder per month, of which changes rewrite only those they touch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from cartlake.operators.frames import literal_rows, within_range
 from cartlake.plans.changes.feed import is_delete, last_changes
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CARTS
+from cartlake.sources.files import exists, write_marker
 from cartlake.sources.scratch import materialize, output_folder, scratch_scope
 from cartlake.sources.tables import read_table
 
 MONTH = "cart_month"
 NO_MONTH = "none"
+# Inside the table's folder, where the underscore hides it from readers.
+_STAGED = "_staged/carts"
 
 
 def _with_month(carts: DataFrame) -> DataFrame:
@@ -35,8 +40,24 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 
 
-def _months_of(carts: DataFrame) -> set[str]:
-    return {month for (month,) in carts.select(MONTH).distinct().collect()}
+def _placeholders(spark: SparkSession, months: Sequence[str]) -> DataFrame:
+    """A row without a cart for each month, by which an emptied one is still heard of."""
+    return literal_rows(spark, ({MONTH: month} for month in months), f"{MONTH} string")
+
+
+def _swap_in(spark: SparkSession, path: str) -> None:
+    """Replace stored months by the staged ones, unless there are none or that has been done."""
+    folder = f"{path}/{_STAGED}"
+    if not exists(spark, f"{folder}/_READY") or exists(spark, f"{folder}/_SWAPPED"):
+        return
+    staged = read_months(spark, folder)
+    writer = staged.dropna(subset="id").write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path, partitionBy=MONTH)
+    # A dynamic overwrite replaces only the months for which it has rows.
+    sizes = staged.groupBy(MONTH).agg(F.count("id").alias("carts"))
+    for month, _ in sizes.where(F.col("carts") == 0).collect():
+        staged.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+    write_marker(spark, f"{folder}/_SWAPPED")
 
 
 def refresh_months(changes: DataFrame, path: str) -> list[str]:
@@ -44,23 +65,26 @@ def refresh_months(changes: DataFrame, path: str) -> list[str]:
 
     Those are the months that a changed cart leaves, stays in or enters. Finding them reads only
     the stored ids in the range of the changed ones, and the files of other months stay as they are.
+
+    Spark swaps months one by one, deleting each first. They are therefore staged beforehand, and
+    the next refresh begins by finishing a swap that was cut short.
     """
-    stored = read_months(changes.sparkSession, path)
+    spark = changes.sparkSession
+    _swap_in(spark, path)
+    stored = read_months(spark, path)
     with scratch_scope():
         last = materialize(last_changes(changes))
         changed, incoming = last.select("id"), _with_month(last.where(~is_delete()))
-        recent = stored.where(within_range(changed, "id"))
-        touched = _months_of(recent.join(changed, "id", "left_semi").unionByName(incoming))
+        leaving = stored.where(within_range(changed, "id")).join(changed, "id", "left_semi")
+        months = leaving.unionByName(incoming).select(MONTH).distinct()
+        touched = sorted(month for (month,) in months.collect())
 
         kept = stored.where(F.col(MONTH).isin(touched)).join(changed, "id", "left_anti")
-        refreshed = kept.unionByName(incoming)
-        emptied = touched - _months_of(refreshed)
-        writer = refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, partitionBy=MONTH)
-    # A dynamic overwrite replaces only the months for which it has rows.
-    for month in emptied:
-        stored.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
-    return sorted(touched)
+        listed = incoming.unionByName(_placeholders(spark, touched), allowMissingColumns=True)
+        kept.unionByName(listed).write.mode("overwrite").parquet(f"{path}/{_STAGED}")
+    write_marker(spark, f"{path}/{_STAGED}/_READY")
+    _swap_in(spark, path)
+    return touched
 
 
 @job
@@ -71,11 +95,9 @@ def cart_month_refresh(
     path = output_folder(spark, output_dir, "months")
     write_months(read_table(spark, data_dir, CARTS), path)
     rewritten = refresh_months(read_table(spark, data_dir, CART_CHANGES), path)
-    # Listing the rewritten months keeps the emptied ones in the result.
-    listed = literal_rows(spark, ({MONTH: month} for month in rewritten), f"{MONTH} string")
     return (
         read_months(spark, path)
-        .unionByName(listed, allowMissingColumns=True)
+        .unionByName(_placeholders(spark, rewritten), allowMissingColumns=True)
         .groupBy(MONTH)
         .agg(
             F.col(MONTH).isin(rewritten).alias("rewritten"),

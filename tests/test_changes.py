@@ -1,5 +1,8 @@
 """Stored tables under deliveries that are repeated, late or cut short."""
 
+import shutil
+from unittest.mock import patch
+
 import pytest
 
 from cartlake.functions.dates import DAY_SECONDS
@@ -12,6 +15,7 @@ from cartlake.plans.changes.trusted_store import (
     trusted_client_refresh,
 )
 from cartlake.sources.catalog import CART_CHANGES, CARTS, CLIENT_CHANGES, CLIENTS
+from cartlake.sources.files import write_marker
 from cartlake.sources.tables import read_table, read_tables
 from tests.support import (
     Interrupted,
@@ -92,3 +96,25 @@ def test_only_touched_months_are_rewritten_and_an_emptied_one_holds_nothing(spar
     assert [file_stamps(folder) for folder in untouched] == before
     stored = read_months(spark, str(months)).select("id", "cart_month")
     assert tuples(stored) == [(1, "1970-01"), (2, "1970-03"), (3, "none")]
+
+
+def test_a_month_lost_in_an_unfinished_swap_is_restored_by_the_next_refresh(spark, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "fecha_unix": 1} for n in (1, 2, 3)],
+        CART_CHANGES: [change(n, n, 9, operacion="D", id=n) for n in (1, 2)],
+    }
+    data_dir, months = write_shop(tmp_path / "data", tables), tmp_path / "months"
+    changes = read_table(spark, data_dir, CART_CHANGES)
+    write_months(read_table(spark, data_dir, CARTS), str(months))
+
+    def stop_once_the_month_is_gone(session, marker: str) -> None:
+        write_marker(session, marker)
+        shutil.rmtree(months / "cart_month=1970-01")
+        raise Interrupted(marker)
+
+    with patch("cartlake.plans.changes.monthly_store.write_marker", stop_once_the_month_is_gone):
+        with pytest.raises(Interrupted):
+            refresh_months(changes.where("lote = 1"), str(months))
+
+    refresh_months(changes.where("lote = 2"), str(months))
+    assert tuples(read_months(spark, str(months)).select("id", "cart_month")) == [(3, "1970-01")]
