@@ -113,10 +113,11 @@ def scan_groups(
     """
     if not keys:
         return _scan_slices(rows.withColumn(_GROUP, F.lit(0)), order, steps)
-    crowded = crowded_buckets(rows if census is None else census, keys)
+    census = rows if census is None else census
+    crowded = crowded_buckets(census, keys)
     if not crowded:
         return _scan_whole(rows, keys, order, steps)
-    hot = key_bucket(keys).isin(*crowded)
+    hot = key_bucket(census.sparkSession, keys).isin(*crowded)
     sliced = _scan_slices(
         rows.where(hot).withColumn(_GROUP, F.struct(*keys)), [*keys, *order], steps
     )

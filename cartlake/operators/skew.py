@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.names import ColumnOrName, as_column, quoted
@@ -13,29 +13,34 @@ from cartlake.operators.sizing import fits_broadcast, shuffle_partitions
 HOT_ROWS_SETTING = "spark.cartlake.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
 
-KEY_BUCKETS = 8192
+MIN_KEY_BUCKETS = 8192
 # A bucket is crowded when it holds this many times its even share of the rows.
 CROWDING = 4
 SALT = "_salt"
 
 
-def key_bucket(keys: Sequence[str]) -> Column:
+def _bucket_count(spark: SparkSession) -> int:
+    """At least one per task, so that no key of several tasks' worth can hide in its bucket."""
+    return max(MIN_KEY_BUCKETS, shuffle_partitions(spark))
+
+
+def key_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
     """The hash bucket of a row's key. Null is a key like any other."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(_bucket_count(spark))).cast("int")
 
 
 def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets that are too full for one task, fullest first, with the tasks each needs.
 
     Counting buckets rather than keys takes one pass over the key columns, and both its shuffle and
-    its result hold at most `KEY_BUCKETS` rows per task however many keys there are.
+    its result hold at most one row per bucket and task however many keys there are.
     """
     spark = rows.sparkSession
-    sizes = dict(rows.groupBy(key_bucket(keys)).count().collect())
+    sizes = dict(rows.groupBy(key_bucket(spark, keys)).count().collect())
     total = sum(sizes.values())
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     task_rows = max(hot_rows, total / (4 * shuffle_partitions(spark)))
-    limit = max(task_rows, CROWDING * total / KEY_BUCKETS)
+    limit = max(task_rows, CROWDING * total / _bucket_count(spark))
     crowded = sorted((bucket for bucket in sizes if sizes[bucket] > limit), key=sizes.get)
     return {bucket: math.ceil(sizes[bucket] / task_rows) for bucket in reversed(crowded)}
 
@@ -59,7 +64,7 @@ def _salted(
         return rows, table, keys
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides to hash alike")
-    bucket = key_bucket(keys)
+    bucket = key_bucket(census.sparkSession, keys)
     tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     parts = F.when(bucket.isin(*crowded), tasks[bucket]).otherwise(1)
     salted = rows.withColumn(SALT, _row_salt(salt_from, parts))

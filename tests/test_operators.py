@@ -19,7 +19,7 @@ from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.ranking import greatest_first, top_distinct_rows, top_per_group, with_rank
 from cartlake.operators.similarity import one_edit_pairs
 from cartlake.operators.sizing import fits_broadcast, spread
-from cartlake.operators.skew import lookup, tiled_join
+from cartlake.operators.skew import HOT_ROWS_SETTING, crowded_buckets, lookup, tiled_join
 from cartlake.operators.star import rows_named
 from tests.support import frame, in_order, tuples
 
@@ -77,6 +77,16 @@ def test_lookup_can_remove_copies_on_the_way(any_spark, rows, copies_of_one):
     assert tuples(lookup(left, table, "key", once_per="id")) == tuples(expected)
 
 
+def test_the_more_tasks_there_are_the_smaller_the_keys_that_count_as_crowded(spark):
+    session = spark.newSession()
+    rows = session.range(400_000, numPartitions=2).selectExpr("greatest(id, 100) AS key")
+    assert not crowded_buckets(rows, ["key"])
+    session.conf.set(HOT_ROWS_SETTING, "5")
+    assert not crowded_buckets(rows, ["key"])
+    session.conf.set("spark.sql.shuffle.partitions", "30000")
+    assert len(crowded_buckets(rows, ["key"])) == 1
+
+
 def test_lookup_refuses_keys_that_would_hash_apart(cramped, rows):
     with pytest.raises(TypeError, match="same types"):
         lookup(frame(cramped, SCHEMA, rows), frame(cramped, "key int", [(1,)]), "key")
