@@ -100,6 +100,20 @@ def lookup(
     return rows.join(table, keys, how).drop(SALT)
 
 
+def crowded_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be crowded on either side or on both.
+
+    Each side's crowded keys are salted and their partners repeated, so a key that is crowded on
+    both is cut into a grid of tasks. Both sides are read twice and should be cheap to read.
+    """
+    keys = list(on)
+    down, across, _ = _salted(left, right, keys, left, left.columns)
+    down, across = (side.withColumnRenamed(SALT, "_down") for side in (down, across))
+    across, down, _ = _salted(across, down, keys, right, right.columns)
+    salts = [salt for salt in ("_down", SALT) if salt in down.columns]
+    return down.join(across, [*keys, *salts]).drop(*salts)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
