@@ -12,6 +12,7 @@ library's with `add_special_tokens=False`.
 
 import json
 import math
+import re
 import struct
 import unicodedata
 from collections.abc import Callable
@@ -20,6 +21,7 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 import tokenizers
 from pyspark import Broadcast
@@ -35,7 +37,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _TO_BYTE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
 # Beyond Latin letters and common punctuation, Python and the `tokenizers` library may follow
 # different versions of Unicode. That library then cuts the text into words, more slowly.
-_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f\u2010-\u2027\u20ac]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u2027\u20ac]")
 
 
 def _token_bytes(token: str) -> bytes:
@@ -123,6 +125,13 @@ def _listed(part: dict | None, key: str) -> list[dict]:
     return part.get(key, [part]) if part else []
 
 
+def _single_spaced(text: str) -> str:
+    """Latin text with each run of white space as one space."""
+    for space in "\t\n\v\f\r\x85\xa0":
+        text = text.replace(space, " ")
+    return re.sub("  +", " ", text) if "  " in text else text
+
+
 def _latin_splitter(definition: dict) -> Callable[[str], list[str]] | None:
     """Normalization and word splitting in Python, if the file asks only for steps known here."""
     steps: list[Callable] = []
@@ -133,7 +142,7 @@ def _latin_splitter(definition: dict) -> Callable[[str], list[str]] | None:
             case {"type": "Lowercase"}:
                 steps.append(str.lower)
             case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-                steps.append(partial(regex.compile(r"\s{2,}|[^\S ]").sub, " "))
+                steps.append(_single_spaced)
             case _:
                 return None
     match _listed(definition["pre_tokenizer"], "pretokenizers"):
@@ -179,8 +188,12 @@ class Tokenizer:
 
         # Without a decoder, the library joins the tokens by spaces as the file spells them.
         spell, self._gap = (_token_bytes, b"") if decoder else (str.encode, b" ")
-        self._spelling = {at: spell(token) for token, at in definition["model"]["vocab"].items()}
-        self._spelling |= {token["id"]: token["content"].encode() for token in added}
+        known = {number: spell(token) for token, number in definition["model"]["vocab"].items()}
+        known |= {token["id"]: token["content"].encode() for token in added}
+        self._spellings = pa.array(
+            [known[at] + self._gap if at in known else b"" for at in range(max(known) + 1)],
+            pa.large_binary(),
+        )
 
     def _words(self, text: str) -> list[str]:
         if self._split_latin and not _BEYOND_LATIN.search(text):
@@ -199,8 +212,9 @@ class Tokenizer:
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, skipping those that the vocabulary lacks."""
-        tokens = map(self._spelling.get, np.frombuffer(ids, "<u4").tolist())
-        return self._gap.join(filter(None, tokens)).decode(errors="replace")
+        numbers = np.frombuffer(ids, "<u4")
+        *_, joined = self._spellings.take(numbers[numbers < len(self._spellings)]).buffers()
+        return joined.to_pybytes().removesuffix(self._gap).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
