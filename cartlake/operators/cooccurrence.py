@@ -33,14 +33,14 @@ def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     )
     basket = ["basket", "size"]
     sides = (with_suffix(proposing, suffix, keep=basket) for suffix in ("_a", "_b"))
-    candidates = (
+    pairs = materialize(
         tiled_join(*sides, basket, "size", "size")
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared"))
-        .join(with_suffix(items, "_a"), "item_a")
-        .join(with_suffix(items, "_b"), "item_b")
     )
+    with_a = lookup(pairs, with_suffix(items, "_a"), "item_a", "inner")
+    candidates = materialize(lookup(with_a, with_suffix(items, "_b"), "item_b", "inner", pairs))
     counted = _add_baskets_set_aside(candidates, entries, min_baskets - 1)
     frequent = counted.where(F.col("shared") >= min_baskets)
     return frequent.select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
@@ -66,11 +66,13 @@ def _add_baskets_set_aside(candidates: DataFrame, entries: DataFrame, aside: int
     uncounted = F.when(a_is_lower, F.col("aside_a")).otherwise(F.col("aside_b"))
     other = F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a"))
     holdings = entries.withColumn("holds", F.lit(1))
+    counted = candidates
     for place in range(aside):
-        candidates = (
-            candidates.withColumns({"basket": uncounted[place], "item": other})
-            .join(holdings, ["basket", "item"], "left")
+        asked = {"basket": uncounted[place], "item": other}
+        census = candidates.withColumns(asked)
+        counted = (
+            lookup(counted.withColumns(asked), holdings, list(asked), census=census)
             .withColumn("shared", F.col("shared") + F.coalesce("holds", F.lit(0)))
             .drop("holds")
         )
-    return candidates
+    return counted

@@ -1,7 +1,7 @@
 """Joins that spread a dominant key over many tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,36 @@ def key_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_bucket_count(spark))).cast("int")
 
 
-def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The key buckets that are too full for one task, fullest first, with the tasks each needs.
+class Census:
+    """The sizes of the key buckets of some rows, for several keys, counted in one pass if needed.
 
-    Counting buckets rather than keys takes one pass over the key columns, and both its shuffle and
-    its result hold at most one row per bucket and task however many keys there are.
+    Counting buckets rather than keys reads only the key columns, and both its shuffle and its
+    result hold at most one row per key, bucket and task however many values there are.
     """
-    spark = rows.sparkSession
-    sizes = dict(rows.groupBy(key_bucket(spark, keys)).count().collect())
+
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
+        self.rows = rows
+        self._key_sets = key_sets
+        self._sizes = None
+
+    @property
+    def sizes(self) -> dict[tuple[str, ...], dict[int, int]]:
+        """For each of the keys, the number of rows in each of its buckets."""
+        if self._sizes is None:
+            key_sets = list(map(tuple, self._key_sets))
+            buckets = F.array(*(key_bucket(self.rows.sparkSession, keys) for keys in key_sets))
+            counts = self.rows.select(F.posexplode(buckets)).groupBy("pos", "col").count().collect()
+            self._sizes = {
+                keys: {bucket: size for place, bucket, size in counts if place == own_place}
+                for own_place, keys in enumerate(key_sets)
+            }
+        return self._sizes
+
+
+def crowded_buckets(rows: DataFrame | Census, keys: Sequence[str]) -> dict[int, int]:
+    """The key buckets that are too full for one task, fullest first, with the tasks each needs."""
+    census = rows if isinstance(rows, Census) else Census(rows, [keys])
+    spark, sizes = census.rows.sparkSession, census.sizes[tuple(keys)]
     total = sum(sizes.values())
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     task_rows = max(hot_rows, total / (4 * shuffle_partitions(spark)))
@@ -56,7 +78,11 @@ def _every_salt(parts: Column) -> Column:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], census: DataFrame, salt_from: list[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    census: DataFrame | Census,
+    salt_from: list[str],
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a `SALT` among them if any key is crowded."""
     crowded = crowded_buckets(census, keys)
@@ -64,7 +90,7 @@ def _salted(
         return rows, table, keys
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides to hash alike")
-    bucket = key_bucket(census.sparkSession, keys)
+    bucket = key_bucket(rows.sparkSession, keys)
     tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     parts = F.when(bucket.isin(*crowded), tasks[bucket]).otherwise(1)
     salted = rows.withColumn(SALT, _row_salt(salt_from, parts))
@@ -76,7 +102,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    census: DataFrame | None = None,
+    census: DataFrame | Census | None = None,
     once_per: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may dominate, to a `table` that has few rows per key.

@@ -17,9 +17,16 @@ from cartlake.operators.intervals import with_run_start
 from cartlake.operators.ordered import first_after, group_sum, last_before, scan_groups, sum_before
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.ranking import greatest_first, top_distinct_rows, top_per_group, with_rank
+from cartlake.operators.sieve import sift
 from cartlake.operators.similarity import one_edit_pairs
 from cartlake.operators.sizing import fits_broadcast, spread
-from cartlake.operators.skew import HOT_ROWS_SETTING, crowded_buckets, lookup, tiled_join
+from cartlake.operators.skew import (
+    HOT_ROWS_SETTING,
+    crowded_buckets,
+    crowded_join,
+    lookup,
+    tiled_join,
+)
 from cartlake.operators.star import rows_named
 from tests.support import frame, in_order, tuples
 
@@ -276,3 +283,16 @@ def test_runs_of_spans_continue_up_to_the_gap_and_past_contained_spans(spark):
     rows = frame(spark, "key bigint, start bigint, end bigint", spans)
     runs = with_run_start(rows, ["key"], "start", "end", 10, "run")
     assert [run for *_, run in tuples(runs)] == [0, 0, 0, 121, 115]
+
+
+def test_a_join_crowded_on_both_sides_equals_the_plain_one(cramped):
+    left = frame(cramped, "key bigint, a bigint", [(max(n, 40), n) for n in range(60)])
+    right = frame(cramped, "key bigint, b bigint", [(min(n, 40), n) for n in range(70)])
+    assert tuples(crowded_join(left, right, ["key"])) == tuples(left.join(right, "key"))
+
+
+def test_a_sieve_keeps_every_wanted_row_and_loses_none(spark):
+    rows = frame(spark, "key bigint", [(None,), *((n,) for n in range(1000))])
+    suspects, others = sift(rows, frame(spark, "key bigint", [(5,), (5,), (None,)]), ["key"])
+    assert tuples(suspects) == [(5,), (None,)]
+    assert tuples(suspects.union(others)) == tuples(rows)
