@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cartlake.operators.nulls import NULL_LIMIT_PCT
+from cartlake.plans.load.discovery import run_trusted_stage
 from cartlake.plans.load.export_files import load_export_files
 from cartlake.plans.load.pipeline import Zones
 from cartlake.plans.reports.definitions import WIDE_VIEW, all_reports, open_wide_table
@@ -48,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", parents=[delivery], help="load CSV exports and report")
     load.add_argument("origin_dir", help="folder with one <table>.csv per source table")
-    load.add_argument("zones_dir", help="folder for the raw and trusted zones")
+    load.add_argument("zones_dir", help="folder for the raw zone, quarantine and trusted zone")
+    load.add_argument("--load-id", help="give the same id again to resume a load that stopped")
     load.add_argument(
         "--file",
         nargs=2,
@@ -58,6 +61,16 @@ def _parser() -> argparse.ArgumentParser:
         help="the name of a table's export, where it is not <table>.csv",
     )
 
+    trust = commands.add_parser("trust", parents=[delivery], help="clean and join a CSV raw zone")
+    trust.add_argument("raw_dir", help="folder with one folder of CSV files per source table")
+    trust.add_argument("trusted_dir", help="folder whose contents the wide table replaces")
+    trust.add_argument(
+        "--null-limit-pct",
+        type=float,
+        default=NULL_LIMIT_PCT,
+        help="remove optional columns that are at least this null (default: %(default)s)",
+    )
+
     stored = argparse.ArgumentParser(add_help=False, parents=[delivery])
     stored.add_argument("trusted_dir", help="folder of the stored wide table")
     commands.add_parser("report", parents=[stored], help="report on a stored wide table")
@@ -77,7 +90,11 @@ def _compute(arguments: argparse.Namespace) -> DataFrame:
     spark = build_session(arguments.master)
     if arguments.command == "load":
         zones = Zones.under(arguments.zones_dir)
-        return load_export_files(spark, arguments.origin_dir, zones, dict(arguments.file))
+        names = dict(arguments.file)
+        return load_export_files(spark, arguments.origin_dir, zones, names, arguments.load_id)
+    if arguments.command == "trust":
+        folders = arguments.raw_dir, arguments.trusted_dir
+        return run_trusted_stage(spark, *folders, arguments.null_limit_pct)
     if arguments.command == "report":
         return all_reports(open_wide_table(spark, arguments.trusted_dir))
     if arguments.command == "sql":

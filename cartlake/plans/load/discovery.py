@@ -7,10 +7,11 @@ from cartlake.concurrency import map_concurrently
 from cartlake.functions.names import quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import literal_rows, union_all
+from cartlake.operators.nulls import NULL_LIMIT_PCT
 from cartlake.plans.load.pipeline import Load, Zones
 from cartlake.plans.load.raw_zone import raw_path, raw_rows
-from cartlake.plans.trusted.cleaning import DATE_MARK
-from cartlake.plans.trusted.wide import build_wide_table
+from cartlake.plans.trusted.cleaning import DATE_MARK, useful_columns
+from cartlake.plans.trusted.wide import join_tables, with_every_column
 from cartlake.registry import job
 from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import read_csv_inferred
@@ -78,32 +79,37 @@ def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def discover_layouts(records: DataFrame) -> list[Table]:
-    """The seven tables with the columns that their export headers name, all text but the id.
+def _layout(table: Table, header: str, typed: bool) -> Table:
+    names = header.split(table.separator)
+    missing = sorted(set(table.core) - set(names))
+    if missing:
+        raise ValueError(f"the header of {table.name} lacks the columns {missing}")
+    if "" in names or len(set(names)) < len(names):
+        raise ValueError(f"the header of {table.name} has an empty or a repeated name")
+    types = table.columns if typed else {"id": table.core["id"]}
+    columns = {name: types.get(name, "string") for name in names}
+    return Table(table.name, columns, separator=table.separator)
 
-    A header starts with the id and names all the table's core columns; a table without one keeps
-    its declared columns. The files of one table must agree.
-    """
 
-    def header_names(table: Table) -> Column:
-        names = F.split(F.lower(F.translate("texto", '\ufeff"', "")), table.separator)
-        complete = F.size(F.array_except(F.lit([*table.core]), names)) == 0
-        return F.when((F.col("tabla") == table.name) & (names[0] == "id") & complete, names)
+def discover_layouts(records: DataFrame, typed: bool = False) -> list[Table]:
+    """The seven tables with the columns that their export headers name, in that order.
 
-    headers = records.where(F.col("nro") == 0).select(
-        "tabla", F.coalesce(*map(header_names, SOURCE_TABLES)).alias("names")
-    )
-    extremes = headers.dropna().groupBy("tabla").agg(F.min("names"), F.max("names")).collect()
+    All but the id are text, unless `typed` gives the known ones their declared types. A header must
+    name all core columns, each once, and the files of one table must agree. Only a table that has
+    no header at all keeps its declared columns.
+    """
+    header = F.lower(F.translate("texto", '\ufeff"', ""))
+    headers = records.where((F.col("nro") == 0) & (F.col("texto") != ""))
+    known = headers.where(F.col("tabla").isin([table.name for table in SOURCE_TABLES]))
+    extremes = known.groupBy("tabla").agg(F.min(header), F.max(header)).collect()
     differing = sorted(name for name, first, last in extremes if first != last)
     if differing:
         raise ValueError(f"the export files of {differing} have different headers")
     found = {name: first for name, first, _ in extremes}
-
-    def layout(table: Table) -> Table:
-        columns = dict.fromkeys(found.get(table.name, table.columns), "string")
-        return Table(table.name, columns | {"id": "bigint"}, separator=table.separator)
-
-    return [layout(table) for table in SOURCE_TABLES]
+    return [
+        _layout(table, found.get(table.name, table.separator.join(table.columns)), typed)
+        for table in SOURCE_TABLES
+    ]
 
 
 def _with_usable_core(rows: DataFrame, table: Table) -> DataFrame:
@@ -127,19 +133,37 @@ def _with_usable_core(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def infer_raw_zone(spark: SparkSession, raw_dir: str) -> Tables:
-    """The seven raw tables with whatever columns and types their files have today."""
+    """The seven raw tables with whatever columns and types their files have today.
+
+    Columns known to be text stay text, so that a name or a phone number keeps its leading zeros.
+    """
 
     def read(table: Table) -> DataFrame:
-        return _with_usable_core(read_csv_inferred(spark, raw_path(raw_dir, table)), table)
+        texts = [name for name, data_type in table.columns.items() if data_type == "string"]
+        return _with_usable_core(read_csv_inferred(spark, raw_path(raw_dir, table), texts), table)
 
     return dict(zip(SOURCE_TABLES, map_concurrently(spark, read, SOURCE_TABLES)))
 
 
-def store_inferred_wide_table(spark: SparkSession, zones: Zones) -> DataFrame:
-    """Build the wide table from the raw zone as it is found, store it and return it."""
+class DiscoveringLoad(Load):
+    """A load whose raw tables have the columns of their exports' headers."""
+
+    def read_raw(self) -> Tables:
+        """The written raw zone, with the columns and types found in it."""
+        return infer_raw_zone(self.spark, self.zones.raw)
+
+
+def run_trusted_stage(
+    spark: SparkSession, raw_dir: str, trusted_dir: str, null_limit_pct: float = NULL_LIMIT_PCT
+) -> DataFrame:
+    """Clean and join an existing CSV raw zone, and store the wide table in place of the last one.
+
+    An optional column that is null in at least `null_limit_pct` percent of its table's rows is not
+    stored. The table is returned as read back, `with_every_column`.
+    """
     with scratch_scope():
-        wide = build_wide_table(infer_raw_zone(spark, zones.raw), keyed_carts=False)
-        return store(wide, zones.trusted)
+        kept = useful_columns(infer_raw_zone(spark, raw_dir), False, null_limit_pct)
+        return with_every_column(store(join_tables(kept, has_copies=False), trusted_dir), kept)
 
 
 @job
@@ -153,5 +177,5 @@ def trusted_with_inferred_schema(
     """
     zones = Zones.under(output_dir or scratch_folder(spark, "zones"))
     records = read_table(spark, data_dir, EXPORT_RECORDS)
-    Load(records, zones).fill_raw_zone(discover_layouts(records))
-    return store_inferred_wide_table(spark, zones)
+    DiscoveringLoad(records, zones).run(discover_layouts(records))
+    return spark.read.parquet(zones.trusted)

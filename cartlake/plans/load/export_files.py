@@ -4,38 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators.sizing import split_bytes
-from cartlake.plans.load.discovery import store_inferred_wide_table
+from cartlake.plans.load.discovery import DiscoveringLoad, discover_layouts
 from cartlake.plans.load.pipeline import Zones
-from cartlake.plans.load.raw_zone import write_raw_zone
 from cartlake.plans.reports.definitions import all_reports, open_wide_table
-from cartlake.sources.catalog import SOURCE_TABLES, Table
-from cartlake.sources.delimited import export_dialect, read_csv
-from cartlake.sources.files import largest_file_bytes
-from cartlake.sources.large_csv import read_records
-from cartlake.sources.records import split_records
-from cartlake.sources.scratch import materialize, scratch_scope
-
-# Up to this many splits' worth, one task reads a file sooner than many could put it together.
-WHOLE_FILE_SPLITS = 8
-
-
-def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A table's export file or folder as text, under the names in its header, at any file size."""
-    by_file = read_csv(spark, path, dialect=export_dialect(table))
-    if largest_file_bytes(spark, path) <= WHOLE_FILE_SPLITS * split_bytes(spark):
-        return by_file
-    layout = Table(table.name, dict.fromkeys(by_file.columns, "string"), separator=table.separator)
-    records = materialize(read_records(spark, path, layout))
-    if records.where("nro = 0").select("texto").distinct().count() > 1:
-        raise ValueError(f"the files in {path} have different headers")
-    return split_records(records, layout)
-
-
-def copy_export_files(
-    spark: SparkSession, origin_dir: str, raw_dir: str, file_names: Mapping[str, str] | None = None
-) -> None:
-    """Copy the seven exports, each in its table's dialect, to the raw zone with their own headers.
+from cartlake.sources.catalog import SOURCE_TABLES
+from cartlake.sources.csv_records import read_records
+from cartlake.sources.records import stored_by_table
+from cartlake.sources.scratch import scratch_scope
+
+
+def read_export_files(
+    spark: SparkSession, origin_dir: str, file_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of the seven exports, each written in its table's dialect.
 
     An export is the file or folder `<table>.csv`, unless `file_names` gives the table another.
     """
@@ -44,18 +25,23 @@ def copy_export_files(
     if unknown:
         raise ValueError(f"{sorted(unknown)} are not among the source tables {sorted(names)}")
     names.update(file_names or {})
-    paths = {table: f"{origin_dir}/{names[table.name]}" for table in SOURCE_TABLES}
-    with scratch_scope():
-        write_raw_zone(spark, raw_dir, lambda table: read_export(spark, paths[table], table))
+    return read_records(spark, {t: f"{origin_dir}/{names[t.name]}" for t in SOURCE_TABLES})
 
 
 def load_export_files(
-    spark: SparkSession, origin_dir: str, zones: Zones, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    origin_dir: str,
+    zones: Zones,
+    file_names: Mapping[str, str] | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
-    """Take export files through the raw and trusted zones, and return the seven reports.
+    """Take export files through validation and the raw and trusted zones to the seven reports.
 
-    Columns and types are discovered, so the files need only have each table's core columns.
+    Columns are matched by the names in the headers, so the files need only have each table's core
+    columns, in any order. Damaged records go to the quarantine with their file and line. Run again
+    with the same `load_id`, a load that stopped writes only what is left.
     """
-    copy_export_files(spark, origin_dir, zones.raw, file_names)
-    store_inferred_wide_table(spark, zones)
+    with scratch_scope():
+        records = stored_by_table(read_export_files(spark, origin_dir, file_names))
+        DiscoveringLoad(records, zones, load_id).run(discover_layouts(records, typed=True))
     return all_reports(open_wide_table(spark, zones.trusted))

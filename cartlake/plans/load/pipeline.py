@@ -19,7 +19,7 @@ from cartlake.sources.delimited import write_csv
 from cartlake.sources.files import exists, write_marker
 from cartlake.sources.records import table_records
 from cartlake.sources.scratch import scratch_folder, scratch_scope
-from cartlake.sources.tables import read_table
+from cartlake.sources.tables import Tables, read_table
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,11 @@ class Load:
         self.zones = zones
         self.load_id = load_id or uuid.uuid4().hex
 
-    def run(self) -> None:
+    def run(self, layouts: Sequence[Table] = SOURCE_TABLES) -> None:
         """Bring all zones up to date."""
-        self.fill_raw_zone()
-        self.fill_trusted_zone()
+        self.fill_raw_zone(layouts)
+        if not self.is_complete(self.zones.trusted):
+            self.rebuild_trusted_zone()
 
     def fill_raw_zone(self, layouts: Sequence[Table] = SOURCE_TABLES) -> None:
         """Validate the records; write the accepted ones per table and quarantine the others."""
@@ -69,19 +70,24 @@ class Load:
                     self.write_raw(raw_rows(checked.accepted(tables[path]), tables[path]), path)
                 else:
                     self.write_parquet(checked.rejected(), path)
-                write_marker(self.spark, self._marker(path))
+                self.mark_complete(path)
 
             map_concurrently(self.spark, write, pending)
 
-    def fill_trusted_zone(self) -> None:
+    def rebuild_trusted_zone(self) -> None:
         """Build the wide table from the written raw zone and store it."""
-        if self.is_complete(self.zones.trusted):
-            return
         with scratch_scope():
-            raw = read_raw_zone(self.spark, self.zones.raw)
-            wide = build_wide_table(raw, keyed_carts=False)
+            wide = build_wide_table(self.read_raw(), keyed_carts=False)
             self.write_parquet(wide, self.zones.trusted)
-        write_marker(self.spark, self._marker(self.zones.trusted))
+        self.mark_complete(self.zones.trusted)
+
+    def read_raw(self) -> Tables:
+        """The written raw zone, under the declared schemas."""
+        return read_raw_zone(self.spark, self.zones.raw)
+
+    def mark_complete(self, path: str) -> None:
+        """Note that this load has finished the output at `path`."""
+        write_marker(self.spark, self._marker(path))
 
     def is_complete(self, path: str) -> bool:
         """Whether this load has finished the output at `path`."""

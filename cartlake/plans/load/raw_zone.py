@@ -1,18 +1,18 @@
 """The raw zone: one folder of comma-separated files per source table, every value still text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.concurrency import map_concurrently
+from cartlake.concurrency import map_concurrently, run_concurrently
 from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import union_all
 from cartlake.operators.sizing import spread
 from cartlake.registry import job
-from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
+from cartlake.sources.catalog import CARTS, DIMENSIONS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import Dialect, read_csv, write_csv
-from cartlake.sources.records import split_records, table_records
-from cartlake.sources.scratch import output_folder
+from cartlake.sources.records import split_records, stored_by_table, table_records
+from cartlake.sources.scratch import output_folder, scratch_scope
 from cartlake.sources.tables import Tables, read_table
 
 # The cart columns that a CSV hop is likeliest to damage: free text, padding, zeros and decimals.
@@ -35,10 +35,13 @@ def raw_rows(records: DataFrame, table: Table) -> DataFrame:
 
 
 def write_raw_zone(
-    spark: SparkSession, raw_dir: str, rows_of: Callable[[Table], DataFrame]
+    spark: SparkSession,
+    raw_dir: str,
+    rows_of: Callable[[Table], DataFrame],
+    tables: Sequence[Table] = SOURCE_TABLES,
 ) -> None:
-    """Write all seven tables side by side, each in place of its earlier output."""
-    map_concurrently(spark, lambda t: write_csv(rows_of(t), raw_path(raw_dir, t)), SOURCE_TABLES)
+    """Write tables side by side, each in place of its earlier output."""
+    map_concurrently(spark, lambda t: write_csv(rows_of(t), raw_path(raw_dir, t)), tables)
 
 
 def read_raw_text(spark: SparkSession, raw_dir: str, table: Table) -> DataFrame:
@@ -65,7 +68,17 @@ def origin_to_raw(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     raw_dir = output_folder(spark, output_dir, "raw")
     records = read_table(spark, data_dir, EXPORT_RECORDS)
-    write_raw_zone(spark, raw_dir, lambda table: raw_rows(records, table))
+
+    def copy(source: DataFrame, tables: Sequence[Table]) -> None:
+        write_raw_zone(spark, raw_dir, lambda table: raw_rows(source, table), tables)
+
+    # Two scans: the carts go straight through, and the six smaller tables are sorted out once.
+    with scratch_scope():
+        run_concurrently(
+            spark,
+            lambda: copy(records, [CARTS]),
+            lambda: copy(stored_by_table(table_records(records, *DIMENSIONS)), DIMENSIONS),
+        )
     return union_all(
         read_raw_text(spark, raw_dir, table).selectExpr(
             f"'{table.name}' AS tabla",

@@ -1,8 +1,8 @@
 """Verdicts on export records, so that damaged ones never reach the joins.
 
-The first that applies of: 'field_count' (too few or too many fields), 'bad_number' (a numeric
-column holds something else), 'no_id', 'conflict' (an earlier sound record of a dimension has the
-same id and another text) and 'ok'.
+The first that applies of: 'open_quote' (a quoted field is never closed), 'field_count' (too few or
+too many fields), 'bad_number' (a numeric column holds something else), 'no_id', 'conflict' (an
+earlier sound record of a dimension has the same id and another text) and 'ok'.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.skew import lookup
 from cartlake.sources.catalog import CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
-from cartlake.sources.records import by_table, excess_fields, fits_layout, table_records
+from cartlake.sources.records import (
+    by_table,
+    ends_inside_quotes,
+    excess_fields,
+    field_pattern,
+    fits_layout,
+    stored_by_table,
+    table_records,
+)
 from cartlake.sources.scratch import materialize
 
 ACCEPTED = "ok"
@@ -21,27 +29,34 @@ BAD_NUMBER = "bad_number"
 QUARANTINE_SCHEMA = f"{EXPORT_RECORDS.schema}, verdict string"
 
 
-def _record_id() -> Column:
-    """The id of a record that fits its layout, in which it is the first field."""
-    return F.regexp_substr("texto", F.lit(r'(?<=\A|\A")-?[0-9]+')).try_cast("bigint")
+def record_id(tables: Sequence[Table]) -> Column:
+    """The id of a record that fits its table's layout; null if that field is empty."""
+
+    def digits(table: Table) -> Column:
+        field = field_pattern(table.separator) + table.separator
+        place = list(table.columns).index("id")
+        return F.regexp_extract("texto", rf'(?s)\A(?>{field}){{{place}}}"?(-?[0-9]+)', 1)
+
+    return by_table(tables, digits).try_cast("bigint")
 
 
 def own_verdict(tables: Sequence[Table]) -> Column:
     """The verdict that a record earns whatever the other records are."""
-    sound = F.when(F.col("texto").rlike(r'\A"?-?[0-9]'), ACCEPTED).otherwise("no_id")
+    sound = F.when(record_id(tables).isNotNull(), ACCEPTED).otherwise("no_id")
     return (
         F.when(by_table(tables, fits_layout), sound)
+        .when(ends_inside_quotes(F.col("texto"), tables), "open_quote")
         .when(excess_fields(tables) != 0, "field_count")
         .otherwise(BAD_NUMBER)
     )
 
 
-def _with_conflicts(records: DataFrame) -> DataFrame:
+def _with_conflicts(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Overrule the sound records whose id came first with another text.
 
     Only ids and hashes of texts are shuffled to find the disputed ids, which are usually few.
     """
-    claimed_id = F.when(F.col("verdict") == ACCEPTED, _record_id())
+    claimed_id = F.when(F.col("verdict") == ACCEPTED, record_id(tables))
     claims = records.withColumns({"id": claimed_id, "text": F.xxhash64("texto")})
     disputes = (
         claims.groupBy("tabla", "id")
@@ -76,11 +91,7 @@ class CheckedRecords(NamedTuple):
 
 
 def check_records(records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> CheckedRecords:
-    """Judge export records against the layouts of their tables."""
-
-    def judged(group: list[Table]) -> DataFrame:
-        return table_records(records, *group).withColumn("verdict", own_verdict(group))
-
-    carts = judged([table for table in tables if table.name == CARTS.name])
-    dimensions = judged([table for table in tables if table.name != CARTS.name])
-    return CheckedRecords(carts, _with_conflicts(dimensions))
+    """Judge export records against the layouts of their tables, in one pass that is stored."""
+    own = table_records(records, *tables).withColumn("verdict", own_verdict(tables))
+    judged, is_cart = stored_by_table(own), F.col("tabla") == CARTS.name
+    return CheckedRecords(judged.where(is_cart), _with_conflicts(judged.where(~is_cart), tables))

@@ -10,7 +10,7 @@ from cartlake.functions.names import as_column, quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.functions.text import clean_email, proper_name, upper_trimmed
 from cartlake.operators.frames import union_all
-from cartlake.operators.nulls import NullScope, drop_null_heavy
+from cartlake.operators.nulls import NULL_LIMIT_PCT, NullScope, drop_null_heavy
 from cartlake.operators.star import repeated_keys, require_unique_keys
 from cartlake.registry import job
 from cartlake.sources.catalog import (
@@ -79,24 +79,30 @@ def normalize_clients(clients: DataFrame) -> DataFrame:
     return clients.withColumns(names | contact).withColumnsRenamed(RENAMED[CLIENTS])
 
 
-def _without_empty_columns(tables: Tables, keyed_carts: bool) -> dict[str, DataFrame]:
+def _without_empty_columns(
+    tables: Tables, keyed_carts: bool, null_limit_pct: float
+) -> dict[str, DataFrame]:
     scopes = {t.name: _null_scope(rows, t, null_counting_key(t)) for t, rows in tables.items()}
     if not keyed_carts:
         scopes[CARTS.name] = _null_scope(materialize(tables[CARTS].distinct()), CARTS, None)
-    return drop_null_heavy(scopes)
+    return drop_null_heavy(scopes, null_limit_pct)
 
 
-def useful_columns(raw: Tables, keyed_carts: bool = True) -> Tables:
+def useful_columns(
+    raw: Tables, keyed_carts: bool = True, null_limit_pct: float = NULL_LIMIT_PCT
+) -> Tables:
     """Source tables without surplus and mostly null columns; fails if a dimension repeats an id.
 
     `keyed_carts` promises that carts with the same id are copies, so that their nulls can be
     counted from the ids alone. Without it the distinct carts are stored first and returned in place
     of the raw ones, which also spares a second parse where they come from text.
     """
+    if not 0 <= null_limit_pct <= 100:
+        raise ValueError("null_limit_pct must be between 0 and 100")
     wanted = {table: rows.drop(*table.surplus) for table, rows in raw.items()}
     kept, suspects = run_concurrently(
         next(iter(raw.values())).sparkSession,
-        lambda: _without_empty_columns(wanted, keyed_carts),
+        lambda: _without_empty_columns(wanted, keyed_carts, null_limit_pct),
         lambda: repeated_keys({t.name: rows for t, rows in wanted.items() if t is not CARTS}),
     )
     # Rows that differed only in a column that is now gone have become harmless copies.

@@ -1,10 +1,19 @@
 """The wide table: every cart with its client, campaign, article, payment method and two states."""
 
+from collections import Counter
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.names import quoted
 from cartlake.operators.frames import literal_rows
+from cartlake.operators.nulls import NULL_LIMIT_PCT
+from cartlake.operators.sizing import fits_broadcast
+from cartlake.operators.skew import Census
 from cartlake.operators.star import attach_dimension, place_columns, rows_named
 from cartlake.plans.trusted.cleaning import (
+    DATE_MARK,
+    LABELS,
     RENAMED,
     clean_rows,
     clean_tables,
@@ -12,7 +21,16 @@ from cartlake.plans.trusted.cleaning import (
     useful_columns,
 )
 from cartlake.registry import job
-from cartlake.sources.catalog import CARTS, DIMENSIONS, RELATIONS, Table
+from cartlake.sources.catalog import (
+    ARTICLES,
+    CARTS,
+    CLIENTS,
+    DIMENSIONS,
+    RELATIONS,
+    SOURCE_TABLES,
+    Table,
+    relation_to,
+)
 from cartlake.sources.scratch import output_folder
 from cartlake.sources.tables import Tables, read_tables
 
@@ -29,10 +47,12 @@ def widen(
 ) -> DataFrame:
     """Attach the six cleaned dimensions to normalized carts.
 
-    `census` has the same keys as `carts` and is cheap to read. It reveals the dominant keys of any
-    dimension that is too large to broadcast. If `carts` still `has_copies`, the first join removes
-    them, so that they cost no shuffle of their own.
+    `census` has the same keys as `carts` and is cheap to read. One pass over it reveals the
+    dominant keys of all dimensions that are too large to broadcast. If `carts` still `has_copies`,
+    the first join removes them, so that they cost no shuffle of their own.
     """
+    shuffled = ([r.key] for r in RELATIONS if not fits_broadcast(dimensions[r.table]))
+    counts = Census(census, chain(shuffled, [["id"]] if has_copies else []))
     for relation in RELATIONS:
         carts = attach_dimension(
             carts,
@@ -40,7 +60,7 @@ def widen(
             relation.key,
             relation.suffix,
             relation.fills,
-            census=census,
+            census=counts,
             once_per="id" if has_copies and relation is RELATIONS[0] else None,
         )
     return carts
@@ -55,27 +75,72 @@ def widen_batch(carts: DataFrame, dimensions: Tables, batch: DataFrame) -> DataF
     return widen(carts, named, census=batch)
 
 
-def build_wide_table(raw: Tables, keyed_carts: bool = True) -> DataFrame:
+def join_tables(kept: Tables, has_copies: bool) -> DataFrame:
+    """The wide table of the seven tables' `useful_columns`."""
+    dimensions = {table: clean_rows(table, kept[table]) for table in DIMENSIONS}
+    return widen(normalize_carts(kept[CARTS]), dimensions, kept[CARTS], has_copies)
+
+
+def build_wide_table(
+    raw: Tables, keyed_carts: bool = True, null_limit_pct: float = NULL_LIMIT_PCT
+) -> DataFrame:
     """Clean the seven raw tables and join them; fails if a dimension would multiply carts.
 
     Pass `keyed_carts=False` where different carts may share an id, as in exports still in text.
     """
-    kept = useful_columns(raw, keyed_carts)
-    dimensions = {table: clean_rows(table, kept[table]) for table in DIMENSIONS}
-    return widen(normalize_carts(kept[CARTS]), dimensions, kept[CARTS], has_copies=keyed_carts)
+    return join_tables(useful_columns(raw, keyed_carts, null_limit_pct), has_copies=keyed_carts)
 
 
-def store_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+def with_every_column(wide: DataFrame, kept: Tables) -> DataFrame:
+    """The wide table made of `kept`, with the same columns and types whatever was removed.
+
+    Removed optional columns are null throughout. One whose name several tables share always has
+    its dimension's suffix, even if it happens to be stored without.
+    """
+    declared = Counter(name for table in SOURCE_TABLES for name in table.core | table.optional)
+    stored = {(CARTS, name.lower()): name for name in clean_rows(CARTS, kept[CARTS]).columns}
+    for relation in RELATIONS:
+        own = clean_rows(relation.table, kept[relation.table]).columns
+        added = place_columns(list(stored.values()), own, relation.suffix, relation.fills).added
+        stored |= {(relation.table, source.lower()): name for name, source in added.items()}
+
+    def optional(table: Table, name: str, data_type: str) -> str:
+        value = quoted(stored[table, name]) if (table, name) in stored else "NULL"
+        suffix = relation_to(table).suffix if table is not CARTS and declared[name] > 1 else ""
+        shown_type = "date" if DATE_MARK in name else data_type
+        return f"try_cast({value} AS {shown_type}) AS {name}{suffix}"
+
+    tables = (CARTS, CLIENTS, ARTICLES, *LABELS)
+    shown = (optional(table, *column) for table in tables for column in table.optional.items())
+    return wide.selectExpr(*CORE_COLUMNS, *shown)
+
+
+def store_wide_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_limit_pct: float = NULL_LIMIT_PCT,
+) -> str:
     """Build a data folder's wide table, store it in place of the earlier one and say where."""
     path = output_folder(spark, output_dir, "trusted")
-    build_wide_table(read_tables(spark, data_dir)).write.mode("overwrite").parquet(path)
+    wide = build_wide_table(read_tables(spark, data_dir), null_limit_pct=null_limit_pct)
+    wide.write.mode("overwrite").parquet(path)
     return path
 
 
 @job
-def raw_to_trusted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the wide table, store it as Parquet and return its core columns as read back."""
-    return spark.read.parquet(store_wide_table(spark, data_dir, output_dir)).select(*CORE_COLUMNS)
+def raw_to_trusted(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_limit_pct: float = NULL_LIMIT_PCT,
+) -> DataFrame:
+    """Build the wide table, store it as Parquet and return its core columns as read back.
+
+    An optional column that is null in at least `null_limit_pct` percent of its rows is not stored.
+    """
+    path = store_wide_table(spark, data_dir, output_dir, null_limit_pct)
+    return spark.read.parquet(path).select(*CORE_COLUMNS)
 
 
 def _source_name(table: Table, cleaned_name: str) -> str:

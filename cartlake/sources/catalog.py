@@ -125,6 +125,12 @@ _CHANGE = _columns("id_novedad bigint, lote int, momento_unix bigint")
 CART_CHANGES = Table("carritos_novedades", core=_CHANGE | {"operacion": "string"} | CARTS.core)
 CLIENT_CHANGES = Table("clientes_novedades", core=_CHANGE | CLIENTS.core)
 
+# Requests of clients to have their personal data erased.
+ERASURE_REQUESTS = Table(
+    "solicitudes_borrado",
+    core=_columns("id_solicitud bigint, id_cliente bigint, momento_unix bigint"),
+)
+
 # Export files that are still text, one record per row; `nro` is its place in the file.
 EXPORT_RECORDS = Table(
     "origen_csv",

@@ -1,8 +1,10 @@
 """CSV files: the dialects of the source exports, and the single dialect of the raw zone."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlake.sources.catalog import Table
 
@@ -29,8 +31,9 @@ class Dialect:
 
     @property
     def read_options(self) -> dict[str, str]:
-        """Options for reading whole files, which start with a header."""
-        return self.field_options | {"header": "true", "multiLine": "true"}
+        """Options for reading whole files, which start with a header and may lie in subfolders."""
+        whole_files = dict.fromkeys(["header", "multiLine", "recursiveFileLookup"], "true")
+        return self.field_options | whole_files
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -66,7 +69,16 @@ def read_csv(
     return spark.read.options(**dialect.read_options).csv(path, schema, enforceSchema=False)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, dialect: Dialect = RAW_DIALECT) -> DataFrame:
-    """Read CSV files with the types that all their values suggest, at the cost of a second pass."""
-    reader = spark.read.options(**dialect.read_options)
-    return reader.csv(path, inferSchema=True, enforceSchema=False)
+def read_csv_inferred(
+    spark: SparkSession, path: str, text_columns: Collection[str] = ()
+) -> DataFrame:
+    """Read raw files with the types that all their values suggest, at the cost of a second pass.
+
+    The `text_columns`, named in lower case, stay text even if all their values look like numbers.
+    """
+    reader = spark.read.options(**RAW_DIALECT.read_options, enforceSchema=False)
+    fields = [
+        StructField(field.name, StringType()) if field.name.lower() in text_columns else field
+        for field in reader.csv(path, inferSchema=True).schema
+    ]
+    return reader.csv(path, StructType(fields))

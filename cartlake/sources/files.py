@@ -32,11 +32,6 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder))
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at `path`, or that of the largest file in the folder at `path`."""
-    return max((entry.getLen() for entry in _entries(spark, path)), default=0)
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be found half written."""
     file_system, location = locate(spark, path)

@@ -9,6 +9,7 @@ from cartlake.functions.names import quoted
 from cartlake.functions.parsing import FORMATS, NUMBER_TYPES
 from cartlake.sources.catalog import Table
 from cartlake.sources.delimited import export_dialect
+from cartlake.sources.scratch import scratch_folder
 
 # Spark's CSV parser fails the whole job on a record with more fields than this.
 _PARSER_MAX_FIELDS = 20_480
@@ -32,19 +33,48 @@ def by_table(tables: Sequence[Table], value_of: Callable[[Table], Column | str |
     return F.coalesce(*(F.when(F.col("tabla") == t.name, value_of(t)) for t in tables))
 
 
-def record_fields(table: Table) -> Column:
-    """Generator of one text column per field of the table.
+def by_separator(tables: Sequence[Table], value_of: Callable[[str], Column]) -> Column:
+    """The value that belongs to the separator of a record's own table."""
+    own = by_table(tables, lambda table: table.separator)
+    separators = sorted({table.separator for table in tables})
+    return F.coalesce(*(F.when(own == each, value_of(each)) for each in separators))
 
-    Missing and empty fields are null and extra ones are dropped. Being a generator, it parses each
-    record once: Spark would copy a plain `from_csv` into every filter that uses one of its fields.
-    """
+
+def stored_by_table(records: DataFrame) -> DataFrame:
+    """Compute records once, into a folder per table, so that each table's reader skips the rest."""
+    spark = records.sparkSession
+    path = f"{scratch_folder(spark, 'records')}/rows"
+    records.write.partitionBy("tabla").parquet(path)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
+def ends_inside_quotes(text: Column, tables: Sequence[Table]) -> Column:
+    """Whether a record's text stops in the middle of a quoted field."""
+
+    def is_open(separator: str) -> Column:
+        return text.rlike(rf"(?s)\A(?:{field_pattern(separator)}{separator})*+{OPEN_FIELD}\z")
+
+    return by_separator(tables, is_open)
+
+
+def parsed_record(table: Table) -> Column:
+    """A struct of the table's fields as text, null if missing or empty. Extra ones are dropped."""
     schema = ", ".join(f"{quoted(name)} string" for name in table.columns)
     field = field_pattern(table.separator) + table.separator
     own_fields = rf"(?s)\A(?>{field}){{{len(table.columns)}}}"
     may_overflow = (F.octet_length("texto") >= _PARSER_MAX_FIELDS) & (excess_fields([table]) > 0)
     without_extras = F.when(may_overflow, F.regexp_substr("texto", F.lit(own_fields)))
     text = F.coalesce(without_extras, "texto")
-    return F.inline(F.array(F.from_csv(text, schema, export_dialect(table).field_options)))
+    return F.from_csv(text, schema, export_dialect(table).field_options)
+
+
+def record_fields(table: Table) -> Column:
+    """Generator of the columns of the `parsed_record`.
+
+    Being a generator, it parses each record once: Spark would copy a plain `from_csv` into every
+    filter that uses one of its fields.
+    """
+    return F.inline(F.array(parsed_record(table)))
 
 
 def written_fields(tables: Sequence[Table]) -> Column:
@@ -56,9 +86,7 @@ def written_fields(tables: Sequence[Table]) -> Column:
         has_quotes = F.col("texto").contains('"')
         return F.when(has_quotes, with_quotes).otherwise(F.split("texto", separator))
 
-    own = by_table(tables, lambda table: table.separator)
-    separators = sorted({table.separator for table in tables})
-    return F.coalesce(*(F.when(own == each, split_at(each)) for each in separators))
+    return by_separator(tables, split_at)
 
 
 def column_count(tables: Sequence[Table]) -> Column:

@@ -16,6 +16,7 @@ from cartlake.sources.catalog import (
     CARTS,
     CLIENT_CHANGES,
     CLIENTS,
+    ERASURE_REQUESTS,
     EXPORT_DATE,
     EXPORT_RECORDS,
     PAYMENT_METHODS,
@@ -163,6 +164,13 @@ class _Generator:
         cart = {"id": cart_id} if operation == "D" else self.cart_core(cart_id)
         return cart | {"operacion": operation}
 
+    def erasure_requests(self) -> Rows:
+        """Requests of a client who asks twice, of unknown and cartless ones, and of nobody."""
+        clients = enumerate([1, 7, 7, 12, 41, 43, 50, 999, None])
+        return self.with_copies(
+            [{"id_solicitud": n, "id_cliente": who, "momento_unix": 100 - n} for n, who in clients]
+        )
+
     def damaged(self, fields: list[str]) -> list[str]:
         """Sound fields most of the time, otherwise with one kind of damage."""
         first, second, *rest = fields
@@ -218,10 +226,11 @@ def export_rows(tables: dict[Table, Rows]) -> Rows:
 
 
 def awkward_tables(seed: int = 1) -> dict[Table, Rows]:
-    """The rows of all ten tables."""
+    """The rows of all eleven tables."""
     make = _Generator(seed)
     return make.source_tables(CART_IDS) | {
         CART_CHANGES: make.changes([make.cart_change() for _ in range(240)]),
         CLIENT_CHANGES: make.changes([make.client_core(make.key(44) or 2) for _ in range(90)]),
         EXPORT_RECORDS: make.export_records(),
+        ERASURE_REQUESTS: make.erasure_requests(),
     }

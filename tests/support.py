@@ -17,6 +17,7 @@ from cartlake.operators.skew import HOT_ROWS_SETTING
 from cartlake.sources.catalog import (
     CART_CHANGES,
     CLIENT_CHANGES,
+    ERASURE_REQUESTS,
     EXPORT_RECORDS,
     SOURCE_TABLES,
     Table,
@@ -24,7 +25,7 @@ from cartlake.sources.catalog import (
 from cartlake.sources.files import write_marker
 from cartlake.statements import statement
 
-ALL_TABLES = (*SOURCE_TABLES, CART_CHANGES, CLIENT_CHANGES, EXPORT_RECORDS)
+ALL_TABLES = (*SOURCE_TABLES, CART_CHANGES, CLIENT_CHANGES, EXPORT_RECORDS, ERASURE_REQUESTS)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -55,7 +56,10 @@ def stop_before_commit(pattern: str) -> Iterator[None]:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{scale}"
 
 
 def cramped_session(spark: SparkSession) -> SparkSession:

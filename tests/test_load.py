@@ -1,15 +1,24 @@
 """From exports to zones. All records are made up, and their damage is deliberate."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cartlake.cli import main
-from cartlake.plans.load.discovery import discover_layouts, trusted_with_inferred_schema
+from cartlake.plans.load.discovery import (
+    discover_layouts,
+    run_trusted_stage,
+    trusted_with_inferred_schema,
+)
 from cartlake.plans.load.pipeline import Load, Zones, read_quarantine, zone_row_counts
+from cartlake.plans.load.raw_zone import write_raw_zone
+from cartlake.plans.load.replay import quarantine_replay, replay_quarantine
 from cartlake.plans.load.validation import check_records
 from cartlake.sources.catalog import (
     ARTICLES,
+    CAMPAIGNS,
+    CART_STATES,
     CARTS,
     EXPORT_RECORDS,
     PAYMENT_STATES,
@@ -129,6 +138,87 @@ def test_files_of_one_table_must_share_their_header(spark):
         discover_layouts(headers[0].union(headers[1]))
 
 
+@pytest.mark.parametrize("header", ["id;nota", "1;Pago;", "id;estado;estado"])
+def test_an_unusable_header_stops_the_load(spark, header):
+    with pytest.raises(ValueError, match="header of estados_pago"):
+        discover_layouts(records_of(spark, PAYMENT_STATES, [header], 0))
+
+
+def test_columns_are_found_by_name_and_text_keeps_its_zeros(spark, tmp_path):
+    def backwards(table: Table) -> Table:
+        return Table(table.name, dict(reversed(table.core.items())), separator=table.separator)
+
+    tables = {
+        backwards(CARTS): [{"id": 1, "id_cliente": 777, "id_campania": 5, "estado_pago": 2}],
+        backwards(CAMPAIGNS): [{"id": 5, "campania": "007"}, {"id": 5, "campania": "8"}],
+        backwards(PAYMENT_STATES): [{"id": 2, "estado": "Pago"}, {"estado": "3"}],
+    }
+    data_dir = write_shop(tmp_path, {EXPORT_RECORDS: export_rows(tables)})
+    wide = trusted_with_inferred_schema(spark, data_dir, str(tmp_path / "zones"))
+    shown = wide.select("id", "id_cliente", "campania", "estado_shestp")
+    assert tuples(shown) == [(1, 777, "007", "Pago")]
+    rejected = read_quarantine(spark, Zones.under(str(tmp_path / "zones")))
+    assert tuples(rejected.select("texto", "verdict")) == [("3;", "no_id"), ("8,5", "conflict")]
+
+
+def test_a_replay_releases_what_can_be_mended_once_even_if_it_stops(spark, tmp_path):
+    tables = {
+        CARTS: [
+            {"id": 1, "id_articulo_ppal": 7},
+            {"id": 2, "monto": "10,5", "fecha_unix": "2/1/1970", "hermes": "yes", "courier": "a;b"},
+            {"id": 3, "fecha_unix": "30/2/2023"},
+            {"id": 4, "monto": "1,000,5"},
+            {"id": 5, "cantidad": "1,0"},
+            {"monto": "1,5"},
+        ],
+        ARTICLES: [
+            {"id": 7, "rubro": "first", "precio": "9,5"},
+            {"id": "07", "rubro": "second", "precio": "9,5"},
+            {"id": 8, "rubro": "mendable", "regalia": "x"},
+            {"id": 8, "rubro": "accepted"},
+        ],
+    }
+    data_dir = write_shop(tmp_path / "data", {EXPORT_RECORDS: export_rows(tables)})
+    replay = partial(quarantine_replay, spark, data_dir, str(tmp_path / "zones"), "monday")
+    zones = Zones.under(str(tmp_path / "zones"))
+    Load(read_table(spark, data_dir, EXPORT_RECORDS), zones, "monday").run()
+    stopping = StoppingLoad(records_of(spark, CARTS, []), zones, "monday")
+    stopping.stop_at = zones.quarantine
+    with pytest.raises(Interrupted):
+        replay_quarantine(stopping)
+
+    assert tuples(replay().selectExpr("id", "monto", "string(fecha)", "courier", "rubro")) == [
+        (1, None, None, None, "first"),
+        (2, 10.5, "1970-01-02", "A;B", None),
+    ]
+    assert tuples(zone_row_counts(spark, zones).where("n_rows > 0 AND zone_name != 'trusted'")) == [
+        ("raw", "articulos", 2),
+        ("raw", "carritos", 2),
+        ("rejected", "articulos", 2),
+        ("rejected", "carritos", 4),
+    ]
+    finished = file_stamps(tmp_path)
+    replay()
+    assert file_stamps(tmp_path) == finished
+
+
+def test_the_trusted_stage_runs_alone_with_a_null_limit_of_its_own(spark, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "estado": 1, "cupon": "007" if n == 0 else None} for n in range(4)],
+        CART_STATES: [{"id": 1, "nota": "only note"}],
+    }
+    data_dir, zones = write_shop(tmp_path / "data", tables), Zones.under(str(tmp_path))
+    write_raw_zone(spark, zones.raw, partial(read_table, spark, data_dir))
+    raw_files, result = file_stamps(Path(zones.raw)), str(tmp_path / "result")
+
+    main(["trust", zones.raw, zones.trusted, "--null-limit-pct", "80", "--result", result])
+    shown = spark.read.parquet(result).select("cupon", "descuento", "nota_shest", "nota_shcam")
+    assert tuples(shown.distinct()) == [(c, None, "only note", None) for c in ("007", None)]
+    run_trusted_stage(spark, zones.raw, zones.trusted)
+    assert "cupon" not in spark.read.parquet(zones.trusted).columns
+    assert file_stamps(Path(zones.raw)) == raw_files
+
+
 def test_csv_files_give_the_same_reports_as_their_tables(spark, awkward_dir, tmp_path):
     tables = {table: awkward_tables()[table] for table in SOURCE_TABLES}
     lines = export_rows(tables)
