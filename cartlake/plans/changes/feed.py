@@ -25,6 +25,14 @@ def deliveries(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield number, changes.where(F.col("lote") == number)
 
 
+def content_name(rows: DataFrame) -> str:
+    """A name for a commit that is the same for the same rows, in any order, and for no others."""
+    # Spark's hash skips nulls, so each column also says whether it is one.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def as_exported(rows: DataFrame) -> DataFrame:
     """Give rows of the original export the null version, which precedes every change."""
     return rows.withColumns(dict.fromkeys(VERSION, F.lit(None).cast("bigint")))

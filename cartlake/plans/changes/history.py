@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.asof import asof_join
 from cartlake.operators.ordered import first_after, last_before, scan_groups, sum_before
 from cartlake.operators.ranking import top_per_group
+from cartlake.plans.changes.erased import ErasedClients
 from cartlake.plans.changes.feed import VERSION, as_exported, deliveries, is_delete
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
@@ -25,6 +26,7 @@ class ClientHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.states = KeyedTable(spark, folder, ["id", "momento_unix"])
+        self.erased = ErasedClients(spark, folder)
 
     def create(self, clients: DataFrame) -> None:
         """Store each exported client as its first version, unless that has been done."""
@@ -37,12 +39,17 @@ class ClientHistory:
 
         def renumbered() -> DataFrame:
             columns = ["id", *VERSION, *TRACKED]
-            known = self.states.find(changes).select(*columns).unionByName(changes.select(*columns))
+            arrived = self.erased.without(changes.select(*columns))
+            known = self.states.find(changes).select(*columns).unionByName(arrived)
             states = top_per_group(known, self.states.keys, [F.desc("id_novedad")], 1)
             return _with_versions(materialize(states.drop("rank")))
 
         self.states.merge(name, renumbered)
 
+    def erase(self, requests: DataFrame) -> None:
+        """Remove every trace of the clients that erasure requests name, and take in no more."""
+        self.states.redact(self.erased.add(requests), self.erased.without)
+
     def read(self) -> DataFrame:
         """The versions. `from_unix` is null for the exported one, `to_unix` for the current one."""
         versions = self.states.read().where(F.col("version_no").isNotNull())
@@ -67,15 +74,20 @@ def _with_versions(states: DataFrame) -> DataFrame:
     return scanned.select(*states.columns, number.alias("version_no"), "to_unix")
 
 
-@job
-def client_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the stored client history delivery by delivery, and return all its versions."""
+def stored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> ClientHistory:
+    """The history in `output_dir`, after merging whatever deliveries it still lacked."""
     shop = Shop(spark, data_dir)
     history = ClientHistory(spark, output_folder(spark, output_dir, "history"))
     history.create(shop.raw(CLIENTS))
     for number, changes in deliveries(shop.raw(CLIENT_CHANGES)):
         history.apply(str(number), changes)
-    return history.read()
+    return history
+
+
+@job
+def client_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the stored client history delivery by delivery, and return all its versions."""
+    return stored_history(spark, data_dir, output_dir).read()
 
 
 @job

@@ -8,17 +8,26 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import month_label, utc_date
 from cartlake.functions.money import money_sum
 from cartlake.operators.frames import literal_rows, within_range
-from cartlake.plans.changes.feed import is_delete, last_changes
+from cartlake.plans.changes.feed import (
+    VERSION,
+    content_name,
+    is_delete,
+    last_changes,
+    newer_changes,
+)
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CARTS
+from cartlake.sources.commits import KeyedTable
 from cartlake.sources.files import exists, write_marker
 from cartlake.sources.scratch import materialize, output_folder, scratch_scope
 from cartlake.sources.tables import read_table
 
 MONTH = "cart_month"
 NO_MONTH = "none"
-# Inside the table's folder, where the underscore hides it from readers.
+# Inside the table's folder, where the underscore hides them from readers.
 _STAGED = "_staged/carts"
+_VERSIONS = "_versions"
+_VERSION_SCHEMA = "id bigint, momento_unix bigint, id_novedad bigint"
 
 
 def _with_month(carts: DataFrame) -> DataFrame:
@@ -26,12 +35,15 @@ def _with_month(carts: DataFrame) -> DataFrame:
     return carts.select(*CARTS.core, month.alias(MONTH))
 
 
+def _write(carts: DataFrame, path: str, overwrite_mode: str) -> None:
+    """Each month is gathered first, in as many pieces as its size calls for, to keep files few."""
+    writer = carts.hint("rebalance", MONTH).write.option("partitionOverwriteMode", overwrite_mode)
+    writer.mode("overwrite").parquet(path, partitionBy=MONTH)
+
+
 def write_months(raw_carts: DataFrame, path: str) -> None:
     """Store each cart's core columns once, in the folder of its UTC month."""
-    carts = _with_month(raw_carts.select(*CARTS.core).distinct())
-    carts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=MONTH
-    )
+    _write(_with_month(raw_carts.select(*CARTS.core).distinct()), path, "static")
 
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
@@ -51,8 +63,7 @@ def _swap_in(spark: SparkSession, path: str) -> None:
     if not exists(spark, f"{folder}/_READY") or exists(spark, f"{folder}/_SWAPPED"):
         return
     staged = read_months(spark, folder)
-    writer = staged.dropna(subset="id").write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path, partitionBy=MONTH)
+    _write(staged.dropna(subset="id"), path, "dynamic")
     # A dynamic overwrite replaces only the months for which it has rows.
     sizes = staged.groupBy(MONTH).agg(F.count("id").alias("carts"))
     for month, _ in sizes.where(F.col("carts") == 0).collect():
@@ -60,8 +71,19 @@ def _swap_in(spark: SparkSession, path: str) -> None:
     write_marker(spark, f"{folder}/_SWAPPED")
 
 
+def _standing_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Each cart's last change, unless an earlier refresh has seen a later one.
+
+    Versions are noted before they are applied and stay standing, so a refresh can be run again.
+    """
+    versions = KeyedTable(changes.sparkSession, f"{path}/{_VERSIONS}", ["id"], _VERSION_SCHEMA)
+    stamps = changes.select("id", *VERSION)
+    versions.merge(content_name(stamps), lambda: newer_changes(stamps, versions).drop("stored"))
+    return last_changes(changes).join(versions.find(changes), stamps.columns, "left_semi")
+
+
 def refresh_months(changes: DataFrame, path: str) -> list[str]:
-    """Apply each cart's last change and return the months that were rewritten.
+    """Apply each cart's last change, whenever it arrives, and return the rewritten months.
 
     Those are the months that a changed cart leaves, stays in or enters. Finding them reads only
     the stored ids in the range of the changed ones, and the files of other months stay as they are.
@@ -73,7 +95,7 @@ def refresh_months(changes: DataFrame, path: str) -> list[str]:
     _swap_in(spark, path)
     stored = read_months(spark, path)
     with scratch_scope():
-        last = materialize(last_changes(changes))
+        last = materialize(_standing_changes(changes, path))
         changed, incoming = last.select("id"), _with_month(last.where(~is_delete()))
         leaving = stored.where(within_range(changed, "id")).join(changed, "id", "left_semi")
         months = leaving.unionByName(incoming).select(MONTH).distinct()

@@ -1,11 +1,24 @@
 """A stored wide table that takes in cart and client changes instead of being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_concurrently
+from cartlake.operators.sieve import sift
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.star import attach_dimension, place_columns
-from cartlake.plans.changes.feed import VERSION, as_exported, deliveries, is_delete, newer_changes
+from cartlake.plans.changes.erased import REQUESTED, ErasedClients
+from cartlake.plans.changes.feed import (
+    VERSION,
+    as_exported,
+    content_name,
+    deliveries,
+    is_delete,
+    newer_changes,
+)
+from cartlake.plans.reports.definitions import all_reports, open_wide_table
 from cartlake.plans.trusted.cleaning import (
     clean_rows,
     normalize_carts,
@@ -23,12 +36,14 @@ from cartlake.sources.catalog import (
     Table,
     relation_to,
 )
-from cartlake.sources.commits import REMOVED, KeyedTable
+from cartlake.sources.commits import FIRST_COMMIT, REMOVED, AppendTable, KeyedTable
 from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import Tables, read_table, read_tables
 
 # Cart columns that the client fills, each with the flag saying that the cart had no value itself.
 FILLED_FLAGS = {"email": "email_from_client", "provincia": "provincia_from_client"}
+_REPORTS_SCHEMA = """
+    lote int, report string, rank bigint, label string, measure double, porcentaje double"""
 
 
 def _with_filled_flags(carts: DataFrame) -> DataFrame:
@@ -45,6 +60,8 @@ class TrustedStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
+        self.erased = ErasedClients(spark, folder)
         self.wide = KeyedTable(spark, f"{folder}/wide", ["id"])
         self.dimensions = {t: KeyedTable(spark, f"{folder}/{t.name}", ["id"]) for t in DIMENSIONS}
 
@@ -70,7 +87,7 @@ class TrustedStore:
         def changed_carts() -> DataFrame:
             fresh = newer_changes(changes, self.wide)
             carts = fresh.select(*CARTS.core, *VERSION, is_delete().alias(REMOVED))
-            carts = _with_filled_flags(normalize_carts(carts))
+            carts = self._anonymous_carts(_with_filled_flags(normalize_carts(carts)))
             return widen_batch(carts, self._current_dimensions(), changes)
 
         self.wide.merge(f"carts-{name}", changed_carts)
@@ -80,30 +97,60 @@ class TrustedStore:
         clients = self.dimensions[CLIENTS]
 
         def changed_clients() -> DataFrame:
-            fresh = newer_changes(changes, clients).select(*CLIENTS.core, *VERSION)
-            return normalize_clients(fresh)
+            fresh = newer_changes(self.erased.without(changes), clients)
+            return normalize_clients(fresh.select(*CLIENTS.core, *VERSION))
 
         clients.merge(name, changed_clients)
         self.wide.merge(f"clients-{name}", lambda: self._carts_of(clients.read_commit(name)))
 
+    def erase(self, requests: DataFrame) -> None:
+        """Remove the personal data of the clients that erasure requests name, from every file."""
+        name = self.erased.add(requests)
+        self.dimensions[CLIENTS].redact(name, self._anonymous_clients)
+        self.wide.redact(name, self._anonymous_carts)
+
     def _current_dimensions(self) -> Tables:
         return {table: stored.read().drop(*VERSION) for table, stored in self.dimensions.items()}
 
+    def _client_columns(self) -> list[str]:
+        """The wide table's columns that come from the client alone, its id first."""
+        relation = relation_to(CLIENTS)
+        own = self.dimensions[CLIENTS].read_commit(FIRST_COMMIT).drop(*VERSION, REMOVED).columns
+        placed = place_columns(["id", *FILLED_FLAGS], own, relation.suffix, relation.fills)
+        return list(placed.added)
+
     def _carts_of(self, changed: DataFrame) -> DataFrame:
         """The stored carts of changed clients, stripped of the old client and given the current."""
         relation = relation_to(CLIENTS)
         clients = materialize(self.dimensions[CLIENTS].find(changed).drop(*VERSION, REMOVED))
-        client_columns = place_columns(
-            ["id", *FILLED_FLAGS], clients.columns, relation.suffix, relation.fills
-        ).added
         own = {name: F.when(~F.col(flag), F.col(name)) for name, flag in FILLED_FLAGS.items()}
-        bare = self.wide.read().drop(*client_columns).withColumns(own)
+        bare = self.wide.read().drop(*self._client_columns()).withColumns(own)
+        if not fits_broadcast(clients):
+            named = clients.select(F.col("id").alias(relation.key))
+            bare = sift(bare, named, [relation.key]).suspects
         return attach_dimension(
             bare, clients, relation.key, relation.suffix, relation.fills, how="inner"
         )
 
-
-def _created_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrustedStore:
+    def _anonymous_clients(self, clients: DataFrame) -> DataFrame:
+        """Stored clients, of whom the erased ones keep only their id."""
+        personal = clients.drop("id", *VERSION, REMOVED).columns
+        cleared = {name: F.when(F.isnull(REQUESTED), F.col(name)) for name in personal}
+        return self.erased.mark(clients, "id").withColumns(cleared).drop(REQUESTED)
+
+    def _anonymous_carts(self, carts: DataFrame) -> DataFrame:
+        """Carts, of which those of erased clients lose their e-mail and what the client gave."""
+        _, *from_client = self._client_columns()
+        stays = F.isnull(REQUESTED)
+        personal = [name for name in ("email", *from_client) if name in carts.columns]
+        cleared = {name: F.when(stays, F.col(name)) for name in personal}
+        province = F.when(stays | ~F.col(FILLED_FLAGS["provincia"]), F.col("provincia"))
+        marked = self.erased.mark(carts, "id_cliente")
+        return marked.withColumns(cleared | {"provincia": province}).drop(REQUESTED)
+
+
+def created_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrustedStore:
+    """The store in `output_dir`, which is made from the data folder's tables if it is missing."""
     trusted = TrustedStore(spark, output_folder(spark, output_dir, "trusted-store"))
     trusted.create(read_tables(spark, data_dir))
     return trusted
@@ -114,7 +161,7 @@ def trusted_cart_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each delivery of cart changes into the stored wide table, and show the result."""
-    trusted = _created_store(spark, data_dir, output_dir)
+    trusted = created_store(spark, data_dir, output_dir)
     for number, changes in deliveries(read_table(spark, data_dir, CART_CHANGES)):
         trusted.apply_cart_changes(str(number), changes)
     labels = ["provincia", "campania", "estado_shestp"]
@@ -130,12 +177,38 @@ def trusted_client_refresh(
     """Carry changed and late-arriving clients into the stored wide table, filled values included.
 
     A client's carts lie anywhere in the table, so all deliveries are applied in one pass over it.
+    A rerun applies whatever has been added to the feed since, under any delivery's number.
     """
-    trusted = _created_store(spark, data_dir, output_dir)
+    trusted = created_store(spark, data_dir, output_dir)
     changes = read_table(spark, data_dir, CLIENT_CHANGES)
-    (last_delivery,) = changes.agg(F.max("lote")).first()
-    if last_delivery is not None:
-        trusted.apply_client_changes(f"through-{last_delivery}", changes)
+    trusted.apply_client_changes(content_name(changes), changes)
     return trusted.wide.read().select(
         "id", "id_shcli", "nombre", "apellido", "sexo", "email", "provincia"
     )
+
+
+@job
+def deliveries_to_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The weekly run: merge each delivery of both feeds, and report on the table as it then stands.
+
+    A delivery's seven reports are stored once all of it is merged, so a rerun repeats neither. The
+    current carts are left available to SQL as `wide_carts`.
+    """
+    trusted = created_store(spark, data_dir, output_dir)
+    reports = AppendTable(spark, f"{trusted.folder}/reports", _REPORTS_SCHEMA)
+    carts = dict(deliveries(read_table(spark, data_dir, CART_CHANGES)))
+    clients = dict(deliveries(read_table(spark, data_dir, CLIENT_CHANGES)))
+
+    def merge_and_report(number: int) -> DataFrame:
+        if number in clients:
+            trusted.apply_client_changes(str(number), clients[number])
+        if number in carts:
+            trusted.apply_cart_changes(str(number), carts[number])
+        return all_reports(trusted.wide.read()).select(F.lit(number).alias("lote"), "*")
+
+    for number in sorted(carts.keys() | clients.keys()):
+        reports.append(str(number), partial(merge_and_report, number))
+    open_wide_table(spark, trusted.wide.path)
+    return reports.read()

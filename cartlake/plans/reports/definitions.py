@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import percentage, report_sum
 from cartlake.operators.frames import union_all
-from cartlake.operators.ranking import greatest_first, top_rows
+from cartlake.operators.ranking import greatest_first, top_per_group, top_rows
 from cartlake.sources.catalog import PAID_LABEL
+from cartlake.sources.commits import read_current
 
 # The name under which SQL finds the wide table.
 WIDE_VIEW = "wide_carts"
 TOP_COUNT = 10
 TOP_METHODS = 5
+# The column by which each of the grouped reports groups.
+GROUPED_BY = {
+    "states": "estado_shestp",
+    "methods": "formapago",
+    "campaigns": "campania",
+    "provinces": "provincia",
+    "sex": "sexo",
+}
 
 
 def _leading_groups(
@@ -55,46 +64,65 @@ def leading_provinces(carts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return _leading_groups(carts, "provincia", "usd", report_sum("monto_dls"), count)
 
 
-def _ranked_purchases(paid_carts: DataFrame, measure: str) -> DataFrame:
+def _purchase_report(name: str, paid_carts: DataFrame, measure: str) -> DataFrame:
     buyer = F.array_join(F.array("nombre", "apellido"), " ", null_replacement="")
     purchases = paid_carts.select("id", buyer.alias("label"), F.col(measure).alias("measure"))
-    return top_rows(purchases, greatest_first("measure", "id", "label"), TOP_COUNT)
+    return top_rows(purchases, greatest_first("measure", "id", "label"), TOP_COUNT).select(
+        F.lit(name).alias("report"),
+        "rank",
+        "label",
+        F.col("measure").cast("double"),
+        F.lit(None).cast("double").alias("porcentaje"),
+    )
 
 
-def _ranked_groups(groups: DataFrame) -> DataFrame:
-    """Number the lines of a grouped report, whose first two columns are its label and measure."""
-    lines = groups.toDF("label", "measure", *groups.columns[2:])
-    order = Window.orderBy(*greatest_first("measure", "label"))
-    return lines.withColumn("rank", F.row_number().over(order))
+def _grouped_reports(wide: DataFrame) -> DataFrame:
+    """The five reports that group the carts, from one pass over them."""
+    labels = list(GROUPED_BY.values())
+    name = F.coalesce(*(F.when(F.grouping(by) == 0, report) for report, by in GROUPED_BY.items()))
+    totals = wide.groupingSets([[label] for label in labels], *labels).agg(
+        name.alias("report"),
+        F.count("*").cast("double").alias("carts"),
+        report_sum("monto_dls").alias("usd"),
+        report_sum(F.when(F.col("is_paid"), F.col("monto_dls"))).alias("paid_usd"),
+    )
+    report = F.col("report")
+    measure = F.when(report == "campaigns", F.col("paid_usd")).when(
+        report == "provinces", F.col("usd")
+    )
+    label = F.coalesce(*labels)
+    # Each line of the two reports that are shown whole is a contest of its own, so none is cut.
+    lines = totals.select(
+        report,
+        label.alias("label"),
+        measure.otherwise(F.col("carts")).alias("measure"),
+        F.when(report.isin("states", "sex"), label).alias("contest"),
+    )
+    order, own_report = greatest_first("measure", "label"), Window.partitionBy(report)
+    share = F.when(report == "states", percentage("measure", F.sum("measure").over(own_report)))
+    ranked = top_per_group(lines, ["report", "contest"], order, TOP_COUNT).select(
+        report,
+        F.row_number().over(own_report.orderBy(*order)).cast("bigint").alias("rank"),
+        "label",
+        "measure",
+        share.alias("porcentaje"),
+    )
+    return ranked.where((report != "methods") | (F.col("rank") <= TOP_METHODS))
 
 
 def all_reports(wide: DataFrame) -> DataFrame:
-    """The lines of all seven reports as one table. Each report reads only the columns it needs."""
-    wide = wide.withColumn("carts", F.lit(1))
-    paid = wide.where(F.col("estado_shestp") == PAID_LABEL)
-    reports = {
-        "states": _ranked_groups(state_shares(wide)),
-        "amount": _ranked_purchases(paid, "monto"),
-        "quantity": _ranked_purchases(paid, "cantidad"),
-        "methods": _ranked_groups(leading_methods(wide)),
-        "campaigns": _ranked_groups(leading_campaigns(paid)),
-        "provinces": _ranked_groups(leading_provinces(wide)),
-        "sex": _ranked_groups(sex_counts(wide)),
-    }
-    return union_all(
-        lines.select(
-            F.lit(name).alias("report"),
-            F.col("rank").cast("bigint"),
-            "label",
-            F.col("measure").cast("double"),
-            "porcentaje" if name == "states" else F.lit(None).cast("double").alias("porcentaje"),
-        )
-        for name, lines in reports.items()
-    )
+    """The lines of all seven reports as one table, from three scans of a few columns each."""
+    is_paid = F.col("estado_shestp") == PAID_LABEL
+    amount = _purchase_report("amount", wide.where(is_paid), "monto")
+    quantity = _purchase_report("quantity", wide.where(is_paid), "cantidad")
+    return union_all([_grouped_reports(wide.withColumn("is_paid", is_paid)), amount, quantity])
 
 
 def open_wide_table(spark: SparkSession, path: str, view: str = WIDE_VIEW) -> DataFrame:
-    """Read the stored wide table and make it available to SQL as `view`."""
-    wide = spark.read.parquet(path)
+    """Read the stored wide table and make it available to SQL as `view`.
+
+    Of a table that deliveries or a stream keep up to date, only the current carts are read.
+    """
+    wide = read_current(spark, path, ["id"])
     wide.createOrReplaceTempView(view)
     return wide

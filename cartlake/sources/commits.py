@@ -6,20 +6,23 @@ done. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartlake.functions.names import quoted
-from cartlake.operators.frames import no_rows, within_range
+from cartlake.operators.frames import no_rows, union_all, within_range
+from cartlake.operators.sieve import sift
 from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.skew import lookup
-from cartlake.sources.files import count_entries, list_names, write_marker
-from cartlake.sources.scratch import scratch_scope
+from cartlake.sources.files import count_entries, exists, list_names, write_marker
+from cartlake.sources.scratch import materialize, scratch_scope, store
 
 REMOVED = "removed"
+FIRST_COMMIT = "start"
 
 
 class Commit(NamedTuple):
@@ -66,6 +69,26 @@ class AppendTable:
             raise FileNotFoundError(f"{self.path} has no commit named {name}")
         return self._scan(commits).drop("commit")
 
+    def redact(self, name: str, clear: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass every stored row through `clear`, superseded ones too, unless `name` is done.
+
+        The current rows are committed anew first, so a stop can damage only superseded commits.
+        """
+        self.replace(name, lambda: clear(self._whole_rows()))
+        done = f"{self.path}/_redacted/{name}"
+        if exists(self.spark, done):
+            return
+        for commit in takewhile(lambda commit: commit.name != name, self._commits):
+            if exists(self.spark, self._folder(commit)):
+                with scratch_scope():
+                    cleared = materialize(clear(self._scan([commit]).drop("commit")))
+                    store(cleared, self._folder(commit))
+        write_marker(self.spark, done)
+
+    def _whole_rows(self) -> DataFrame:
+        """What a full commit must hold to stand for all the live ones."""
+        return self.read()
+
     def _commit(self, name: str, kind: str, compute: Callable[[], DataFrame]) -> None:
         if any(commit.name == name for commit in self._commits):
             return
@@ -125,7 +148,7 @@ class KeyedTable(AppendTable):
     def create(self, compute: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless it exists already."""
         if not self.exists():
-            self._write_whole("start", lambda: compute().withColumn(REMOVED, F.lit(False)))
+            self._write_whole(FIRST_COMMIT, lambda: compute().withColumn(REMOVED, F.lit(False)))
 
     def merge(self, name: str, compute: Callable[[], DataFrame]) -> None:
         """Commit changed rows, at most one per key, unless a commit of this name exists.
@@ -140,12 +163,11 @@ class KeyedTable(AppendTable):
         """The table's current rows."""
         return self._newest_rows().where(~F.col(REMOVED)).drop(REMOVED)
 
-    def find(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
+    def find(self, wanted: DataFrame) -> DataFrame:
         """The newest rows, removed ones too, whose first key column has a value in `wanted`.
 
         Whole copies of the table are sorted by key, so Parquet skips what lies outside the range
         of those values. Changes mostly concern recent ids, which makes that most of the table.
-        `among` narrows the scan further; once true of a key's row, it must be true of later ones.
         """
         if not self.exists():
             return self._newest_rows()
@@ -153,16 +175,14 @@ class KeyedTable(AppendTable):
         stored = self._scan(self._live())
         if not fits_broadcast(stored):
             stored = stored.where(within_range(wanted, key))
-        if among is not None:
-            stored = stored.where(among)
         values = wanted.select(key).distinct()
         # Only a part of the key can be shared by many rows, and so need salting.
         join = lookup if len(self.keys) > 1 else DataFrame.join
         return self._newest_of(join(stored, values, key, "left_semi"))
 
-    def read_matching(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
         """Like `find`, but without the removed rows."""
-        return self.find(wanted, among).where(~F.col(REMOVED)).drop(REMOVED)
+        return self.find(wanted).where(~F.col(REMOVED)).drop(REMOVED)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in self._stored_schema()}
@@ -176,6 +196,9 @@ class KeyedTable(AppendTable):
     def _write_whole(self, name: str, compute: Callable[[], DataFrame]) -> None:
         self.replace(name, lambda: compute().sortWithinPartitions(*self.keys))
 
+    def _whole_rows(self) -> DataFrame:
+        return self._newest_rows().sortWithinPartitions(*self.keys)
+
     def _newest_of(self, stored: DataFrame) -> DataFrame:
         # A key has at most one row per commit, so these groups are small.
         newest = F.max("commit").over(Window.partitionBy(*self.keys))
@@ -191,8 +214,18 @@ class KeyedTable(AppendTable):
         changed = changes.select(F.struct(*self.keys).alias("_key"))
         current = self._newest_of(changes)
         if not fits_broadcast(changed):
-            # Rows outside the range of the changed keys are spared the shuffle.
+            # Rows outside the range of the changed keys, and those sifted out, are not shuffled.
             at_risk = F.coalesce(within_range(changes, self.keys[0]), F.lit(True))
-            base, current = base.where(at_risk), base.where(~at_risk).unionByName(current)
+            suspects, others = sift(base.where(at_risk), changes, self.keys)
+            base, current = suspects, union_all([others, base.where(~at_risk), current])
         untouched = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
         return untouched.unionByName(current)
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows at `path`, be it plain Parquet, an `AppendTable` or a `KeyedTable` with `keys`."""
+    table = AppendTable(spark, path)
+    if not table.exists():
+        return spark.read.parquet(path)
+    rows = table.read()
+    return KeyedTable(spark, path, keys).read() if REMOVED in rows.columns else rows

@@ -3,24 +3,31 @@
 import shutil
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from cartlake.cli import main
 from cartlake.functions.dates import DAY_SECONDS
+from cartlake.plans.changes.erasure import client_erasure
 from cartlake.plans.changes.history import client_history
 from cartlake.plans.changes.monthly_store import read_months, refresh_months, write_months
 from cartlake.plans.changes.running_totals import campaign_totals_incremental
 from cartlake.plans.changes.trusted_store import (
     TrustedStore,
+    deliveries_to_reports,
     trusted_cart_upsert,
     trusted_client_refresh,
 )
-from cartlake.sources.catalog import CART_CHANGES, CARTS, CLIENT_CHANGES, CLIENTS
+from cartlake.sources.catalog import CART_CHANGES, CARTS, CLIENT_CHANGES, CLIENTS, ERASURE_REQUESTS
 from cartlake.sources.files import write_marker
 from cartlake.sources.tables import read_table, read_tables
+from cartlake.statements import statement
+from tests.awkward_shop import awkward_tables
 from tests.support import (
     Interrupted,
     assert_matches_statement,
     file_stamps,
+    query,
     stop_before_commit,
     tuples,
     write_shop,
@@ -118,3 +125,89 @@ def test_a_month_lost_in_an_unfinished_swap_is_restored_by_the_next_refresh(spar
 
     refresh_months(changes.where("lote = 2"), str(months))
     assert tuples(read_months(spark, str(months)).select("id", "cart_month")) == [(3, "1970-01")]
+
+
+def test_an_older_update_in_a_later_refresh_revives_nothing_and_files_stay_few(cramped, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "fecha_unix": n * DAY_SECONDS} for n in range(90)],
+        CART_CHANGES: [change(1, 1, 9, operacion="D", id=1), change(2, 2, 8, operacion="U", id=1)],
+    }
+    data_dir, months = write_shop(tmp_path / "data", tables), tmp_path / "months"
+    changes = read_table(cramped, data_dir, CART_CHANGES)
+    write_months(read_table(cramped, data_dir, CARTS), str(months))
+    rewritten = [refresh_months(changes.where(f"lote = {n}"), str(months)) for n in (1, 2)]
+    assert rewritten == [["1970-01"], []]
+    assert read_months(cramped, str(months)).count() == 89
+    assert len(list(months.glob("cart_month=*/*.parquet"))) == 3
+
+
+def test_a_late_delivery_with_a_lower_number_is_applied_by_a_rerun(spark, tmp_path):
+    tables = {CARTS: [{"id": 1, "id_cliente": 7}], CLIENTS: [{"id": 7, "nombre": "old"}]}
+    feed = [change(1, 2, 10, id=8, nombre="other"), change(2, 1, 20, id=7, nombre="new")]
+    names = []
+    for count in (1, 2):
+        data_dir = write_shop(tmp_path / str(count), tables | {CLIENT_CHANGES: feed[:count]})
+        refreshed = trusted_client_refresh(spark, data_dir, str(tmp_path / "out"))
+        names += tuples(refreshed.select("nombre"))
+    assert names == [("Old",), ("New",)]
+
+
+def test_each_weekly_report_equals_a_rebuild_even_after_a_stop(spark, awkward_dir, tmp_path):
+    with stop_before_commit("wide/_commits/.*carts-2"), pytest.raises(Interrupted):
+        deliveries_to_reports(spark, awkward_dir, str(tmp_path))
+    reports, tables = deliveries_to_reports(spark, awkward_dir, str(tmp_path)), awkward_tables()
+
+    for number in (1, 2, 5):
+        so_far = {
+            feed: [row for row in tables[feed] if row["lote"] <= number]
+            for feed in (CART_CHANGES, CLIENT_CHANGES)
+        }
+        data_dir = write_shop(tmp_path / f"through-{number}", tables | so_far)
+        week = reports.where(f"lote = {number}").drop("lote")
+        assert_matches_statement(week, "current_reports", data_dir)
+
+    [current] = query(awkward_dir, f"SELECT count(*) FROM ({statement('current_carts')})")
+    assert tuples(spark.sql("SELECT count(*) FROM wide_carts")) == [current]
+    main(["report", str(tmp_path / "trusted-store/wide"), "--result", str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_statement(result, "current_reports", awkward_dir)
+
+
+def test_erased_data_is_in_no_file_and_does_not_come_back(spark, tmp_path):
+    # The personal data is made up, and all that must go has the word "secret" in it.
+    secrets = dict.fromkeys(["nombre", "apellido", "localidad", "sexo"], "secret")
+    person = secrets | {"id": 7, "email": "secret@a.example"}
+    tables = {
+        CARTS: [
+            {"id": 1, "id_cliente": 7},
+            {"id": 2, "id_cliente": 7, "email": "own.secret@a.example", "provincia": "Sur"},
+            {"id": 3, "id_cliente": 8},
+        ],
+        CLIENTS: [person | {"telefono": "secret"}, {"id": 8, "nombre": "stays", "telefono": "1"}],
+        CLIENT_CHANGES: [change(1, 1, 10, **person | {"nombre": "new secret"})],
+        ERASURE_REQUESTS: [{"id_solicitud": 1, "id_cliente": 7, "momento_unix": 5}],
+    }
+    later = {
+        CLIENT_CHANGES: [change(2, 2, 20, **person)],
+        CART_CHANGES: [change(1, 2, 20, operacion="I", id=4, id_cliente=7, email="secret@b.test")],
+    }
+    output, data_dir = tmp_path / "out", write_shop(tmp_path / "data", tables)
+    with stop_before_commit("wide/_redacted"), pytest.raises(Interrupted):
+        client_erasure(spark, data_dir, str(output))
+    client_erasure(spark, data_dir, str(output))
+    finished = file_stamps(output)
+    client_erasure(spark, data_dir, str(output))
+    assert file_stamps(output) == finished
+
+    data_dir = write_shop(tmp_path / "later", tables | later)
+    deliveries_to_reports(spark, data_dir, str(output))
+    shown = client_erasure(spark, data_dir, str(output))
+    assert tuples(shown.select("id", "nombre", "place", "requested_unix")) == [
+        (1, None, None, 5),
+        (2, None, "SUR", 5),
+        (3, "Stays", None, None),
+        (4, None, None, 5),
+        (8, "stays", None, None),
+    ]
+    for path in output.rglob("*.parquet"):
+        assert "secret" not in str(pq.ParquetFile(path).read().to_pylist()).lower(), path

@@ -1,15 +1,24 @@
 """What the reports read and shuffle, which small tables would never show in their results."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.operators.skew import SALT
-from cartlake.plans.reports.summaries import payment_state_share, top_campaigns, top_provinces
+from cartlake.plans.changes.trusted_store import created_store
+from cartlake.plans.reports.summaries import (
+    payment_state_share,
+    top_campaigns,
+    top_provinces,
+    trusted_reports,
+)
 from cartlake.plans.sales.articles import top_articles_by_province
 from cartlake.plans.trusted.wide import build_wide_table
-from cartlake.sources.catalog import CARTS
-from cartlake.sources.tables import read_tables
+from cartlake.sources.catalog import CARTS, CLIENT_CHANGES
+from cartlake.sources.tables import read_table, read_tables
 from tests.support import write_shop
 
 
@@ -63,3 +72,39 @@ def test_removing_copies_costs_a_shuffle_only_if_one_cart_has_very_many(
 def test_rankings_cut_their_rows_before_they_gather_them(spark, awkward_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(top_campaigns(spark, awkward_dir))
     assert re.search("row_number.*Partial", plan_of(top_articles_by_province(spark, awkward_dir)))
+
+
+def test_the_seven_reports_take_three_scans(spark, awkward_dir, plan_of):
+    plan = plan_of(trusted_reports(spark, awkward_dir))
+    assert len(re.findall("^Location: ", plan, re.MULTILINE)) == 3
+
+
+def test_one_pass_finds_the_crowded_keys_of_all_dimensions(cramped, awkward_dir):
+    with patch("cartlake.operators.skew.F.posexplode", wraps=F.posexplode) as counting:
+        build_wide_table(read_tables(cramped, awkward_dir))
+    assert counting.call_count == 1
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The most rows that any shuffle of a result's plan takes. Adaptive plans must be off."""
+
+    def largest(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        return max([own.get().value() if own.isDefined() else 0, *map(largest, children)])
+
+    result.collect()
+    return largest(result._jdf.queryExecution().executedPlan())
+
+
+def test_a_client_refresh_shuffles_no_untouched_cart(cramped, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "id_cliente": n % 100} for n in range(1001)],
+        CLIENT_CHANGES: [{"id_novedad": 1, "lote": 1, "momento_unix": 1, "id": 0}],
+    }
+    data_dir = write_shop(tmp_path / "data", tables)
+    changes = read_table(cramped, data_dir, CLIENT_CHANGES)
+    trusted = created_store(cramped, data_dir, str(tmp_path))
+    trusted.apply_client_changes("1", changes)
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    assert shuffled_rows(trusted._carts_of(changes)) == shuffled_rows(trusted.wide.read()) == 11
