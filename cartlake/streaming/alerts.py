@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.dates import DAY_SECONDS
+from cartlake.operators.frames import within_range
 from cartlake.operators.skew import lookup
 from cartlake.plans.changes.feed import INSERT, VERSION, is_delete
 from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES
-from cartlake.sources.commits import REMOVED, AppendTable, KeyedTable
+from cartlake.sources.commits import AppendTable
+from cartlake.sources.periods import PeriodTable, periods_in
 from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.runner import start_batches
@@ -23,46 +25,50 @@ PAYMENT_WINDOW_SECONDS = 2 * DAY_SECONDS
 
 _EVENT_SCHEMA = """id bigint, id_novedad bigint, momento_unix bigint, id_cliente bigint,
     monto_dls double, opens boolean, settles boolean"""
-_ALERT_SCHEMA = """id bigint, id_cliente bigint, deadline_unix bigint, monto_dls double,
-    standing boolean"""
+_ALERT_SCHEMA = "id bigint, id_cliente bigint, deadline_unix bigint, monto_dls double"
 
 
 class UnpaidAlerts:
     """The stored alerts, and what is needed to raise and withdraw them.
 
-    `events` keeps the changes that open or settle a cart. `alerts` has every unsettled cart, which
-    is `standing` once the `clock` has passed its deadline.
+    `events` keeps the changes that open or settle a cart, by when they happened. `alerts` keeps
+    only the unsettled carts, by deadline, and those stand whose deadline the `clock` has passed.
+    Time passing thus rewrites nothing, and a batch rewrites only the periods of its own carts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = KeyedTable(spark, f"{folder}/events", ["id", "id_novedad"], _EVENT_SCHEMA)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["id"], _ALERT_SCHEMA)
+        self.events = PeriodTable(spark, f"{folder}/events", _EVENT_SCHEMA, "momento_unix")
+        self.alerts = PeriodTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "deadline_unix")
         self.clock = AppendTable(spark, f"{folder}/clock", "now bigint")
 
     def apply(self, name: str, changes: DataFrame) -> None:
         """Take in cart changes that say whether each `opens` or `settles` its cart."""
+        arrived = materialize(changes.where(F.col("opens") | F.col("settles")))
+        periods = periods_in(arrived, "momento_unix")
+        self.events.rewrite(name, periods, lambda old: old.unionByName(arrived).distinct())
+
+        # Ids grow with time, so their range lets Parquet skip the events of older periods.
+        carts = arrived.select("id").distinct()
+        in_range = self.events.read().where(within_range(arrived, "id"))
+        events = materialize(lookup(in_range, carts, "id", "left_semi"))
+        unsettled = _judge(events).where(~F.col("settled")).drop("settled")
+        deadlines = F.col("momento_unix") + PAYMENT_WINDOW_SECONDS
+        self.alerts.rewrite(
+            name,
+            periods_in(events.where("opens"), deadlines),
+            lambda old: old.join(carts, "id", "left_anti").unionByName(unsettled),
+        )
         moments = self.clock.read().union(changes.select("momento_unix"))
         self.clock.replace(name, lambda: moments.agg(F.max("now").alias("now")))
-        self.events.merge(name, changes.where(F.col("opens") | F.col("settles")).distinct)
-        self.alerts.merge(name, lambda: self._changed_alerts(self.events.read_commit(name)))
 
     def standing(self) -> DataFrame:
         """The carts whose deadline has passed, with the client and amount they were opened with."""
-        return self.alerts.read().where("standing").drop("standing")
-
-    def _changed_alerts(self, new_events: DataFrame) -> DataFrame:
-        """Judge the carts with new events afresh, and raise the other alerts that fell due."""
-        (now,) = self.clock.read().first()
-        overdue = F.col("deadline_unix") < F.lit(now)
-        judged = _judge(materialize(self.events.find(new_events)))
-        waiting = self.alerts.read().where(~F.col("standing") & overdue)
-        fell_due = waiting.join(new_events.select("id").distinct(), "id", "left_anti")
-        changed = judged.unionByName(fell_due, allowMissingColumns=True)
-        return changed.withColumn("standing", overdue)
+        (now,) = self.clock.read().agg(F.max("now")).first()
+        return self.alerts.read().where(F.col("deadline_unix") < F.lit(now))
 
 
 def _judge(events: DataFrame) -> DataFrame:
-    """One row per opened cart with its deadline, flagged as removed if it was settled in time."""
+    """One row per opened cart with its deadline, and whether it was `settled` in time."""
     first = F.min(F.struct(*VERSION, "id_cliente", "monto_dls"))
     openings = events.where("opens").groupBy("id").agg(first.alias("opening"))
     opened = F.col("opening.momento_unix")
@@ -71,7 +77,7 @@ def _judge(events: DataFrame) -> DataFrame:
     return (
         lookup(events, openings, "id", "inner")
         .groupBy("id", "opening.id_cliente", deadline.alias("deadline_unix"), "opening.monto_dls")
-        .agg(F.max(in_time).alias(REMOVED))
+        .agg(F.max(in_time).alias("settled"))
     )
 
 

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.concurrency import map_concurrently
+from cartlake.operators.sizing import spread
 from cartlake.plans.load.raw_zone import raw_path
 from cartlake.registry import job
-from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES
+from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.commits import AppendTable
-from cartlake.sources.delimited import RAW_DIALECT
-from cartlake.sources.records import column_count, split_records, table_records, written_fields
+from cartlake.sources.delimited import write_csv
+from cartlake.sources.records import (
+    by_table,
+    excess_fields,
+    parsed_record,
+    stored_by_table,
+    table_records,
+)
 from cartlake.sources.scratch import output_folder
 from cartlake.sources.tables import stream_table
-from cartlake.streaming.runner import await_all, start
+from cartlake.streaming.runner import start_batches
 
 _COUNTS = ("records", "short_records", "long_records", "n_values")
 
@@ -22,52 +30,59 @@ def _tally_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/tally", f"tabla string, archivo string, {counts}")
 
 
-def _per_file(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("tabla", "archivo").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-
-def _record_counts(records: DataFrame) -> DataFrame:
-    """What each record adds to the tally, from one pass over the records of all tables."""
-    found, wanted = F.size("fields"), column_count(SOURCE_TABLES)
-    values = F.array_remove(F.array_remove(F.slice("fields", 1, wanted), ""), '""')
-    return (
-        table_records(records, *SOURCE_TABLES)
-        .withColumn("fields", written_fields(SOURCE_TABLES))
-        .select(
-            "tabla",
-            "archivo",
-            F.lit(1).alias("records"),
-            (found < wanted).cast("int").alias("short_records"),
-            (found > wanted).cast("int").alias("long_records"),
-            F.size(values).alias("n_values"),
-        )
+def _parsed(batch: DataFrame) -> DataFrame:
+    """Each record parsed and stored once, with its values in the struct named after its table."""
+    values = (
+        F.when(F.col("tabla") == table.name, parsed_record(table)).alias(table.name)
+        for table in SOURCE_TABLES
+    )
+    records = spread(table_records(batch, *SOURCE_TABLES))
+    excess = excess_fields(SOURCE_TABLES).alias("excess")
+    return stored_by_table(records.select("tabla", "archivo", excess, *values))
+
+
+def _record_counts(parsed: DataFrame) -> DataFrame:
+    """What each record adds to the tally, counted on the very values that are written."""
+    values = by_table(SOURCE_TABLES, lambda table: F.expr(f"array({table.name}.*)"))
+    return parsed.select(
+        "tabla",
+        "archivo",
+        F.lit(1).alias("records"),
+        (F.col("excess") < 0).cast("int").alias("short_records"),
+        (F.col("excess") > 0).cast("int").alias("long_records"),
+        F.size(F.filter(values, lambda value: value != "")).alias("n_values"),
     )
 
 
-def start_raw_zone(
-    records: DataFrame, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Start a query per table that appends to `<folder>/raw`, and one that keeps the tally.
+def start_raw_zone(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append arriving records to the tables in `<folder>/raw`, and keep the tally.
 
-    The file sink logs the files of each finished batch, so readers of a raw table see every record
-    once and never a half-written batch.
+    Each batch has a folder of its own inside each table's. A batch that is replayed after a stop
+    replaces that folder, so no record is lost or doubled.
     """
-    tally = _tally_table(records.sparkSession, folder)
+    spark = records.sparkSession
+    tally = _tally_table(spark, folder)
+
+    def write_and_count(name: str, batch: DataFrame) -> DataFrame:
+        parsed = _parsed(batch)
+
+        def write(table: Table) -> None:
+            rows = parsed.where(F.col("tabla") == table.name).select(f"{table.name}.*")
+            write_csv(rows, f"{raw_path(f'{folder}/raw', table)}/{name}")
+
+        map_concurrently(spark, write, SOURCE_TABLES)
+        files = tally.read().unionByName(_record_counts(parsed)).groupBy("tabla", "archivo")
+        return files.agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
-    def add_to_tally(batch: DataFrame, batch_id: int) -> None:
-        tally.append(f"batch-{batch_id}", lambda: _per_file(_record_counts(batch)))
+    def append(name: str, batch: DataFrame) -> None:
+        tally.replace(name, lambda: write_and_count(name, batch))
 
-    writers = {"tally": records.writeStream.foreachBatch(add_to_tally)}
-    for table in SOURCE_TABLES:
-        writer = split_records(records, table).writeStream.format("csv")
-        path = raw_path(f"{folder}/raw", table)
-        writers[table.name] = writer.options(path=path, **RAW_DIALECT.write_options)
-    return [start(writers[name], f"{folder}/_checkpoint/{name}", interval) for name in writers]
+    return start_batches(records, folder, append, interval)
 
 
 def read_tally(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: its records, those with too few and too many fields, and their values."""
-    return _per_file(_tally_table(spark, folder).read())
+    return _tally_table(spark, folder).read()
 
 
 @job
@@ -76,5 +91,5 @@ def stream_origin_to_raw(
 ) -> DataFrame:
     """Append the export records that have arrived to the raw zone, and show each file's tally."""
     folder = output_folder(spark, output_dir, "raw-stream")
-    await_all(start_raw_zone(stream_table(spark, data_dir, EXPORT_RECORDS), folder))
+    start_raw_zone(stream_table(spark, data_dir, EXPORT_RECORDS), folder).awaitTermination()
     return read_tally(spark, folder)

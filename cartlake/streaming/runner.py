@@ -1,19 +1,13 @@
 """Starting streaming queries whose micro-batches are committed exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.sources.scratch import scratch_scope
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every `interval`, or else works off what has arrived and ends."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame,
     folder: str,
@@ -22,21 +16,14 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `apply` with a name and the rows of each micro-batch.
 
-    A batch that is replayed after a stop has the same name, by which tables recognise it.
+    The query runs every `interval`, or else works off what has arrived and ends. A batch that is
+    replayed after a stop has the same name, by which tables recognise it.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             apply(f"batch-{batch_id}", batch)
 
-    return start(stream.writeStream.foreachBatch(on_batch), f"{folder}/_checkpoint", interval)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for queries to end. If one fails, the others are stopped rather than left running."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()

@@ -1,7 +1,8 @@
 """Shopping visits: a client's carts that follow each other within half an hour.
 
 Spark's session windows close by watermark and then drop late rows. Here a batch is merged with the
-stored visits of its clients instead, so a cart of any age can extend a visit or join two.
+stored visits of the periods that it touches instead, so a cart of any age can extend a visit or
+join two, and the other periods are neither read nor written.
 """
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -13,7 +14,7 @@ from cartlake.operators.intervals import with_run_start
 from cartlake.plans.shop import is_dated
 from cartlake.registry import job
 from cartlake.sources.catalog import CARTS
-from cartlake.sources.commits import REMOVED, KeyedTable
+from cartlake.sources.periods import PERIOD, PeriodTable, period_of, periods_in
 from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import stream_table
 from cartlake.streaming.arrivals import Arrivals
@@ -23,26 +24,32 @@ VISIT_GAP_SECONDS = 1800
 VISIT_SCHEMA = "id_cliente bigint, start_unix bigint, end_unix bigint, carts bigint, usd double"
 
 
-def visits_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored visits."""
-    return KeyedTable(spark, folder, ["id_cliente", "start_unix"], VISIT_SCHEMA)
+def _pieces(spark: SparkSession, folder: str) -> PeriodTable:
+    """The stored visits, each cut where it runs from one period into the next."""
+    return PeriodTable(spark, folder, VISIT_SCHEMA, "start_unix")
 
 
 def _fused(spans: GroupedData) -> DataFrame:
-    """Each group of spans as a single one, which `is_new` if any of them is."""
+    """Each group of spans as a single one."""
     return spans.agg(
         F.min("start_unix").alias("start_unix"),
         F.max("end_unix").alias("end_unix"),
         F.sum("carts").alias("carts"),
         money_sum("usd").alias("usd"),
-        F.max("is_new").alias("is_new"),
     )
 
 
-def _changed_visits(carts: DataFrame, stored: DataFrame) -> DataFrame:
-    """The visits that new carts open or alter, and the removal of the `stored` they swallow."""
-    # Carts in the same half hour of the clock share a visit. Fusing them first leaves even the
-    # busiest client with 48 spans a day.
+def _joined_up(spans: DataFrame, *within: str) -> DataFrame:
+    """Each run of a client's spans that agree in the columns `within`, as a single span."""
+    keys = ["id_cliente", *within]
+    runs = with_run_start(spans, keys, "start_unix", "end_unix", VISIT_GAP_SECONDS, "visit")
+    return _fused(runs.groupBy(*keys, "visit")).drop(*within, "visit")
+
+
+def _with_carts(stored: DataFrame, carts: DataFrame) -> DataFrame:
+    """The visits of some periods, after new carts of those periods have been added."""
+    # Carts in the same half hour of the clock share a visit, and a period. Fusing them first leaves
+    # even the busiest client with 48 spans a day.
     instants = carts.selectExpr(
         "id_cliente",
         f"fecha_unix DIV {VISIT_GAP_SECONDS} AS slot",
@@ -50,38 +57,27 @@ def _changed_visits(carts: DataFrame, stored: DataFrame) -> DataFrame:
         "fecha_unix AS end_unix",
         "1 AS carts",
         "monto_dls AS usd",
-        "true AS is_new",
     )
-    arrived = _fused(instants.groupBy("id_cliente", "slot")).drop("slot")
-    spans = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
-    spans = materialize(
-        with_run_start(spans, ["id_cliente"], "start_unix", "end_unix", VISIT_GAP_SECONDS, "visit")
-    )
-    changed = _fused(spans.groupBy("id_cliente", "visit")).where("is_new").drop("visit", "is_new")
-    swallowed = spans.where(~F.col("is_new") & (F.col("start_unix") != F.col("visit")))
-    removals = swallowed.select("id_cliente", "start_unix", "end_unix", F.lit(True).alias(REMOVED))
-    return changed.unionByName(removals, allowMissingColumns=True)
-
+    spans = _fused(instants.groupBy("id_cliente", "slot")).drop("slot").unionByName(stored)
+    return _joined_up(spans.withColumn(PERIOD, period_of("start_unix")), PERIOD)
 
-def _within_reach(visits: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The stored visits of a batch's clients, but for those that ended well before its first cart.
 
-    A visit's end never moves back, and its removal repeats it, so no outdated row shows through.
-    """
-    if not visits.exists():
-        return visits.read()
-    (horizon,) = batch.agg(F.min("fecha_unix") - VISIT_GAP_SECONDS).first()
-    return visits.read_matching(batch, among=F.col("end_unix") >= F.lit(horizon))
+def read_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored visits. Only the few near the edge of a period are shuffled, to be joined up."""
+    pieces = _pieces(spark, folder).read()
+    earliest = period_of(F.col("start_unix") - VISIT_GAP_SECONDS)
+    near_edge = earliest != period_of(F.col("end_unix") + VISIT_GAP_SECONDS)
+    return pieces.where(~near_edge).unionByName(_joined_up(pieces.where(near_edge)))
 
 
 def start_visits(carts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored visits current, counting each cart once."""
     spark = carts.sparkSession
-    visits, arrivals = visits_table(spark, folder), Arrivals(spark, folder)
+    pieces, arrivals = _pieces(spark, folder), Arrivals(spark, folder)
 
     def merge(name: str, batch: DataFrame) -> None:
-        fresh = arrivals.first_time(name, batch)
-        visits.merge(name, lambda: _changed_visits(fresh, _within_reach(visits, batch)))
+        fresh = materialize(arrivals.first_time(name, batch))
+        pieces.rewrite(name, periods_in(fresh, "fecha_unix"), lambda old: _with_carts(old, fresh))
 
     needed = carts.select("id", "id_cliente", "fecha_unix", "monto_dls")
     usable = needed.where(F.col("id_cliente").isNotNull() & is_dated())
@@ -95,4 +91,4 @@ def stream_client_sessions(
     """Each client's visits, with their carts and dollars, over the carts that have arrived."""
     folder = output_folder(spark, output_dir, "visits")
     start_visits(stream_table(spark, data_dir, CARTS), folder).awaitTermination()
-    return visits_table(spark, folder).read()
+    return read_visits(spark, folder)

@@ -9,17 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.plans.load.raw_zone import read_raw_text
 from cartlake.sources.catalog import CART_CHANGES, CARTS, EXPORT_RECORDS, SOURCE_TABLES, Table
+from cartlake.sources.periods import PERIOD_SECONDS
 from cartlake.sources.records import split_records
 from cartlake.sources.tables import read_table, stream_table
 from cartlake.streaming.alerts import PAYMENT_WINDOW_SECONDS, stream_unpaid_cart_alerts
 from cartlake.streaming.raw_zone import stream_origin_to_raw
 from cartlake.streaming.totals import stream_campaign_daily_revenue, stream_payment_state_share
 from cartlake.streaming.trusted import stream_trusted_ingest
-from cartlake.streaming.visits import start_visits, stream_client_sessions, visits_table
+from cartlake.streaming.visits import read_visits, start_visits, stream_client_sessions
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     arrow_table,
     assert_matches_statement,
+    file_stamps,
     stop_before_commit,
     tuples,
     write_shop,
@@ -76,12 +78,12 @@ def test_a_late_cart_joins_two_visits_while_the_query_runs(spark, tmp_path):
     running = start_visits(stream_table(spark, next(arrived), CARTS), output, "100 milliseconds")
     try:
         running.processAllAvailable()
-        assert visits_table(spark, output).read().count() == 2
+        assert read_visits(spark, output).count() == 2
         next(arrived)
         running.processAllAvailable()
     finally:
         running.stop()
-    assert tuples(visits_table(spark, output).read()) == [(1, 1000, 4600, 3, 0.3)]
+    assert tuples(read_visits(spark, output)) == [(1, 1000, 4600, 3, 0.3)]
 
 
 def test_a_swallowed_visit_stays_gone_when_only_recent_visits_are_read(spark, tmp_path):
@@ -107,3 +109,30 @@ def test_an_alert_is_raised_as_time_passes_and_withdrawn_by_a_late_delivery(spar
         for data_dir in arrivals(tmp_path / "data", {}, CART_CHANGES, instalments)
     ]
     assert standing == [[], [(1, None, deadline, None)], []]
+
+
+def test_a_visit_may_run_from_one_period_into_the_next(spark, tmp_path):
+    seconds = [[PERIOD_SECONDS - 1800, PERIOD_SECONDS + 1800], [PERIOD_SECONDS]]
+    instalments = [[{"id": s, "id_cliente": 1, "fecha_unix": s} for s in each] for each in seconds]
+    found = [
+        [row[3] for row in tuples(stream_client_sessions(spark, data_dir, str(tmp_path / "out")))]
+        for data_dir in arrivals(tmp_path / "data", {}, CARTS, instalments)
+    ]
+    assert found == [[1, 1], [3]]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "moment", "values"),
+    [
+        (stream_client_sessions, CARTS, "fecha_unix", {"id_cliente": 1}),
+        (stream_unpaid_cart_alerts, CART_CHANGES, "momento_unix", {"operacion": "I"}),
+    ],
+)
+def test_a_batch_rewrites_only_its_own_period(spark, tmp_path, job, table, moment, values):
+    rows = [values | {"id": n, moment: min(n, 9) * PERIOD_SECONDS + n + 1} for n in range(11)]
+    arrived, output = arrivals(tmp_path / "data", {}, table, [rows[:10], rows[10:]]), tmp_path / "o"
+    job(spark, next(arrived), str(output))
+    before = file_stamps(output)
+    job(spark, next(arrived), str(output))
+    changed = {path for path, _ in file_stamps(output).items() ^ before.items()}
+    assert {part for path in changed for part in path.parts if "period=" in part} == {"period=9"}
