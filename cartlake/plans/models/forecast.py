@@ -1,8 +1,11 @@
 """Daily carts per article category for the coming weeks."""
 
 import datetime as dt
+import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import utc_date
@@ -13,44 +16,54 @@ from cartlake.sources.scratch import materialize
 
 FORECAST_START = dt.date(2023, 12, 4)
 FORECAST_DAYS = 28
-HISTORY_WEEKS = 26
-# A week whose total is off the median by more than this factor was a sale or an outage.
-UNUSUAL_FACTOR = 1.35
-# Each week counts this much of the next one in a category's level.
+# A week that is off the trend by this factor, as in a sale or an outage, counts a quarter.
+UNUSUAL_FACTOR = 1.2
+# Each week counts this much of the next one in a category's share of the trend.
 WEEKLY_DECAY = 0.9
 # A category needs about this many carts before its own weekday pattern outweighs the shop's.
 PATTERN_PRIOR_CARTS = 5000
 
 
-def _ordinary_weeks(history: DataFrame) -> DataFrame:
-    """Per ordinary `week`: its `weight`, and the shop's weekly `growth` around week `centre`."""
-    everything = Window.partitionBy()
-    total, median = F.col("total"), F.col("median")
-    weeks = (
-        history.groupBy("week")
-        .agg(F.sum("carts").alias("total"))
-        .withColumn("median", F.percentile_approx("total", 0.5).over(everything))
-        .where((total <= median * UNUSUAL_FACTOR) & (total * UNUSUAL_FACTOR >= median))
-    )
-    recency = F.pow(WEEKLY_DECAY, -F.col("week"))
-    growth = F.regr_slope("total", "week").over(everything) / F.avg("total").over(everything)
-    return weeks.select(
-        "week",
-        (recency / F.sum(recency).over(everything)).alias("weight"),
-        F.coalesce(growth, F.lit(0)).alias("growth"),
-    ).withColumn("centre", F.sum(F.col("week") * F.col("weight")).over(everything))
+class Trend(NamedTuple):
+    """The shop's carts per week as a straight line, with week 0 the first to be forecast."""
+
+    level: float
+    slope: float
+
+    @classmethod
+    def through(cls, totals: dict[int, int]) -> "Trend":
+        """The Theil-Sen line through all the weeks' totals, which a few odd weeks cannot tilt."""
+        weeks, carts = np.array(sorted(totals.items()) or [(0, 0)], float).T
+        early, late = np.triu_indices(len(weeks), 1)
+        slopes = (carts[late] - carts[early]) / (weeks[late] - weeks[early])
+        slope = float(np.median(slopes)) if len(slopes) else 0.0
+        return cls(float(np.median(carts - slope * weeks)), slope)
 
+    def at(self, week: Column) -> Column:
+        """The carts expected in a week, at least one."""
+        return F.greatest(self.level + self.slope * week, F.lit(1.0))
 
-def _category_models(history: DataFrame) -> DataFrame:
-    """Per `category`: its weekly `level`, its seven `weekday_shares`, `growth` and `centre`."""
-    on_day = [F.sum(F.when(F.col("weekday") == d, F.col("carts")).otherwise(0)) for d in range(7)]
-    # At most `HISTORY_WEEKS` rows are broadcast.
+
+def _category_models(history: DataFrame, weeks: DataFrame, trend: Trend) -> DataFrame:
+    """Per `category`: its recent `share` of the trend, and its seven `weekday_shares`."""
+    week, carts = F.col("week"), F.col("carts")
+    surprise = F.log(F.col("total") / trend.at(week)) / math.log(UNUSUAL_FACTOR)
+    usual = F.pow(1 + surprise**2, -2)
+    weight = usual * F.pow(WEEKLY_DECAY, -week)
+    # There is one row per calendar week, which bounds both this window and the broadcast.
+    weighed = weeks.select(
+        week,
+        usual.alias("usual"),
+        (weight / F.sum(weight * trend.at(week)).over(Window.partitionBy())).alias("weight"),
+    )
+    counted = carts * F.col("usual")
+    on_day = [F.sum(F.when(F.col("weekday") == day, counted).otherwise(0)) for day in range(7)]
     categories = (
-        history.join(F.broadcast(_ordinary_weeks(history)), "week")
-        .groupBy("category", "growth", "centre")
+        history.join(F.broadcast(weighed), "week")
+        .groupBy("category")
         .agg(
-            F.sum(F.col("carts") * F.col("weight")).alias("level"),
-            F.sum("carts").alias("carts"),
+            F.sum(carts * F.col("weight")).alias("share"),
+            F.sum(counted).alias("carts"),
             F.array(*on_day).alias("on_day"),
         )
     )
@@ -69,8 +82,8 @@ def daily_cart_forecast(
 ) -> DataFrame:
     """Forecast and actual carts per category for four weeks, learned from the days before `start`.
 
-    A forecast is the category's recent weekly level, carried forward by the shop's growth and
-    spread over the weekdays. Sale weeks are left out, as they say nothing about ordinary ones.
+    A forecast is the category's share of the shop's trend, spread over the weekdays. Every earlier
+    week counts, but less the older it is and the further it lies off the trend, as sale weeks do.
     """
     shop = Shop(spark, data_dir)
     carts = shop.carts("id_articulo_ppal", "fecha_unix").where(is_dated())
@@ -83,14 +96,12 @@ def daily_cart_forecast(
     )
     calendar = {"week": F.floor(F.col("day") / 7), "weekday": F.pmod("day", F.lit(7))}
     past = daily.where(F.col("day") < 0).withColumns(calendar)
-    models = _category_models(past.where(F.col("week") >= -HISTORY_WEEKS))
+    weeks = past.groupBy("week").agg(F.sum("carts").alias("total"))
+    trend = Trend.through(dict(weeks.collect()))
 
-    trend = 1 + F.col("growth") * (F.col("week") - F.col("centre"))
-    forecast = F.col("level") * trend * F.col("weekday_shares")[F.col("weekday")]
+    forecast = F.col("share") * trend.at(F.col("week")) * F.col("weekday_shares")[F.col("weekday")]
     return (
-        past.select("category")
-        .distinct()
-        .join(models, "category", "left")
+        _category_models(past, weeks, trend)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1))))
         .withColumns(calendar)
         .join(daily, ["category", "day"], "left")
@@ -98,6 +109,6 @@ def daily_cart_forecast(
             "category.rubro",
             F.date_add(F.lit(start), "day").alias("fecha"),
             F.coalesce("carts", F.lit(0)).alias("actual_carts"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_carts"),
+            forecast.alias("forecast_carts"),
         )
     )

@@ -1,9 +1,12 @@
-"""Articles to recommend, from what other clients bought around the same articles.
+"""Articles to recommend, from what clients of the same taste have bought.
 
-The model gives each article a ranked list of its companions: the articles bought within two
-purchases of it, which takes a fixed number of pairs per purchase however much a client has bought.
-A candidate scores by its strongest tie to any of the client's articles. The list of best sellers,
-which everyone reads and which scores below all others, fills what is left.
+Tastes are found by label propagation between clients and articles. Each article starts as a taste
+of its own. A client takes the taste that most of its basket has, an article takes the one that most
+of its buyers have, and so on for a few passes. A client is then offered the best sellers of its own
+taste, and after those the shop's.
+
+Every purchase votes in every pass and no two are ever paired, so the work is in proportion to the
+purchases however large the baskets are.
 """
 
 import datetime as dt
@@ -12,62 +15,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_of
-from cartlake.operators.ordered import group_sum, last_before, scan_groups, sum_before
+from cartlake.operators.ordered import scan_groups, sum_before
 from cartlake.operators.ranking import greatest_first, top_per_group
-from cartlake.operators.skew import lookup
+from cartlake.operators.skew import Census, lookup
 from cartlake.plans.shop import Shop, is_dated
 from cartlake.registry import job
 from cartlake.sources.scratch import materialize
 
 RECOMMENDATION_CUTOFF = dt.date(2023, 7, 1)
 RECOMMENDATIONS = 5
-# Unseen pairs credited to every article, so that one chance pairing of a rare one weighs little.
-PRIOR_PAIRS = 10
+TASTE_PASSES = 5
+# A basket shares out this many votes. They are whole, so no order of adding can change a result.
+_BASKET_VOTES = 1_000_000
 _PLACES_PER_ROW = 10_000
 
 
-def _list_key() -> Column:
-    """Names the list of the article `source`. As a struct, the best sellers' null joins too."""
-    return F.struct("source").alias("list")
+def _elected(votes: DataFrame, voted_for: str, weight: Column, tie: Column) -> DataFrame:
+    totals = votes.groupBy(voted_for, "taste").agg(F.sum(weight).alias("votes"))
+    winners = top_per_group(totals, [voted_for], [F.desc("votes"), tie], 1)
+    return materialize(winners.select(voted_for, "taste"))
 
 
-def _ranked_lists(purchases: DataFrame) -> DataFrame:
-    """Every `list`, as rows of an `article` with its `place` from 0 and its `score`."""
-    sequenced = scan_groups(
-        purchases,
-        ["client"],
-        ["first_unix", "article"],
-        {"one_back": last_before("article")},
-        {"two_back": last_before("one_back")},
-    )
-    pairs = sequenced.selectExpr(
-        """stack(4, article, one_back, one_back, article, article, two_back, two_back, article)
-        AS (source, article)"""
-    )
-    votes = pairs.dropna().unionByName(purchases.select("article"), allowMissingColumns=True)
-    ranked = scan_groups(
-        materialize(votes.groupBy(_list_key(), "article").count()),
-        ["list"],
-        greatest_first("count", "article"),
-        {"place": sum_before(F.lit(1)), "total": group_sum("count")},
-    )
-    share = F.col("count") / (F.col("total") + PRIOR_PAIRS)
-    score = F.when(F.isnull("list.source"), -F.col("place")).otherwise(share)
-    return ranked.select("list", "place", "article", score.alias("score"))
+def _client_tastes(purchases: DataFrame) -> DataFrame:
+    """Each `client`'s `taste`: the buyers and the id of the article that it started from.
+
+    In a tie a client goes with the more popular taste and an article with the less popular, which
+    keeps the best sellers from swallowing all. A basket of one article links none and has no vote.
+    """
+    weight = F.when(F.col("size") > 1, F.ceil(_BASKET_VOTES / F.col("size"))).otherwise(0)
+
+    def of_clients(articles: DataFrame) -> DataFrame:
+        votes = lookup(purchases, articles, "article", census=census)
+        return _elected(votes, "client", F.lit(1), F.desc("taste"))
+
+    census = Census(purchases, [["client"], ["article"]])
+    own_taste = F.struct(F.count("*").alias("buyers"), "article").alias("taste")
+    clients = of_clients(purchases.groupBy("article").agg(own_taste))
+    for _ in range(TASTE_PASSES):
+        votes = lookup(purchases, clients, "client", census=census)
+        clients = of_clients(_elected(votes, "article", weight, F.asc("taste")))
+    return clients
+
+
+def _in_both_lists(rows: DataFrame) -> DataFrame:
+    """Each row under the `list` of its taste, and again under the shop's, whose taste is null."""
+    lists = F.transform(F.array("taste", F.lit(None)), lambda it: F.struct(it.alias("taste")))
+    return rows.withColumn("list", F.explode(lists)).drop("taste")
 
 
-def _places_to_read(purchases: DataFrame, lists: DataFrame, wanted: int) -> DataFrame:
+def _places_to_read(readers: DataFrame, lists: DataFrame, wanted: int) -> DataFrame:
     """Each `list` and `place` that can hold one of a `client`'s best new articles.
 
     For a client with n articles, the first n + `wanted` places of a list hold at least `wanted`
     new ones, all ahead of the rest of that list. Reading no further therefore misses nothing.
     """
-    depths = purchases.groupBy("client").agg((F.count("*") + wanted).alias("depth"))
-    owned = lookup(purchases.selectExpr("client", "article AS source"), depths, "client")
-    readers = owned.unionByName(depths, allowMissingColumns=True).withColumn("list", _list_key())
     lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
-    spans = lookup(readers, lengths, "list", "inner").selectExpr(
-        "client", "list", "least(depth, length) - 1 AS last"
+    spans = lookup(materialize(readers), lengths, "list", "inner").selectExpr(
+        "client", "list", f"least(size + {wanted}, length) - 1 AS last"
     )
     # Two steps, so that no array is as long as the largest client's purchases.
     starts = f"explode(sequence(0, last, {_PLACES_PER_ROW})) AS start"
@@ -78,17 +82,24 @@ def _places_to_read(purchases: DataFrame, lists: DataFrame, wanted: int) -> Data
 def recommend(purchases: DataFrame, wanted: int = RECOMMENDATIONS) -> DataFrame:
     """For each `client`, `wanted` articles with their `rank`; fewer only if no more are new to it.
 
-    `purchases` has one row per `client` and `article`, with `first_unix`, and is read repeatedly.
+    `purchases` has one row per `client` and `article`, and is read repeatedly.
     """
-    lists = materialize(_ranked_lists(purchases))
-    offers = lookup(_places_to_read(purchases, lists, wanted), lists, ["list", "place"])
+    sizes = purchases.groupBy("client").agg(F.count("*").alias("size"))
+    tastes = _client_tastes(materialize(lookup(purchases, sizes, "client")))
+    buyers = _in_both_lists(lookup(purchases, tastes, "client")).groupBy("list", "article").count()
+    order, place = greatest_first("count", "article"), {"place": sum_before(F.lit(1))}
+    lists = materialize(scan_groups(materialize(buyers), ["list"], order, place))
+
+    readers = _in_both_lists(sizes.join(tastes, "client"))
+    offers = lookup(_places_to_read(readers, lists, wanted), lists, ["list", "place"])
+    turn = F.min(F.struct(F.isnull("list.taste"), "place")).alias("turn")
     candidates = (
-        offers.unionByName(purchases, allowMissingColumns=True)
+        offers.unionByName(purchases.select("client", "article"), allowMissingColumns=True)
         .groupBy("client", "article")
-        .agg(F.max("score").alias("score"), F.count("first_unix").alias("bought"))
-        .where(F.col("bought") == 0)
+        .agg(turn, F.bool_and(F.col("place").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
-    best = top_per_group(candidates, ["client"], greatest_first("score", "article"), wanted)
+    best = top_per_group(candidates, ["client"], ["turn"], wanted)
     return best.select("client", "rank", "article")
 
 
@@ -101,7 +112,7 @@ def article_recommendations(
     purchases = (
         paid.dropna()
         .where(is_dated() & (F.col("fecha_unix") < epoch_of(cutoff)))
-        .groupBy(F.col("id_cliente").alias("client"), F.col("id_articulo_ppal").alias("article"))
-        .agg(F.min("fecha_unix").alias("first_unix"))
+        .select(F.col("id_cliente").alias("client"), F.col("id_articulo_ppal").alias("article"))
+        .distinct()
     )
     return recommend(materialize(purchases)).toDF("id_cliente", "rank", "id_articulo_ppal")

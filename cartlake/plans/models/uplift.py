@@ -1,17 +1,14 @@
-"""The revenue that each campaign caused, estimated against comparable clients.
+"""The revenue that each campaign caused, estimated against comparable shoppers.
 
-There is no record of who was contacted, so a campaign counts as having reached a client in the
-months in which the client opened one of its carts. Such a month is compared with the same month of
-the clients in the same stratum, those with as many earlier purchases and the same recorded sex,
-whom the campaign did not reach. Season and habit thus cancel out, but the comparison is
-observational and can be made in two ways, which bracket the answer:
+There is no record of who was contacted, only of who opened a cart. Comparing those clients with
+idle ones would measure having a cart, whatever its campaign. So a campaign's carts are compared
+with the other carts of their stratum: those of the same month, from clients of the same recorded
+sex with as many earlier purchases. Campaigns dealt out at random then come out at zero.
 
-* against all those clients, idle ones included, which credits the campaign with the visit itself;
-* against those who shopped that month anyway, which credits it only with making the visit better.
+The estimate is cautious. It does not credit a campaign with the visit itself, and the carts that it
+is compared with may have been helped by other campaigns.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +19,9 @@ from cartlake.registry import job
 from cartlake.sources.catalog import CAMPAIGNS, CLIENTS, EXPORT_DATE
 from cartlake.sources.scratch import materialize
 
-STRATUM = ["sex", "habit"]
+STRATUM = ["month", "sex", "habit"]
 MIN_CONTROLS = 5
+_SUMS = ("carts", "usd", "squares")
 
 
 def _habit(purchases: Column) -> Column:
@@ -31,101 +29,52 @@ def _habit(purchases: Column) -> Column:
     return F.length(F.bin(purchases + 1)) - 1
 
 
-def _touches(shop: Shop, clients: DataFrame) -> DataFrame:
-    """One row per known client, month and campaign (null for none), with that month's figures.
-
-    `credit` is the campaign's share of the client's carts in that month.
-    """
+def _touches(shop: Shop) -> DataFrame:
+    """Per known client, month and campaign (null for none): its stratum, carts and paid dollars."""
     carts = shop.carts("id_cliente", "id_campania", "fecha_unix", "estado_pago", "monto_dls")
     carts = shop.with_paid(carts.where(is_dated() & (F.col("fecha_unix") < epoch_of(EXPORT_DATE))))
+    usd = F.coalesce(F.when(F.col("paid"), F.col("monto_dls")), F.lit(0))
     month = utc_month("fecha_unix").alias("month")
     touches = carts.groupBy("id_cliente", month, "id_campania").agg(
         F.count("*").alias("carts"),
         F.count_if("paid").alias("purchases"),
-        F.coalesce(money_sum(F.when(F.col("paid"), F.col("monto_dls"))), F.lit(0)).alias("usd"),
+        money_sum(usd).alias("usd"),
+        F.sum(usd**2).alias("squares"),
     )
     # A client has at most a row per month and campaign here, however many carts it opened.
     so_far = Window.partitionBy("id_cliente").orderBy("month")
     this_month = so_far.rangeBetween(Window.currentRow, Window.currentRow)
-    purchases = F.sum("purchases").over(so_far)
-    return touches.join(clients, "id_cliente").select(
-        "id_cliente",
-        "id_campania",
-        "month",
-        "sex",
-        _habit(purchases - F.sum("purchases").over(this_month)).alias("habit"),
-        _habit(purchases).alias("habit_after"),
-        (F.col("carts") / F.sum("carts").over(this_month)).alias("credit"),
-        F.sum("usd").over(this_month).alias("spend"),
-        "usd",
-    )
+    earlier = F.sum("purchases").over(so_far) - F.sum("purchases").over(this_month)
+    clients = shop.labels(CLIENTS, sex=F.coalesce(F.upper(F.trim("sexo")), F.lit("")))
+    return touches.join(clients, "id_cliente").withColumn("habit", _habit(earlier))
 
 
-def _strata(touches: DataFrame, clients: DataFrame) -> DataFrame:
-    """Per month and stratum: its `members`, those `active`, and the sum and squares of their spend.
+def _estimates(cells: DataFrame) -> DataFrame:
+    """Each campaign's difference from the rest of each stratum, added up over the strata.
 
-    Members are counted from arrivals and departures, so idle months never become rows.
+    Its variance is the one that it would have if each stratum's campaigns were dealt out at random.
     """
-    first_carts = touches.groupBy("id_cliente").agg(F.min("month").alias("first_cart"))
-    arrivals = clients.join(first_carts, "id_cliente", "left").selectExpr(
-        "sex", "0 AS habit", "least(signed_up, first_cart) AS month", "1 AS joining"
-    )
-    moves = touches.where(F.col("habit") != F.col("habit_after")).selectExpr(
-        "sex",
-        "add_months(month, 1) AS month",
-        "stack(2, habit, -credit, habit_after, credit) AS (habit, joining)",
-    )
-    credit, spend = F.col("credit"), F.col("spend")
-    return (
-        touches.select(*STRATUM, "month", credit, spend)
-        .unionByName(arrivals.unionByName(moves), allowMissingColumns=True)
-        .groupBy(*STRATUM, "month")
-        .agg(
-            F.sum("joining").alias("joining"),
-            F.rint(F.sum(credit)).alias("active"),
-            F.sum(credit * spend).alias("all_spend"),
-            F.sum(credit * spend * spend).alias("all_squares"),
-        )
-        .withColumn(
-            "members", F.rint(F.sum("joining").over(Window.partitionBy(*STRATUM).orderBy("month")))
-        )
-    )
-
-
-def _estimates(touches: DataFrame, strata: DataFrame) -> DataFrame:
-    cells = touches.groupBy("id_campania", *STRATUM, "month").agg(
-        F.count("*").alias("reached"),
-        F.sum("credit").alias("credit"),
-        F.sum("spend").alias("spend"),
-        F.sum(F.col("spend") ** 2).alias("squares"),
-        F.sum("usd").alias("usd"),
-        F.sum(F.col("usd") ** 2).alias("usd_squares"),
-    )
-    controls = F.col("members") - F.col("reached")
-    shoppers = F.col("active") - F.col("reached")
-    their_spend = F.col("all_spend") - F.col("spend")
-    their_squares = F.col("all_squares") - F.col("squares")
-    their_variance = their_squares / controls - (their_spend / controls) ** 2
-    credit, usd = F.col("credit"), F.col("usd")
-    comparable = shoppers >= MIN_CONTROLS
+    strata = cells.groupBy(*STRATUM).agg(*(F.sum(name).alias(f"all_{name}") for name in _SUMS))
+    carts, usd, all_carts, all_usd = map(F.col, ("carts", "usd", "all_carts", "all_usd"))
+    controls = all_carts - carts
+    baseline = carts * (all_usd - usd) / controls
+    spread = F.greatest(F.col("all_squares") - all_usd**2 / all_carts, F.lit(0)) / (all_carts - 1)
 
     def total(value: Column) -> Column:
-        return F.sum(F.when(comparable, value))
+        return F.sum(F.when(controls >= MIN_CONTROLS, value))
 
-    variance = F.col("usd_squares") + credit**2 * F.greatest(their_variance, F.lit(0)) / controls
     dollars = {
         "usd": F.sum(usd),
         "compared_usd": total(usd),
-        "baseline_usd": total(credit * their_spend / controls),
-        "uplift_usd": total(usd - credit * their_spend / controls),
-        "uplift_std_error": F.sqrt(total(variance)),
-        "uplift_over_shoppers_usd": total(usd - credit * their_spend / shoppers),
+        "baseline_usd": total(baseline),
+        "uplift_usd": total(usd - baseline),
+        "uplift_std_error": F.sqrt(total(spread * carts * all_carts / controls)),
     }
     return (
-        cells.join(strata, [*STRATUM, "month"])
+        cells.join(strata, STRATUM)
         .groupBy("id_campania")
         .agg(
-            F.sum("reached").alias("client_months"),
+            F.sum(carts).alias("carts"),
             *(F.round(value, REPORT_DECIMALS).alias(name) for name, value in dollars.items()),
         )
     )
@@ -133,20 +82,14 @@ def _estimates(touches: DataFrame, strata: DataFrame) -> DataFrame:
 
 @job
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's paid dollars beyond what comparable clients spent without it.
+    """Each campaign's paid dollars beyond what as many carts of comparable shoppers brought.
 
-    `usd` is what known clients paid through the campaign, and `compared_usd` the part of it that
-    had enough comparable clients; a counter account has none. `uplift_usd` is that part less
-    `baseline_usd`, and `uplift_over_shoppers_usd` is the cautious figure of the two.
+    `usd` is what known clients paid for the campaign's `carts`, and `compared_usd` the part of it
+    that had enough comparable carts. `uplift_usd` is that part less `baseline_usd`. Within twice
+    its `uplift_std_error` of zero, it may well be chance.
     """
     shop = Shop(spark, data_dir)
-    signed_up = F.coalesce("created", "crated").cast("date")
-    clients = shop.labels(
-        CLIENTS,
-        sex=F.coalesce(F.upper(F.trim("sexo")), F.lit("")),
-        signed_up=F.trunc(F.coalesce(signed_up, F.lit(dt.date(1970, 1, 1))), "month"),
-    )
-    touches = materialize(_touches(shop, clients))
-    estimates = _estimates(touches, _strata(touches, clients))
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    estimates = _estimates(materialize(_touches(shop).groupBy("id_campania", *STRATUM).agg(*sums)))
     campaigns = shop.labels(CAMPAIGNS, campania="campania")
-    return campaigns.join(estimates, "id_campania", "left").fillna({"client_months": 0})
+    return campaigns.join(estimates, "id_campania", "left").fillna({"carts": 0})

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from cartlake.functions.dates import epoch_of
+from cartlake.plans.models import recommendations
 from cartlake.plans.models.forecast import FORECAST_START, daily_cart_forecast
 from cartlake.plans.models.linear import (
     DELIVERY_CUTOFF,
@@ -17,7 +19,6 @@ from cartlake.plans.models.linear import (
     payment_propensity_model,
 )
 from cartlake.plans.models.recommendations import (
-    PRIOR_PAIRS,
     RECOMMENDATION_CUTOFF,
     article_recommendations,
     recommend,
@@ -28,6 +29,8 @@ from cartlake.sources.catalog import CAMPAIGNS, CARTS, CLIENTS, PAYMENT_STATES
 from tests.awkward_shop import awkward_tables
 from tests.support import frame, query, sample_dir, tuples, write_shop
 
+PURCHASES = "client bigint, article bigint"
+
 
 @pytest.fixture(scope="module")
 def data_dir() -> str:
@@ -127,30 +130,26 @@ def test_clients_who_have_nearly_everything_get_what_is_left(cramped, awkward_di
     checked_recommendations(cramped, awkward_dir, purchases_around_cutoff(awkward_dir)[0])
 
 
-def test_reading_the_heads_of_the_lists_equals_scoring_every_article(any_spark):
-    rng = random.Random(4)
-    histories = [rng.sample(range(40), size) for size in (40, 37, 20, *[1, 2, 3, 6] * 25)]
-    buyers = Counter(article for history in histories for article in history)
-    chart = sorted(buyers, key=lambda article: (-buyers[article], article))
-    near = defaultdict(Counter)
-    for history in histories:
-        for place, article in enumerate(history):
-            near[article].update(set(history[max(place - 2, 0) : place + 3]) - {article})
-
-    def best_five(history: list[int]) -> list[int]:
-        def order(new: int) -> tuple:
-            tie = max(near[own][new] / (near[own].total() + PRIOR_PAIRS) for own in history)
-            return -tie, new if tie else chart.index(new)
-
-        return sorted(set(buyers) - set(history), key=order)[:5]
-
-    rows = [(client, a, time) for client, h in enumerate(histories) for time, a in enumerate(h)]
-    purchases = frame(any_spark, "client bigint, article bigint, first_unix bigint", rows)
-    assert tuples(recommend(purchases)) == [
-        (client, rank, article)
-        for client, history in enumerate(histories)
-        for rank, article in enumerate(best_five(history), 1)
-    ]
+def test_clients_are_offered_their_own_taste_first_and_then_the_best_sellers(any_spark):
+    popular, niche = [[1, 2, 3, 4]] * 9 + [[1, 2], [1]], [[11, 12, 13]] * 2 + [[11, 12]]
+    rows = [(client, item) for client, basket in enumerate(popular + niche) for item in basket]
+    offered = defaultdict(list)
+    for client, _, article in tuples(recommend(frame(any_spark, PURCHASES, rows))):
+        offered[client].append(article)
+    assert offered[9] == [3, 4, 11, 12, 13]
+    assert offered[13] == [13, 1, 2, 3, 4]
+
+
+def test_the_offers_looked_at_grow_in_step_with_the_baskets(spark):
+    def offers_for(size: int) -> int:
+        rng = random.Random(size)
+        rows = [(client, item) for client in range(40) for item in rng.sample(range(900), size)]
+        with patch.object(recommendations, "_places_to_read", wraps=places_to_read) as spy:
+            recommend(frame(spark, PURCHASES, rows))
+        return places_to_read(*spy.call_args.args).count()
+
+    places_to_read = recommendations._places_to_read
+    assert offers_for(200) <= 2.1 * offers_for(100)
 
 
 def test_segments_are_tighter_than_bands_of_spending(spark, data_dir):
@@ -203,23 +202,58 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(
     assert [row[-1] for row in real] == pytest.approx([row[-1] for row in other], abs=1e-9)
 
 
-def test_uplift_is_what_a_campaign_sold_beyond_comparable_clients(spark, tmp_path):
-    """Of twenty like clients, ten spend 10 unprompted, five 30 in a campaign and five nothing."""
-    spending = [(None, 10.0)] * 10 + [(1, 30.0)] * 5
-    purchase = {"estado_pago": 1, "fecha_unix": epoch_of(dt.date(2023, 3, 15))}
+def test_weeks_long_past_still_shape_the_forecast(spark, tmp_path):
+    def total_forecast(old_weekly: int) -> float:
+        weeks = [week for week in range(1, 81) for _ in range(old_weekly if week > 40 else 20)]
+        days = (FORECAST_START - dt.timedelta(weeks=week) for week in weeks)
+        carts = [{"id": n, "fecha_unix": epoch_of(day)} for n, day in enumerate(days)]
+        data_dir = write_shop(tmp_path / str(old_weekly), {CARTS: carts})
+        return sum(row[-1] for row in tuples(daily_cart_forecast(spark, data_dir)))
+
+    assert total_forecast(20) == pytest.approx(4 * 20)
+    assert total_forecast(10) > 4 * 21
+
+
+def uplift_shop(folder, carts: list[tuple], campaigns: int) -> str:
+    """A data folder of paid carts, each given as its client, campaign, month and dollars."""
+    rows = [
+        {"id": n, "id_cliente": client, "id_campania": campaign, "estado_pago": 1}
+        | {"fecha_unix": epoch_of(dt.date(2023, month, 15)), "monto_dls": usd}
+        for n, (client, campaign, month, usd) in enumerate(carts)
+    ]
     tables = {
-        CLIENTS: [{"id": n} for n in range(20)],
-        CAMPAIGNS: [{"id": 1, "campania": "Autumn"}, {"id": 2, "campania": "Idle"}],
+        CLIENTS: [{"id": n} for n in range(3000)],
+        CAMPAIGNS: [{"id": n} for n in range(1, campaigns + 1)],
         PAYMENT_STATES: [{"id": 1, "estado": "Pago"}],
-        CARTS: [
-            purchase | {"id": n, "id_cliente": n, "id_campania": campaign, "monto_dls": usd}
-            for n, (campaign, usd) in enumerate(spending)
-        ],
+        CARTS: rows,
     }
-    uplift = campaign_uplift(spark, write_shop(tmp_path, tables))
+    return write_shop(folder, tables)
+
+
+def test_uplift_is_what_a_campaign_sold_beyond_comparable_shoppers(spark, tmp_path):
+    """Of many like clients, ten spend 10 unprompted, five 30 in a campaign and the rest nothing."""
+    carts = [(n, None, 3, 10.0) for n in range(10)] + [(n, 1, 3, 30.0) for n in range(10, 15)]
+    uplift = campaign_uplift(spark, uplift_shop(tmp_path, carts, 2))
     autumn, idle = uplift.sort("id_campania").collect()
-    assert (autumn.client_months, autumn.usd, autumn.compared_usd) == (5, 150, 150)
-    assert autumn.baseline_usd == round(5 * 100 / 15, 3)
-    assert autumn.uplift_usd == round(150 - 5 * 100 / 15, 3)
-    assert autumn.uplift_over_shoppers_usd == 150 - 5 * 10
-    assert (idle.client_months, idle.uplift_usd) == (0, None)
+    assert (autumn.carts, autumn.usd, autumn.compared_usd) == (5, 150, 150)
+    assert (autumn.baseline_usd, autumn.uplift_usd) == (50, 100)
+    assert (idle.carts, idle.uplift_usd) == (0, None)
+
+
+@pytest.mark.parametrize("effect", [0, 30])
+def test_random_campaigns_get_no_uplift_and_a_planted_one_is_recovered(spark, tmp_path, effect):
+    """Later months sell more, and each campaign runs in a few months only."""
+    rng, carts = random.Random(1), []
+    for _ in range(20_000):
+        month = rng.randint(1, 10)
+        campaign = 3 * month + rng.randint(-2, 10)
+        usd = round(10 * month + rng.expovariate(1 / 20) + effect * (campaign == 20), 2)
+        carts.append((rng.randrange(3000), campaign, month, usd))
+    found = campaign_uplift(spark, uplift_shop(tmp_path, carts, 40)).sort("id_campania").collect()
+    planted = found[19]
+    assert abs(planted.uplift_usd - effect * planted.carts) < 3 * planted.uplift_std_error
+    if effect:
+        assert planted.uplift_usd > 10 * planted.uplift_std_error
+    else:
+        assert 0.7 < np.std([row.uplift_usd / row.uplift_std_error for row in found]) < 1.3
+        assert abs(sum(row.uplift_usd for row in found)) < 0.001 * sum(row.usd for row in found)
