@@ -15,14 +15,13 @@ def optional_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each optional cart column's null share by order month, as a warning of schema changes.
 
     `kept_so_far` says whether cleaning would have kept the column had the export ended with that
-    month. Carts without a real order time are left out.
+    month. Carts without a real order time have a null month, and count from the start.
     """
     month = F.when(is_dated(), utc_month("fecha_unix")).alias("month")
     flags = (F.isnull(name).alias(name) for name in CARTS.optional)
     months = (
         Shop(spark, data_dir)
         .cart_counts(month, *flags)
-        .dropna(subset="month")
         .unpivot(["month", "carts"], [*CARTS.optional], "column_name", "is_null")
         .groupBy("column_name", "month")
         .agg(
