@@ -130,12 +130,19 @@ def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Frac
     return shared.cast("long") * threshold.denominator >= union * threshold.numerator
 
 
-def _may_match(threshold: Fraction) -> Column:
-    """The length, positional and bitmap filters: three upper bounds on the shared words."""
-    size, other_size = F.col("size"), F.col("other_size")
-    flipped = (F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other_{bits}"))) for bits in BITMAPS)
+def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
+    """The length, positional and bitmap filters: three upper bounds on the shared words.
+
+    `own` and `other` are what the column names of the two postings start with.
+    """
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(own + name), F.col(other + name)
+
+    size, other_size = both("size")
+    flipped = (F.bit_count(bits.bitwiseXOR(other_bits)) for bits, other_bits in map(both, BITMAPS))
     by_length = F.least(size, other_size)
-    by_position = F.least("rest", "other_rest")
+    by_position = F.least(*both("rest"))
     by_bitmap = F.shiftright(size + other_size - reduce(operator.add, flipped), 1)
     return _is_enough(F.least(by_length, by_position, by_bitmap), size, other_size, threshold)
 
@@ -143,13 +150,15 @@ def _may_match(threshold: Fraction) -> Column:
 def _promising(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Drop the postings that pass the filters with no other line, which are nearly all.
 
-    Those of crowded tokens are salted to meet only themselves, and all go on to the waves.
+    Those of crowded tokens are salted to meet only themselves, and all go on to the waves. The two
+    sides keep the same column names, or Spark would compute and shuffle the postings twice.
     """
     is_crowded = F.shiftright("token", LEVEL_SHIFT) >= CROWDED_LEVEL
-    own = postings.withColumn("salt", F.when(is_crowded, F.col("line")).otherwise(-1))
-    meets = (F.col("token") == F.col("other_token")) & (F.col("salt") == F.col("other_salt"))
-    passes = is_crowded | ((F.col("line") != F.col("other_line")) & _may_match(threshold))
-    return own.join(_as_partners(own).hint("merge"), meets & passes, "left_semi").drop("salt")
+    salted = postings.withColumn("salt", F.when(is_crowded, F.col("line")).otherwise(-1))
+    meets = F.expr("own.token = other.token AND own.salt = other.salt")
+    passes = F.expr("own.line != other.line") & _may_match(threshold, "own.", "other.")
+    own, other = salted.alias("own"), salted.alias("other").hint("merge")
+    return own.join(other, meets & (F.expr("own.salt >= 0") | passes), "left_semi").drop("salt")
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:
