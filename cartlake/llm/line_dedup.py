@@ -16,6 +16,7 @@ Everything here is built from Spark's own functions.
 
 import math
 import operator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
 from cartlake.llm.steps import consulting, settled, slot_table, stored_search
-from cartlake.operators.ordered import POSITION, sort_into_slices
+from cartlake.operators.ordered import scan_groups, sum_before
+from cartlake.operators.sieve import sift
 from cartlake.operators.skew import crowded_join, lookup
 from cartlake.sources.scratch import materialize
 
@@ -40,41 +42,47 @@ WAVE_GROWTH = 16
 BITMAPS = ("low_bits", "high_bits")
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _words() -> Column:
+    return F.array_remove(F.split("text", " "), "")
 
 
 def _slot(word_hash: Column, slots: int) -> Column:
     return word_hash.bitwiseAND(slots - 1)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Where each line with a word stands, and a 128-bit `digest` that its exact copies share."""
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Per `DOC`, the `line_nos` of its worded lines of which no exact copy stands earlier.
+
+    These lines are numbered through the whole corpus in order, this document's from `first_line`
+    on. Copies are recognised by 128 bits of hash.
+    """
     lines = texts.select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    return lines.where(F.col("text").rlike(r"\S")).select(DOC, "line_no", digest.alias("digest"))
+    firsts = (
+        lines.where(F.col("text").rlike(r"\S"))
+        .groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+        .agg(F.min(F.struct(DOC, "line_no")).alias("first"))
+        .groupBy("first.doc")
+        .agg(F.sort_array(F.collect_list("first.line_no")).alias("line_nos"))
+    )
+    numbering = {"first_line": sum_before(F.size("line_nos"))}
+    return materialize(scan_groups(firsts, [], [F.col("doc.id"), DOC], numbering))
 
 
-def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """The `first` place of each digest, and a number, `line`, that grows with that place."""
-    firsts = occurrences.groupBy("digest").agg(F.min(F.struct(DOC, "line_no")).alias("first"))
-    numbered = sort_into_slices(firsts, [F.col("first.doc.id"), F.col("first")])
-    return numbered.select("digest", "first", F.col(POSITION).alias("line"))
+def _numbered(value: Callable[[Column], Column], name: str) -> Column:
+    """Generator of each `line` of the `_first_occurrences`, with a value made of its `line_no`."""
+
+    def row(line_no: Column, place: Column) -> Column:
+        return F.struct((F.col("first_line") + place).alias("line"), value(line_no).alias(name))
+
+    return F.inline(F.transform("line_nos", row))
 
 
 def _distinct_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Each `line` with its `text`, in lower case and with spaces as its only white space."""
-    wanted = firsts.groupBy("first.doc").agg(
-        F.collect_list(F.struct("first.line_no", "line")).alias("wanted")
-    )
     tidy = F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ")
-    holders = texts.dropDuplicates([DOC]).join(wanted, DOC)
-    split = holders.select("wanted", F.split(tidy, "\n").alias("lines"))
-    picked = F.transform(
-        "wanted",
-        lambda at: F.struct(at["line"].alias("line"), F.col("lines")[at["line_no"]].alias("text")),
-    )
-    return settled(split).select(F.inline(picked))
+    holders = texts.dropDuplicates([DOC]).join(firsts, DOC)
+    split = holders.select("first_line", "line_nos", F.split(tidy, "\n").alias("lines"))
+    return split.select(_numbered(lambda line_no: F.col("lines")[line_no], "text"))
 
 
 def _levels(lines: DataFrame, slots: int) -> Column:
@@ -106,10 +114,11 @@ def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
             # An array that cannot hold nulls is sorted without boxing its elements.
             return F.coalesce(F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(rest), F.lit(0))
 
-        hashes = F.array_distinct(F.transform(_words("text"), lambda word: F.xxhash64(word)))
-        return F.sort_array(F.transform(hashes, token))
+        return F.sort_array(F.transform("hashes", token))
 
-    ordered = consulting(lines, _levels(lines, slots), "tokens", by_rarity).drop("text")
+    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+    hashed = lines.select("line", hashes.alias("hashes"))
+    ordered = consulting(hashed, _levels(lines, slots), "tokens", by_rarity).drop("hashes")
     bitmaps = {name: _bitmap(half) for half, name in enumerate(BITMAPS)}
     described = settled(ordered.withColumns({"size": F.size("tokens"), **bitmaps}))
     slack = 1 - threshold
@@ -173,10 +182,8 @@ def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> Da
 def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `line` that is similar to one with a smaller number."""
     postings = materialize(_promising(_postings(lines, threshold), threshold))
-    involved = postings.select("line").distinct().hint("shuffle_hash")
-    word_sets = materialize(
-        lines.join(involved, "line").select("line", F.array_distinct(_words("text")).alias("words"))
-    )
+    involved = sift(lines, postings, ["line"]).suspects
+    word_sets = materialize(involved.select("line", F.array_distinct(_words()).alias("words")))
     longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
     waves = max(1, math.ceil(math.log(longest, WAVE_GROWTH)))
     ticket = F.pmod(F.xxhash64("line"), F.lit(WAVE_GROWTH ** (waves - 1)))
@@ -195,36 +202,39 @@ def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 @stored_search
-def _repeated_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """For each `DOC` that loses lines, their numbers as `removed_lines`."""
+def _original_lines(docs: DataFrame, threshold: float) -> DataFrame:
+    """Per `DOC` that has any, the numbers of its `originals`: lines without an earlier match."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = keyed_texts(docs)
-    occurrences = materialize(_occurrences(texts))
-    firsts = _first_occurrences(occurrences)
+    firsts = _first_occurrences(texts)
     lines = materialize(_distinct_lines(texts, firsts))
     matched = _later_matches(lines, Fraction(threshold).limit_denominator(1_000_000))
-    staying = firsts.join(matched, "line", "left_anti").select("first.*")
-    removed = occurrences.join(staying, [DOC, "line_no"], "left_anti")
-    return removed.groupBy(DOC).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-
+    places = firsts.select(DOC, _numbered(lambda line_no: line_no, "line_no"))
+    matches = places.join(matched.hint("shuffle_hash"), "line")
+    lost = matches.groupBy(DOC).agg(F.collect_list("line_no").alias("lost"))
+    originals = F.coalesce(F.array_except("line_nos", "lost"), "line_nos").alias("originals")
+    return firsts.join(lost, DOC, "left").select(DOC, originals)
 
-def without_lines(text: Column, numbers: Column) -> Column:
-    """A text without the lines of the given numbers, counted from 0. Null stands for no numbers."""
 
-    def remaining(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    # The one-element array names the split text, which would else be split anew for every line.
-    cut = F.transform(F.array(F.split(text, "\n")), remaining)[0]
-    return F.when(numbers.isNull(), text).otherwise(cut)
+def joined_except(lines: Column, numbers: Column) -> Column:
+    """The lines of an array, joined by line feeds, but for those with the given numbers from 0."""
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+    return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
 
 def _cut(docs: DataFrame, threshold: float) -> DataFrame:
-    joined = with_findings(docs, _repeated_lines(docs, threshold), "left")
-    remaining = without_lines(F.col(ROW)["text"], F.col("removed_lines"))
-    return settled(joined.withColumn("text", remaining))
+    """Each `packed` row with its `removed_lines` and the `text` that remains."""
+    lines, none = F.col("lines"), F.array().cast("array<int>")
+    numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+    others = F.array_except(numbers, F.coalesce("originals", none))
+    removed = F.filter(others, lambda number: lines[number].rlike(r"\S"))
+    return settled(
+        with_findings(docs, _original_lines(docs, threshold), "left")
+        .withColumn("lines", F.split(F.col(ROW)["text"], "\n"))
+        .withColumn("removed_lines", F.coalesce(removed, none))
+        .select(ROW, "removed_lines", joined_except(lines, F.col("removed_lines")).alias("text"))
+    )
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -236,16 +246,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and empty texts come back as they are. Texts and lines of any length are compared whole. Ids,
     repeated rows and other columns are treated as `cartlake.llm.rows` says.
     """
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return unpacked(
         _cut(docs, threshold),
+        "removed_lines",
         **new_text(docs, F.col("text")),
-        removed_lines=removed,
-        n_removed_lines=F.size(removed).cast("long"),
+        n_removed_lines=F.size("removed_lines").cast("long"),
     )
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Like `dedup_lines`, but adds no column and drops the documents that lose all their words."""
-    has_rest = F.col("removed_lines").isNull() | F.col("text").rlike(r"\S")
+    has_rest = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
     return unpacked(_cut(docs, threshold).where(has_rest), **new_text(docs, F.col("text")))

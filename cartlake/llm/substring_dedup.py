@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import map_rows
-from cartlake.llm.line_dedup import without_lines
+from cartlake.llm.line_dedup import joined_except
 from cartlake.llm.paragraphs import Similarity, paragraph_clusters
 from cartlake.llm.passages import cut_windows, repeated_windows
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
@@ -84,12 +84,13 @@ def dedup_substrings(
         raise ValueError("min_words must be positive")
     joined = with_findings(docs, _repeated_paragraphs(docs, min_words, similarity), "left")
     text = F.col(ROW)["text"]
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     thinned = materialize(
-        joined.select(
+        joined.withColumn("lines", F.split(text, "\n")).select(
             DOC,
             F.col(ROW).withField("text", F.when(text.isNotNull(), "")).alias("source"),
-            without_lines(text, F.col("removed_lines")).alias("text"),
-            F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("long").alias("paragraphs"),
+            joined_except(F.col("lines"), removed).alias("text"),
+            F.size(removed).cast("long").alias("paragraphs"),
             F.coalesce("paragraph_words", F.lit(0)).alias("paragraph_words"),
         )
     )
