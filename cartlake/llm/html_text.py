@@ -20,7 +20,7 @@ from cartlake.llm.html_tokens import WORD, Token, tokenize
 
 # The share of each zone's tokens that is taken to lie within the article before any page is seen,
 # and the number of tokens that this belief is worth.
-PRIOR_SHARE = {"core": 0.98, "rim": 0.05, "link": 0.1}
+PRIOR_SHARE = {"core": 0.98, "twin": 0.3, "rim": 0.05, "link": 0.1}
 PRIOR_TOKENS = 20
 # Pages can invent tag names. All but the most frequent features get the weight of their zone.
 MAX_FEATURES = 10_000

@@ -1,8 +1,9 @@
 """A web page as a sequence of tags and runs of words, each with the feature that it is scored by.
 
-A feature tells a tag's name or a run's kind, and whether it lies in the page's core: the element
-whose own paragraphs hold the most words. The core is found without relying on semantic markup, so
-weights learned from pages that have such markup carry over to pages that do not.
+A feature tells a tag's name or a run's kind, and its zone: a link, the page's core, a twin of the
+core, or the rim around them. The core is the element whose own paragraphs hold the most words. It
+can be found without semantic markup, so weights learned from pages that have such markup carry over
+to pages that do not.
 """
 
 import re
@@ -50,6 +51,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OF_ARTICLE = {"article", "entry", "post", "story"}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# How much more a region's words count for having the page's title, or for being marked as its main
+# part. A region with both signs is the core whatever its length.
+SIGN_FACTOR = 4
+
 WORD = "word"
 
 
@@ -75,7 +80,8 @@ class _Element:
     in_link: bool = False
     in_main: bool = False
     article: "_Element | None" = None
-    in_core: bool = False
+    classes: str | None = None
+    zone: str = "rim"
     has_title: bool = False
     has_blocks: bool = False
     own_words: int = 0
@@ -124,6 +130,7 @@ class _Page(HTMLParser):
         element.article = element if tag == "article" else parent.article
         element.has_title = tag in ("h1", "main")
         if attributes or tag in FURNITURE_ELEMENTS:
+            element.classes = attributes.get("class")
             element.is_furniture = _looks_like_furniture(tag, attributes, parent.in_main)
             if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
                 element.is_unshown = True
@@ -184,7 +191,23 @@ def _find_core(elements: list[_Element]) -> _Element:
                 return near
         return holder
 
-    return widened(max(words, key=lambda it: (it.in_main, widened(it) in titled, words[it])))
+    def claim(holder: _Element) -> tuple[bool, int]:
+        signs = holder.in_main + (widened(holder) in titled)
+        return signs == 2, words[holder] * SIGN_FACTOR**signs
+
+    return widened(max(words, key=claim))
+
+
+def _assign_zones(elements: list[_Element], core: _Element) -> None:
+    """The core's twins are its siblings of the same kind and class: it may go on in them."""
+    for element in elements:
+        kind = (element.parent, element.tag, element.classes)
+        if element is core:
+            element.zone = "core"
+        elif core.classes and kind == (core.parent, core.tag, core.classes):
+            element.zone = "twin"
+        elif element.parent:
+            element.zone = element.parent.zone
 
 
 def tokenize(html: str) -> list[Token]:
@@ -197,8 +220,7 @@ def tokenize(html: str) -> list[Token]:
     page = _Page(html)
     _settle_furniture(page.elements)
     core = _find_core(page.elements)
-    for element in page.elements:
-        element.in_core = element is core or bool(element.parent and element.parent.in_core)
+    _assign_zones(page.elements, core)
     articles = {it.article for it in page.elements if it.article and not it.article.is_furniture}
 
     tokens, block = [], 0
@@ -208,10 +230,10 @@ def tokenize(html: str) -> list[Token]:
         is_marked = element.article is core if articles else element.in_main
         breaks = text is None and element.tag not in INLINE
         block += breaks
-        zone = "link" if element.in_link else "core" if element.in_core else "rim"
-        if element.is_furniture and element.in_core:
-            if breaks and tokens and tokens[-1].feature != "core furniture":
-                tokens.append(Token("core furniture", 1, "", block, is_marked))
+        zone = "link" if element.in_link else element.zone
+        if element.is_furniture and element.zone != "rim":
+            if breaks and tokens and tokens[-1].feature != f"{element.zone} furniture":
+                tokens.append(Token(f"{element.zone} furniture", 1, "", block, is_marked))
         elif text is None:
             tokens.append(Token(f"{zone} <{element.tag}>", 1, "", block, is_marked))
         else:

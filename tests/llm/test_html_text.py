@@ -23,6 +23,8 @@ LAYOUTS = {
         </div><div><b>{short}</b><p>{long}</p></div></div></div><div class="f">{short}</div>""",
     "table": """<table><tr><td>{links}<td><h2>{title}</h2>{body}<td>{short}</table>
         <center>{short}</center>""",
+    "untitled": """<div><h1>Site</h1><p>Motto</p></div><div><h2>{title}</h2>{body}</div>
+        <div><article><p>{short}</p></article></div>""",
     "form": """<form><div>{links}</div><div><h1>{title}</h1>{body}{links}</div>
         <div><input name="q"><button>{short}</button></div></form>""",
     "flat": """<nav>{links}</nav><h1>{title}</h1>{body}<form><p>{long}</p></form>{links}""",
@@ -72,6 +74,12 @@ def test_unseen_pages_give_exactly_their_article(weights, layout):
         assert main_text(html, weights) == article
 
 
+def test_an_article_goes_on_beyond_an_advert_if_enough_words_follow():
+    first, second = (prose(random.Random(seed), 80) for seed in range(2))
+    parts = [f'<div class="text"><p>{text}</p></div>' for text in (first, second, "Last words")]
+    assert main_text('<div class="ad">Buy</div>'.join(parts), Weights()) == f"{first}\n{second}"
+
+
 def test_words_score_positive_and_tags_negative(weights):
     assert weights["core word"] > weights["rim word"] > 0
     assert 0 > weights["core <p>"] > weights["rim <p>"]
