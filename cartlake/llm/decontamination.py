@@ -73,7 +73,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - matching.window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice(words, start, matching.window_words))
     worded = settled(items).where(F.size(words) > 0)
-    return worded.select("item_id", F.explode(F.array_distinct(windows)).alias("window"))
+    return worded.select("item_id", F.explode(windows).alias("window")).distinct()
 
 
 def _window_shingles(item_windows: DataFrame, matching: Matching) -> DataFrame:
