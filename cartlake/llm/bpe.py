@@ -239,7 +239,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     `token_ids` are little-endian unsigned 32-bit integers, packed as training loaders read them.
     With `decode`, the column `decoded` holds what they decode to, made in the same pass. Each text
     is encoded alone and whole, so ids, ties and repeats do not matter. A null text has no tokens,
-    and bytes that are not UTF-8 count as U+FFFD. Result columns replace those of the same name.
+    and bytes that are not UTF-8 count as U+FFFD. Result columns replace those of the same name, and
+    an empty table gives an empty result.
     """
     file = _shipped(docs, tokenizer_path)
 

@@ -141,6 +141,7 @@ def format_conversations(
 
     Every row is a turn, repeated or not. Turns are ordered by `turn` with nulls last, and ties by
     role and text. A null role or text is empty, and rows without a `conv_id` are one conversation.
+    Texts of any length stay whole, and an empty table gives an empty result.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")

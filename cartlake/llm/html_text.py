@@ -135,7 +135,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by one line feed. Each page is read alone and whole, so ids, ties and repeats do not
     matter. A null page, or one without an article, gives an empty text. Result columns replace
-    those of the same name.
+    those of the same name, and an empty table gives an empty result.
     """
     extract = partial(_extract, weights=weights)
     return map_rows(pages, extract, ["html"], "text string, n_chars long")

@@ -196,6 +196,6 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     where the longest phrase counts at each place, and 0 if it states none.
 
     Each text is scanned alone and whole, so ids, ties and repeats do not matter. A null text has no
-    words. Result columns replace those of the same name.
+    words. Result columns replace those of the same name, and an empty table gives an empty result.
     """
     return map_rows(docs, LicenseScanner(notices), ["text"], FINDINGS)

@@ -206,7 +206,8 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     half of them in such windows, and is otherwise kept if its score reaches the model's threshold.
 
     Each row is judged alone and whole, so ids, ties and repeats do not matter. Null and empty texts
-    count zero throughout and fail. Result columns replace input columns of the same name.
+    count zero throughout and fail. Result columns replace input columns of the same name, and an
+    empty table gives an empty result.
     """
     return unpacked(_measured(docs, model), *BASE_COUNTS, "base_failed", "kept", "quality_score")
 

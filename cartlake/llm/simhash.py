@@ -96,7 +96,7 @@ def near_duplicate_groups(
     component is the smallest id that a document reaches through links, and its first document is
     the kept one. Null and wordless texts have the fingerprint zero and link like any other. A
     component that has only null ids has a null `component_id`. Repeated rows get the same result,
-    and other columns are ignored.
+    other columns are ignored, texts of any length count whole, and no rows give no rows.
     """
     return _memberships(docs, shingle_words, max_distance).drop(DOC)
 
