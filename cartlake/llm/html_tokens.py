@@ -26,6 +26,8 @@ TEXTUAL = INLINE | set(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre section
     table tbody tfoot thead tr ul""".split()
 )
+# Elements that frame a whole page. The nameless one is the root.
+FRAMES = {"", "html", "body", "form", "main"}
 # The open elements that each start tag ends, where HTML lets end tags be left out.
 ENDED_BY = {
     "li": {"li"},
@@ -87,6 +89,11 @@ class _Element:
     own_words: int = 0
     words: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What siblings that serve the same purpose have in common."""
+        return self.parent, self.tag, self.classes
+
 
 def _looks_like_furniture(tag: str, attributes: dict, in_main: bool) -> bool:
     if tag in ("html", "body", "main", "h1"):
@@ -168,8 +175,8 @@ def _settle_furniture(elements: list[_Element]) -> None:
         element.is_furniture = element.parent.is_furniture or is_marked
 
 
-def _find_core(elements: list[_Element]) -> _Element:
-    """The region with the most words in its own blocks, widened to its article or its title."""
+def _find_core(elements: list[_Element]) -> tuple[_Element, _Element]:
+    """The region with the most words in its own blocks, and that widened to article or title."""
     root = elements[0]
     region, words = {root: root}, {root: root.own_words}
     for element in elements[1:]:
@@ -195,19 +202,31 @@ def _find_core(elements: list[_Element]) -> _Element:
         signs = holder.in_main + (widened(holder) in titled)
         return signs == 2, words[holder] * SIGN_FACTOR**signs
 
-    return widened(max(words, key=claim))
+    holder = max(words, key=claim)
+    return holder, widened(holder)
+
 
+def _assign_zones(elements: list[_Element], holder: _Element, core: _Element) -> None:
+    """Give each element its zone.
 
-def _assign_zones(elements: list[_Element], core: _Element) -> None:
-    """The core's twins are its siblings of the same kind and class: it may go on in them."""
+    The core's twins are its siblings of the same kind: the article may go on in them. Within the
+    core, a box that is unlike those around the `holder` is rim if it is an article of its own, or
+    if the core is a frame of the page rather than of the article.
+    """
+    around, ancestor = set(), holder
+    while ancestor:
+        around.add(ancestor.kind)
+        ancestor = ancestor.parent
     for element in elements:
-        kind = (element.parent, element.tag, element.classes)
+        element.zone = element.parent.zone if element.parent else "rim"
         if element is core:
             element.zone = "core"
-        elif core.classes and kind == (core.parent, core.tag, core.classes):
+        elif core.classes and element.kind == core.kind:
             element.zone = "twin"
-        elif element.parent:
-            element.zone = element.parent.zone
+        elif element.tag == "article" or (element.tag == "div" and core.tag in FRAMES):
+            is_box = element.has_blocks and not (element.has_title or element.is_furniture)
+            if is_box and element.kind not in around:
+                element.zone = "rim"
 
 
 def tokenize(html: str) -> list[Token]:
@@ -219,8 +238,8 @@ def tokenize(html: str) -> list[Token]:
     """
     page = _Page(html)
     _settle_furniture(page.elements)
-    core = _find_core(page.elements)
-    _assign_zones(page.elements, core)
+    holder, core = _find_core(page.elements)
+    _assign_zones(page.elements, holder, core)
     articles = {it.article for it in page.elements if it.article and not it.article.is_furniture}
 
     tokens, block = [], 0

@@ -25,6 +25,10 @@ LAYOUTS = {
         <center>{short}</center>""",
     "untitled": """<div><h1>Site</h1><p>Motto</p></div><div><h2>{title}</h2>{body}</div>
         <div><article><p>{short}</p></article></div>""",
+    "bare": """<div><p>{short}</p></div><h1>{title}</h1>{body}<div><h3>{short}</h3><p>{long}</p>
+        </div>""",
+    "replies": """<article><h1>{title}</h1>{body}<section><article><p>{long}</p></article>
+        </section></article>""",
     "form": """<form><div>{links}</div><div><h1>{title}</h1>{body}{links}</div>
         <div><input name="q"><button>{short}</button></div></form>""",
     "flat": """<nav>{links}</nav><h1>{title}</h1>{body}<form><p>{long}</p></form>{links}""",
