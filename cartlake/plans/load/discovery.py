@@ -1,5 +1,7 @@
 """Loading without declared schemas: columns come from the headers and types from the values."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from cartlake.plans.trusted.wide import join_tables, with_every_column
 from cartlake.registry import job
 from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import read_csv_inferred
+from cartlake.sources.files import list_names
 from cartlake.sources.scratch import scratch_folder, scratch_scope, store
 from cartlake.sources.tables import Tables, read_table
 
 # From narrow to wide. Each type holds the ones before it, except that no number is a date.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "string")
 _INT, _BIGINT, _DOUBLE, _DATE, _TIMESTAMP, _STRING = range(len(INFERRED_TYPES))
+# The names of a Parquet table's data files and markers.
+_TABLE_FILE = re.compile(r"part-.*\.parquet|_SUCCESS|_LOADED-.*|_temporary")
 
 
 def _narrowest_type(value: str) -> Column:
@@ -159,8 +164,12 @@ def run_trusted_stage(
     """Clean and join an existing CSV raw zone, and store the wide table in place of the last one.
 
     An optional column that is null in at least `null_limit_pct` percent of its table's rows is not
-    stored. The table is returned as read back, `with_every_column`.
+    stored. The table is returned as read back, `with_every_column`. A `trusted_dir` that holds
+    anything but an earlier Parquet table is refused.
     """
+    foreign = [name for name in list_names(spark, trusted_dir) if not _TABLE_FILE.fullmatch(name)]
+    if foreign:
+        raise ValueError(f"{trusted_dir} holds {foreign[0]}, which is no part of a wide table")
     with scratch_scope():
         kept = useful_columns(infer_raw_zone(spark, raw_dir), False, null_limit_pct)
         return with_every_column(store(join_tables(kept, has_copies=False), trusted_dir), kept)

@@ -216,6 +216,8 @@ def test_the_trusted_stage_runs_alone_with_a_null_limit_of_its_own(spark, tmp_pa
     assert tuples(shown.distinct()) == [(c, None, "only note", None) for c in ("007", None)]
     run_trusted_stage(spark, zones.raw, zones.trusted)
     assert "cupon" not in spark.read.parquet(zones.trusted).columns
+    with pytest.raises(ValueError, match="no part of a wide table"):
+        run_trusted_stage(spark, zones.raw, str(tmp_path))
     assert file_stamps(Path(zones.raw)) == raw_files
 
 
