@@ -36,7 +36,7 @@ from cartlake.sources.catalog import (
     Table,
     relation_to,
 )
-from cartlake.sources.commits import FIRST_COMMIT, REMOVED, AppendTable, KeyedTable
+from cartlake.sources.commits import REMOVED, AppendTable, KeyedTable
 from cartlake.sources.scratch import materialize, output_folder
 from cartlake.sources.tables import Tables, read_table, read_tables
 
@@ -115,7 +115,7 @@ class TrustedStore:
     def _client_columns(self) -> list[str]:
         """The wide table's columns that come from the client alone, its id first."""
         relation = relation_to(CLIENTS)
-        own = self.dimensions[CLIENTS].read_commit(FIRST_COMMIT).drop(*VERSION, REMOVED).columns
+        own = [name for name in self.dimensions[CLIENTS].columns if name not in (*VERSION, REMOVED)]
         placed = place_columns(["id", *FILLED_FLAGS], own, relation.suffix, relation.fills)
         return list(placed.added)
 

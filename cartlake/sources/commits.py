@@ -22,7 +22,6 @@ from cartlake.sources.files import count_entries, exists, list_names, write_mark
 from cartlake.sources.scratch import materialize, scratch_scope, store
 
 REMOVED = "removed"
-FIRST_COMMIT = "start"
 
 
 class Commit(NamedTuple):
@@ -58,6 +57,11 @@ class AppendTable:
         """Whether anything has been committed yet."""
         return bool(self._commits)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return self._stored_schema().names
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self._scan(self._live()).drop("commit")
@@ -148,7 +152,7 @@ class KeyedTable(AppendTable):
     def create(self, compute: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless it exists already."""
         if not self.exists():
-            self._write_whole(FIRST_COMMIT, lambda: compute().withColumn(REMOVED, F.lit(False)))
+            self._write_whole("start", lambda: compute().withColumn(REMOVED, F.lit(False)))
 
     def merge(self, name: str, compute: Callable[[], DataFrame]) -> None:
         """Commit changed rows, at most one per key, unless a commit of this name exists.
@@ -227,5 +231,4 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     table = AppendTable(spark, path)
     if not table.exists():
         return spark.read.parquet(path)
-    rows = table.read()
-    return KeyedTable(spark, path, keys).read() if REMOVED in rows.columns else rows
+    return (KeyedTable(spark, path, keys) if REMOVED in table.columns else table).read()
