@@ -83,6 +83,7 @@ def _grouped_reports(wide: DataFrame) -> DataFrame:
     totals = wide.groupingSets([[label] for label in labels], *labels).agg(
         name.alias("report"),
         F.count("*").cast("double").alias("carts"),
+        F.count_if("is_paid").alias("paid_carts"),
         report_sum("monto_dls").alias("usd"),
         report_sum(F.when(F.col("is_paid"), F.col("monto_dls"))).alias("paid_usd"),
     )
@@ -92,7 +93,7 @@ def _grouped_reports(wide: DataFrame) -> DataFrame:
     )
     label = F.coalesce(*labels)
     # Each line of the two reports that are shown whole is a contest of its own, so none is cut.
-    lines = totals.select(
+    lines = totals.where((report != "campaigns") | (F.col("paid_carts") > 0)).select(
         report,
         label.alias("label"),
         measure.otherwise(F.col("carts")).alias("measure"),

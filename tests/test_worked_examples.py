@@ -7,10 +7,12 @@ from cartlake.plans.changes.audit import feed_delivery_audit
 from cartlake.plans.clients.identity import merged_client_records
 from cartlake.plans.load.diagnosis import damaged_number_audit
 from cartlake.plans.quality.drift import optional_column_drift
+from cartlake.plans.reports.summaries import trusted_reports
 from cartlake.plans.sales.campaigns import campaign_buyers_by_sex
 from cartlake.plans.sales.fulfilment import payment_delay_by_method
 from cartlake.plans.trusted.cleaning import clean_carts
 from cartlake.sources.catalog import (
+    CAMPAIGNS,
     CARTS,
     CLIENT_CHANGES,
     CLIENTS,
@@ -98,3 +100,12 @@ def test_payment_delays_skip_payments_that_precede_their_order(spark, tmp_path):
     tables = PAID_STATE | {CARTS: carts, PAYMENT_METHODS: [{"id": 1, "formapago": "Efectivo"}]}
     delays = payment_delay_by_method(spark, write_shop(tmp_path, tables))
     assert tuples(delays) == [("Efectivo", 3, 2, pytest.approx(10))]
+
+
+def test_a_campaign_without_a_paid_cart_is_not_among_the_best(spark, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "id_campania": n, "estado_pago": n, "monto_dls": 5.0} for n in (1, 2)],
+        CAMPAIGNS: [{"id": 1, "campania": "paid"}, {"id": 2, "campania": "unpaid"}],
+    }
+    reports = trusted_reports(spark, write_shop(tmp_path, PAID_STATE | tables))
+    assert tuples(reports.where("report = 'campaigns'")) == [("campaigns", 1, "paid", 5, None)]
