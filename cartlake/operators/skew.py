@@ -36,29 +36,26 @@ class Census:
     result hold at most one row per key, bucket and task however many values there are.
     """
 
-    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]] = ()):
         self.rows = rows
-        self._key_sets = key_sets
-        self._sizes = None
-
-    @property
-    def sizes(self) -> dict[tuple[str, ...], dict[int, int]]:
-        """For each of the keys, the number of rows in each of its buckets."""
-        if self._sizes is None:
-            key_sets = list(map(tuple, self._key_sets))
-            buckets = F.array(*(key_bucket(self.rows.sparkSession, keys) for keys in key_sets))
+        self._expected = iter(key_sets)
+        self._sizes: dict[tuple[str, ...], dict[int, int]] = {}
+
+    def sizes(self, keys: Sequence[str]) -> dict[int, int]:
+        """The rows in each bucket of a key. The first call also counts the expected `key_sets`."""
+        if tuple(keys) not in self._sizes:
+            key_sets = list(dict.fromkeys(map(tuple, [keys, *self._expected])))
+            buckets = F.array(*(key_bucket(self.rows.sparkSession, each) for each in key_sets))
             counts = self.rows.select(F.posexplode(buckets)).groupBy("pos", "col").count().collect()
-            self._sizes = {
-                keys: {bucket: size for place, bucket, size in counts if place == own_place}
-                for own_place, keys in enumerate(key_sets)
-            }
-        return self._sizes
+            for place, each in enumerate(key_sets):
+                self._sizes[each] = {bucket: size for at, bucket, size in counts if at == place}
+        return self._sizes[tuple(keys)]
 
 
 def crowded_buckets(rows: DataFrame | Census, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets that are too full for one task, fullest first, with the tasks each needs."""
-    census = rows if isinstance(rows, Census) else Census(rows, [keys])
-    spark, sizes = census.rows.sparkSession, census.sizes[tuple(keys)]
+    census = rows if isinstance(rows, Census) else Census(rows)
+    spark, sizes = census.rows.sparkSession, census.sizes(keys)
     total = sum(sizes.values())
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     task_rows = max(hot_rows, total / (4 * shuffle_partitions(spark)))
