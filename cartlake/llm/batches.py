@@ -63,13 +63,13 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, lengths)
 
 
-def map_rows(
-    rows: DataFrame, function: Callable[..., tuple], inputs: Sequence[str], outputs: str
+def map_columns(
+    rows: DataFrame, function: Callable[..., Iterable], inputs: Sequence[str], outputs: str
 ) -> DataFrame:
-    """Replace the `inputs` columns of each row by the `outputs` that `function` makes of them.
+    """Replace the `inputs` columns by the `outputs` that `function` makes of them, slice by slice.
 
-    `outputs` is a schema such as `"n long, label string"`, and `function` returns one value for
-    each of its columns. It gets texts as their UTF-8 bytes, and no bytes for a null text.
+    `outputs` is a schema such as `"n long, label string"`. The function gets a list for each input
+    and returns one for each output. Texts come as their UTF-8 bytes, and a null text as no bytes.
     """
     ship_library(rows.sparkSession)
     fields = StructType.fromDDL(outputs)
@@ -79,8 +79,8 @@ def map_rows(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             others, *arguments = batch.columns
-            results = map(function, *(column.to_pylist() for column in arguments))
-            yield pa.record_batch([others, *map(pa.array, zip(*results), types)], names)
+            results = function(*(column.to_pylist() for column in arguments))
+            yield pa.record_batch([others, *map(pa.array, results, types)], names)
 
     arguments = [
         F.coalesce(F.col(field.name), F.lit("")).cast("binary")
@@ -94,3 +94,10 @@ def map_rows(
     )
     mapped = given.mapInArrow(apply, StructType([given.schema[ROW], *fields]))
     return unpacked(mapped, *fields.names)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[..., tuple], inputs: Sequence[str], outputs: str
+) -> DataFrame:
+    """Like `map_columns`, for a function that gets and returns the values of one row."""
+    return map_columns(rows, lambda *columns: zip(*map(function, *columns)), inputs, outputs)

@@ -15,9 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import map_rows
+from cartlake.llm.batches import map_columns, map_rows
 from cartlake.llm.groups import linked_groups, smallest_reachable
-from cartlake.llm.shingles import folded_words, hashes, shingles
+from cartlake.llm.shingles import (
+    folded_words,
+    hashes,
+    run_hashes,
+    shingles,
+    word_hashes,
+    word_spans,
+)
 from cartlake.llm.steps import stored_search
 from cartlake.operators.skew import lookup
 from cartlake.sources.scratch import materialize
@@ -64,15 +71,23 @@ class Similarity:
     def _shingles(self, paragraph: bytes) -> set[bytes]:
         return set(shingles(folded_words(paragraph), self.shingle_words))
 
-    def band_keys(self, paragraph: bytes) -> tuple[np.ndarray]:
-        """One signed number for each band of the signature of a paragraph that has words."""
-        hashed = hashes(shingles(folded_words(paragraph), self.shingle_words))[:, None]
-        multipliers = self._multipliers.ravel()
-        signature = hashed[0] * multipliers
-        for start in range(0, len(hashed), CHUNK_SHINGLES):
-            least = (hashed[start : start + CHUNK_SHINGLES] * multipliers).min(axis=0)
-            np.minimum(signature, least, out=signature)
-        return (signature.reshape(self._multipliers.shape).sum(axis=1).view(np.int64),)
+    def band_keys(self, paragraphs: Sequence[bytes]) -> tuple[list[np.ndarray]]:
+        """For each of some paragraphs with words, one signed number per band of its signature."""
+        text, gap = b" ".join(paragraphs), self.shingle_words - 1
+        starts, ends = word_spans(text)
+        lasts = np.searchsorted(starts, np.cumsum([len(paragraph) + 1 for paragraph in paragraphs]))
+        words = np.diff(lasts, prepend=0)
+        # Zeros after each paragraph fill up the one shingle of a paragraph that has too few words.
+        padded = np.insert(word_hashes(text, starts, ends), np.repeat(lasts, gap), 0)
+        counts = np.maximum(words - gap, 1)
+        stretches = np.column_stack([counts, words + gap - counts]).ravel()
+        (places,) = np.repeat(np.tile([True, False], len(counts)), stretches).nonzero()
+        hashed, firsts = run_hashes(padded, self.shingle_words)[places], counts.cumsum() - counts
+        keys = [
+            sum(np.minimum.reduceat(hashed * multiplier, firsts) for multiplier in band)
+            for band in self._multipliers
+        ]
+        return (list(np.column_stack(keys).view(np.int64)),)
 
     def are_similar(self, paragraph: bytes, other: bytes) -> tuple[bool]:
         """Whether the Jaccard similarity of two paragraphs with words reaches the threshold."""
@@ -106,8 +121,8 @@ class Similarity:
 @stored_search
 def _collisions(paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `paragraph` with the `leader`, or smallest member, of each bucket it does not lead."""
-    signed = materialize(map_rows(paragraphs, similarity.band_keys, ["text"], "bands array<long>"))
-    members = signed.select("paragraph", F.explode("bands").alias("band"))
+    signed = map_columns(paragraphs, similarity.band_keys, ["text"], "bands array<long>")
+    members = materialize(signed).select("paragraph", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(
         F.min("paragraph").alias("leader"), F.count("*").alias("size")
     )

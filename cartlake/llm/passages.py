@@ -7,57 +7,45 @@ quarter window (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal window
 anchors, so only the windows whose anchor recurs are listed and compared, and none is missed.
 """
 
-import re
 from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import map_rows
 from cartlake.llm.rows import DOC
-from cartlake.llm.shingles import folded_words, hashes
+from cartlake.llm.shingles import run_hashes, word_hashes, word_spans
 from cartlake.llm.steps import stored_search
 from cartlake.operators.skew import lookup
 from cartlake.sources.scratch import materialize
 
-# An odd base for polynomial hashes modulo 2**64, and its inverse.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_WORD = re.compile(rb"\S+")
-
-
-def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of `length` word hashes, from differences of prefix sums."""
-    rising, falling = (np.full(len(words), base, np.uint64).cumprod() for base in (_BASE, _INVERSE))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * rising, out=sums[1:])
-    return ((sums[length:] - sums[:-length]) * falling[: len(words) - length + 1]).view(np.int64)
-
 
 def _anchored(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's shingles, and the anchor of each of its windows."""
-    half = (length + 1) // 2
-    shingles = _run_hashes(words, half)
-    return shingles, sliding_window_view(shingles, len(words) - length + 1).min(axis=0)
+    shingles = anchors = run_hashes(words, (length + 1) // 2).view(np.int64)
+    windows = len(words) - length + 1
+    # Each step doubles the number of shingles that a minimum covers.
+    while len(anchors) > windows:
+        step = min(len(shingles) - len(anchors) + 1, len(anchors) - windows)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+    return shingles, anchors
 
 
 def _anchor_counts(text: bytes, length: int) -> tuple:
-    words = hashes(folded_words(text))
+    words = word_hashes(text, *word_spans(text))
     if len(words) < length:
         return [], []
     shingles, anchors = _anchored(words, length)
-    distinct, counts = np.unique(shingles, return_counts=True)
-    anchors = np.unique(anchors)
-    return anchors, counts[np.searchsorted(distinct, anchors)]
+    ordered, distinct = np.sort(shingles), np.unique(anchors)
+    return distinct, ordered.searchsorted(distinct, "right") - ordered.searchsorted(distinct)
 
 
 def _suspect_windows(text: bytes, recurring: list[int], length: int) -> tuple:
-    words = hashes(folded_words(text))
+    words = word_hashes(text, *word_spans(text))
     _, anchors = _anchored(words, length)
     starts = np.flatnonzero(np.isin(anchors, recurring))
-    return anchors[starts], _run_hashes(words, length)[starts], starts
+    return anchors[starts], run_hashes(words, length).view(np.int64)[starts], starts
 
 
 @stored_search
@@ -97,9 +85,9 @@ def cut_windows(text: bytes, starts: list[int] | None, length: int) -> tuple[byt
     """
     if not starts:
         return text, 0
-    spans = np.fromiter((edge for word in _WORD.finditer(text) for edge in word.span()), np.int64)
+    word_starts, word_ends = word_spans(text)
     ordered = np.sort(starts)
     breaks = np.diff(ordered) > length
     firsts, lasts = ordered[np.r_[True, breaks]], ordered[np.r_[breaks, True]] + length - 1
-    kept = zip([0, *spans[2 * lasts + 1]], [*spans[2 * firsts], len(text)])
+    kept = zip([0, *word_ends[lasts]], [*word_starts[firsts], len(text)])
     return b"".join(text[start:end] for start, end in kept), int((lasts - firsts + 1).sum())

@@ -9,6 +9,13 @@ from xxhash import xxh64_intdigest
 # The seed of Spark's own `xxhash64`, so that SQL can reproduce these hashes.
 SEED = 42
 
+# An odd base for polynomial hashes modulo 2**64, and its inverse.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+# For each count from 0 to 8, the mask of so many low bytes.
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
+
 
 def folded_words(text: bytes) -> list[bytes]:
     """The runs between ASCII white space, with A to Z in lower case."""
@@ -23,3 +30,39 @@ def shingles(words: Sequence[bytes], size: int) -> Iterator[bytes]:
 def hashes(values: Iterable[bytes]) -> np.ndarray:
     """The unsigned XXH64 of each value."""
     return np.fromiter(map(xxh64_intdigest, values, repeat(SEED)), "<u8")
+
+
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which a text's words start and end."""
+    in_word = np.frombuffer((b" %b " % text).translate(_IS_WORD_BYTE), bool)
+    (edges,) = (in_word[1:] != in_word[:-1]).nonzero()
+    return edges[::2], edges[1::2]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ (values >> 32)) * _BASE
+    return values ^ (values >> 32)
+
+
+def word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each of the `folded_words`, given their `word_spans`.
+
+    Words of up to 16 bytes, which are nearly all, are read as two numbers and never become objects.
+    """
+    padded, lengths = text.lower() + bytes(16), ends - starts
+    eight_bytes_at = np.ndarray(len(text) + 9, "<u8", padded, strides=(1,))
+    heads = eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    tails = eight_bytes_at[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+    hashed = _mixed(_mixed(heads) + tails) + lengths.view(np.uint64)
+    (long,) = (lengths > 16).nonzero()
+    hashed[long] = hashes(padded[start:end] for start, end in zip(starts[long], ends[long]))
+    return hashed
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of `length` word hashes, from differences of prefix sums."""
+    rising, falling = (np.full(len(words), base, np.uint64).cumprod() for base in (_BASE, _INVERSE))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    (words * rising).cumsum(out=sums[1:])
+    return (sums[length:] - sums[:-length]) * falling[: len(words) - length + 1]

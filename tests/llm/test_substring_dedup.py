@@ -9,6 +9,7 @@ from cartlake.llm import paragraphs
 from cartlake.llm.paragraphs import Similarity, paragraph_clusters, tune_bands
 from cartlake.llm.passages import cut_windows, repeated_windows
 from cartlake.llm.rows import keyed_texts
+from cartlake.llm.shingles import word_hashes, word_spans
 from cartlake.llm.substring_dedup import dedup_substrings
 from tests.llm.support import (
     ascii_lower,
@@ -37,12 +38,24 @@ def test_bands_reach_the_recall_with_the_longest_rows_that_fit():
 
 
 def test_pairs_at_the_threshold_collide_as_often_as_promised():
-    rng, similarity, missed = random.Random(1), Similarity(), 0
-    for _ in range(2000):
-        words = prose(rng, 104).encode().split()
-        whole, start = (similarity.band_keys(b" ".join(part))[0] for part in (words, words[:84]))
-        missed += not (whole == start).any()
-    assert missed <= 20
+    rng = random.Random(1)
+    wholes = [prose(rng, 104).encode() for _ in range(2000)]
+    starts = [b" ".join(whole.split()[:84]) for whole in wholes]
+    [keys], [other_keys] = map(Similarity().band_keys, (wholes, starts))
+    assert sum(not (own == other).any() for own, other in zip(keys, other_keys)) <= 20
+
+
+def test_words_hash_alike_exactly_when_they_are_equal():
+    rng = random.Random(5)
+    words = [b"p" * rng.randint(0, 18) + bytes(rng.choices(b"aA\0\xff", k=2)) for _ in range(3000)]
+    text = b" \t".join(words)
+    hashed = word_hashes(text, *word_spans(text))
+    assert len(set(zip(text.lower().split(), hashed))) == len(set(hashed)) == 19 * 9
+
+
+def test_a_paragraphs_bands_do_not_depend_on_its_neighbours():
+    [keys] = Similarity().band_keys([b"a b", b"c d e f g h", b" A  b ", b"c d e f g h"])
+    assert (keys[0] == keys[2]).all() and (keys[1] == keys[3]).all() and (keys[0] != keys[1]).all()
 
 
 def test_clusters_equal_brute_force_over_many_tiles(any_spark, monkeypatch):
