@@ -6,12 +6,12 @@ more for word-for-word `passages`.
 """
 
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import map_rows
-from cartlake.llm.line_dedup import joined_except
 from cartlake.llm.paragraphs import Similarity, paragraph_clusters
 from cartlake.llm.passages import cut_windows, repeated_windows
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
@@ -20,49 +20,43 @@ from cartlake.operators.skew import lookup
 from cartlake.sources.scratch import materialize
 
 
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """The repeated paragraphs that, with their repeated neighbours, have `min_words` or more."""
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(DOC).orderBy("ordinal"))
-    run_words = F.sum("n_words").over(Window.partitionBy(DOC, "run"))
-    runs = repeats.withColumn("run", run).withColumn("run_words", run_words)
-    return runs.where(F.col("run_words") >= min_words)
-
-
 @stored_search
-def _repeated_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
-    """For each `DOC` that loses paragraphs: their `removed_lines` and `paragraph_words`."""
-    numbered = F.transform(
-        F.split("text", "\n"), lambda text, at: F.struct(at.alias("line_no"), text.alias("text"))
-    )
-    worded = F.filter(numbered, lambda line: line["text"].rlike(r"\S"))
-    lines = keyed_texts(docs).select(DOC, F.posexplode(worded).alias("ordinal", "line"))
-    lines = lines.select(DOC, "ordinal", "line.*")
-    digest = F.unhex(F.md5("text")).alias("digest")
-
-    paragraphs = materialize(
-        lines.select("text")
-        .distinct()
-        .select(F.monotonically_increasing_id().alias("paragraph"), "text", digest)
+def _repeated_paragraphs(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `DOC` that has any, the line numbers of its `repeats`: all but the first of a cluster."""
+    lines = (
+        keyed_texts(docs)
+        .select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(F.col("text").rlike(r"\S"))
     )
+    digest = {"hash_a": F.xxhash64("text"), "hash_b": F.xxhash64(F.lit(1), "text")}
+    numbered = {"paragraph": F.monotonically_increasing_id(), **digest}
+    paragraphs = materialize(lines.select("text").distinct().withColumns(numbered))
     clusters = paragraph_clusters(paragraphs.select("paragraph", "text"), similarity)
     classes = paragraphs.join(clusters, "paragraph", "left").select(
-        "digest", F.coalesce("cluster", "paragraph").alias("cluster")
+        *digest, F.coalesce("cluster", "paragraph").alias("cluster")
     )
-    n_words = F.regexp_count("text", F.lit(r"\S+")).alias("n_words")
-    places = materialize(lines.select(DOC, "ordinal", "line_no", n_words, digest))
-    members = materialize(lookup(places, classes, "digest").drop("digest"))
+    places = materialize(lines.withColumns(digest).drop("text"))
+    members = materialize(lookup(places, classes, list(digest)).drop(*digest))
+
+    place = F.struct(DOC, "line_no")
+    firsts = members.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("size"))
+    shared = lookup(members, firsts.where(F.col("size") > 1), "cluster", "inner")
+    repeats = shared.where(place != F.col("first"))
+    return repeats.groupBy(DOC).agg(F.collect_set("line_no").alias("repeats"))
 
-    place = F.struct(DOC, "ordinal")
-    firsts = members.groupBy("cluster").agg(F.min(place).alias("first"))
-    repeats = lookup(members, firsts, "cluster", "inner").where(place != F.col("first"))
-    return (
-        _long_runs(repeats.distinct(), min_words)
-        .groupBy(DOC)
-        .agg(
-            F.sort_array(F.collect_list("line_no")).alias("removed_lines"),
-            F.sum("n_words").alias("paragraph_words"),
-        )
-    )
+
+def cut_paragraphs(text: bytes, repeats: list[int] | None, min_words: int) -> tuple:
+    """A text without its long runs of repeated paragraphs, and the paragraphs and words it lost."""
+    if not repeats:
+        return text, 0, 0
+    lines, removed = text.split(b"\n"), {}
+    worded = (number for number, line in enumerate(lines) if line.strip())
+    for is_repeat, run in groupby(worded, set(repeats).__contains__):
+        words = {number: len(lines[number].split()) for number in run if is_repeat}
+        if sum(words.values()) >= min_words:
+            removed |= words
+    remaining = (line for number, line in enumerate(lines) if number not in removed)
+    return b"\n".join(remaining), len(removed), sum(removed.values())
 
 
 def dedup_substrings(
@@ -82,16 +76,16 @@ def dedup_substrings(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    joined = with_findings(docs, _repeated_paragraphs(docs, min_words, similarity), "left")
     text = F.col(ROW)["text"]
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    # The row keeps only whether it had a text, so that the text is not stored twice.
+    emptied = F.col(ROW).withField("text", F.when(text.isNotNull(), ""))
+    joined = with_findings(docs, _repeated_paragraphs(docs, similarity), "left")
     thinned = materialize(
-        joined.withColumn("lines", F.split(text, "\n")).select(
-            DOC,
-            F.col(ROW).withField("text", F.when(text.isNotNull(), "")).alias("source"),
-            joined_except(F.col("lines"), removed).alias("text"),
-            F.size(removed).cast("long").alias("paragraphs"),
-            F.coalesce("paragraph_words", F.lit(0)).alias("paragraph_words"),
+        map_rows(
+            joined.withColumns({"whole": text, ROW: emptied}),
+            partial(cut_paragraphs, min_words=min_words),
+            ["whole", "repeats"],
+            "text binary, n_removed_paragraphs long, paragraph_words long",
         )
     )
     windows = repeated_windows(thinned.select(DOC, "text"), min_words)
@@ -99,13 +93,13 @@ def dedup_substrings(
         thinned.join(windows.hint("shuffle_hash"), DOC, "left"),
         partial(cut_windows, length=min_words),
         ["text", "starts"],
-        "remaining binary, passage_words long",
-    ).withColumnRenamed("source", ROW)
+        "text binary, passage_words long",
+    )
     removed_words = F.col("paragraph_words") + F.col("passage_words")
     return unpacked(
         cut,
-        **new_text(docs, F.when(text.isNotNull(), F.col("remaining").cast("string"))),
-        n_removed_paragraphs=F.col("paragraphs"),
+        "n_removed_paragraphs",
+        **new_text(docs, F.when(text.isNotNull(), F.col("text").cast("string"))),
         n_removed_words=removed_words,
         has_repeats=removed_words > 0,
     )
