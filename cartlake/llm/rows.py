@@ -23,7 +23,8 @@ _LAST_ID = 2**63 - 1
 def document_key() -> Column:
     """The value of `DOC`: never null, and the same only for rows with the same id and text."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64("text").alias("text_hash"))
+    # With the type of a stored key it joins without a cast, which would hide its partitioning.
+    return F.struct(number, F.xxhash64("text")).cast("struct<id: bigint, text_hash: bigint>")
 
 
 def text_or_empty() -> Column:
