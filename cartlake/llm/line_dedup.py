@@ -95,12 +95,12 @@ def _levels(lines: DataFrame, slots: int) -> Column:
 
 def _bitmap(half: int) -> Column:
     """One half of 128 bits, of which each token flips one."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        is_here = F.shiftright(token, 6).bitwiseXOR(half).bitwiseAND(1)
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, token.bitwiseAND(63)))
-
-    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    flips = F.array(*(F.expr(f"shiftleft({int(at // 64 == half)}L, {at})") for at in range(128)))
+    return F.aggregate(
+        "tokens",
+        F.lit(0).cast("long"),
+        lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]),
+    )
 
 
 def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -217,7 +217,7 @@ def _original_lines(docs: DataFrame, threshold: float) -> DataFrame:
     return firsts.join(lost, DOC, "left").select(DOC, originals)
 
 
-def joined_except(lines: Column, numbers: Column) -> Column:
+def _joined_except(lines: Column, numbers: Column) -> Column:
     """The lines of an array, joined by line feeds, but for those with the given numbers from 0."""
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
     return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
@@ -233,7 +233,7 @@ def _cut(docs: DataFrame, threshold: float) -> DataFrame:
         with_findings(docs, _original_lines(docs, threshold), "left")
         .withColumn("lines", F.split(F.col(ROW)["text"], "\n"))
         .withColumn("removed_lines", F.coalesce(removed, none))
-        .select(ROW, "removed_lines", joined_except(lines, F.col("removed_lines")).alias("text"))
+        .select(ROW, "removed_lines", _joined_except(lines, F.col("removed_lines")).alias("text"))
     )
 
 
