@@ -159,15 +159,19 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
 def _promising(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Drop the postings that pass the filters with no other line, which are nearly all.
 
-    Those of crowded tokens are salted to meet only themselves, and all go on to the waves. The two
-    sides keep the same column names, or Spark would compute and shuffle the postings twice.
+    Those of crowded tokens are keyed by their line instead, below zero where no token lies. They
+    meet only their own line, and all go on to the waves. A single key lets Spark sort by radix, and
+    both sides use the same columns by the same names, or it would shuffle the postings twice.
     """
-    is_crowded = F.shiftright("token", LEVEL_SHIFT) >= CROWDED_LEVEL
-    salted = postings.withColumn("salt", F.when(is_crowded, F.col("line")).otherwise(-1))
-    meets = F.expr("own.token = other.token AND own.salt = other.salt")
-    passes = F.expr("own.line != other.line") & _may_match(threshold, "own.", "other.")
-    own, other = salted.alias("own"), salted.alias("other").hint("merge")
-    return own.join(other, meets & (F.expr("own.salt >= 0") | passes), "left_semi").drop("salt")
+    token = F.col("token")
+    is_crowded = F.shiftright(token, LEVEL_SHIFT) >= CROWDED_LEVEL
+    key = F.when(is_crowded, -1 - F.col("line")).otherwise(token)
+    keyed = postings.withColumns({"key": key, "token": F.when(is_crowded, token)})
+    own, other = keyed.alias("own"), keyed.alias("other").hint("merge")
+    passes = _may_match(threshold, "own.", "other.") & F.expr("own.line != other.line")
+    is_promising = F.expr("own.key = other.key") & (F.expr("other.token IS NOT NULL") | passes)
+    promising = own.join(other, is_promising, "left_semi")
+    return promising.withColumn("token", F.coalesce(token, "key")).drop("key")
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:

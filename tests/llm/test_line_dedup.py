@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.llm import line_dedup
 from cartlake.llm.line_dedup import dedup_lines, drop_repeated_lines
+from cartlake.sources.scratch import materialize
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -74,7 +75,7 @@ def test_a_crowd_of_near_copies_costs_a_few_pairs_per_line(spark, monkeypatch):
 
 
 def test_a_tie_with_the_threshold_matches_and_removed_lines_still_count(spark):
-    rows = [(1, "a b c d"), (2, "A b c d e"), (3, "a b c d e f\n\na b c x"), (4, "a b c")]
+    rows = [(1, "a b c d"), (2, "A\tb c  d e\r"), (3, "a b c d e f\n\na b c x"), (4, "a b c")]
     kept = [(1, "a b c d"), (3, "\na b c x"), (4, "a b c")]
     assert tuples(drop_repeated_lines(documents(spark, rows))) == kept
 
@@ -97,3 +98,12 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(documents(spark, []), 0)
+
+
+def test_postings_are_shuffled_once_and_never_carry_the_table_of_counts(spark, capsys):
+    lines = materialize(spark.range(5).selectExpr("id AS line", "concat('a b c ', id) AS text"))
+    promising = line_dedup._promising(line_dedup._postings(lines, Fraction(1, 2)), Fraction(1, 2))
+    promising.collect()
+    promising.explain()
+    plan = capsys.readouterr().out
+    assert "ReusedExchange" in plan and "AS _table" not in plan
