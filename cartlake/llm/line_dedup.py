@@ -79,7 +79,10 @@ def _numbered(value: Callable[[Column], Column], name: str) -> Column:
 
 def _distinct_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Each `line` with its `text`, in lower case and with spaces as its only white space."""
-    tidy = F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ")
+    text, odd_spaces = F.col("text"), "\t\v\f\r"
+    has_odd_space = reduce(operator.or_, map(text.contains, odd_spaces))
+    spaced = F.regexp_replace(text, f"[{odd_spaces}]", " ")
+    tidy = F.lower(F.when(has_odd_space, spaced).otherwise(text))
     holders = texts.dropDuplicates([DOC]).join(firsts, DOC)
     split = holders.select("first_line", "line_nos", F.split(tidy, "\n").alias("lines"))
     return split.select(_numbered(lambda line_no: F.col("lines")[line_no], "text"))
