@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from cartlake.llm.rows import ROW, packed, text_or_empty, unpacked
 from cartlake.llm.steps import settled
 from cartlake.operators.ordered import scan_groups, sum_before
+from cartlake.operators.skew import lookup
 from cartlake.sources.scratch import materialize
 
 # What a record takes in memory besides its text.
 RECORD_OVERHEAD_BYTES = 512
 BUCKETS_PER_TASK = 4
+# A bucket is overfull at this many times its intended size, its longest record aside.
+OVERFULL = 4
 
 
 def fisher_yates_places(buckets: DataFrame, seed: int) -> DataFrame:
@@ -70,6 +73,37 @@ def _by_ticket(left: Column, right: Column) -> Column:
     )
 
 
+def _record_bytes() -> Column:
+    return F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD_BYTES
+
+
+def _bucketed(ticketed: DataFrame, bucket_count: int) -> tuple[DataFrame, DataFrame]:
+    scattered = ticketed.withColumn("bucket", F.pmod("ticket", F.lit(bucket_count)))
+    load = (F.sum("bytes") - F.max("bytes")).alias("load")
+    return scattered, materialize(scattered.groupBy("bucket").agg(F.count("*").alias("n"), load))
+
+
+def scatter(
+    docs: DataFrame, seed: int, bucket_count: int, bucket_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `packed` rows with their `ticket` and `bucket`, and each bucket's number `n` of rows.
+
+    A ticket is a hash of the id and the text, so copies draw the same one. Where they overfill a
+    bucket, they are numbered and draw again with their number.
+    """
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
+    scattered, sizes = _bucketed(packed(docs, ticket=ticket, bytes=_record_bytes()), bucket_count)
+    overfull = sizes.where(F.col("load") > OVERFULL * bucket_bytes).select("bucket")
+    if overfull.isEmpty():
+        return scattered, sizes
+    overfull = materialize(overfull)
+    crowd, rest = (lookup(scattered, overfull, "bucket", how) for how in ("left_semi", "left_anti"))
+    crowd = materialize(crowd.withColumn("arrival", F.monotonically_increasing_id()))
+    numbered = scan_groups(crowd, ["ticket"], ["arrival"], {"copy": sum_before(F.lit(1))})
+    redrawn = numbered.withColumn("ticket", F.xxhash64("ticket", "copy")).select(*rest.columns)
+    return _bucketed(rest.union(redrawn), bucket_count)
+
+
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -78,21 +112,18 @@ def shuffle_into_shards(
     The shards' row counts differ by at most one; with fewer rows than shards, some stay empty. The
     order depends on the rows, the seed and `bucket_bytes`, but not on how the input is partitioned.
     Every row gets a slot of its own, be it repeated or null in any column. Rows that agree in
-    `doc_id` and `text` share a bucket, and a text longer than a bucket only enlarges its own. Input
-    columns named `shard` or `slot` are replaced, and an empty table gives an empty result.
+    `doc_id` and `text` are interchangeable, and a crowd of them is spread over all buckets. A text
+    longer than a bucket only enlarges its own. Input columns named `shard` or `slot` are replaced,
+    and an empty table gives an empty result.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
-    in_memory = F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD_BYTES
-    total, total_bytes = docs.agg(F.count("*"), F.sum(in_memory)).first()
+    total, total_bytes = docs.agg(F.count("*"), F.sum(_record_bytes())).first()
     bucket_count = math.ceil((total_bytes or 1) / bucket_bytes)
     tasks = math.ceil(bucket_count / BUCKETS_PER_TASK)
 
-    scattered = packed(docs, ticket=F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(
-        "bucket", F.pmod("ticket", F.lit(bucket_count))
-    )
-    sizes = materialize(scattered.groupBy("bucket").agg(F.count("*").alias("n")))
-    starts = scan_groups(sizes, [], ["bucket"], {"start": sum_before("n")})
+    scattered, sizes = scatter(docs, seed, bucket_count, bucket_bytes)
+    starts = scan_groups(sizes.select("bucket", "n"), [], ["bucket"], {"start": sum_before("n")})
     orders = settled(fisher_yates_places(starts.repartition(tasks, "bucket"), seed))
 
     records = F.array_sort(F.collect_list(F.struct("ticket", ROW)), _by_ticket)[ROW]

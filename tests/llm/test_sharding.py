@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from cartlake.llm.sharding import fisher_yates_places, shuffle_into_shards, write_shards
+from cartlake.llm.sharding import fisher_yates_places, scatter, shuffle_into_shards, write_shards
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -62,3 +62,19 @@ def test_written_shards_hold_every_odd_row_once_and_in_slot_order(spark, tmp_pat
 def test_fewer_rows_than_shards_take_one_shard_each(spark):
     placed = tuples(shuffle_into_shards(documents(spark, [(1, "a"), (2, "b"), (3, "c")]), 40))
     assert len({shard for *_, shard, _ in placed}) == 3 and {row[-1] for row in placed} == {0}
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_the_buckets(any_spark):
+    rows = [(number, f"text {number}") for number in range(400)] + [(None, "a copy")] * 200
+    docs = with_clashing_columns(documents(any_spark, rows))
+    _, sizes = scatter(docs, seed=0, bucket_count=40, bucket_bytes=8000)
+    counts = [row["n"] for row in sizes.collect()]
+    assert sum(counts) == 600 and max(counts) < 35
+
+    placed = shuffle_into_shards(docs, 5, bucket_bytes=8000).collect()
+    assert sorted((row["shard"], row["slot"]) for row in placed) == [
+        divmod(position, 120) for position in range(600)
+    ]
+    assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter(rows)
+    copies = Counter(row["shard"] for row in placed if row["doc_id"] is None)
+    assert all(20 < copies[shard] < 60 for shard in range(5))
