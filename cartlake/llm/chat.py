@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import map_rows
+from cartlake.llm.steps import settled
 from cartlake.operators.ordered import scan_groups, sum_before
 
 
@@ -129,6 +130,7 @@ def format_conversations(
     protect: Callable[[str], str] = escape,
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 512,
+    parts_in_order: bool = False,
 ) -> DataFrame:
     """One training example for each conversation: `conv_id`, `part` and the `FORMATTED` columns.
 
@@ -137,7 +139,9 @@ def format_conversations(
     template `rewrites_history` no mask can be trusted, and `spans` is null.
 
     A conversation longer than `turns_per_part` continues in further parts, numbered from 0, each
-    formatted on its own. No turn is lost, and no task ever holds a whole runaway conversation.
+    formatted on its own. No turn is lost, and no task ever holds a whole runaway conversation. With
+    `parts_in_order`, its formatted parts follow one another in one partition, for readers that
+    stream through them. Conversations of a single part are not shuffled again for that.
 
     Every row is a turn, repeated or not. Turns are ordered by `turn` with nulls last, and ties by
     role and text. A null role or text is empty, and rows without a `conv_id` are one conversation.
@@ -154,4 +158,10 @@ def format_conversations(
     parts = numbered.groupBy("conv_id", part).agg(in_order.alias("turns"))
     roles = frozenset(map(protect, loss_roles))
     format_part = partial(_format, template=template, protect=protect, loss_roles=roles)
-    return map_rows(parts, format_part, ["turns"], FORMATTED)
+    formatted = partial(map_rows, function=format_part, inputs=["turns"], outputs=FORMATTED)
+    if not parts_in_order:
+        return formatted(parts)
+    # Behind the barrier, both branches read the same shuffle files.
+    parts, is_whole = settled(parts), (F.col("part") == 0) & (F.size("turns") < turns_per_part)
+    continued = formatted(parts.where(~is_whole)).repartition("conv_id")
+    return formatted(parts.where(is_whole)).union(continued.sortWithinPartitions("conv_id", "part"))

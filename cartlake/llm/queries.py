@@ -176,5 +176,4 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         while chunk := list(islice(rows, SLICE_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    in_order = format_conversations(turns).repartition("conv_id")
-    return in_order.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    return format_conversations(turns, parts_in_order=True).mapInArrow(digest, schema)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import groupby
 
 from cartlake.llm.chat import (
     CONTROL_STRINGS,
@@ -78,6 +79,20 @@ def test_a_runaway_conversation_is_split_into_parts_and_read_back_whole(cramped)
     assert digests["loss_sha256"] == sha256("".join(row[3] for row in rows[1::2]))
 
 
+def test_parts_follow_one_another_at_every_length_around_the_limit(any_spark):
+    lengths = {1: 1, 2: 3, 3: 4, 4: 5, 5: 8, None: 30}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, n in lengths.items() for turn in range(n)]
+    turns = frame(any_spark, TURNS, rows)
+    parts = format_conversations(turns, turns_per_part=4, parts_in_order=True)
+    placed = parts.selectExpr("spark_partition_id()", "conv_id", "part", "n_turns").collect()
+    runs = [(key[1], [row[2:] for row in run]) for key, run in groupby(placed, lambda row: row[:2])]
+    assert len(runs) == len(lengths)
+    assert dict(runs) == {
+        conv_id: [(start // 4, min(4, n - start)) for start in range(0, n, 4)]
+        for conv_id, n in lengths.items()
+    }
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "😀[INST]\\" * 50_000
     ordered = [
