@@ -12,6 +12,9 @@ from cartlake.operators.sizing import fits_broadcast, shuffle_partitions
 # Session setting: groups of at most this many rows are never worth splitting.
 HOT_ROWS_SETTING = "spark.cartlake.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
+# Session setting: how many wide rows a task gets on average when they are shuffled.
+WIDE_ROWS_SETTING = "spark.cartlake.wideRowsPerTask"
+DEFAULT_WIDE_ROWS = 100_000
 
 MIN_KEY_BUCKETS = 8192
 # A bucket is crowded when it holds this many times its even share of the rows.
@@ -34,10 +37,13 @@ class Census:
 
     Counting buckets rather than keys reads only the key columns, and both its shuffle and its
     result hold at most one row per key, bucket and task however many values there are.
+
+    `wide` says that the rows to be joined have dozens of columns, so that a task can hold only few.
     """
 
-    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]] = ()):
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]] = (), wide: bool = False):
         self.rows = rows
+        self.wide = wide
         self._expected = iter(key_sets)
         self._sizes: dict[tuple[str, ...], dict[int, int]] = {}
 
@@ -51,14 +57,33 @@ class Census:
                 self._sizes[each] = {bucket: size for at, bucket, size in counts if at == place}
         return self._sizes[tuple(keys)]
 
+    def tasks(self) -> int | None:
+        """How many tasks a shuffle of the rows needs, or None if Spark may choose.
+
+        Spark goes by the session's settings and by compressed bytes, while a task keeps its rows
+        uncompressed, once for each of its sorts and aggregations. Wide rows are therefore dealt out
+        by their number: a larger table gets more tasks rather than larger ones.
+        """
+        if not self.wide:
+            return None
+        spark = self.rows.sparkSession
+        counted = next(iter(self._sizes.values()), None)
+        total = self.rows.count() if counted is None else sum(counted.values())
+        needed = math.ceil(total / int(spark.conf.get(WIDE_ROWS_SETTING, str(DEFAULT_WIDE_ROWS))))
+        return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _as_census(rows: DataFrame | Census) -> Census:
+    return rows if isinstance(rows, Census) else Census(rows)
+
 
 def crowded_buckets(rows: DataFrame | Census, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets that are too full for one task, fullest first, with the tasks each needs."""
-    census = rows if isinstance(rows, Census) else Census(rows)
+    census = _as_census(rows)
     spark, sizes = census.rows.sparkSession, census.sizes(keys)
     total = sum(sizes.values())
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    task_rows = max(hot_rows, total / (4 * shuffle_partitions(spark)))
+    task_rows = max(hot_rows, total / (4 * (census.tasks() or shuffle_partitions(spark))))
     limit = max(task_rows, CROWDING * total / _bucket_count(spark))
     crowded = sorted((bucket for bucket in sizes if sizes[bucket] > limit), key=sizes.get)
     return {bucket: math.ceil(sizes[bucket] / task_rows) for bucket in reversed(crowded)}
@@ -94,6 +119,19 @@ def _salted(
     return salted, table.withColumn(SALT, _every_salt(parts)), [*keys, SALT]
 
 
+def _dealt(rows: DataFrame, census: Census, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows ahead of a step that groups them by `keys`, if they need their own `tasks`."""
+    tasks = census.tasks()
+    return rows.repartition(tasks, *map(quoted, keys)) if tasks else rows
+
+
+def _distinct(rows: DataFrame, census: Census, keys: Sequence[str], once_per: str) -> DataFrame:
+    """Each row once, after one shuffle by `keys` unless a row has too many copies for one task."""
+    if crowded_buckets(census, [once_per]):
+        return _dealt(rows.distinct(), census, keys)
+    return (_dealt(rows, census, keys) if census.tasks() else rows.repartition(*keys)).distinct()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -113,13 +151,15 @@ def lookup(
     the join's own shuffle, which saves a second one, unless some row has too many for one task.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    census = rows if census is None else census
+    census = _as_census(rows if census is None else census)
     if fits_broadcast(table):
-        return (rows.distinct() if once_per else rows).join(F.broadcast(table), keys, how)
+        if once_per and census.tasks():
+            rows = _distinct(rows, census, [once_per], once_per)
+        elif once_per:
+            rows = rows.distinct()
+        return rows.join(F.broadcast(table), keys, how)
     rows, table, keys = _salted(rows, table, keys, census, [once_per] if once_per else rows.columns)
-    if once_per:
-        many_copies = crowded_buckets(census, [once_per])
-        rows = (rows if many_copies else rows.repartition(*keys)).distinct()
+    rows = _distinct(rows, census, keys, once_per) if once_per else _dealt(rows, census, keys)
     return rows.join(table, keys, how).drop(SALT)
 
 

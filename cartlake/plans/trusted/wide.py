@@ -49,10 +49,11 @@ def widen(
 
     `census` has the same keys as `carts` and is cheap to read. One pass over it reveals the
     dominant keys of all dimensions that are too large to broadcast. If `carts` still `has_copies`,
-    the first join removes them, so that they cost no shuffle of their own.
+    the first join removes them, so that they cost no shuffle of their own. The number of carts sets
+    the number of tasks in each shuffle, so a task's memory does not grow with the table.
     """
     shuffled = ([r.key] for r in RELATIONS if not fits_broadcast(dimensions[r.table]))
-    counts = Census(census, chain(shuffled, [["id"]] if has_copies else []))
+    counts = Census(census, chain(shuffled, [["id"]] if has_copies else []), wide=True)
     for relation in RELATIONS:
         carts = attach_dimension(
             carts,
