@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.concurrency import map_concurrently
 from cartlake.operators.sieve import sift
 from cartlake.operators.sizing import fits_broadcast
+from cartlake.operators.skew import Census
 from cartlake.operators.star import attach_dimension, place_columns
 from cartlake.plans.changes.erased import REQUESTED, ErasedClients
 from cartlake.plans.changes.feed import (
@@ -128,8 +129,9 @@ class TrustedStore:
         if not fits_broadcast(clients):
             named = clients.select(F.col("id").alias(relation.key))
             bare = sift(bare, named, [relation.key]).suspects
+        counts = Census(bare, wide=True)
         return attach_dimension(
-            bare, clients, relation.key, relation.suffix, relation.fills, how="inner"
+            bare, clients, relation.key, relation.suffix, relation.fills, how="inner", census=counts
         )
 
     def _anonymous_clients(self, clients: DataFrame) -> DataFrame:

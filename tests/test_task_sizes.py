@@ -56,3 +56,9 @@ def test_the_wide_table_is_stored_by_small_tasks(few_tasks, busy_dir, tmp_path,
     result = trusted_store.trusted_cart_upsert(few_tasks, busy_dir, str(tmp_path))
     assert_written_by_small_tasks(tmp_path, commit=0)
     assert_matches_statement(result, "trusted_cart_upsert", busy_dir)
+
+
+def test_the_carts_of_changed_clients_are_rewritten_by_small_tasks(few_tasks, busy_dir, tmp_path):
+    result = trusted_store.trusted_client_refresh(few_tasks, busy_dir, str(tmp_path))
+    assert_written_by_small_tasks(tmp_path, commit=1)
+    assert_matches_statement(result, "trusted_client_refresh", busy_dir)
