@@ -11,12 +11,14 @@ A line needs only one earlier match to go. So partners are offered in waves of g
 line that has found a match takes no part in the later ones. A crowd of near copies thus costs a
 few pairs per line, while a line without a match still meets every candidate.
 
+Lines are cut into words once, and kept as four bytes a word. Only the few that pass the filters are
+fetched from the documents again.
+
 Everything here is built from Spark's own functions.
 """
 
 import math
 import operator
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
 from cartlake.llm.steps import consulting, settled, slot_table, stored_search
-from cartlake.operators.ordered import scan_groups, sum_before
 from cartlake.operators.sieve import sift
 from cartlake.operators.skew import crowded_join, lookup
 from cartlake.sources.scratch import materialize
@@ -33,8 +34,9 @@ from cartlake.sources.scratch import materialize
 # Words are counted in hash slots, about one per line. Words that share a slot seem more common than
 # they are, which costs candidates but no match: the filters hold for any order of the words.
 MIN_SLOTS, MAX_SLOTS = 1 << 10, 1 << 24
-# A token is a word's hash below a top byte that holds its level: twice the log2 of its count.
-LEVEL_SHIFT = 56
+# A token is a word's hash below its level: twice the log2 of its count. Words with the same hash
+# each keep a token in their line, so they too cost only candidates.
+LEVEL_SHIFT = 31
 # Tokens from this level on, which occur 4,096 times or more, are too crowded for a plain self-join.
 CROWDED_LEVEL = 24
 # Each wave offers this many times the partners of the one before.
@@ -43,66 +45,62 @@ BITMAPS = ("low_bits", "high_bits")
 
 
 def _words() -> Column:
-    return F.array_remove(F.split("text", " "), "")
+    """The distinct lower-cased words of a line's `text`."""
+    text, odd_spaces = F.col("text"), "\t\v\f\r"
+    has_odd_space = reduce(operator.or_, map(text.contains, odd_spaces))
+    spaced = F.regexp_replace(text, f"[{odd_spaces}]", " ")
+    tidy = F.lower(F.when(has_odd_space, spaced).otherwise(text))
+    return F.array_except(F.split(tidy, " "), F.array(F.lit("")))
+
+
+def _word_hash(word: Column) -> Column:
+    return F.hash(word)
 
 
 def _slot(word_hash: Column, slots: int) -> Column:
     return word_hash.bitwiseAND(slots - 1)
 
 
-def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """Per `DOC`, the `line_nos` of its worded lines of which no exact copy stands earlier.
-
-    These lines are numbered through the whole corpus in order, this document's from `first_line`
-    on. Copies are recognised by 128 bits of hash.
-    """
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    """The `text` of each line that has a word, and its `place`, which orders all lines."""
     lines = texts.select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    firsts = (
-        lines.where(F.col("text").rlike(r"\S"))
-        .groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
-        .agg(F.min(F.struct(DOC, "line_no")).alias("first"))
-        .groupBy("first.doc")
-        .agg(F.sort_array(F.collect_list("first.line_no")).alias("line_nos"))
-    )
-    numbering = {"first_line": sum_before(F.size("line_nos"))}
-    return materialize(scan_groups(firsts, [], [F.col("doc.id"), DOC], numbering))
+    place = F.struct(DOC, "line_no").alias("place")
+    return lines.where(F.col("text").rlike(r"\S")).select(place, "text")
 
 
-def _numbered(value: Callable[[Column], Column], name: str) -> Column:
-    """Generator of each `line` of the `_first_occurrences`, with a value made of its `line_no`."""
+def _hashed(lines: DataFrame) -> DataFrame:
+    """The lines with the `hashes` of their words, which take the place of any `text`."""
+    if "text" not in lines.columns:
+        return lines
+    return lines.withColumn("hashes", F.transform(_words(), _word_hash)).drop("text")
 
-    def row(line_no: Column, place: Column) -> Column:
-        return F.struct((F.col("first_line") + place).alias("line"), value(line_no).alias(name))
 
-    return F.inline(F.transform("line_nos", row))
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The `place` and `hashes` of each line without an earlier copy, under some number as `line`.
 
-
-def _distinct_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each `line` with its `text`, in lower case and with spaces as its only white space."""
-    text, odd_spaces = F.col("text"), "\t\v\f\r"
-    has_odd_space = reduce(operator.or_, map(text.contains, odd_spaces))
-    spaced = F.regexp_replace(text, f"[{odd_spaces}]", " ")
-    tidy = F.lower(F.when(has_odd_space, spaced).otherwise(text))
-    holders = texts.dropDuplicates([DOC]).join(firsts, DOC)
-    split = holders.select("first_line", "line_nos", F.split(tidy, "\n").alias("lines"))
-    return split.select(_numbered(lambda line_no: F.col("lines")[line_no], "text"))
+    Copies are recognised by 128 bits of hash.
+    """
+    copies = lines.groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    firsts = copies.agg(F.min("place").alias("place"), F.first("text").alias("text"))
+    numbered = firsts.select(F.monotonically_increasing_id().alias("line"), "place", "text")
+    return materialize(_hashed(numbered))
 
 
 def _levels(lines: DataFrame, slots: int) -> Column:
     """For each slot, the level of the words in it, counted over all distinct lines."""
-    words = lines.select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word"), slots).alias("slot")).count()
+    words = lines.select(F.explode("hashes").alias("hash"))
+    counts = words.groupBy(_slot(F.col("hash"), slots).alias("slot")).count()
     level = (2 * F.log2("count")).cast("tinyint")
     return slot_table(counts.select("slot", level.alias("value")), slots)
 
 
 def _bitmap(half: int) -> Column:
-    """One half of 128 bits, of which each token flips one."""
+    """One half of 128 bits, of which each word flips one."""
     flips = F.array(*(F.expr(f"shiftleft({int(at // 64 == half)}L, {at})") for at in range(128)))
     return F.aggregate(
-        "tokens",
+        "hashes",
         F.lit(0).cast("long"),
-        lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]),
+        lambda bits, word_hash: bits.bitwiseXOR(flips[word_hash.bitwiseAND(127)]),
     )
 
 
@@ -113,17 +111,16 @@ def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     def by_rarity(levels: Column) -> Column:
         def token(word_hash: Column) -> Column:
             level = levels[_slot(word_hash, slots)].cast("long")
-            rest = F.shiftrightunsigned(word_hash, 64 - LEVEL_SHIFT)
+            rest = F.shiftrightunsigned(word_hash, 32 - LEVEL_SHIFT)
             # An array that cannot hold nulls is sorted without boxing its elements.
             return F.coalesce(F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(rest), F.lit(0))
 
         return F.sort_array(F.transform("hashes", token))
 
-    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
-    hashed = lines.select("line", hashes.alias("hashes"))
-    ordered = consulting(hashed, _levels(lines, slots), "tokens", by_rarity).drop("hashes")
+    hashed = _hashed(lines).select("line", "hashes")
+    ordered = consulting(hashed, _levels(hashed, slots), "tokens", by_rarity)
     bitmaps = {name: _bitmap(half) for half, name in enumerate(BITMAPS)}
-    described = settled(ordered.withColumns({"size": F.size("tokens"), **bitmaps}))
+    described = settled(ordered.withColumns({"size": F.size("tokens"), **bitmaps}).drop("hashes"))
     slack = 1 - threshold
     may_differ = F.floor(F.col("size").cast("long") * slack.numerator / slack.denominator)
     prefix = F.slice("tokens", 1, may_differ.cast("int") + 1)
@@ -186,26 +183,39 @@ def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> Da
     return both.where(is_similar).select("line").distinct()
 
 
-def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `line` that is similar to one with a smaller number."""
-    postings = materialize(_promising(_postings(lines, threshold), threshold))
-    involved = sift(lines, postings, ["line"]).suspects
-    word_sets = materialize(involved.select("line", F.array_distinct(_words()).alias("words")))
+def _later_matches(lines: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `place` of each of the `distinct` lines that is similar to an earlier one.
+
+    Numbers keep the many postings slim. The promising ones name their `line` by its place instead.
+    """
+    # Stored first, or the join below would add a filter to one side and double the shuffle.
+    promising = materialize(_promising(_postings(distinct, threshold), threshold))
+    placed = promising.join(distinct.select("line", "place"), "line").drop("line")
+    postings = materialize(placed.withColumnRenamed("place", "line"))
+    involved = sift(lines.withColumnRenamed("place", "line"), postings, ["line"]).suspects
+    word_sets = materialize(involved.select("line", _words().alias("words")))
     longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
     waves = max(1, math.ceil(math.log(longest, WAVE_GROWTH)))
     ticket = F.pmod(F.xxhash64("line"), F.lit(WAVE_GROWTH ** (waves - 1)))
 
-    matched = lines.select("line").limit(0)
+    matched = postings.select("line").limit(0)
     for wave in range(waves):
         offered = ticket.between(WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave - 1)
         partners = _as_partners(postings.where(offered), "token")
         searching = postings.join(matched, "line", "left_anti")
         candidates = crowded_join(searching, partners, ["token"]).where(
-            (F.col("other_line") < F.col("line")) & _may_match(threshold)
+            _may_match(threshold) & (F.col("other_line") < F.col("line"))
         )
         pairs = materialize(candidates.select("line", "other_line").distinct())
         matched = matched.union(materialize(_verified(pairs, word_sets, threshold)))
-    return matched
+    return matched.toDF("place")
+
+
+def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
+    """Per `DOC`, an array of the numbers of these lines."""
+    # A task seldom holds two lines of one document, so grouping before the shuffle gains nothing.
+    places = lines.select("place.*").repartition(DOC)
+    return places.groupBy(DOC).agg(F.collect_list("line_no").alias(name))
 
 
 @stored_search
@@ -213,13 +223,10 @@ def _original_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """Per `DOC` that has any, the numbers of its `originals`: lines without an earlier match."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = keyed_texts(docs)
-    firsts = _first_occurrences(texts)
-    lines = materialize(_distinct_lines(texts, firsts))
-    matched = _later_matches(lines, Fraction(threshold).limit_denominator(1_000_000))
-    places = firsts.select(DOC, _numbered(lambda line_no: line_no, "line_no"))
-    matches = places.join(matched.hint("shuffle_hash"), "line")
-    lost = matches.groupBy(DOC).agg(F.collect_list("line_no").alias("lost"))
+    lines = _worded_lines(keyed_texts(docs))
+    distinct = _distinct_lines(lines)
+    matched = _later_matches(lines, distinct, Fraction(threshold).limit_denominator(1_000_000))
+    firsts, lost = _line_numbers(distinct, "line_nos"), _line_numbers(matched, "lost")
     originals = F.coalesce(F.array_except("line_nos", "lost"), "line_nos").alias("originals")
     return firsts.join(lost, DOC, "left").select(DOC, originals)
 

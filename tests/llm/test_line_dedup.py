@@ -107,3 +107,25 @@ def test_postings_are_shuffled_once_and_never_carry_the_table_of_counts(spark, c
     promising.explain()
     plan = capsys.readouterr().out
     assert "ReusedExchange" in plan and "AS _table" not in plan
+
+
+def test_lines_without_a_candidate_are_never_stored_as_text(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        table = materialize(rows)
+        stored.extend(map(str, records(table)))
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", recording)
+    rows = [(1, "a b c d twin\nquite unrelated"), (2, "a b c d e twin")]
+    assert tuples(drop_repeated_lines(documents(spark, rows))) == rows[:1]
+    assert any("twin" in row for row in stored)
+    assert not any("unrelated" in row for row in stored)
+
+
+def test_words_with_the_same_hash_change_no_result(spark, monkeypatch):
+    word_hash = line_dedup._word_hash
+    monkeypatch.setattr(line_dedup, "_word_hash", lambda word: word_hash(word) % 16)
+    rows = near_copies(4, 30)
+    assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, "0.8")
