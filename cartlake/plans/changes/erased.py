@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import lookup
+from cartlake.operators.skew import Census, lookup
 from cartlake.plans.changes.feed import content_name
 from cartlake.sources.commits import AppendTable
 
@@ -31,7 +31,8 @@ class ErasedClients:
         if not self.table.exists():
             return rows.withColumn(REQUESTED, F.lit(None).cast("bigint"))
         erased = self.table.read().withColumnRenamed("id_cliente", key)
-        return lookup(rows, erased, key).select(*rows.columns, REQUESTED)
+        marked = lookup(rows, erased, key, census=Census(rows, wide=True))
+        return marked.select(*rows.columns, REQUESTED)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows whose `id` is not that of an erased client."""

@@ -170,8 +170,8 @@ class KeyedTable(AppendTable):
     def find(self, wanted: DataFrame) -> DataFrame:
         """The newest rows, removed ones too, whose first key column has a value in `wanted`.
 
-        Whole copies of the table are sorted by key, so Parquet skips what lies outside the range
-        of those values. Changes mostly concern recent ids, which makes that most of the table.
+        Whole copies of the table lie in runs sorted by key, so Parquet skips what is outside the
+        range of those values. Changes mostly concern recent ids, so that is most of the table.
         """
         if not self.exists():
             return self._newest_rows()
@@ -201,7 +201,8 @@ class KeyedTable(AppendTable):
         self.replace(name, lambda: compute().sortWithinPartitions(*self.keys))
 
     def _whole_rows(self) -> DataFrame:
-        return self._newest_rows().sortWithinPartitions(*self.keys)
+        # These rows come in sorted runs already. Another sort would hold a whole split in memory.
+        return self._newest_rows()
 
     def _newest_of(self, stored: DataFrame) -> DataFrame:
         # A key has at most one row per commit, so these groups are small.

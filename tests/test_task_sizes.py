@@ -62,3 +62,12 @@ def test_the_carts_of_changed_clients_are_rewritten_by_small_tasks(few_tasks, bu
     result = trusted_store.trusted_client_refresh(few_tasks, busy_dir, str(tmp_path))
     assert_written_by_small_tasks(tmp_path, commit=1)
     assert_matches_statement(result, "trusted_client_refresh", busy_dir)
+
+
+def test_many_clients_are_erased_by_small_tasks(few_tasks, busy_dir, tmp_path, capsys):
+    trusted = trusted_store.created_store(few_tasks, busy_dir, str(tmp_path))
+    trusted.wide._whole_rows().explain()
+    assert "Sort" not in capsys.readouterr().out
+    everyone = few_tasks.range(4 * CART_COUNT)
+    trusted.erase(everyone.selectExpr("id AS id_cliente", "id AS momento_unix"))
+    assert_written_by_small_tasks(tmp_path, commit=1)
