@@ -71,3 +71,9 @@ def test_many_clients_are_erased_by_small_tasks(few_tasks, busy_dir, tmp_path, c
     everyone = few_tasks.range(4 * CART_COUNT)
     trusted.erase(everyone.selectExpr("id AS id_cliente", "id AS momento_unix"))
     assert_written_by_small_tasks(tmp_path, commit=1)
+
+
+def test_a_large_delivery_is_merged_by_small_tasks(few_tasks, busy_dir, tmp_path):
+    trusted_store.deliveries_to_reports(few_tasks, busy_dir, str(tmp_path))
+    for commit in range(3):
+        assert_written_by_small_tasks(tmp_path, commit)
