@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.names import ColumnOrName, as_column
 
+# A word beyond that of the greatest id.
+_NULL_WORD = 1 << 57
+
 
 def word_of(number: ColumnOrName) -> Column:
     """Which word holds an id."""
@@ -33,6 +36,17 @@ def id_words(rows: DataFrame) -> DataFrame:
     return rows.groupBy(word_of("id").alias("word")).agg(F.bit_or(bit_of("id")).alias("bits"))
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose id, in the column `name`, no `unwanted` row has. Null is an id like any other.
+
+    The unwanted ids are broadcast as words, so the rows are not shuffled.
+    """
+    word, bit = F.coalesce(word_of(name), F.lit(_NULL_WORD)), F.coalesce(bit_of(name), F.lit(1))
+    words = unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_unwanted = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_unwanted, "left_anti")
+
+
 def count_ids(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per group of `keys`, its number of distinct `id` values as the column `name`."""
     words = rows.groupBy(*keys, word_of("id")).agg(word_size("id").alias(name))

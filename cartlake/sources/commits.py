@@ -11,17 +11,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import no_rows, union_all, within_range
-from cartlake.operators.sieve import sift
+from cartlake.operators.idsets import without_ids, word_of
+from cartlake.operators.sieve import SIEVE_BITS, sift
 from cartlake.operators.sizing import fits_broadcast
-from cartlake.operators.skew import lookup
+from cartlake.operators.skew import Census, lookup
 from cartlake.sources.files import count_entries, exists, list_names, write_marker
 from cartlake.sources.scratch import materialize, scratch_scope, store
 
 REMOVED = "removed"
+# Changed ids are broadcast in up to this many words of 64, which a sieve of them may take as well.
+MAX_ID_WORDS = SIEVE_BITS // 64
 
 
 class Commit(NamedTuple):
@@ -216,15 +219,34 @@ class KeyedTable(AppendTable):
         if len(live) <= 1:
             return base
         changes = self._scan(live[1:])
-        changed = changes.select(F.struct(*self.keys).alias("_key"))
-        current = self._newest_of(changes)
-        if not fits_broadcast(changed):
-            # Rows outside the range of the changed keys, and those sifted out, are not shuffled.
-            at_risk = F.coalesce(within_range(changes, self.keys[0]), F.lit(True))
-            suspects, others = sift(base.where(at_risk), changes, self.keys)
-            base, current = suspects, union_all([others, base.where(~at_risk), current])
-        untouched = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
-        return untouched.unionByName(current)
+        # Judged by the whole files, as Spark's estimate for the keys of wide rows is far too low.
+        if fits_broadcast(changes):
+            untouched = self._keyed(base).join(self._keys_of(changes), "_key", "left_anti")
+            return untouched.drop("_key").unionByName(self._newest_of(changes))
+        tasks = Census(changes, wide=True).tasks()
+        current = self._newest_of(changes.repartition(tasks, *self.keys) if tasks else changes)
+        return self._untouched(base, changes).unionByName(current)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", F.struct(*self.keys))
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return self._keyed(rows).select("_key")
+
+    def _untouched(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of `base` whose key none of many `changes` has, in tasks of bounded size."""
+        key, *further = self.keys
+        is_id = not further and isinstance(base.schema[key].dataType, IntegralType)
+        if is_id and changes.select(word_of(key)).distinct().count() <= MAX_ID_WORDS:
+            return without_ids(base, changes, key)
+        # Rows outside the range of the changed keys, and those sifted out, are not shuffled.
+        at_risk = F.coalesce(within_range(changes, key), F.lit(True))
+        suspects, others = sift(base.where(at_risk), changes, self.keys)
+        keyed, changed = self._keyed(suspects), self._keys_of(changes)
+        if tasks := Census(keyed.select("_key").union(changed), wide=True).tasks():
+            keyed, changed = keyed.repartition(tasks, "_key"), changed.repartition(tasks, "_key")
+        cleared = keyed.join(changed.hint("merge"), "_key", "left_anti").drop("_key")
+        return union_all([cleared, others, base.where(~at_risk)])
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

@@ -1,14 +1,16 @@
 """A larger wide table gets more tasks rather than larger ones, whatever the session's settings."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.plans.changes import trusted_store
-from cartlake.sources import catalog
-from tests.support import assert_matches_statement, write_shop
+from cartlake.sources import catalog, commits
+from tests.support import assert_matches_statement, frame, write_shop
 
 CART_COUNT = 1200
 TASK_ROWS = 60
@@ -77,3 +79,23 @@ def test_a_large_delivery_is_merged_by_small_tasks(few_tasks, busy_dir, tmp_path
     trusted_store.deliveries_to_reports(few_tasks, busy_dir, str(tmp_path))
     for commit in range(3):
         assert_written_by_small_tasks(tmp_path, commit)
+
+
+@pytest.mark.parametrize("id_words", [0, 1000])
+def test_many_changes_are_read_by_small_tasks(few_tasks, tmp_path, monkeypatch, capsys, id_words):
+    monkeypatch.setattr(commits, "MAX_ID_WORDS", id_words)
+    ids = [None, -(2**63), 2**63 - 1, *range(-CART_COUNT, CART_COUNT)]
+    table = commits.KeyedTable(few_tasks, str(tmp_path), ["id"])
+    schema = "id bigint, version int"
+    table.create(lambda: frame(few_tasks, schema, [(key, 0) for key in ids]))
+    table.merge("a", lambda: frame(few_tasks, schema, [(key, 1) for key in ids[::2]]))
+    table.merge("b", lambda: frame(few_tasks, schema, [(key, 2) for key in ids[1::3]]))
+
+    current = table.read().withColumn("task", F.spark_partition_id())
+    rows = current.collect()
+    newest = dict.fromkeys(ids, 0) | dict.fromkeys(ids[::2], 1) | dict.fromkeys(ids[1::3], 2)
+    assert Counter((row.id, row.version) for row in rows) == Counter(newest.items())
+    assert max(Counter(row.task for row in rows if row.version).values()) <= 3 * TASK_ROWS
+    current.explain()
+    broadcasts = [line for line in capsys.readouterr().out.split("\n") if "BroadcastExch" in line]
+    assert not any("struct" in line for line in broadcasts)
