@@ -51,7 +51,8 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into pieces whose binary columns hold about `SLICE_BYTES`."""
     for batch in batches:
         sizes = np.full(batch.num_rows, SLICE_BYTES // SLICE_ROWS)
         for column in batch.columns:
@@ -77,7 +78,7 @@ def map_columns(
     names = [ROW, *fields.names]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             others, *arguments = batch.columns
             results = function(*(column.to_pylist() for column in arguments))
             yield pa.record_batch([others, *map(pa.array, results, types)], names)

@@ -12,21 +12,41 @@ line that has found a match takes no part in the later ones. A crowd of near cop
 few pairs per line, while a line without a match still meets every candidate.
 
 Lines are cut into words once, and kept as four bytes a word. Only the few that pass the filters are
-fetched from the documents again.
-
-Everything here is built from Spark's own functions.
+fetched from the documents again. Words and postings are too many to be a row each, so Spark moves
+them in packed blocks, and a posting becomes a row only if its bucket may hold a partner for it.
 """
 
 import math
 import operator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from cartlake.llm.batches import ship_library, slices
+from cartlake.llm.postings import (
+    BITMAPS,
+    LEVEL_SHIFT,
+    POSTING,
+    SLOT_COUNT,
+    blocks,
+    digest_halves,
+    distinct_words,
+    gathered,
+    numbered_lines,
+    pack,
+    prefix_postings,
+    unpack,
+    with_possible_partner,
+)
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
-from cartlake.llm.steps import consulting, settled, slot_table, stored_search
+from cartlake.llm.steps import settled, stored_search
+from cartlake.operators.idsets import bit_of, word_of
 from cartlake.operators.sieve import sift
 from cartlake.operators.skew import crowded_join, lookup
 from cartlake.sources.scratch import materialize
@@ -34,14 +54,21 @@ from cartlake.sources.scratch import materialize
 # Words are counted in hash slots, about one per line. Words that share a slot seem more common than
 # they are, which costs candidates but no match: the filters hold for any order of the words.
 MIN_SLOTS, MAX_SLOTS = 1 << 10, 1 << 24
-# A token is a word's hash below its level: twice the log2 of its count. Words with the same hash
-# each keep a token in their line, so they too cost only candidates.
-LEVEL_SHIFT = 31
+# The counts are added up in this many ranges of slots.
+SLOT_RANGES = 256
 # Tokens from this level on, which occur 4,096 times or more, are too crowded for a plain self-join.
 CROWDED_LEVEL = 24
+# About how many words a task counts at a time, and how many postings it holds at a time.
+BATCH_WORDS = 1 << 22
+BUCKET_POSTINGS = 1 << 17
+# How many partners a posting is compared with in its bucket. The self-join takes care of the rest.
+BUCKET_REACH = 256
 # Each wave offers this many times the partners of the one before.
 WAVE_GROWTH = 16
-BITMAPS = ("low_bits", "high_bits")
+
+_LINES = "line_no int, low long, high long, hashes binary"
+_BLOCKS = "bucket long, block binary"
+_POSTINGS = "token long, line long, size int, rest int, low_bits long, high_bits long"
 
 
 def _words() -> Column:
@@ -53,80 +80,102 @@ def _words() -> Column:
     return F.array_except(F.split(tidy, " "), F.array(F.lit("")))
 
 
-def _word_hash(word: Column) -> Column:
-    return F.hash(word)
-
+def _word_hash(long_hashes: np.ndarray) -> np.ndarray:
+    return long_hashes.astype("<u4")
 
-def _slot(word_hash: Column, slots: int) -> Column:
-    return word_hash.bitwiseAND(slots - 1)
 
+def _hashed(texts: DataFrame) -> DataFrame:
+    """In place of any `text`, a row for each of its lines that has a word.
 
-def _worded_lines(texts: DataFrame) -> DataFrame:
-    """The `text` of each line that has a word, and its `place`, which orders all lines."""
-    lines = texts.select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    place = F.struct(DOC, "line_no").alias("place")
-    return lines.where(F.col("text").rlike(r"\S")).select(place, "text")
+    A line has its `line_no`, the packed `hashes` of its words, and the `low` and `high` half of a
+    128-bit hash of its lower-cased text.
+    """
+    if "text" not in texts.columns:
+        return texts
+    ship_library(texts.sparkSession)
+    others, word_hash = texts.drop("text").schema, _word_hash
+    schema = StructType([*others, *StructType.fromDDL(_LINES)])
 
+    def hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines, owners, numbers = numbered_lines(batch["text"])
+            words, sizes = distinct_words(lines)
+            found = [numbers, *digest_halves(lines), pack(word_hash(words), sizes)]
+            carried = batch.drop_columns("text").take(owners).columns
+            yield pa.record_batch([*carried, *found], schema.names).filter(sizes > 0)
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """The lines with the `hashes` of their words, which take the place of any `text`."""
-    if "text" not in lines.columns:
-        return lines
-    return lines.withColumn("hashes", F.transform(_words(), _word_hash)).drop("text")
+    folded = texts.select(*others.names, F.lower("text").cast("binary").alias("text"))
+    return folded.mapInArrow(hash_lines, schema)
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
+def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The `place` and `hashes` of each line without an earlier copy, under some number as `line`.
 
-    Copies are recognised by 128 bits of hash.
+    Places order all lines.
     """
-    copies = lines.groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
-    firsts = copies.agg(F.min("place").alias("place"), F.first("text").alias("text"))
-    numbered = firsts.select(F.monotonically_increasing_id().alias("line"), "place", "text")
-    return materialize(_hashed(numbered))
-
-
-def _levels(lines: DataFrame, slots: int) -> Column:
-    """For each slot, the level of the words in it, counted over all distinct lines."""
-    words = lines.select(F.explode("hashes").alias("hash"))
-    counts = words.groupBy(_slot(F.col("hash"), slots).alias("slot")).count()
-    level = (2 * F.log2("count")).cast("tinyint")
-    return slot_table(counts.select("slot", level.alias("value")), slots)
-
-
-def _bitmap(half: int) -> Column:
-    """One half of 128 bits, of which each word flips one."""
-    flips = F.array(*(F.expr(f"shiftleft({int(at // 64 == half)}L, {at})") for at in range(128)))
-    return F.aggregate(
-        "hashes",
-        F.lit(0).cast("long"),
-        lambda bits, word_hash: bits.bitwiseXOR(flips[word_hash.bitwiseAND(127)]),
-    )
+    copies = _hashed(texts).withColumn("place", F.struct(DOC, "line_no")).groupBy("low", "high")
+    firsts = copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
+    number = F.monotonically_increasing_id().alias("line")
+    return materialize(firsts.select(number, "place", "hashes"))
+
+
+def _levels(lines: DataFrame, slots: int) -> tuple[np.ndarray, int]:
+    """For each slot one byte, the level of its words over all lines; and the number of words."""
+    width = slots // SLOT_RANGES
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (unpack(batch["hashes"], "<u4")[0] for batch in slices(batches))
+        for hashes in gathered(pieces, BATCH_WORDS):
+            used, counts = np.unique(hashes & (slots - 1), return_counts=True)
+            yield blocks(np.rec.fromarrays([used, counts], SLOT_COUNT), used // width)
+
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(width)
+        for batch in slices(batches):
+            counts, _ = unpack(batch["block"], SLOT_COUNT)
+            totals += np.bincount(counts["slot"] % width, counts["count"], width)
+        levels = (2 * np.log2(totals.clip(1))).astype(np.uint8).tobytes()
+        row = {"bucket": key[0].as_py(), "levels": levels, "words": int(totals.sum())}
+        yield pa.RecordBatch.from_pylist([row])
+
+    counted = lines.select("hashes").mapInArrow(count, _BLOCKS).groupBy("bucket")
+    ranges = counted.applyInArrow(add_up, "bucket long, levels binary, words long").collect()
+    table = np.zeros((SLOT_RANGES, width), np.uint8)
+    for row in ranges:
+        table[row.bucket] = np.frombuffer(row.levels, np.uint8)
+    return table.ravel(), sum(row.words for row in ranges)
 
 
 def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each `token` in a `line`'s prefix, with the tokens from there on as its `rest`."""
-    slots = min(max(1 << lines.count().bit_length(), MIN_SLOTS), MAX_SLOTS)
-
-    def by_rarity(levels: Column) -> Column:
-        def token(word_hash: Column) -> Column:
-            level = levels[_slot(word_hash, slots)].cast("long")
-            rest = F.shiftrightunsigned(word_hash, 32 - LEVEL_SHIFT)
-            # An array that cannot hold nulls is sorted without boxing its elements.
-            return F.coalesce(F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(rest), F.lit(0))
-
-        return F.sort_array(F.transform("hashes", token))
-
-    hashed = _hashed(lines).select("line", "hashes")
-    ordered = consulting(hashed, _levels(hashed, slots), "tokens", by_rarity)
-    bitmaps = {name: _bitmap(half) for half, name in enumerate(BITMAPS)}
-    described = settled(ordered.withColumns({"size": F.size("tokens"), **bitmaps}).drop("hashes"))
-    slack = 1 - threshold
-    may_differ = F.floor(F.col("size").cast("long") * slack.numerator / slack.denominator)
-    prefix = F.slice("tokens", 1, may_differ.cast("int") + 1)
-    return described.select("*", F.posexplode(prefix).alias("position", "token")).select(
-        "token", "line", "size", (F.col("size") - F.col("position")).alias("rest"), *BITMAPS
-    )
+    """A row for each `token` in a `line`'s prefix that may find it a partner.
+
+    The tokens from there on are its `rest`. A larger input gets more buckets rather than larger
+    ones. The postings of crowded tokens are dealt out by their line, and all of them stay.
+    """
+    hashed, line_count = _hashed(lines).select("line", "hashes"), lines.count()
+    table, words = _levels(hashed, min(max(1 << line_count.bit_length(), MIN_SLOTS), MAX_SLOTS))
+    levels, slack = lines.sparkSession.sparkContext.broadcast(table), 1 - threshold
+    buckets = (words * slack + line_count) // BUCKET_POSTINGS + 1
+    first_crowded, reach = CROWDED_LEVEL << LEVEL_SHIFT, BUCKET_REACH
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        hashes, sizes = unpack(batch["hashes"], "<u4")
+        return prefix_postings(batch["line"].to_numpy(), hashes, sizes, levels.value, slack)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for postings in gathered(map(of_batch, slices(batches)), 2 * BUCKET_POSTINGS):
+            token = postings["token"]
+            key = np.where(token >= first_crowded, token + postings["line"], token)
+            yield blocks(postings, key % buckets)
+
+    def screen(bucket: pa.Table) -> pa.Table:
+        postings, _ = unpack(bucket["block"], POSTING)
+        is_crowded = postings["token"] >= first_crowded
+        partnered = with_possible_partner(postings.compress(~is_crowded), threshold, reach)
+        staying = np.concatenate([partnered, postings.compress(is_crowded)])
+        return pa.table({name: staying[name] for name in POSTING.names})
+
+    return hashed.mapInArrow(deal, _BLOCKS).groupBy("bucket").applyInArrow(screen, _POSTINGS)
 
 
 def _as_partners(postings: DataFrame, *keys: str) -> DataFrame:
@@ -178,31 +227,44 @@ def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> Da
     """Each `line` of the pairs that is truly similar to its `other_line`."""
     with_partner = lookup(pairs, _as_partners(word_sets), "other_line", "inner")
     both = lookup(with_partner, word_sets, "line", "inner", census=pairs)
+    both = both.withColumns({name: F.split(name, " ") for name in ("words", "other_words")})
     shared = F.size(F.array_intersect("words", "other_words"))
-    is_similar = _is_enough(shared, F.size("words"), F.size("other_words"), threshold)
-    return both.where(is_similar).select("line").distinct()
+    sizes = {"shared": shared, "size": F.size("words"), "other_size": F.size("other_words")}
+    measured = settled(both.withColumns(sizes).select("line", *sizes))
+    return measured.where(_is_enough(*map(F.col, sizes), threshold)).select("line").distinct()
+
+
+def _word_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `words`, joined by spaces, of each `line` among the `places` and of a few others."""
+    involved = sift(texts, places.select(F.col("line")[DOC].alias(DOC)), [DOC]).suspects
+    lines = involved.select(DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    wanted = sift(lines.withColumn("line", F.struct(DOC, "line_no")), places, ["line"]).suspects
+    return materialize(wanted.select("line", F.array_join(_words(), " ").alias("words")))
 
 
-def _later_matches(lines: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+def _later_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """The `place` of each of the `distinct` lines that is similar to an earlier one.
 
     Numbers keep the many postings slim. The promising ones name their `line` by its place instead.
+    A token takes part in only as many waves as its postings need, which for most is one.
     """
     # Stored first, or the join below would add a filter to one side and double the shuffle.
     promising = materialize(_promising(_postings(distinct, threshold), threshold))
-    placed = promising.join(distinct.select("line", "place"), "line").drop("line")
+    crowds = promising.groupBy("token").count().where(F.col("count") > WAVE_GROWTH)
+    needed = F.ceil(F.log2("count") / math.log2(WAVE_GROWTH)).alias("waves")
+    crowds = materialize(crowds.select("token", needed))
+    places = materialize(sift(distinct.select("line", "place"), promising, ["line"]).suspects)
+    placed = lookup(promising, crowds, "token").fillna(1, "waves").join(places, "line").drop("line")
     postings = materialize(placed.withColumnRenamed("place", "line"))
-    involved = sift(lines.withColumnRenamed("place", "line"), postings, ["line"]).suspects
-    word_sets = materialize(involved.select("line", _words().alias("words")))
-    longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
-    waves = max(1, math.ceil(math.log(longest, WAVE_GROWTH)))
-    ticket = F.pmod(F.xxhash64("line"), F.lit(WAVE_GROWTH ** (waves - 1)))
+    word_sets = _word_sets(texts, places.select(F.col("place").alias("line")))
+    ticket = F.pmod(F.xxhash64("line"), F.pow(F.lit(WAVE_GROWTH), F.col("waves") - 1).cast("long"))
 
     matched = postings.select("line").limit(0)
-    for wave in range(waves):
+    for wave in range(crowds.agg(F.max("waves")).first()[0] or 1):
         offered = ticket.between(WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave - 1)
-        partners = _as_partners(postings.where(offered), "token")
-        searching = postings.join(matched, "line", "left_anti")
+        unfinished = postings.where(F.col("waves") > wave)
+        partners = _as_partners(unfinished.where(offered), "token")
+        searching = unfinished.join(matched, "line", "left_anti")
         candidates = crowded_join(searching, partners, ["token"]).where(
             _may_match(threshold) & (F.col("other_line") < F.col("line"))
         )
@@ -211,11 +273,18 @@ def _later_matches(lines: DataFrame, distinct: DataFrame, threshold: Fraction) -
     return matched.toDF("place")
 
 
-def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
-    """Per `DOC`, an array of the numbers of these lines."""
+def _numbers_except(lines: DataFrame, lost: DataFrame) -> DataFrame:
+    """Per `DOC`, as `originals`, the numbers of those of its `lines` that are not `lost`."""
+    bit, none = bit_of("line_no"), F.lit(0).cast("long")
+    had = lines.select("place.*").withColumns({"had": bit, "lost": none})
+    both = had.union(lost.select("place.*").withColumns({"had": none, "lost": bit}))
     # A task seldom holds two lines of one document, so grouping before the shuffle gains nothing.
-    places = lines.select("place.*").repartition(DOC)
-    return places.groupBy(DOC).agg(F.collect_list("line_no").alias(name))
+    grouped = both.repartition(DOC).groupBy(DOC, word_of("line_no").alias("word"))
+    bits = F.bit_or("had").bitwiseAND(F.bitwise_not(F.bit_or("lost")))
+    words = grouped.agg(bits.alias("bits"), (F.max("line_no") % 64).alias("last"))
+    staying = F.filter(F.sequence(F.lit(0), "last"), lambda at: F.bit_get("bits", at) == 1)
+    numbers = F.transform(staying, lambda at: F.col("word") * 64 + at)
+    return words.groupBy(DOC).agg(F.flatten(F.collect_list(numbers)).alias("originals"))
 
 
 @stored_search
@@ -223,12 +292,10 @@ def _original_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """Per `DOC` that has any, the numbers of its `originals`: lines without an earlier match."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    lines = _worded_lines(keyed_texts(docs))
-    distinct = _distinct_lines(lines)
-    matched = _later_matches(lines, distinct, Fraction(threshold).limit_denominator(1_000_000))
-    firsts, lost = _line_numbers(distinct, "line_nos"), _line_numbers(matched, "lost")
-    originals = F.coalesce(F.array_except("line_nos", "lost"), "line_nos").alias("originals")
-    return firsts.join(lost, DOC, "left").select(DOC, originals)
+    texts = keyed_texts(docs)
+    distinct = _distinct_lines(texts)
+    matched = _later_matches(texts, distinct, Fraction(threshold).limit_denominator(1_000_000))
+    return _numbers_except(distinct, matched)
 
 
 def _joined_except(lines: Column, numbers: Column) -> Column:
@@ -243,11 +310,16 @@ def _cut(docs: DataFrame, threshold: float) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
     others = F.array_except(numbers, F.coalesce("originals", none))
     removed = F.filter(others, lambda number: lines[number].rlike(r"\S"))
+    text = F.col(ROW)["text"]
+    # Counting line feeds is cheaper than splitting, which a text of originals alone can do without.
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    has_others = F.size(F.coalesce("originals", none)) <= line_feeds
+    rest = F.when(F.size("removed_lines") > 0, _joined_except(lines, F.col("removed_lines")))
     return settled(
         with_findings(docs, _original_lines(docs, threshold), "left")
-        .withColumn("lines", F.split(F.col(ROW)["text"], "\n"))
+        .withColumn("lines", F.when(has_others, F.split(text, "\n")))
         .withColumn("removed_lines", F.coalesce(removed, none))
-        .select(ROW, "removed_lines", _joined_except(lines, F.col("removed_lines")).alias("text"))
+        .select(ROW, "removed_lines", rest.otherwise(text).alias("text"))
     )
 
 

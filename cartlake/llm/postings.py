@@ -1,0 +1,148 @@
+"""The per-word arithmetic of `line_dedup`, on the arrays of one batch of lines.
+
+The words of a batch are one array of 32-bit hashes, line after line, with the `sizes` of the lines.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_128_digest
+
+from cartlake.llm.shingles import word_hashes
+
+# A token is a word's hash below its level: twice the log2 of its count. Words with the same hash
+# each keep a token in their line, so they cost only candidates.
+LEVEL_SHIFT = 31
+_TOKEN_BITS = LEVEL_SHIFT + 7
+BITMAPS = ("low_bits", "high_bits")
+POSTING = np.dtype(
+    [("token", "<i8"), ("line", "<i8"), ("size", "<i4"), ("rest", "<i4")]
+    + [(name, "<i8") for name in BITMAPS]
+)
+SLOT_COUNT = np.dtype([("slot", "<u4"), ("count", "<u4")])
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
+
+
+def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run of so many values as one binary value, which Spark moves without looking inside."""
+    offsets = np.append(0, sizes.cumsum()) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def unpack(packed: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and sizes that `pack` was given."""
+    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+    return values, pc.binary_length(packed).to_numpy().astype(np.int64) // values.itemsize
+
+
+def blocks(values: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """A row for each `bucket` that has any values, with those packed as its `block`."""
+    sizes = np.bincount(buckets)
+    (used,) = sizes.nonzero()
+    order = buckets.astype(np.min_scalar_type(len(sizes))).argsort(kind="stable")
+    return pa.record_batch([used, pack(values.take(order), sizes[used])], ["bucket", "block"])
+
+
+def gathered(pieces: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The pieces, joined into arrays that end as soon as they have `size` values."""
+    held, count = [], 0
+    for piece in pieces:
+        held.append(piece)
+        count += len(piece)
+        if count >= size:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def numbered_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines of the texts, which text each is in, and its number from 0 there."""
+    split = pc.split_pattern(texts, "\n")
+    owners = pc.list_parent_indices(split).to_numpy()
+    numbers = np.arange(len(owners)) - split.offsets.to_numpy()[owners]
+    return split.flatten(), owners, numbers.astype(np.int32)
+
+
+def digest_halves(texts: pa.Array) -> np.ndarray:
+    """A 128-bit hash of each text, as two arrays of 64 bits."""
+    digests = b"".join(map(xxh3_128_digest, texts.to_numpy(zero_copy_only=False)))
+    return np.frombuffer(digests, "<i8").reshape(-1, 2).T.copy()
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each distinct word of each text, and how many words each text has."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+    words = split.flatten().dictionary_encode()
+    _, offsets, letters = words.dictionary.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1)
+    hashed = word_hashes(bytes(letters or b""), offsets[:-1], offsets[1:])
+    pairs = np.sort(pc.list_parent_indices(split).to_numpy() << 32 | words.indices.to_numpy())
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    if (is_empty := np.diff(offsets) == 0).any():
+        pairs = pairs[~is_empty[pairs & 0xFFFFFFFF]]
+    return hashed[pairs & 0xFFFFFFFF], np.bincount(pairs >> 32, minlength=len(texts))
+
+
+def prefix_postings(
+    lines: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, levels: np.ndarray, slack: Fraction
+) -> np.ndarray:
+    """A `POSTING` for each of a line's rarest tokens: one more than a similar line may lack.
+
+    Each word flips one of the 128 bits in its line's `BITMAPS`.
+    """
+    numbers, starts = np.arange(len(lines)), _starts(sizes)
+    tokens = levels.take(hashes & (len(levels) - 1)).astype(np.int64) << LEVEL_SHIFT
+    tokens |= hashes >> (32 - LEVEL_SHIFT)
+    tokens |= (numbers << _TOKEN_BITS).repeat(sizes)
+    tokens.sort()
+    flips = np.int64(1) << (hashes & 63)
+    high = np.bitwise_xor.reduceat(flips * (hashes >> 6 & 1), starts)
+    low = np.bitwise_xor.reduceat(flips, starts) ^ high
+
+    lengths = sizes * slack.numerator // slack.denominator + 1
+    owners = numbers.repeat(np.minimum(lengths, sizes, out=lengths))
+    positions = np.arange(len(owners)) - _starts(lengths)[owners]
+    prefixes = tokens[starts[owners] + positions] & ((1 << _TOKEN_BITS) - 1)
+    size = sizes[owners]
+    fields = [prefixes, lines[owners], size, size - positions, low[owners], high[owners]]
+    return np.rec.fromarrays(fields, POSTING)
+
+
+def with_possible_partner(postings: np.ndarray, threshold: Fraction, reach: int) -> np.ndarray:
+    """The postings but for those that are sure to pass the filters with none of the others.
+
+    In the order of token and size, the larger partners that a posting's position allows come right
+    after it. Its bitmap is compared with up to `reach` of them; any further ones stay unexamined.
+    """
+    _, tokens = np.unique(postings["token"], return_inverse=True)
+    keys = tokens << 32 | postings["size"]
+    order = keys.argsort()
+    postings, keys = postings.take(order), keys[order]
+    size, rest, low, high = (postings[name].astype(np.int64) for name in ("size", "rest", *BITMAPS))
+    low, high = low.view(np.uint64), high.view(np.uint64)
+    part, whole = threshold.as_integer_ratio()
+    largest = (rest * (whole + part) // part - size).clip(0, 2**31) if part else 2**31
+    ends = keys.searchsorted(keys - size + largest, "right")
+
+    stays, own = np.zeros(len(keys), bool), np.arange(len(keys))
+    for step in range(1, reach + 1):
+        own = own[own + step < ends[own]]
+        if not len(own):
+            break
+        other = own + step
+        flipped = sum(np.bitwise_count(bits[own] ^ bits[other]) for bits in (low, high))
+        total = size[own] + size[other]
+        passes = ((total - flipped) >> 1) * (whole + part) >= total * part
+        stays[own[passes]] = stays[other[passes]] = True
+    own = own[own + reach + 1 < ends[own]]
+    unexamined = np.zeros(len(keys), np.int64)
+    unexamined[own] = ends[own]
+    return postings[stays | (np.arange(len(keys)) < np.maximum.accumulate(unexamined))]

@@ -129,3 +129,19 @@ def test_words_with_the_same_hash_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_word_hash", lambda word: word_hash(word) % 16)
     rows = near_copies(4, 30)
     assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, "0.8")
+
+
+def test_postings_without_a_partner_never_become_rows(spark):
+    texts = [" ".join(f"w{line}-{word}" for word in range(30)) for line in range(200)]
+    lines = frame(spark, "line bigint, text string", enumerate([*texts, f"{texts[7]} more"]))
+    postings = line_dedup._postings(lines, Fraction(4, 5))
+    assert {row.line for row in postings.collect()} == {7, 200}
+
+
+@pytest.mark.parametrize("reach", [0, 2])
+def test_partners_beyond_the_reach_of_small_buckets_are_found(spark, monkeypatch, reach):
+    monkeypatch.setattr(line_dedup, "BUCKET_POSTINGS", 100)
+    monkeypatch.setattr(line_dedup, "BUCKET_REACH", reach)
+    many_lines = "\n".join(text for _, text in near_copies(6, 40))
+    rows = [*near_copies(5, 60), (1000, many_lines)]
+    assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, "0.8")
