@@ -20,7 +20,7 @@ from cartlake.operators.skew import crowded_join, lookup
 from cartlake.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Up to this many 8-byte shingle hashes are broadcast. A larger benchmark is joined by a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
@@ -57,7 +57,9 @@ class Matching:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, UPPER_CASE, UPPER_CASE.lower()), F.lit(WORD), 0)
+    """The lower-cased words. Splitting at one character is far cheaper than matching a pattern."""
+    spaced = F.translate(text, UPPER_CASE + SEPARATORS, UPPER_CASE.lower() + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shingle(words: Column, start: Column, size: Column, matching: Matching) -> Column:
@@ -172,7 +174,7 @@ def mark_contamination(
     items alike. An item without an id contaminates but is not listed, and a repeated item is listed
     once. Ids, repeated rows and other columns are treated as `cartlake.llm.rows` says.
     """
-    n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    n_words = F.size(_words(text_or_empty())).cast("long")
     return unpacked(
         with_findings(docs, _quotations(docs, benchmark, matching), "left", n_words=n_words),
         "n_words",

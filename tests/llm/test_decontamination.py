@@ -99,3 +99,15 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="containment"):
         Matching(containment=0)
+
+
+def test_words_end_at_every_ascii_separator_without_matching_a_pattern(spark, capsys):
+    # Made up for the test: every ASCII character and a few others, between and around two words.
+    marks = [*map(chr, range(128)), "\x80", "\x85", "\xa0", "É", "\u2028", "😀"]
+    rows = [(doc_id, f"{mark}Left{mark}{mark}right{mark}") for doc_id, mark in enumerate(marks)]
+    items = [(1, "left right"), (2, "éleftéérighté")]
+    benchmark = frame(spark, "item_id int, text string", items)
+    result = mark_contamination(documents(spark, rows), benchmark)
+    assert tuples(result) == brute_force(rows, items, Matching())
+    result.explain()
+    assert "regexp" not in capsys.readouterr().out
