@@ -1,7 +1,7 @@
 """Building blocks that keep the disk and CPU cost of long plans in check."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +17,22 @@ _SLOTS_PER_CHUNK = 4096
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Free each query's shuffle files as it ends, instead of at the next garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the queries that run inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each query's shuffle files as it ends, instead of at the next garbage collection."""
+    return with_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def stored_search(search: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

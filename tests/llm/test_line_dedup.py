@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.llm import line_dedup
 from cartlake.llm.line_dedup import dedup_lines, drop_repeated_lines
+from cartlake.llm.rows import keyed_texts
 from cartlake.sources.scratch import materialize
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -17,6 +18,7 @@ from tests.llm.support import (
     records,
     with_clashing_columns,
     words_of,
+    write_corpus,
 )
 from tests.support import frame, in_order, tuples
 
@@ -145,3 +147,17 @@ def test_partners_beyond_the_reach_of_small_buckets_are_found(spark, monkeypatch
     many_lines = "\n".join(text for _, text in near_copies(6, 40))
     rows = [*near_copies(5, 60), (1000, many_lines)]
     assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, "0.8")
+
+
+def test_the_executors_need_no_python(spark, tmp_path, monkeypatch):
+    rows = near_copies(7, 20)
+    docs = spark.read.parquet(f"{write_corpus(tmp_path, documents=rows)}/documents.parquet")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "missing-python"))
+    assert tuples(dedup_lines(docs)) == brute_force(rows, "0.8")
+
+
+def test_the_session_keeps_its_settings_and_no_cached_lines(spark):
+    settings, docs = spark.conf.getAll, documents(spark, [(1, "a b\na b")])
+    assert tuples(drop_repeated_lines(docs)) == [(1, "a b")]
+    assert spark.conf.getAll == settings
+    assert not line_dedup._hashed_lines(keyed_texts(docs)).storageLevel.useDisk
