@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import sample_dir
+from tests.support import sample_dir, tuples
 
 NATIVE = [
     queries.deduplicated_lines,
@@ -71,6 +71,14 @@ def test_the_quality_filter_splits_each_text_once_and_shuffles_nothing(spark, ca
     assert not re.search("Exchange|Python|Arrow|AS _table", plan)
 
 
+def test_the_line_stage_needs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(tmp_path, documents=[(1, "a b c d"), (2, "a b c d e\nf"), (3, "f")])
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "missing-python"))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, data_dir)
+    assert tuples(kept) == [(1, "a b c d"), (2, "f")]
+
+
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     rng = random.Random(1)
     clean, item, long = prose(rng, 200), prose(rng, 15), prose(rng, 3000)
