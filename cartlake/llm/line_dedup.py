@@ -1,11 +1,11 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its lower-cased words. With the words of every line ordered from rare to
-common, two similar lines must share a word among the first few of each: their prefixes. Lines are
-joined on those words, and the pairs are thinned by their lengths and by the word's positions (Xiao,
-Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008) and by parity
-bitmaps (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). No filter can lose a similar pair, and
-the Jaccard similarity of what remains is computed on the words themselves.
+common, two similar lines must share a word among the first few of each: their prefixes. Lines meet
+in the inverted lists of those words, and the pairs are thinned by their lengths and by the word's
+positions (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008)
+and by parity bitmaps (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). No filter can lose a
+similar pair, and the Jaccard similarity of what remains is computed on the words themselves.
 
 A line needs only one earlier match to go. So partners are offered in waves of growing size, and a
 line that has found a match takes no part in the later ones. A crowd of near copies thus costs a
@@ -22,19 +22,19 @@ from fractions import Fraction
 from functools import partial, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.rows import DOC, ROW, keyed_texts, new_text, unpacked, with_findings
 from cartlake.llm.steps import consulting, settled, slot_table, stored_search, with_setting
 from cartlake.operators.sieve import sift
-from cartlake.operators.skew import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING, crowded_join, lookup
+from cartlake.operators.skew import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING, Census, crowded_join, lookup
 from cartlake.sources.scratch import materialize
 
 # Words are counted in hash slots. Words that share a slot seem more common than they are, which
 # costs candidates but no match: the filters hold for any order of the words.
 MIN_SLOTS, MAX_SLOTS = 1 << 10, 1 << 24
-WORDS_PER_SLOT = 512
+WORDS_PER_SLOT = 2048
 # So many slots are counted side by side in one row, which leaves fewer rows to hold and shuffle.
 SLOTS_PER_ROW = 4
 # A token is a word's hash with its level, twice the log2 of its count, in place of the top bits.
@@ -45,12 +45,19 @@ LEVELS = 1 << (HASH_BITS - LEVEL_SHIFT)
 CROWDED_LEVEL = 24
 # About how many postings a task holds at a time.
 BUCKET_POSTINGS = 1 << 17
-# How many partners a posting is paired with in its bucket. The self-join takes care of the rest.
-BUCKET_REACH = 256
+# The longest list of partners that is searched in its bucket. The self-join takes care of the rest.
+BUCKET_REACH = 512
+# Such a list is cut into bands of so many line sizes. Where each band but the last ends is counted
+# in so many bits of one number, which must be enough for `BUCKET_REACH`.
+BAND_SIZES, BAND_BITS, LAST_BAND = 20, 10, 6
 # Each wave offers this many times the partners of the one before.
 WAVE_GROWTH = 16
 # Lines that may lack this many words would pass a bitmap of 64 bits by chance, so they get 128.
 WIDE_BITMAP_SLACK = 14
+# What a posting holds besides its token. The size is first, so that entries sort by it.
+ENTRY = ("size", "line", "rest", "bits", "half_bits")
+
+_ODD_SPACES = "\t\v\f\r"
 
 
 def _words() -> Column:
@@ -58,11 +65,10 @@ def _words() -> Column:
 
     Spaces in a row leave empty strings, which are cheaper to put first than to search for.
     """
-    text, odd_spaces = F.col("text"), "\t\v\f\r"
-    found = (text.cast("binary"), *(F.lit(space.encode()) for space in odd_spaces))
-    has_odd_space = reduce(operator.or_, (F.contains(found[0], space) for space in found[1:]))
-    spaced = F.regexp_replace(text, f"[{odd_spaces}]", " ")
-    tidy = F.lower(F.when(has_odd_space, spaced).otherwise(text))
+    text = F.col("text")
+    found = (F.contains(text.cast("binary"), F.lit(space.encode())) for space in _ODD_SPACES)
+    spaced = F.regexp_replace(text, f"[{_ODD_SPACES}]", " ")
+    tidy = F.lower(F.when(reduce(operator.or_, found), spaced).otherwise(text))
     return F.array_distinct(F.split(F.concat(F.lit(" "), tidy), " "))
 
 
@@ -92,7 +98,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
     Two 64-bit hashes of its text, `line` and `check`, tell which lines are copies of each other.
     """
-    worded = _numbered_lines(texts).where(F.col("text").rlike(r"\S"))
+    worded = _numbered_lines(texts).where(F.ltrim("text", F.lit(f" {_ODD_SPACES}")) != "")
     halves = {"line": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}
     return _hashed(worded.withColumns(halves))
 
@@ -157,17 +163,23 @@ def _bitmaps(is_wide: Column) -> dict[str, Column]:
     }
 
 
-def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _times(count: Column, factor: Fraction) -> Column:
+    """The exact product, rounded down."""
+    return F.call_function("div", count.cast("long") * factor.numerator, F.lit(factor.denominator))
+
+
+def _postings(lines: DataFrame, threshold: Fraction, census: DataFrame | None = None) -> DataFrame:
     """A row for each `token` in a `line`'s prefix that may find it a partner.
 
     The prefix has one token more than a similar line may lack, and the tokens from a posting on are
-    its `rest`.
+    its `rest`. The work is sized by `census` if given: these lines or more, but cheaper to read.
     """
     hashed = _hashed(lines).select("line", "hashes")
-    line_count, words = (n or 0 for n in hashed.agg(F.count("*"), F.sum(F.size("hashes"))).first())
+    totals = (hashed if census is None else census).agg(F.count("*"), F.sum(F.size("hashes")))
+    line_count, words = (total or 0 for total in totals.first())
     slots = min(max(1 << (words // WORDS_PER_SLOT).bit_length(), MIN_SLOTS), MAX_SLOTS)
     slack, size = 1 - threshold, F.size("hashes")
-    may_lack = F.floor(size.cast("long") * slack.numerator / slack.denominator).cast("int")
+    may_lack = _times(size, slack).cast("int")
 
     def prefix(masks: Column) -> Column:
         # Spark interprets a lambda step by step for each word, so the masks leave it few steps.
@@ -201,6 +213,13 @@ def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Frac
     return shared.cast("long") * threshold.denominator >= union * threshold.numerator
 
 
+def _is_near(unshared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """Whether two sets can be similar although so many words are in only one of them."""
+    most = (1 - threshold) / (1 + threshold)
+    total = size.cast("long") + other_size
+    return unshared.cast("long") * most.denominator <= total * most.numerator
+
+
 def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
     """The length, positional and bitmap filters: three upper bounds on the shared words.
 
@@ -212,65 +231,114 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
 
     size, other_size = both("size")
     flips, half_flips = (a.bitwiseXOR(b) for a, b in map(both, ("bits", "half_bits")))
-
-    def allows(unshared: Column) -> Column:
-        most = (1 - threshold) / (1 + threshold)
-        total = size.cast("long") + other_size
-        return unshared.cast("long") * most.denominator <= total * most.numerator
-
     wide_flips = F.bit_count(half_flips) + F.bit_count(half_flips.bitwiseXOR(flips))
     by_length = F.least(size, other_size)
     by_position = F.least(*both("rest"))
     # Nearly all pairs fail the first test, which is also the cheapest.
     return (
-        allows(F.bit_count(flips))
+        _is_near(F.bit_count(flips), size, other_size, threshold)
         & _is_enough(F.least(by_length, by_position), size, other_size, threshold)
-        & allows(F.coalesce(wide_flips, F.lit(0)))
+        & _is_near(F.coalesce(wide_flips, F.lit(0)), size, other_size, threshold)
     )
 
 
+def _is_crowded(token: Column) -> Column:
+    return token >= CROWDED_LEVEL << LEVEL_SHIFT
+
+
+def _scattered(token: Column) -> Column:
+    """A crowded token with the bits below its level flipped by its `line`. Twice undoes it."""
+    flips = F.xxhash64("line").bitwiseAND((1 << LEVEL_SHIFT) - 1)
+    return F.when(_is_crowded(token), token.bitwiseXOR(flips)).otherwise(token)
+
+
 def _keyed(postings: DataFrame) -> DataFrame:
-    """The postings with a `key` in place of their token, which is its lower half.
+    """The postings with a `key` in place of their token, which spreads those of a crowded one."""
+    return postings.withColumn("key", _scattered(F.col("token"))).drop("token")
+
+
+def _unkeyed(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("token", _scattered(F.col("key"))).drop("key")
+
+
+def _band(size: Column) -> Column:
+    return F.least(_times(size, Fraction(1, BAND_SIZES)).cast("int"), F.lit(LAST_BAND))
+
+
+def _band_tally(size: Column) -> Column:
+    """What a line adds to `band_ends`: one for its own band and for each later one."""
+    ones = F.lit(sum(1 << band * BAND_BITS for band in range(LAST_BAND)))
+    return F.call_function("shiftleft", ones, _band(size) * BAND_BITS).bitwiseAND(ones)
+
 
-    The postings of a crowded token are scattered by the upper half, and their keys are below zero.
+def _band_end(band: Column) -> Column:
+    """How much of the `index` lies in this band and the ones before it."""
+    end = F.call_function("shiftright", "band_ends", band * BAND_BITS) % (1 << BAND_BITS)
+    return F.when(band < 0, 0).when(band < LAST_BAND, end.cast("int")).otherwise(F.size("index"))
+
+
+def _inverted_lists(postings: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
+    """For each `key` its postings as `entries`, and as `index` the bits of the leading ones.
+
+    The smaller line of a pair can lack fewer words, so only the start of its prefix leads. These
+    entries come first, by size, and `band_ends` tells where the bands of sizes end. A key that is
+    crowded, or has too many of them, gets no index.
     """
-    token = F.col("token")
-    is_crowded = F.shiftright(token, LEVEL_SHIFT) >= CROWDED_LEVEL
-    scatter = F.shiftleft(F.xxhash64(token, "line"), HASH_BITS).bitwiseOR(-(1 << 63))
-    key = F.when(is_crowded, token.bitwiseOR(scatter)).otherwise(token)
-    return postings.withColumn("key", key).drop("token")
+    dealt = _keyed(postings).repartition(buckets, "key").sortWithinPartitions("key")
+    leads = _is_enough(*map(F.col, ("rest", "size", "size")), threshold)
+    is_rare = ~_is_crowded(F.col("key"))
+    sides = dealt.select(
+        "key",
+        F.when(leads, F.struct(*ENTRY)).alias("leading"),
+        F.when(~leads, F.struct(*ENTRY)).alias("trailing"),
+        F.when(leads & is_rare, _band_tally(F.col("size"))).otherwise(0).alias("tally"),
+    )
+    leading, trailing = F.sort_array(F.collect_list("leading")), F.collect_list("trailing")
+    return sides.groupBy("key").agg(
+        F.concat(leading, trailing).alias("entries"),
+        F.when((F.size(leading) <= BUCKET_REACH) & is_rare, leading["bits"]).alias("index"),
+        F.sum("tally").alias("band_ends"),
+    )
 
 
-def _unkeyed(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("token", F.col("key").bitwiseAND((1 << HASH_BITS) - 1)).drop("key")
+def _passing_pairs(lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `own` entry with every smaller `other` of its key's index that passes the filters.
+
+    Nearly all pairs are settled by their bands or by one number of an array, and so never become
+    rows as they would in a join. Where there is no index, `other` is null.
+    """
+    size, first, is_unindexed = F.col("size"), F.col("first"), F.col("index").isNull()
+    largest = F.least(size, _times(F.col("rest"), (1 + threshold) / threshold) - size)
+    offered = F.slice("index", first + 1, _band_end(_band(largest)) - first)
+    is_smaller = F.expr("other.size < size OR other.size = size AND other.line < line")
+    return (
+        lists.where(is_unindexed | (F.size("entries") > 1))
+        .select("*", F.inline("entries"))
+        .withColumn("first", _band_end(_band(_times(size, threshold)) - 1))
+        .select("*", F.posexplode(F.coalesce(offered, F.array("bits"))).alias("offset", "offer"))
+        .where(_is_near(F.expr("bit_count(bits ^ offer)"), size, size, threshold))
+        .withColumn("other", F.explode(F.array(F.get("entries", first + F.col("offset")))))
+        .where(is_unindexed | is_smaller & _may_match(threshold, other="other."))
+        .withColumns({"own": F.struct(*ENTRY), "other": F.when(~is_unindexed, F.col("other"))})
+        .select("key", "own", "other")
+    )
 
 
 def _screened(postings: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
     """The postings but for those that are sure to pass the filters with no other line.
 
-    The smaller line of a pair can lack fewer words, so only the start of each prefix is indexed,
-    and all postings look for one smaller partner there. The few that find one then fetch all of
-    theirs. If a token is crowded or has such postings out of reach, all its postings stay. A larger
-    input gets more buckets rather than larger ones, so a bucket can be hashed instead of sorted.
+    One that passes with just one or two lines names them as its `partners`, which are null for the
+    others. A larger input gets more buckets rather than larger ones.
     """
-    dealt = _keyed(postings).repartition(buckets, "key")
-    names = dealt.drop("key").columns
-    own, other = F.struct(*names), F.struct(*(F.col(f"other_{name}").alias(name) for name in names))
-    same_key, is_crowded = F.expr("key = other_key"), F.col("key") < 0
-    passes = _may_match(threshold) & F.expr("other_line != line")
-
-    # Like `settled`, but the key is left alone, so that all sides of the joins read one shuffle.
-    entries = dealt.withColumn("rest", F.explode(F.array("rest")))
-    is_leading = _is_enough(*map(F.col, ("rest", "size", "size")), threshold)
-    index = _as_partners(entries.where(is_leading | is_crowded)).hint("shuffle_hash")
-    has_smaller = is_crowded | (passes & F.expr("other_size <= size"))
-    larger = entries.join(index, same_key & has_smaller, "left_semi")
-
-    ahead = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))) - 1
-    in_reach = larger.withColumn("ahead", ahead).where(F.col("ahead") <= BUCKET_REACH)
-    stays = is_crowded | (F.col("other_ahead") == BUCKET_REACH) | passes
-    pairs = dealt.join(_as_partners(in_reach).hint("shuffle_hash"), same_key & stays)
-    return _unkeyed(pairs.select("key", F.inline(F.array(own, other))).distinct())
+    pairs = _passing_pairs(_inverted_lists(postings, buckets, threshold), threshold)
+    views = (
+        F.struct(F.col(side).alias("entry"), F.col(opposite)["line"].alias("partner"))
+        for side, opposite in (("own", "other"), ("other", "own"))
+    )
+    met = pairs.select("key", F.inline(F.array(*views))).where("entry IS NOT NULL")
+    few = F.when(F.count("partner").between(1, 2), F.array(F.min("partner"), F.max("partner")))
+    by_posting = met.select("key", "entry.*", "partner").groupBy("key", *ENTRY)
+    return _unkeyed(by_posting.agg(few.alias("partners")))
 
 
 def _promising(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -279,17 +347,18 @@ def _promising(postings: DataFrame, threshold: Fraction) -> DataFrame:
     Those of crowded tokens meet only themselves, and all go on to the waves. Both sides use the
     same columns by the same names, or Spark would shuffle the postings twice.
     """
-    keyed = _keyed(postings)
+    keyed = _keyed(postings.select("token", *ENTRY))
     own, other = keyed.alias("own"), keyed.alias("other").hint("merge")
     passes = _may_match(threshold, "own.", "other.") & F.expr("own.line != other.line")
-    is_promising = F.expr("own.key = other.key") & (F.expr("own.key < 0") | passes)
+    is_promising = F.expr("own.key = other.key") & (_is_crowded(F.col("own.key")) | passes)
     return _unkeyed(own.join(other, is_promising, "left_semi"))
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The later `place` of each pair whose `line` and `other_line` are truly similar."""
-    with_partner = lookup(pairs, _as_partners(word_sets), "other_line", "inner")
-    both = lookup(with_partner, word_sets, "line", "inner", census=pairs)
+    census = Census(pairs, [["line"], ["other_line"]])
+    with_partner = lookup(pairs, _as_partners(word_sets), "other_line", "inner", census)
+    both = lookup(with_partner, word_sets, "line", "inner", census)
     both = both.withColumns({name: F.split(name, " ") for name in ("words", "other_words")})
     shared = F.size(F.array_intersect("words", "other_words"))
     sizes = {"shared": shared, "size": F.size("words"), "other_size": F.size("other_words")}
@@ -298,20 +367,14 @@ def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> Da
     return measured.where(_is_enough(*map(F.col, sizes), threshold)).select("place").distinct()
 
 
-def _matches(candidates: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify each pair of lines once, however many tokens made it a candidate."""
-    pairs = materialize(candidates.toDF("line", "other_line").distinct())
-    return materialize(_verified(pairs, word_sets, threshold))
-
-
 def _identified(lines: DataFrame) -> DataFrame:
     """The lines with a number, `line`, that stands for their place and keeps the postings slim."""
     return lines.withColumn("line", F.xxhash64("place"))
 
 
-def _word_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The `place` and `words`, joined by spaces, of each `line` of the postings and a few others."""
-    wanted = sift(_identified(_numbered_lines(texts)), postings, ["line"]).suspects
+def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `place` and `words`, joined by spaces, of each given `line` and a few others."""
+    wanted = sift(_identified(_numbered_lines(texts)), lines, ["line"]).suspects
     words = F.array_join(_after_first(_words()), " ")
     return materialize(wanted.select("line", "place", words.alias("words")))
 
@@ -319,52 +382,61 @@ def _word_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
 def _with_crowd_matches(
     matched: DataFrame, postings: DataFrame, word_sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Add to the `matched` places those found in waves, by postings that know their `crowd`'s size.
+    """Add to the `matched` places those that the postings find among each other, in waves.
 
-    A token takes part in only as many waves as its postings need.
+    A token takes part in only as many waves as its postings need, which for most is one.
     """
-    word_sets = materialize(sift(word_sets, postings, ["line"]).suspects)
-    postings = materialize(postings.join(word_sets.select("line", "place").distinct(), "line"))
-    waves = F.ceil(F.log2("crowd") / math.log2(WAVE_GROWTH))
-    largest, most_waves = (n or 0 for n in postings.agg(F.max("crowd"), F.max(waves)).first())
+    sizes = postings.groupBy("token").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > WAVE_GROWTH))
+    waves = F.coalesce(F.ceil(F.log2("crowd") / math.log2(WAVE_GROWTH)), F.lit(1))
+    largest, most_waves = (most or 1 for most in crowds.agg(F.max("crowd"), F.max(waves)).first())
     hot_rows = int(postings.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     ticket = F.pmod("line", F.pow(F.lit(WAVE_GROWTH), waves - 1).cast("long"))
 
+    word_sets = materialize(sift(word_sets, postings, ["line"]).suspects)
+    placed = lookup(postings, crowds, "token").join(word_sets.drop("words").distinct(), "line")
+    placed = materialize(placed)
     for wave in range(most_waves):
         offered = ticket.between(WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave - 1)
-        unfinished = postings.where(waves > wave)
+        unfinished = placed.where(waves > wave)
         partners = _as_partners(unfinished.where(offered), "token")
-        searching = unfinished.join(matched, "place", "left_anti")
+        searching = unfinished.join(_identified(matched), ["line", "place"], "left_anti")
         if largest > hot_rows:
             met = crowded_join(searching, partners, ["token"])
         else:
             met = searching.join(partners, "token")
         candidates = met.where(_may_match(threshold) & F.expr("other_place < place"))
-        found = _matches(candidates.select("line", "other_line"), word_sets, threshold)
-        matched = matched.union(found)
+        pairs = materialize(candidates.select("line", "other_line").distinct())
+        matched = matched.union(materialize(_verified(pairs, word_sets, threshold)))
     return matched
 
 
-def _later_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `place` of each of the `distinct` lines that is similar to an earlier one.
+def _pairs_and_crowds(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Once each, the pairs of lines that postings name, and the postings that name no `partners`.
 
-    Most tokens are left with so few postings that all their pairs are taken at once.
+    A similar pair is either among the former or has both its postings among the latter.
     """
-    promising = _promising(_postings(_identified(distinct), threshold), threshold)
-    # Stored first, or the joins below would add a filter to one side and double the shuffle. So
-    # would an adaptive plan, which never reuses a shuffle of cached rows.
-    with with_setting(texts.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        promising = materialize(promising)
-    word_sets = _word_sets(texts, promising)
-    sizes = promising.groupBy("token").agg(F.count("*").alias("crowd"))
-    crowds = materialize(sizes.where(F.col("crowd") > WAVE_GROWTH))
+    is_named, ends = F.col("partner").isNotNull(), ("line", "partner")
+    pair = F.struct(F.least(*ends).alias("line"), F.greatest(*ends).alias("other_line"))
+    either = postings.withColumn("partner", F.explode_outer("partners")).select(
+        F.when(is_named, pair).alias("pair"),
+        F.when(~is_named, F.struct("token", *ENTRY)).alias("posting"),
+    )
+    # The inverted lists arrive sorted, and so can be collected one at a time.
+    with with_setting(postings.sparkSession, "spark.sql.execution.replaceHashWithSortAgg", "true"):
+        stored = materialize(either.distinct())
+    pairs = stored.where("pair IS NOT NULL").select("pair.*")
+    return pairs, stored.where("posting IS NOT NULL").select("posting.*")
+
 
-    sparse = lookup(promising, crowds, "token", "left_anti")
-    passes = _may_match(threshold, "own.", "other.") & F.expr("own.line < other.line")
-    candidates = sparse.alias("own").join(sparse.alias("other"), "token").where(passes)
-    matched = _matches(candidates.select("own.line", "other.line"), word_sets, threshold)
-    crowded = lookup(promising, crowds, "token", "inner")
-    return _with_crowd_matches(matched, crowded, word_sets, threshold)
+def _later_matches(texts: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `place` of each line of the `postings` that is similar to an earlier one."""
+    pairs, in_crowds = _pairs_and_crowds(postings)
+    promising = materialize(_promising(in_crowds, threshold))
+    paired = pairs.select(F.explode(F.array("line", "other_line")).alias("line"))
+    word_sets = _word_sets(texts, paired.union(promising.select("line")))
+    matched = materialize(_verified(pairs, word_sets, threshold))
+    return _with_crowd_matches(matched, promising, word_sets, threshold)
 
 
 @stored_search
@@ -373,7 +445,8 @@ def _removals(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
     # The steps store mostly hashes, for which Parquet would build dictionaries in vain.
     with with_setting(lines.sparkSession, "parquet.enable.dictionary", "false"):
         distinct, suspects, firsts = _distinct_and_copies(lines)
-        matched = _later_matches(texts, distinct, threshold)
+        postings = _postings(_identified(distinct), threshold, census=lines)
+        matched = _later_matches(texts, postings, threshold)
     kinds = {"suspects": suspects, "firsts": firsts, "matched": matched}
     places = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
@@ -391,17 +464,19 @@ def _removals(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
 def _repeated_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """The stored `_removals` of the documents.
 
-    The hashed lines are read several times. They are cached on disk, which copies their arrays
-    whole where Parquet would take them apart. A lost block is computed again with the same rows.
+    The hashed lines are read several times. They are cached, which copies their arrays whole where
+    Parquet would take them apart. A lost block is computed again with the same rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts, least = keyed_texts(docs), Fraction(threshold).limit_denominator(1_000_000)
-    lines = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
-    try:
-        return _removals(lines, texts, least)
-    finally:
-        lines.unpersist(blocking=True)
+    # Hashes do not compress.
+    with with_setting(docs.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        lines = _hashed_lines(texts).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            return _removals(lines, texts, least)
+        finally:
+            lines.unpersist(blocking=True)
 
 
 def _joined_except(lines: Column, numbers: Column) -> Column:

@@ -161,3 +161,40 @@ def test_the_session_keeps_its_settings_and_no_cached_lines(spark):
     assert tuples(drop_repeated_lines(docs)) == [(1, "a b")]
     assert spark.conf.getAll == settings
     assert not line_dedup._hashed_lines(keyed_texts(docs)).storageLevel.useDisk
+
+
+def test_postings_are_screened_in_one_pass_without_a_join(spark, capsys):
+    lines = frame(spark, "line bigint, text string", enumerate(["a b c d", "a b c d e", "x y z"]))
+    postings = line_dedup._postings(lines, Fraction(4, 5))
+    assert {row.line for row in postings.collect()} == {0, 1}
+    postings.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Window" not in plan
+
+
+def test_lines_with_one_or_two_partners_need_no_self_join(spark, monkeypatch):
+    promising, posting_counts = line_dedup._promising, []
+
+    def counting(postings, threshold):
+        posting_counts.append(postings.count())
+        return promising(postings, threshold)
+
+    monkeypatch.setattr(line_dedup, "_promising", counting)
+    triplets = [(doc_id, f"a b c d e f g h i copy{doc_id}") for doc_id in range(3)]
+    twins = [(3, "v w x y"), (4, "v w x y z")]
+    kept = drop_repeated_lines(documents(spark, triplets + twins))
+    assert tuples(kept) == [triplets[0], twins[0]]
+    assert posting_counts == [0]
+
+
+def test_the_smallest_similar_part_of_a_line_is_found_at_every_size(spark):
+    def line(name: str, size: int) -> str:
+        return " ".join(f"{name}-{word}" for word in range(size))
+
+    rows, kept = [], []
+    for size in range(2, 180):
+        least = (4 * size + 4) // 5
+        staying = [line(f"a{size}", size), line(f"a{size}", least - 1), line(f"b{size}", size)]
+        rows.append((size, "\n".join([*staying, line(f"b{size}", least)])))
+        kept.append((size, "\n".join(staying)))
+    assert tuples(drop_repeated_lines(documents(spark, rows))) == kept
