@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.idsets import bit_of, id_words, word_of
@@ -20,12 +20,25 @@ class Sifted(NamedTuple):
     others: DataFrame
 
 
+def _sieve(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition under which a row matches one of them."""
+    number = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
+    sieve = F.broadcast(id_words(wanted.select(number.alias("id"))).toDF("_word", "_bits"))
+    is_set = (word_of(number) == F.col("_word")) & (bit_of(number).bitwiseAND(F.col("_bits")) != 0)
+    return sieve, is_set
+
+
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Sifted:
     """Split `rows` by a Bloom filter of the keys of `wanted`, however many those are.
 
     The key columns must have the same types on both sides. Null is a key like any other.
     """
-    number = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
-    sieve = F.broadcast(id_words(wanted.select(number.alias("id"))).toDF("_word", "_bits"))
-    is_set = (word_of(number) == F.col("_word")) & (bit_of(number).bitwiseAND(F.col("_bits")) != 0)
+    sieve, is_set = _sieve(wanted, keys)
     return Sifted(rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti"))
+
+
+def flag_suspects(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Like `sift` in a single scan: all rows, with a column `name` that is true for suspects."""
+    sieve, is_set = _sieve(wanted, keys)
+    flagged = rows.join(sieve, is_set, "left").withColumn(name, F.isnotnull("_word"))
+    return flagged.drop(*sieve.columns)

@@ -38,6 +38,12 @@ def as_exported(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(VERSION, F.lit(None).cast("bigint")))
 
 
+def was_changed() -> Column:
+    """Whether a stored row has the version of a change. Parquet skips files of exported rows."""
+    moment, number = VERSION
+    return F.isnotnull(moment) | F.isnotnull(number)
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each id's last change."""
     return top_per_group(changes, ["id"], [F.desc(name) for name in VERSION], 1).drop("rank")
@@ -49,7 +55,9 @@ def newer_changes(changes: DataFrame, table: KeyedTable, *stored_columns: str) -
     Removed rows keep their version in the table, so a late update cannot revive them. The struct
     `stored` carries the `stored_columns` of the row that the change replaces.
     """
-    stored = table.find(changes).select("id", F.struct(*VERSION, *stored_columns).alias("stored"))
+    # An exported row loses to a change just as a missing one does, so only its columns can matter.
+    found = table.find(changes, among=None if stored_columns else was_changed())
+    stored = found.select("id", F.struct(*VERSION, *stored_columns).alias("stored"))
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in VERSION))
     candidates = last_changes(changes).join(stored, "id", "left")
     return candidates.where(F.struct(*VERSION) > stored_version)

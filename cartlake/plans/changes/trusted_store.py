@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_concurrently
-from cartlake.operators.sieve import sift
 from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.skew import Census
 from cartlake.operators.star import attach_dimension, place_columns
@@ -18,6 +17,7 @@ from cartlake.plans.changes.feed import (
     deliveries,
     is_delete,
     newer_changes,
+    was_changed,
 )
 from cartlake.plans.reports.definitions import all_reports, open_wide_table
 from cartlake.plans.trusted.cleaning import (
@@ -123,12 +123,16 @@ class TrustedStore:
     def _carts_of(self, changed: DataFrame) -> DataFrame:
         """The stored carts of changed clients, stripped of the old client and given the current."""
         relation = relation_to(CLIENTS)
-        clients = materialize(self.dimensions[CLIENTS].find(changed).drop(*VERSION, REMOVED))
+        current = self.dimensions[CLIENTS].find(changed, among=was_changed())
+        clients = materialize(current.drop(*VERSION, REMOVED))
+        named = clients.select(F.col("id").alias(relation.key))
+        merged, shuffled = self.wide.has_merges(), not fits_broadcast(clients)
+        carts = self.wide.read(sifted_by=named if merged or shuffled else None)
         own = {name: F.when(~F.col(flag), F.col(name)) for name, flag in FILLED_FLAGS.items()}
-        bare = self.wide.read().drop(*self._client_columns()).withColumns(own)
-        if not fits_broadcast(clients):
-            named = clients.select(F.col("id").alias(relation.key))
-            bare = sift(bare, named, [relation.key]).suspects
+        bare = carts.drop(*self._client_columns()).withColumns(own)
+        if merged and shuffled:
+            # Otherwise the census and the join would each work out the table's current rows.
+            bare = materialize(bare)
         counts = Census(bare, wide=True)
         return attach_dimension(
             bare, clients, relation.key, relation.suffix, relation.fills, how="inner", census=counts

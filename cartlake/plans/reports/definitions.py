@@ -66,12 +66,13 @@ def leading_provinces(carts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def _purchase_report(name: str, paid_carts: DataFrame, measure: str) -> DataFrame:
     buyer = F.array_join(F.array("nombre", "apellido"), " ", null_replacement="")
-    purchases = paid_carts.select("id", buyer.alias("label"), F.col(measure).alias("measure"))
-    return top_rows(purchases, greatest_first("measure", "id", "label"), TOP_COUNT).select(
+    purchases = paid_carts.select("id", buyer.alias("label"), "monto", "cantidad")
+    # Both rankings break ties by the same columns, so they share any shuffle that the carts need.
+    return top_rows(purchases, greatest_first(measure, *purchases.columns), TOP_COUNT).select(
         F.lit(name).alias("report"),
         "rank",
         "label",
-        F.col("measure").cast("double"),
+        F.col(measure).cast("double").alias("measure"),
         F.lit(None).cast("double").alias("porcentaje"),
     )
 

@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import no_rows, union_all, within_range
 from cartlake.operators.idsets import without_ids, word_of
-from cartlake.operators.sieve import SIEVE_BITS, sift
+from cartlake.operators.sieve import SIEVE_BITS, flag_suspects, sift
 from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.skew import Census, lookup
 from cartlake.sources.files import count_entries, exists, list_names, write_marker
@@ -151,6 +151,7 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema and f"{schema}, {REMOVED} boolean")
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._counted: tuple[Commit, Census] | None = None
 
     def create(self, compute: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless it exists already."""
@@ -166,15 +167,24 @@ class KeyedTable(AppendTable):
         if len(self._live()) > self.compact_after:
             self._write_whole(f"compaction-{len(self._commits)}", self._newest_rows)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._newest_rows().where(~F.col(REMOVED)).drop(REMOVED)
+    def read(self, sifted_by: DataFrame | None = None) -> DataFrame:
+        """The table's current rows.
+
+        With `sifted_by`, only those that `sift` suspects of agreeing with one of its rows.
+        """
+        rows = self._newest_rows() if sifted_by is None else self._newest_suspects(sifted_by)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
-    def find(self, wanted: DataFrame) -> DataFrame:
+    def has_merges(self) -> bool:
+        """Whether rows have been merged since the table was last written whole."""
+        return len(self._live()) > 1
+
+    def find(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """The newest rows, removed ones too, whose first key column has a value in `wanted`.
 
         Whole copies of the table lie in runs sorted by key, so Parquet skips what is outside the
         range of those values. Changes mostly concern recent ids, so that is most of the table.
+        Stored rows that fail the condition `among` count as never stored, and may be skipped too.
         """
         if not self.exists():
             return self._newest_rows()
@@ -182,6 +192,8 @@ class KeyedTable(AppendTable):
         stored = self._scan(self._live())
         if not fits_broadcast(stored):
             stored = stored.where(within_range(wanted, key))
+        if among is not None:
+            stored = stored.where(among)
         values = wanted.select(key).distinct()
         # Only a part of the key can be shared by many rows, and so need salting.
         join = lookup if len(self.keys) > 1 else DataFrame.join
@@ -216,16 +228,40 @@ class KeyedTable(AppendTable):
     def _newest_rows(self) -> DataFrame:
         live = self._live()
         base = self._scan(live[:1]).drop("commit")
-        if len(live) <= 1:
+        return self._merged(base, self._scan(live[1:])) if self.has_merges() else base
+
+    def _newest_suspects(self, wanted: DataFrame) -> DataFrame:
+        live = self._live()
+        base = sift(self._scan(live[:1]).drop("commit"), wanted, wanted.columns).suspects
+        if not self.has_merges():
             return base
-        changes = self._scan(live[1:])
+        # Merged rows that are sifted out still supersede earlier ones. They do so as removals,
+        # which keeps their values out of the shuffle.
+        values = [quoted(name) for name in self.columns if name not in (*self.keys, REMOVED)]
+        flagged = flag_suspects(self._scan(live[1:]), wanted, wanted.columns, "_suspect")
+        changes = flagged.selectExpr(
+            *map(quoted, [*self.keys, "commit"]),
+            *(f"if(_suspect, {name}, NULL) AS {name}" for name in values),
+            f"{REMOVED} OR NOT _suspect AS {REMOVED}",
+        )
+        return self._merged(base, changes)
+
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The newest row of each key. `changes` has a row for every row of the live merges."""
+        merges = self._merge_census()
         # Judged by the whole files, as Spark's estimate for the keys of wide rows is far too low.
-        if fits_broadcast(changes):
-            untouched = self._keyed(base).join(self._keys_of(changes), "_key", "left_anti")
+        if fits_broadcast(merges.rows):
+            untouched = self._keyed(base).join(self._keys_of(merges.rows), "_key", "left_anti")
             return untouched.drop("_key").unionByName(self._newest_of(changes))
-        tasks = Census(changes, wide=True).tasks()
+        total, tasks = sum(merges.sizes(["commit"]).values()), merges.tasks()
         current = self._newest_of(changes.repartition(tasks, *self.keys) if tasks else changes)
-        return self._untouched(base, changes).unionByName(current)
+        return self._untouched(base, merges.rows, total).unionByName(current)
+
+    def _merge_census(self) -> Census:
+        """The census of the live merges, which all reads share until the next commit."""
+        if self._counted is None or self._counted[0] != self._commits[-1]:
+            self._counted = self._commits[-1], Census(self._scan(self._live()[1:]), wide=True)
+        return self._counted[1]
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_key", F.struct(*self.keys))
@@ -233,11 +269,14 @@ class KeyedTable(AppendTable):
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return self._keyed(rows).select("_key")
 
-    def _untouched(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows of `base` whose key none of many `changes` has, in tasks of bounded size."""
+    def _untouched(self, base: DataFrame, changes: DataFrame, total: int) -> DataFrame:
+        """The rows of `base` whose key none of `total` `changes` has, in tasks of bounded size."""
         key, *further = self.keys
         is_id = not further and isinstance(base.schema[key].dataType, IntegralType)
-        if is_id and changes.select(word_of(key)).distinct().count() <= MAX_ID_WORDS:
+        # No row takes more than one word, so the words of fewer rows need no counting.
+        if is_id and (
+            total <= MAX_ID_WORDS or changes.select(word_of(key)).distinct().count() <= MAX_ID_WORDS
+        ):
             return without_ids(base, changes, key)
         # Rows outside the range of the changed keys, and those sifted out, are not shuffled.
         at_risk = F.coalesce(within_range(changes, key), F.lit(True))

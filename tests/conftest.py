@@ -9,6 +9,16 @@ from cartlake.session import build_session
 from tests.awkward_shop import awkward_tables
 from tests.support import cramped_session, write_shop
 
+# The event log is kept for the tasks' counters only, and these events would be most of its size.
+UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -16,6 +26,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.rolling.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",
     }

@@ -1,9 +1,10 @@
 """Helpers for building small tables and for comparing results with their SQL statements."""
 
+import json
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -54,6 +55,19 @@ def stop_before_commit(pattern: str) -> Iterator[None]:
         yield
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action` read from files, according to the event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    with log.open() as lines:
+        lines.seek(0, os.SEEK_END)
+        action()
+        events.waitUntilEmpty()
+        tasks = [json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line]
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     folder = os.environ.get("TEST_DATA_DIR")
