@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlake.functions.names import quoted
 from cartlake.operators.frames import literal_rows, union_all
 from cartlake.operators.idsets import word_of, word_size
+from cartlake.sources.scratch import materialize
 
 # A column is given up when at least this percentage of its values is null.
 NULL_LIMIT_PCT = 70
@@ -94,3 +95,18 @@ def drop_null_heavy(
         heavy = [name for name, n_nulls in counted if is_null_heavy(n_nulls, n_rows, limit_pct)]
         kept[table] = kept[table].drop(*heavy)
     return kept
+
+
+def materialize_without_null_heavy(
+    rows: DataFrame, columns: Sequence[str], limit_pct: float = NULL_LIMIT_PCT
+) -> DataFrame:
+    """Like `materialize` and then `drop_null_heavy`, but the nulls are counted while writing.
+
+    Spark takes the counts of each writing task once, however often the task is tried.
+    """
+    counts = Observation()
+    nulls = [F.count_if(F.isnull(quoted(name))).alias(f"nulls_{name}") for name in columns]
+    stored = materialize(rows.observe(counts, F.count("*").alias("n_rows"), *nulls))
+    found = counts.get
+    heavy = [n for n in columns if is_null_heavy(found[f"nulls_{n}"], found["n_rows"], limit_pct)]
+    return stored.drop(*heavy)

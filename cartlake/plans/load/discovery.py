@@ -1,6 +1,7 @@
 """Loading without declared schemas: columns come from the headers and types from the values."""
 
 import re
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,16 @@ from cartlake.functions.names import quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.operators.frames import literal_rows, union_all
 from cartlake.operators.nulls import NULL_LIMIT_PCT
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.plans.load.pipeline import Load, Zones
 from cartlake.plans.load.raw_zone import raw_path, raw_rows
 from cartlake.plans.trusted.cleaning import DATE_MARK, useful_columns
 from cartlake.plans.trusted.wide import join_tables, with_every_column
 from cartlake.registry import job
-from cartlake.sources.catalog import EXPORT_RECORDS, SOURCE_TABLES, Table
+from cartlake.sources.catalog import DIMENSIONS, EXPORT_RECORDS, SOURCE_TABLES, Table
 from cartlake.sources.delimited import read_csv_inferred
 from cartlake.sources.files import list_names
-from cartlake.sources.scratch import scratch_folder, scratch_scope, store
+from cartlake.sources.scratch import cached_on_disk, scratch_folder, scratch_scope, store
 from cartlake.sources.tables import Tables, read_table
 
 # From narrow to wide. Each type holds the ones before it, except that no number is a date.
@@ -170,8 +172,15 @@ def run_trusted_stage(
     foreign = [name for name in list_names(spark, trusted_dir) if not _TABLE_FILE.fullmatch(name)]
     if foreign:
         raise ValueError(f"{trusted_dir} holds {foreign[0]}, which is no part of a wide table")
-    with scratch_scope():
-        kept = useful_columns(infer_raw_zone(spark, raw_dir), False, null_limit_pct)
+    with scratch_scope(), ExitStack() as caches:
+        raw = infer_raw_zone(spark, raw_dir)
+        # The key check, the null count and the join would each parse a large dimension's text anew.
+        parsed = {
+            table: caches.enter_context(cached_on_disk(raw[table].drop(*table.surplus)))
+            for table in DIMENSIONS
+            if not fits_broadcast(raw[table])
+        }
+        kept = useful_columns(raw | parsed, False, null_limit_pct)
         return with_every_column(store(join_tables(kept, has_copies=False), trusted_dir), kept)
 
 

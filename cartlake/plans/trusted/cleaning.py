@@ -10,7 +10,12 @@ from cartlake.functions.names import as_column, quoted
 from cartlake.functions.parsing import parsed_sql
 from cartlake.functions.text import clean_email, proper_name, upper_trimmed
 from cartlake.operators.frames import union_all
-from cartlake.operators.nulls import NULL_LIMIT_PCT, NullScope, drop_null_heavy
+from cartlake.operators.nulls import (
+    NULL_LIMIT_PCT,
+    NullScope,
+    drop_null_heavy,
+    materialize_without_null_heavy,
+)
 from cartlake.operators.star import repeated_keys, require_unique_keys
 from cartlake.registry import job
 from cartlake.sources.catalog import (
@@ -23,7 +28,6 @@ from cartlake.sources.catalog import (
     PAYMENT_STATES,
     Table,
 )
-from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Tables, read_tables
 
 # Columns that cleaning renames. The client's town takes the place of its unreliable province.
@@ -84,7 +88,9 @@ def _without_empty_columns(
 ) -> dict[str, DataFrame]:
     scopes = {t.name: _null_scope(rows, t, null_counting_key(t)) for t, rows in tables.items()}
     if not keyed_carts:
-        scopes[CARTS.name] = _null_scope(materialize(tables[CARTS].distinct()), CARTS, None)
+        rows, columns, _ = scopes.pop(CARTS.name)
+        carts = materialize_without_null_heavy(rows.distinct(), columns, null_limit_pct)
+        return {CARTS.name: carts} | (drop_null_heavy(scopes, null_limit_pct) if scopes else {})
     return drop_null_heavy(scopes, null_limit_pct)
 
 

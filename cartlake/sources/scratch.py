@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources.files import locate
@@ -70,3 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     which later joins can tell whether it may be broadcast.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' own disks from their first use until the block ends.
+
+    For rows whose lineage is short, this spares the pass that `materialize` takes to write them.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,13 +1,17 @@
-"""Stored tables are read no more often than needed, with the same results on odd rows."""
+"""Tables are read no more often than needed, with the same results on odd rows."""
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.plans.changes.feed import as_exported, newer_changes
 from cartlake.plans.changes.trusted_store import TrustedStore, created_store
+from cartlake.plans.load.discovery import run_trusted_stage
+from cartlake.plans.load.raw_zone import write_raw_zone
 from cartlake.plans.reports.definitions import all_reports
+from cartlake.plans.trusted.cleaning import useful_columns
 from cartlake.sources.catalog import CART_CHANGES, CARTS, CLIENT_CHANGES, CLIENTS, PAYMENT_STATES
 from cartlake.sources.commits import KeyedTable
 from cartlake.sources.tables import read_table
@@ -82,3 +86,34 @@ def test_a_merged_table_is_not_worked_out_again_for_each_step(cramped, tmp_path)
     # One scan of the first commit; of the merge, one for its ids and one for its rows.
     assert rows_read(cramped, lambda: trusted.apply_client_changes("2", changes)) < 4 * ROW_COUNT
     assert trusted.wide.read().where(F.col("sexo") == "F").count() == ROW_COUNT // 50
+
+
+def test_the_trusted_stage_parses_each_table_once_and_leaves_no_cache(cramped, tmp_path):
+    tables = {
+        CARTS: [{"id": n, "id_cliente": n} for n in range(ROW_COUNT)],
+        CLIENTS: [{"id": n, "sexo": "F"} for n in range(ROW_COUNT)],
+    }
+    data_dir, raw, trusted = write_shop(tmp_path, tables), f"{tmp_path}/raw", f"{tmp_path}/trusted"
+    write_raw_zone(cramped, raw, lambda table: read_table(cramped, data_dir, table))
+    cramped.catalog.clearCache()
+
+    # Both tables as text, and the distinct carts once for their keys and once for the join.
+    assert rows_read(cramped, lambda: run_trusted_stage(cramped, raw, trusted)) < 4.1 * ROW_COUNT
+    assert cramped.read.parquet(trusted).where(F.col("sexo") == "F").count() == ROW_COUNT
+    assert cramped._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("rows", "limit_pct", "stays"),
+    [
+        ([], 0, True),
+        ([(1, None)] * 9 + [(2, "a")], 51, True),
+        ([(1, None), (1, "a"), (1, ""), (None, None)], 51, True),
+        ([(1, None), (1, "a"), (1, ""), (None, None)], 50, False),
+    ],
+)
+def test_nulls_of_unkeyed_carts_are_counted_among_distinct_rows(spark, rows, limit_pct, stays):
+    carts = frame(spark, "id bigint, other string", rows).toDF("id", "an odd.name")
+    kept = useful_columns({CARTS: carts}, keyed_carts=False, null_limit_pct=limit_pct)[CARTS]
+    assert ("an odd.name" in kept.columns) == stays
+    assert kept.count() == len(set(rows))
