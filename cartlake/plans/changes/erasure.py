client_erasure: make fewer passes over the stored tables

Symptom: The wide table and the clients were cleared twice and written three times, and the history was scanned once per delivery although only its final state is used.
Evidence: On 0.06 GB the run read 11,445,814 rows in 106 scans and 141 stages, wrote 342 MB of files and shuffled 291 MB.
Fix: Rewrite the earlier commit from the cleared one when that was made from it alone, and merge the history's outstanding deliveries in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1311 -> 1145 s, shuffle 1.66 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.77 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 5423 -> 4087 s, shuffle 23.10 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 18.04 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1297 -> 1099 s, shuffle 1.66 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.77 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 449 -> 449 MB.

@@ -25,7 +25,7 @@ def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None =
     trusted, history = stores = run_concurrently(
         spark,
         lambda: created_store(spark, data_dir, output_dir),
-        lambda: stored_history(spark, data_dir, output_dir),
+        lambda: stored_history(spark, data_dir, output_dir, at_once=True),
     )
     requests = read_table(spark, data_dir, ERASURE_REQUESTS)
     map_concurrently(spark, lambda store: store.erase(requests), stores)

@@ -1,5 +1,7 @@
 """Every version of every client, with the period in which it was valid."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cartlake.plans.shop import Shop
 from cartlake.registry import job
 from cartlake.sources.catalog import CART_CHANGES, CLIENT_CHANGES, CLIENTS
 from cartlake.sources.commits import KeyedTable
+from cartlake.sources.files import exists, write_marker
 from cartlake.sources.scratch import materialize, output_folder
 
 TRACKED = ("nombre", "apellido", "email", "localidad", "sexo")
@@ -25,6 +28,7 @@ class ClientHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.states = KeyedTable(spark, folder, ["id", "momento_unix"])
         self.erased = ErasedClients(spark, folder)
 
@@ -44,7 +48,22 @@ class ClientHistory:
             states = top_per_group(known, self.states.keys, [F.desc("id_novedad")], 1)
             return _with_versions(materialize(states.drop("rank")))
 
-        self.states.merge(name, renumbered)
+        if not exists(self.spark, self._backlog_marker(name)):
+            self.states.merge(name, renumbered)
+
+    def apply_backlog(self, numbers: Iterable[int], feed: DataFrame) -> None:
+        """Merge those of a feed's deliveries that are still lacking in one pass over the history.
+
+        They are committed under the first one's name, and markers tell `apply` of the others. A
+        backlog with a null id is left to `apply`, as such changes are numbered per delivery.
+        """
+        lacking = [number for number in numbers if not self._holds(str(number))]
+        backlog = feed.where(F.col("lote").isin(lacking))
+        if len(lacking) > 1 and backlog.where(F.isnull("id")).isEmpty():
+            first, *others = map(str, lacking)
+            self.apply(first, backlog)
+            for name in others:
+                write_marker(self.spark, self._backlog_marker(name))
 
     def erase(self, requests: DataFrame) -> None:
         """Remove every trace of the clients that erasure requests name, and take in no more."""
@@ -56,6 +75,12 @@ class ClientHistory:
         since = F.col("momento_unix").alias("from_unix")
         return versions.select("id", "version_no", *TRACKED, since, "to_unix")
 
+    def _holds(self, name: str) -> bool:
+        return self.states.has_commit(name) or exists(self.spark, self._backlog_marker(name))
+
+    def _backlog_marker(self, name: str) -> str:
+        return f"{self.states.path}/_backlog/{name}"
+
 
 def _with_versions(states: DataFrame) -> DataFrame:
     values = F.struct(*TRACKED)
@@ -74,12 +99,21 @@ def _with_versions(states: DataFrame) -> DataFrame:
     return scanned.select(*states.columns, number.alias("version_no"), "to_unix")
 
 
-def stored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> ClientHistory:
-    """The history in `output_dir`, after merging whatever deliveries it still lacked."""
+def stored_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, at_once: bool = False
+) -> ClientHistory:
+    """The history in `output_dir`, after merging whatever deliveries it still lacked.
+
+    Merging them `at_once` ends in the same history, without a commit for each delivery.
+    """
     shop = Shop(spark, data_dir)
     history = ClientHistory(spark, output_folder(spark, output_dir, "history"))
     history.create(shop.raw(CLIENTS))
-    for number, changes in deliveries(shop.raw(CLIENT_CHANGES)):
+    feed = shop.raw(CLIENT_CHANGES)
+    weekly = dict(deliveries(feed))
+    if at_once:
+        history.apply_backlog(weekly, feed)
+    for number, changes in weekly.items():
         history.apply(str(number), changes)
     return history
 

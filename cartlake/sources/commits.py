@@ -60,6 +60,10 @@ class AppendTable:
         """Whether anything has been committed yet."""
         return bool(self._commits)
 
+    def has_commit(self, name: str) -> bool:
+        """Whether a commit of this name exists."""
+        return any(commit.name == name for commit in self._commits)
+
     @property
     def columns(self) -> list[str]:
         """The names of the stored columns."""
@@ -85,8 +89,14 @@ class AppendTable:
         done = f"{self.path}/_redacted/{name}"
         if exists(self.spark, done):
             return
+        current = self._live()[0]
         for commit in takewhile(lambda commit: commit.name != name, self._commits):
-            if exists(self.spark, self._folder(commit)):
+            if not exists(self.spark, self._folder(commit)):
+                continue
+            if commit.kind == "full" and current == Commit(commit.number + 1, "full", name):
+                # The new commit was made from this one alone, so it holds just these rows, cleared.
+                store(self.read_commit(name), self._folder(commit))
+            else:
                 with scratch_scope():
                     cleared = materialize(clear(self._scan([commit]).drop("commit")))
                     store(cleared, self._folder(commit))

@@ -1,12 +1,16 @@
 """Tables are read no more often than needed, with the same results on odd rows."""
 
+from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.plans.changes.erasure import client_erasure
 from cartlake.plans.changes.feed import as_exported, newer_changes
+from cartlake.plans.changes.history import client_history, stored_history
 from cartlake.plans.changes.trusted_store import TrustedStore, created_store
 from cartlake.plans.load.discovery import run_trusted_stage
 from cartlake.plans.load.raw_zone import write_raw_zone
@@ -15,7 +19,7 @@ from cartlake.plans.trusted.cleaning import useful_columns
 from cartlake.sources.catalog import CART_CHANGES, CARTS, CLIENT_CHANGES, CLIENTS, PAYMENT_STATES
 from cartlake.sources.commits import KeyedTable
 from cartlake.sources.tables import read_table
-from tests.support import frame, rows_read, tuples, write_shop
+from tests.support import Interrupted, frame, in_order, rows_read, tuples, write_shop
 
 ROW_COUNT = 1000
 VERSIONED = "id bigint, momento_unix bigint, id_novedad bigint"
@@ -117,3 +121,50 @@ def test_nulls_of_unkeyed_carts_are_counted_among_distinct_rows(spark, rows, lim
     kept = useful_columns({CARTS: carts}, keyed_carts=False, null_limit_pct=limit_pct)[CARTS]
     assert ("an odd.name" in kept.columns) == stays
     assert kept.count() == len(set(rows))
+
+
+def test_a_table_without_merges_is_cleared_once_for_both_its_commits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    rows = [(None, 1), (0, None), (0, None), *((n, n) for n in range(3, ROW_COUNT))]
+    table.create(lambda: frame(spark, "id bigint, value int", rows))
+
+    def clear_odd_values() -> None:
+        even = F.when(F.col("value") % 2 == 0, F.col("value"))
+        table.redact("odd", lambda stored: stored.withColumn("value", even))
+
+    assert rows_read(spark, clear_odd_values) == 2 * ROW_COUNT
+    cleared = in_order((key, value if value and value % 2 == 0 else None) for key, value in rows)
+    for name in ("start", "odd"):
+        assert tuples(table.read_commit(name).select("id", "value")) == cleared
+
+
+def test_erasure_merges_the_backlog_of_the_history_once_and_for_all(spark, tmp_path):
+    feed = [change(n, n, id=7, nombre=str(n)) for n in (1, 2, 3)]
+    data_dir = write_shop(tmp_path, {CLIENTS: [{"id": 7}], CLIENT_CHANGES: feed})
+    client_erasure(spark, data_dir, data_dir)
+
+    versions = client_history(spark, data_dir, data_dir).select("version_no", "nombre")
+
+    assert tuples(versions) == [(1, None), (2, "1"), (3, "2"), (4, "3")]
+    assert len(list(tmp_path.glob("history/_commits/[0-9]*-part-*"))) == 1
+
+
+@pytest.mark.parametrize("other_id", [8, None])
+def test_a_backlog_gives_the_history_of_its_deliveries_even_after_a_stop(spark, tmp_path, other_id):
+    feed = [
+        *2 * [change(1, 1, id=7, nombre="a")],
+        change(2, 1, id=7, nombre="a", momento_unix=9),
+        change(3, 2, id=7, nombre=None),
+        change(4, 2, id=7, nombre="", momento_unix=1),
+        change(5, 2, id=7, nombre="b", momento_unix=None),
+        change(6, 1, id=other_id, nombre="c"),
+        change(7, 2, id=other_id, nombre="d"),
+    ]
+    data_dir = write_shop(tmp_path, {CLIENTS: 2 * [{"id": 7}], CLIENT_CHANGES: feed})
+    with patch("cartlake.plans.changes.history.write_marker", side_effect=Interrupted):
+        with suppress(Interrupted):
+            stored_history(spark, data_dir, data_dir, at_once=True)
+
+    history = stored_history(spark, data_dir, data_dir, at_once=True)
+
+    assert tuples(history.read()) == tuples(client_history(spark, data_dir))
